@@ -18,12 +18,6 @@ from growthmart.sources.scratch import stage
 from growthmart.sources.zone import Zone
 
 
-def open_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, Zone]:
-    """The register in ``data_dir`` and the store to load it into."""
-    given = Zone(spark, data_dir)
-    return given.read("dataset"), Zone(spark, out_dir).start_from(given)
-
-
 def register_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create the three store tables and fill them from the register.
 
@@ -45,7 +39,7 @@ def register_incremental_load(spark: SparkSession, data_dir: str, out_dir: str |
     Stored rows never change, so a correction of a stored day is ignored. Returns the measurements
     that were appended, each with its child's national ID and name.
     """
-    register, store = open_store(spark, data_dir, out_dir)
+    register, store = _open_store(spark, data_dir, out_dir)
     added = load_register(register, store).added("pengukuran")
     names = store.read("balita").select("balita_id", "nik", "nama")
     named = lookup(added, names, ["balita_id"], spread_by=["pengukuran_id"])
@@ -54,12 +48,12 @@ def register_incremental_load(spark: SparkSession, data_dir: str, out_dir: str |
 
 def load_new_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the health posts of villages that the store doesn't know yet, and return them."""
-    return load_register(*open_store(spark, data_dir, out_dir), through="lokasi").added("lokasi")
+    return load_register(*_open_store(spark, data_dir, out_dir), through="lokasi").added("lokasi")
 
 
 def load_new_children(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append unseen locations and then unseen children, and return these children with their health posts."""
-    register, store = open_store(spark, data_dir, out_dir)
+    register, store = _open_store(spark, data_dir, out_dir)
     added = load_register(register, store, through="balita").added("balita")
     return _with_levels(added, store.read("lokasi"))
 
@@ -69,7 +63,7 @@ def register_lossless_load(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Returns, per national ID, the children it had before and the children and measurements it gained.
     """
-    register, store = open_store(spark, data_dir, out_dir)
+    register, store = _open_store(spark, data_dir, out_dir)
     load = load_register(register, store, LOSSLESS)
     gains = (
         store.read("balita")
@@ -87,7 +81,7 @@ def register_lossless_load(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def register_monthly_catch_up(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a backlog of deliveries month by month, resuming after a stop, and return what each month added."""
-    return backlog.catch_up(*open_store(spark, data_dir, out_dir))
+    return backlog.catch_up(*_open_store(spark, data_dir, out_dir))
 
 
 def register_corrections_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,7 +89,7 @@ def register_corrections_upsert(spark: SparkSession, data_dir: str, out_dir: str
 
     Returns the changes, which are also appended to the table ``measurement_changes`` in the same commit.
     """
-    register, store = open_store(spark, data_dir, out_dir)
+    register, store = _open_store(spark, data_dir, out_dir)
     measurements = store.read("pengukuran")
     with store.begin("corrections") as commit:
         commit.append("measurement_changes", corrections.find_changes(register, store.read("balita"), measurements))
@@ -123,6 +117,12 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.audit(given.read("dataset"), {table: given.read(table) for table in STORE_TABLES})
 
 
+def _open_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, Zone]:
+    """The register in ``data_dir`` and the store to load it into."""
+    given = Zone(spark, data_dir)
+    return given.read("dataset"), Zone(spark, out_dir).start_from(given)
+
+
 def _with_levels(children: DataFrame, locations: DataFrame) -> DataFrame:
     located = lookup(children, locations, ["lokasi_id"], spread_by=["balita_id"])
     return located.select("balita_id", *CHILD_COLUMNS, "lokasi_id", *LEVELS)
