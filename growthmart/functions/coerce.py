@@ -18,8 +18,8 @@ def is_whole_number(text: Column) -> Column:
 
 def exact_number(text: Column) -> Column:
     """The value of text that is a finite decimal and nothing else."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def exact_date(text: Column) -> Column:

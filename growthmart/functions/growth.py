@@ -46,7 +46,7 @@ DAYS_PER_MONTH = 30.4375
 UNDER_FIVE_MONTHS = 60
 
 
-def classify(score: Column, bands: Mapping[float, str], end: float = BANDS_END) -> Column:
+def classify(score: Column, bands: Mapping[float, str | int], end: float = BANDS_END) -> Column:
     """The label of the band that holds ``score``; a band runs from its start up to the next one's.
 
     Null for a score that is null, NaN, below the first band or at least ``end``.

@@ -10,6 +10,7 @@ MISSING_MARKS = ("", "-")
 UNKNOWN = "Tidak Diketahui"
 
 _UNCASED = r"([^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
+_BEYOND_INITCAP = r"[^A-Za-z ][A-Za-z]|\P{ASCII}"
 
 
 def null_if_missing(text: Column) -> Column:
@@ -25,10 +26,12 @@ def or_unknown(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Start every run of letters in upper case and continue in lower: ``m.nu'ala`` gives ``M.Nu'Ala``.
 
-    ``initcap`` starts a word only after a space, so every other character is lent one for the call.
+    ``initcap`` starts a word only after a space. Where that isn't enough, every character that isn't a
+    letter is lent a space for the call.
     """
     spaced = F.regexp_replace(text, _UNCASED, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), f"{_UNCASED} ", "$1")
+    in_full = F.regexp_replace(F.initcap(spaced), f"{_UNCASED} ", "$1")
+    return F.when(text.rlike(_BEYOND_INITCAP), in_full).otherwise(F.initcap(text))
 
 
 def space_slashes(text: Column) -> Column:

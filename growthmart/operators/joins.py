@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmart.functions.numeric import constant
+from growthmart.operators.sizing import fits_broadcast, fits_hash_join, shuffle_partitions
 
 # A fair share is a quarter of a shuffle partition, so that several can meet in one task without harm.
 SHARES_PER_PARTITION = 4
@@ -35,12 +36,6 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark puts the table's size within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """Which keys hold more than a fair share of a table's rows, and into how many pieces to cut them.
@@ -57,8 +52,7 @@ class HotKeys:
     @classmethod
     def measure(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
         """Count the keys of ``rows``. This runs a Spark job."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shares = min(partitions * SHARES_PER_PARTITION, MAX_SHARES)
+        shares = min(shuffle_partitions(rows) * SHARES_PER_PARTITION, MAX_SHARES)
         # Equal values of different types hash differently, so both sides of a join use these types.
         typed = [F.col(name).cast(rows.schema[name].dataType) for name in on]
         bucket = F.pmod(F.xxhash64(*typed), F.lit(shares * BUCKETS_PER_SHARE))
@@ -78,15 +72,22 @@ class HotKeys:
         return F.coalesce(F.try_element_at(F.map_from_arrays(buckets, pieces), self.bucket), F.lit(1))
 
     def join(
-        self, rows: DataFrame, table: DataFrame, how: str, spread_by: Sequence[str], null_safe: bool = False
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        how: str,
+        spread_by: Sequence[str],
+        null_safe: bool = False,
+        hashed: bool = False,
     ) -> DataFrame:
         """Join with each hot key's ``rows`` dealt out over its pieces, and its ``table`` rows copied to each."""
-        if not self.total_pieces:
-            return join_on(rows, table, self.on, how, null_safe)
-        # The piece follows from the row's own values, so a retried task deals its rows the same way.
-        dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), self.pieces()))
-        copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.pieces() - 1)))
-        return join_on(dealt, copied, [*self.on, _SALT], how, null_safe).drop(_SALT)
+        on = self.on
+        if self.total_pieces:
+            # The piece follows from the row's own values, so a retried task deals its rows the same way.
+            rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), self.pieces()))
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.pieces() - 1)))
+            on = (*on, _SALT)
+        return join_on(rows, table.hint("shuffle_hash") if hashed else table, on, how, null_safe).drop(_SALT)
 
 
 def lookup(
@@ -97,6 +98,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     null_safe: bool = False,
+    unique: bool = False,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``table``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -104,10 +106,11 @@ def lookup(
     A table within the broadcast threshold is left to Spark to broadcast, and skew doesn't matter.
     Beyond it the keys are counted first and the hot ones salted. The result is the same either way.
 
-    ``spread_by`` names columns that tell one key's rows apart. ``keys_like`` is a frame with about
-    the same keys as ``rows`` that is cheaper to count, such as the input of an earlier shuffle.
+    ``spread_by`` names columns that tell one key's rows apart. ``unique`` says that ``table`` holds no
+    key twice, so its partitions are even and may be hashed if they are small. ``keys_like`` is a frame
+    with about the same keys as ``rows`` that is cheaper to count, such as the input of an earlier shuffle.
     """
     if fits_broadcast(table):
         return join_on(rows, table, on, how, null_safe)
     hot = HotKeys.measure(rows if keys_like is None else keys_like, on)
-    return hot.join(rows, table, how, spread_by, null_safe)
+    return hot.join(rows, table, how, spread_by, null_safe, hashed=unique and fits_hash_join(table))

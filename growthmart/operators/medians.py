@@ -2,24 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthmart.functions.numeric import signed_log
-from growthmart.operators.joins import join_on
+from growthmart.operators.joins import join_on, lookup
+from growthmart.sources.scratch import stage
 
-# Bins are about a thousandth of their value wide: 4,000 cover all z-scores, 1.5 million every double.
-_BINS_PER_LOG_UNIT = 1024
+# Spark's own median holds a group's distinct values in one task's memory, which is safe up to this many rows.
+IN_MEMORY_ROWS = 200_000
 
+# Bins widen with their distance from zero: 500 cover all z-scores, and 200,000 every double.
+_BINS_PER_LOG_UNIT = 128
 
-def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+
+def describe(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], in_memory_rows: int = IN_MEMORY_ROWS
+) -> DataFrame:
+    """Per group and ``column`` with non-null values: their ``count``, exact ``median`` and sample ``stddev``.
+
+    Groups are counted first. Those of up to ``in_memory_rows`` take one plain aggregation, and only the
+    larger ones go the longer way of `binned_medians`. Null keys form groups.
+    """
+    rows = stage(rows)
+    large = stage(rows.groupBy(*by).count().where(F.col("count") > in_memory_rows).withColumnRenamed("count", "_size"))
+    if large.isEmpty():
+        return _aggregate(rows, by, columns, F.median)
+    sized = lookup(rows, large, by, "left", spread_by=columns, null_safe=True, unique=True)
+    small_rows, large_rows = sized.where(F.isnull("_size")), sized.where(F.isnotnull("_size"))
+    medians = binned_medians(large_rows.unpivot(list(by), list(columns), "column", "value"), [*by, "column"], "value")
+    spreads = _aggregate(large_rows, by, columns, lambda _: F.lit(None)).drop("median")
+    described = join_on(spreads, medians, [*by, "column"], null_safe=True)
+    return _aggregate(small_rows, by, columns, F.median).unionByName(described)
+
+
+def binned_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``median`` of the non-null values, the middle pair averaged. Null keys form groups.
 
-    Spark's own ``median`` holds all of a group's distinct values in one task's memory. Here equal
-    values are counted on the map side, a histogram of each group finds the one or two narrow bins
-    that hold its middle, and only the distinct values of those bins are sorted.
+    Equal values are counted on the map side, a histogram of each group finds the one or two narrow
+    bins that hold its middle, and only the distinct values of those bins are sorted.
     """
     counted = (
         rows.where(F.col(value).isNotNull())
@@ -46,6 +69,20 @@ def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def _aggregate(rows: DataFrame, by: Sequence[str], columns: Sequence[str], median: Callable[[str], Column]) -> DataFrame:
+    figures = [
+        F.struct(
+            F.lit(name).alias("column"),
+            F.count(name).alias("count"),
+            median(name).alias("median"),
+            F.stddev_samp(name).alias("stddev"),
+        )
+        for name in columns
+    ]
+    described = rows.groupBy(*by).agg(F.array(*figures).alias("figures")).select(*by, F.inline("figures"))
+    return described.where(F.col("count") > 0)
+
+
 def _covers_middle() -> Column:
     """Whether the ``_rows`` sorted rows that end at rank ``_up_to`` include a middle one of ``_total``."""
     up_to, total = F.col("_up_to"), F.col("_total")

@@ -18,7 +18,7 @@ from growthmart.sources.scratch import stage
 
 # A site with more nodes than this is crowded. The setting changes the plan, never the result.
 CROWDED_ABOVE = 8
-PASSES_PER_STAGING = 10
+PASSES_PER_STAGING = 4
 
 
 def relax(
@@ -30,23 +30,28 @@ def relax(
     expressions may use the columns of ``nodes``, which has one row per ``node``, a text column.
     ``sites`` has that column and others that together name a site.
     """
-    shared = _shared_sites(sites.withColumnRenamed(node, "_node"))
-    pools = _pools(shared)
-    members = nodes.withColumn("_node", F.col(node)).join(pools.drop("_sites"), "_node", "left")
-    feeds = stage(_feeds(shared, pools).join(members, "_node"))
+    # Nodes and pools are both sources of values. The prefix keeps a node's name apart from a pool's digest.
+    name = F.concat(F.lit("node "), F.col(node))
+    shared = _shared_sites(sites.withColumn("_node", name).drop(node))
+    members = nodes.withColumn("_node", name)
+    has_pools = not shared.where("_crowded").isEmpty()
+    feeds = _listed_feeds(shared)
+    if has_pools:
+        pools = _pools(shared)
+        members = members.join(pools.drop("_sites"), "_node", "left")
+        feeds = _with_pooled_feeds(feeds, pools)
+    feeds = stage(feeds.join(members, "_node"))
     hot = HotKeys.measure(feeds, ["_source"])
 
-    sources = F.explode(F.array_compact(F.array(_alone(F.col("_node")), "_pool"))).alias("_source")
-    totals = [F.sum("value").alias("_total"), F.count("*").alias("_count")]
     mean = F.try_divide(F.sum(F.col("_weight") * F.col("_total")), F.sum(F.col("_weight") * F.col("_count")))
-    next_value = update(mean).alias("value")
-
+    gathered = [mean.alias("_mean"), *[F.first(each).alias(each) for each in members.columns if each != "_node"]]
+    next_value = update(F.col("_mean"))
     values = members.withColumn("value", start)
-    for done in range(passes):
-        if done and done % PASSES_PER_STAGING == 0:
+    for done in range(1, passes + 1):
+        fed = hot.join(feeds, _sources(values, has_pools), "inner", spread_by=["_node"])
+        values = fed.groupBy("_node").agg(*gathered).withColumn("value", next_value)
+        if done % PASSES_PER_STAGING == 0:
             values = stage(values)
-        offered = values.select(sources, "value").groupBy("_source").agg(*totals)
-        values = hot.join(feeds, offered, "inner", spread_by=["_node"]).groupBy(*members.columns).agg(next_value)
 
     isolated = update(F.lit(None).cast("double")) if passes else start
     reached = values.select(node, F.struct("value").alias("_reached"))
@@ -54,9 +59,12 @@ def relax(
     return nodes.join(reached, node, "left").select(*nodes.columns, value.alias("value"))
 
 
-def _alone(node: Column) -> Column:
-    """The name of the source that holds just this node. It can't be mistaken for a pool's hex digest."""
-    return F.concat(F.lit("node "), node)
+def _sources(values: DataFrame, has_pools: bool) -> DataFrame:
+    """``(_source, _total, _count)`` of every node, and of every pool if there are any."""
+    if not has_pools:
+        return values.select("_node", "value", F.lit(1)).toDF("_source", "_total", "_count")
+    offered = values.select(F.explode(F.array_compact(F.array("_node", "_pool"))).alias("_source"), "value")
+    return offered.groupBy("_source").agg(F.sum("value").alias("_total"), F.count("*").alias("_count"))
 
 
 def _shared_sites(sites: DataFrame) -> DataFrame:
@@ -75,24 +83,27 @@ def _pools(shared: DataFrame) -> DataFrame:
     return stage(listed.withColumn("_pool", F.sha2(F.to_json("_sites"), 256)))
 
 
-def _feeds(shared: DataFrame, pools: DataFrame) -> DataFrame:
-    """``(_source, _node, _weight)``, such that a node's weighted sources hold each of its neighbours once."""
-    pool_of = pools.select("_node", "_pool")
-    pool_sites = pools.select("_pool", F.explode("_sites").alias("_site")).distinct()
-    touching = pool_sites.join(pool_sites.toDF("_source", "_site"), "_site").select("_pool", "_source").distinct()
-    from_pools = lookup(pool_of, touching, ["_pool"], spread_by=["_node"]).select("_source", "_node", F.lit(1))
-    less_itself = pool_of.select(_alone(F.col("_node")), "_node", F.lit(-1))
-
+def _listed_feeds(shared: DataFrame) -> DataFrame:
+    """``(_source, _node, _weight)``: each node with each of its neighbours at ordinary sites, once."""
     corners = shared.where(~F.col("_crowded")).groupBy("_site").agg(F.collect_list("_node").alias("_nodes"))
-    pairs = (
-        corners.select(F.explode("_nodes").alias("_node"), "_nodes")
-        .select("_node", F.explode(F.array_remove("_nodes", F.col("_node"))).alias("_other"))
+    return (
+        corners.select(F.explode("_nodes").alias("_source"), "_nodes")
+        .select("_source", F.explode(F.array_remove("_nodes", F.col("_source"))).alias("_node"))
         .distinct()
+        .withColumn("_weight", F.lit(1))
     )
-    not_yet_counted = (
-        pairs.join(pools.select("_node", "_sites"), "_node", "left")
-        .join(pools.select(F.col("_node").alias("_other"), F.col("_sites").alias("_other_sites")), "_other", "left")
-        .where(~F.arrays_overlap("_sites", "_other_sites").eqNullSafe(True))
+
+
+def _with_pooled_feeds(listed: DataFrame, pools: DataFrame) -> DataFrame:
+    """Also feed each node the pools that it touches, less itself and the listed neighbours who are in them."""
+    pool_of, sites_of = pools.select("_node", "_pool"), pools.select("_node", "_sites")
+    pool_sites = pools.select("_pool", F.explode("_sites").alias("_site")).distinct()
+    touching = pool_sites.join(pool_sites.toDF("_source", "_site"), "_site").select("_pool", "_source").distinct()
+    from_pools = lookup(pool_of, touching, ["_pool"], spread_by=["_node"]).select("_source", "_node", F.lit(1))
+    less_itself = pool_of.select(F.col("_node").alias("_source"), "_node", F.lit(-1))
+    outside_pools = (
+        listed.join(sites_of, "_node", "left")
+        .join(sites_of.toDF("_source", "_source_sites"), "_source", "left")
+        .where(~F.arrays_overlap("_sites", "_source_sites").eqNullSafe(True))
     )
-    from_nodes = not_yet_counted.select(_alone(F.col("_other")), "_node", F.lit(1))
-    return from_nodes.union(from_pools).union(less_itself).toDF("_source", "_node", "_weight")
+    return outside_pools.select(listed.columns).union(from_pools).union(less_itself)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthmart.operators.sizing import shuffle_partitions
+
 
 def join_near_spellings(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_text: str, right_text: str, max_edits: int
@@ -19,7 +21,9 @@ def join_near_spellings(
     """
 
     def by_remnant(rows: DataFrame, text: str) -> DataFrame:
-        exploded = rows.withColumn("_remnant", F.explode(_remnants(F.col(text), max_edits)))
+        # Asking for a number of partitions stops Spark from merging them on the strength of their size so far.
+        dealt = rows.repartition(shuffle_partitions(rows), *on, text)
+        exploded = dealt.withColumn("_remnant", F.explode(_remnants(F.col(text), max_edits)))
         return exploded.withColumn("_remnant", F.xxhash64("_remnant"))
 
     # Remnants multiply the rows, so texts with no partner of a similar length are left out first.

@@ -11,17 +11,15 @@ from growthmart.sources.zone import Zone
 
 
 def of_known_children(
-    measurements: DataFrame, children: DataFrame, *child_columns: str, keys_like: DataFrame | None = None
+    rows: DataFrame,
+    children: DataFrame,
+    *child_columns: str,
+    spread_by: str = "pengukuran_id",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """The measurements whose child exists, with the named columns of that child."""
-    return lookup(
-        measurements,
-        children.select("balita_id", *child_columns),
-        ["balita_id"],
-        "inner" if child_columns else "left_semi",
-        spread_by=["pengukuran_id"],
-        keys_like=keys_like,
-    )
+    """The rows, usually measurements, whose child exists, with the named columns of that child. See `lookup`."""
+    known, how = children.select("balita_id", *child_columns), "inner" if child_columns else "left_semi"
+    return lookup(rows, known, ["balita_id"], how, spread_by=[spread_by], unique=True, keys_like=keys_like)
 
 
 def read_measurements(store: Zone, period: Period = ALL_TIME) -> DataFrame:

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthmart.functions.growth import band, case_count
+from growthmart.functions.growth import BANDS, case_count, classify
 from growthmart.functions.indicators import WASTING, Indicator
 from growthmart.functions.numeric import percent
 from growthmart.functions.periods import month_start
 from growthmart.operators.timeline import Timeline
 from growthmart.plans.facts import of_known_children
-from growthmart.schemas import INDICES, LEVELS, MONTH, WEIGHED_ON
+from growthmart.schemas import INDICES, LEVELS, MONTH, SCORE_OF, WEIGHED_ON
 
 
 def latest_status(measurements: DataFrame, children: DataFrame) -> DataFrame:
@@ -38,22 +38,33 @@ def latest_status(measurements: DataFrame, children: DataFrame) -> DataFrame:
 
 def transitions(measurements: DataFrame, children: DataFrame) -> DataFrame:
     """Per growth index and year, how often one band is followed by another at the child's next scored weighing."""
-    timeline = Timeline(measurements, "balita_id", WEIGHED_ON, "pengukuran_id")
-    banded = of_known_children(measurements, children).select(
-        "balita_id", WEIGHED_ON, "pengukuran_id", *[band(index).alias(index) for index in INDICES]
-    )
+    # Bands travel through the shuffles as small numbers and get their labels at the end.
+    labels = [label for index in INDICES for label in BANDS[index].values()]
+    codes = {
+        index: classify(F.col(SCORE_OF[index]), {start: labels.index(label) for start, label in BANDS[index].items()})
+        for index in INDICES
+    }
+    coded = measurements.withColumns(codes).select("balita_id", WEIGHED_ON, "pengukuran_id", *INDICES)
+    timeline = Timeline(coded, "balita_id", WEIGHED_ON, "pengukuran_id")
+    paired = timeline.with_previous(coded, **{f"{index}_before": F.col(index) for index in INDICES})
     steps = [
-        F.struct(F.lit(index).alias("index_name"), F.col(f"{index}_before").alias("from_band"), F.col(index).alias("to_band"))
+        F.struct(F.lit(index).alias("index_name"), F.col(f"{index}_before").alias("start"), F.col(index).alias("end"))
         for index in INDICES
     ]
-    same_start = Window.partitionBy("index_name", "year", "from_band")
     return (
-        timeline.with_previous(banded, **{f"{index}_before": F.col(index) for index in INDICES})
+        of_known_children(paired, children, keys_like=measurements)
         .select(F.year(WEIGHED_ON).alias("year"), F.inline(F.array(*steps)))
         .dropna()
-        .groupBy("index_name", "year", "from_band", "to_band")
-        .agg(F.count("*").alias("transitions"))
-        .withColumn("share", percent(F.col("transitions"), F.sum("transitions").over(same_start)))
+        .groupBy("index_name", "year", "start", "end")
+        .count()
+        .select(
+            "index_name",
+            "year",
+            F.get(F.lit(labels), "start").alias("from_band"),
+            F.get(F.lit(labels), "end").alias("to_band"),
+            F.col("count").alias("transitions"),
+            percent(F.col("count"), F.sum("count").over(Window.partitionBy("index_name", "year", "start"))).alias("share"),
+        )
     )
 
 
@@ -86,17 +97,18 @@ def episodes(measurements: DataFrame, children: DataFrame, indicator: Indicator
     is_case, was_case = indicator.is_case(), F.col("was_case").eqNullSafe(True)
     recovers = was_case & ~is_case
 
-    marked = timeline.with_previous(of_known_children(scored, children), was_case=is_case)
+    marked = timeline.with_previous(scored, was_case=is_case)
     # An episode's weighings and its recovery all have the same number of recoveries before them.
     numbered = timeline.with_count_before(marked.where(is_case | recovers), recoveries=recovers)
     case_date = F.when(is_case, F.col(WEIGHED_ON))
-    return numbered.groupBy("balita_id", (F.col("recoveries") + 1).alias("episode_no")).agg(
+    runs = numbered.groupBy("balita_id", (F.col("recoveries") + 1).alias("episode_no")).agg(
         F.min(case_date).alias("first_date"),
         F.max(case_date).alias("last_date"),
         F.count_if(is_case).alias("facts"),
         F.min(F.when(is_case, F.col(indicator.score))).alias("lowest_score"),
         F.min(F.when(recovers, F.col(WEIGHED_ON))).alias("recovered_on"),
     )
+    return of_known_children(runs, children, spread_by="episode_no", keys_like=scored)
 
 
 def stays(register: DataFrame) -> DataFrame:

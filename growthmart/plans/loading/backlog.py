@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from growthmart.functions.periods import Period, month_start
+from growthmart.functions.periods import month_start
 from growthmart.plans.loading.constraints import fits_store
 from growthmart.plans.loading.register import append_register, fingerprint
 from growthmart.schemas import STORE_TABLES
 from growthmart.session import together
+from growthmart.sources.scratch import stage
 from growthmart.sources.zone import Zone
 
 PROGRESS_TABLE = "load_progress"
@@ -22,7 +23,9 @@ def catch_up(register: DataFrame, store: Zone) -> DataFrame:
     A month's rows and its line in the progress table are one commit, so a restart resumes at the first
     month that has no line. Only the list of months is collected.
     """
-    months = register.groupBy(month_start("received_on").alias("load_month")).agg(
+    # Laid out by month once, so that a long backlog isn't scanned whole for each of its months.
+    arrivals = stage(register.withColumn("load_month", month_start("received_on")), partition_by="load_month")
+    months = arrivals.groupBy("load_month").agg(
         F.count("*").alias("rows_read"),
         F.count_if(~fits_store()).alias("rows_set_aside"),
         fingerprint().alias("delivery"),
@@ -33,15 +36,14 @@ def catch_up(register: DataFrame, store: Zone) -> DataFrame:
         return months.drop("delivery").withColumns(dict.fromkeys(_ADDED, F.lit(0).cast("bigint")))
     for month in backlog:
         if store.find(month.delivery) is None:
-            _load_month(register, store, month)
+            _load_month(arrivals.where(F.col("load_month") == month.load_month).drop("load_month"), store, month)
     progress = store.read(PROGRESS_TABLE)
     return progress.where(F.col("delivery").isin([month.delivery for month in backlog])).drop("delivery")
 
 
 def _load_month(register: DataFrame, store: Zone, month: Row) -> None:
-    arrivals = register.where(Period(month.load_month.year, month.load_month.month).holds("received_on"))
     with store.begin(month.delivery) as commit:
-        append_register(commit, arrivals)
+        append_register(commit, register)
         added = together(store.spark, *[commit.added(table).count for table in STORE_TABLES])
         figures = {"rows_read": month.rows_read, "rows_set_aside": month.rows_set_aside, **dict(zip(_ADDED, added))}
         line = store.spark.range(0, 1, 1, 1).select(

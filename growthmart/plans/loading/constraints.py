@@ -28,7 +28,7 @@ def fits_store() -> Column:
 
 def overlong_rows(register: DataFrame) -> DataFrame:
     """The rows that don't fit the store, whole, with a ``reason`` that names the columns at fault."""
-    faults = [F.when(is_too_long(name), f"{name} is over {limit} characters") for name, limit in LENGTH_LIMITS.items()]
+    faults = [F.when(is_too_long(name), f"{name} is longer than {limit}") for name, limit in LENGTH_LIMITS.items()]
     return register.where(~fits_store()).withColumn("reason", F.concat_ws("; ", *faults))
 
 
@@ -40,35 +40,38 @@ def audit(register: DataFrame, store: Mapping[str, DataFrame]) -> DataFrame:
     shared_niks = _value_counts(store["balita"], "nik").where(F.col("nik").isNotNull() & (F.col("count") > 1))
     findings = [
         _register_findings(register),
-        *[primary_key_finding(table, store[table]) for table in PRIMARY_KEY],
-        *[foreign_key_finding(table, store[table], store[parent]) for table, parent in PARENT_TABLE.items()],
+        *[_primary_key_finding(table, store[table]) for table in PRIMARY_KEY],
+        *[_foreign_key_finding(table, store[table], store[parent]) for table, parent in PARENT_TABLE.items()],
         _finding("balita", "nik", "duplicate", shared_niks),
     ]
     blocking = (F.col("violations") > 0) & (F.col("rule_name") != "duplicate")
     return reduce(DataFrame.unionByName, findings).withColumn("blocking", blocking)
 
 
-def primary_key_finding(table: str, rows: DataFrame, taken_up_to: int | None = None) -> DataFrame:
+def check_keys(table: str, added: DataFrame, last_id: int, parents: DataFrame | None) -> None:
+    """Raise `ConstraintError` unless the rows have unique ids above ``last_id`` and point to existing ``parents``."""
+    findings = _primary_key_finding(table, added, taken_up_to=last_id)
+    if parents is not None:
+        findings = findings.unionByName(_foreign_key_finding(table, added, parents))
+    broken = [f"{count} rows break {rule} on {table}.{column}" for _, column, rule, count in findings.collect() if count]
+    if broken:
+        raise ConstraintError("; ".join(broken))
+
+
+def _primary_key_finding(table: str, rows: DataFrame, taken_up_to: int | None = None) -> DataFrame:
     """Count the rows whose id is null, is shared, or lies among those up to ``taken_up_to``."""
     key = PRIMARY_KEY[table]
     at_fault = F.col(key).isNull() | (F.col("count") > 1) | (F.col(key) <= F.lit(taken_up_to))
     return _finding(table, key, "primary_key", _value_counts(rows, key).where(at_fault))
 
 
-def foreign_key_finding(table: str, rows: DataFrame, parents: DataFrame) -> DataFrame:
+def _foreign_key_finding(table: str, rows: DataFrame, parents: DataFrame) -> DataFrame:
     """Count the rows that point to a parent that doesn't exist."""
     key = PRIMARY_KEY[PARENT_TABLE[table]]
     dangling = _value_counts(rows.where(F.col(key).isNotNull()), key).join(parents, key, "left_anti")
     return _finding(table, key, "foreign_key", dangling)
 
 
-def require_no_violations(*findings: DataFrame) -> None:
-    """Raise `ConstraintError` if any of the findings, which are one row each, counts a violation."""
-    broken = reduce(DataFrame.unionByName, findings).where(F.col("violations") > 0).collect()
-    if broken:
-        raise ConstraintError("; ".join(f"{n} rows break {rule} on {table}.{name}" for table, name, rule, n in broken))
-
-
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).count()
 

@@ -31,7 +31,8 @@ def find_changes(register: DataFrame, children: DataFrame, measurements: DataFra
     wanted = stage(newest_readings(register).join(children.select("nik", "balita_id"), "nik").drop("nik"))
     reading = F.struct(*READING_COLUMNS)
     stored = measurements.select(F.col("pengukuran_id").alias("replaced_id"), *CHILD_DAY, reading.alias("stored"))
-    on_those_days = lookup(stored, wanted.select(*CHILD_DAY), CHILD_DAY, "left_semi", spread_by=["replaced_id"])
+    days = wanted.select(*CHILD_DAY)
+    on_those_days = lookup(stored, days, CHILD_DAY, "left_semi", spread_by=["replaced_id"], unique=True)
     kind = F.when(F.col("replaced_id").isNull(), "insert").otherwise("update")
     return (
         wanted.join(on_those_days, list(CHILD_DAY), "left")

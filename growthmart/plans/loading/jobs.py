@@ -42,7 +42,7 @@ def register_incremental_load(spark: SparkSession, data_dir: str, out_dir: str |
     register, store = _open_store(spark, data_dir, out_dir)
     added = load_register(register, store).added("pengukuran")
     names = store.read("balita").select("balita_id", "nik", "nama")
-    named = lookup(added, names, ["balita_id"], spread_by=["pengukuran_id"])
+    named = lookup(added, names, ["balita_id"], spread_by=["pengukuran_id"], unique=True)
     return named.select("pengukuran_id", *names.columns, *added.drop("pengukuran_id", "balita_id").columns)
 
 
@@ -106,9 +106,9 @@ def register_load_outcomes(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     given = Zone(spark, data_dir)
     register, children = given.read("dataset"), given.read("balita")
-    housed = stage(outcomes.housed_niks(register, given.read("lokasi"), children))
-    Zone(spark, out_dir).replace("lost_rows", outcomes.lost_rows(register, housed))
-    return outcomes.count_outcomes(register, housed, children, given.read("pengukuran"))
+    childless = stage(outcomes.childless_niks(register, given.read("lokasi"), children))
+    Zone(spark, out_dir).replace("lost_rows", outcomes.lost_rows(register, childless))
+    return outcomes.count_outcomes(register, childless, children, given.read("pengukuran"))
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +124,5 @@ def _open_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> tupl
 
 
 def _with_levels(children: DataFrame, locations: DataFrame) -> DataFrame:
-    located = lookup(children, locations, ["lokasi_id"], spread_by=["balita_id"])
+    located = lookup(children, locations, ["lokasi_id"], spread_by=["balita_id"], unique=True)
     return located.select("balita_id", *CHILD_COLUMNS, "lokasi_id", *LEVELS)

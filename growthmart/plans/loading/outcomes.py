@@ -7,46 +7,48 @@ from pyspark.sql import functions as F
 
 from growthmart.operators.joins import lookup
 from growthmart.plans.loading.constraints import fits_store
-from growthmart.plans.loading.register import new_locations, stored_days
+from growthmart.plans.loading.register import CHILD_DAY, new_locations, stage_enrolments, stored_days
 from growthmart.schemas import LEVELS, READING_COLUMNS, WEIGHED_ON
 
 
-def housed_niks(register: DataFrame, locations: DataFrame, children: DataFrame) -> DataFrame:
-    """The national IDs that have a child after the load, each with its number of ``stored_children`` before."""
-    rows = register.where(fits_store())
-    posts = locations.select(*LEVELS).unionByName(new_locations(rows, locations)).distinct()
-    visits = rows.select("nik", *LEVELS).distinct()
-    placed = lookup(visits, posts, LEVELS, "left_semi", spread_by=["nik"], keys_like=rows)
+def childless_niks(register: DataFrame, locations: DataFrame, children: DataFrame) -> DataFrame:
+    """The national IDs, among the rows that fit the store, that have no child even after the load."""
+    enrolments = stage_enrolments(register)
+    posts = locations.select(*LEVELS).unionByName(new_locations(enrolments, locations)).distinct()
     return (
-        children.select("nik", "balita_id")
-        .unionByName(placed.select("nik"), allowMissingColumns=True)
+        lookup(enrolments, posts.withColumn("is_placed", F.lit(True)), LEVELS, "left", spread_by=["nik"])
+        .select("nik", "is_placed")
+        .unionByName(children.select("nik", F.lit(True).alias("is_placed")))
         .groupBy("nik")
-        .agg(F.count("balita_id").alias("stored_children"))
+        .agg(F.count("is_placed").alias("placings"))
+        .where(F.col("placings") == 0)
+        .select("nik", F.lit(True).alias("is_childless"))
     )
 
 
-def lost_rows(register: DataFrame, housed: DataFrame) -> DataFrame:
+def lost_rows(register: DataFrame, childless: DataFrame) -> DataFrame:
     """The register rows that never reach the store, whole, with their ``outcome``."""
-    judged = lookup(register.withColumns(_defects()), housed, ["nik"], "left", spread_by=READING_COLUMNS)
-    return judged.select(*register.columns, _loss().alias("outcome")).where(F.col("outcome").isNotNull())
+    judged = lookup(register.withColumns(_defects()), childless, ["nik"], "left", spread_by=READING_COLUMNS)
+    return judged.select(*register.columns, _loss().alias("outcome")).dropna(subset="outcome")
 
 
-def count_outcomes(register: DataFrame, housed: DataFrame, children: DataFrame, measurements: DataFrame) -> DataFrame:
+def count_outcomes(
+    register: DataFrame, childless: DataFrame, children: DataFrame, measurements: DataFrame
+) -> DataFrame:
     """The number of register rows per national ID, day and ``outcome``."""
-    weighed = (
-        stored_days(measurements)
-        .join(children, "balita_id")
-        .groupBy("nik", WEIGHED_ON)
-        .agg(F.count("*").alias("weighed_children"))
+    defects = _defects()
+    alike = (
+        register.withColumns(defects)
+        .groupBy("nik", WEIGHED_ON, *defects)
+        .count()
+        .join(childless, "nik", "left")
     )
-    outcome = _loss().when(F.col("weighed_children") == F.col("stored_children"), "already_stored").otherwise("loaded")
     return (
-        register.withColumns(_defects())
-        .groupBy("nik", WEIGHED_ON, *_defects())
-        .count()
-        .join(housed, "nik", "left")
-        .join(weighed, ["nik", WEIGHED_ON], "left")
-        .groupBy("nik", WEIGHED_ON, outcome.alias("outcome"))
+        alike.join(children.select("nik", "balita_id"), "nik", "left")
+        .join(stored_days(measurements).withColumn("has_day", F.lit(True)), list(CHILD_DAY), "left")
+        .groupBy(alike.columns)
+        .agg(F.bool_and(F.isnotnull("has_day")).alias("is_stored"))
+        .groupBy("nik", WEIGHED_ON, _loss().when(F.col("is_stored"), "already_stored").otherwise("loaded").alias("outcome"))
         .agg(F.sum("count").alias("row_count"))
     )
 
@@ -56,9 +58,8 @@ def _defects() -> dict[str, Column]:
 
 
 def _loss() -> Column:
-    has_no_child = F.col("stored_children").isNull()
     return (
         F.when(F.col("is_overlong"), "too_long")
-        .when(has_no_child & F.col("lacks_level"), "null_location")
-        .when(has_no_child, "unknown_post")
+        .when(F.col("is_childless") & F.col("lacks_level"), "null_location")
+        .when(F.col("is_childless"), "unknown_post")
     )

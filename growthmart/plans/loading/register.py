@@ -22,6 +22,7 @@ from growthmart.schemas import (
     WEIGHED_ON,
 )
 from growthmart.session import together
+from growthmart.sources.scratch import stage
 from growthmart.sources.zone import Commit, Zone
 
 CHILD_DAY = ("balita_id", WEIGHED_ON)
@@ -35,40 +36,50 @@ class LoadRules:
     place name or date matches another missing one; without, it matches nothing.
     """
 
+    name: str
     location_key: tuple[str, ...]
     null_safe: bool
 
 
 # A post is added only along with its village, so children at a new post of a known village are lost,
 # as are those whose place is partly unnamed. Undated rows are added again by every delivery.
-STANDARD = LoadRules(location_key=LEVELS[:5], null_safe=False)
+STANDARD = LoadRules("standard", location_key=LEVELS[:5], null_safe=False)
 
 # Every child finds a location, and delivering the same rows again adds nothing.
-LOSSLESS = LoadRules(location_key=LEVELS, null_safe=True)
+LOSSLESS = LoadRules("lossless", location_key=LEVELS, null_safe=True)
 
 
-def new_locations(rows: DataFrame, locations: DataFrame, rules: LoadRules = STANDARD) -> DataFrame:
-    """The distinct places of the register ``rows`` that ``locations`` doesn't know."""
+def stage_enrolments(register: DataFrame) -> DataFrame:
+    """Who was weighed where: the distinct child and place columns of the rows that fit the store.
+
+    This is all that locations and children are made from, and a small fraction of the register.
+    """
+    return stage(register.where(constraints.fits_store()).select(*CHILD_COLUMNS, *LEVELS).distinct())
+
+
+def new_locations(enrolments: DataFrame, locations: DataFrame, rules: LoadRules = STANDARD) -> DataFrame:
+    """The distinct places of the enrolments that ``locations`` doesn't know."""
     known = locations.select(*rules.location_key).distinct()
-    places = rows.select(*LEVELS).distinct()
+    places = enrolments.select(*LEVELS).distinct()
     return join_on(places, known, rules.location_key, "left_anti", rules.null_safe).select(*LEVELS)
 
 
-def new_children(rows: DataFrame, locations: DataFrame, children: DataFrame, rules: LoadRules = STANDARD) -> DataFrame:
+def new_children(
+    enrolments: DataFrame, locations: DataFrame, children: DataFrame, rules: LoadRules = STANDARD
+) -> DataFrame:
     """One child for each spelling and location under a national ID that ``children`` doesn't have."""
-    described = rows.select(*CHILD_COLUMNS, *LEVELS).distinct()
-    known = children.select("nik").distinct()
-    unseen = lookup(described, known, ["nik"], "left_anti", spread_by=described.columns, keys_like=rows)
-    placed = lookup(unseen, locations, LEVELS, spread_by=CHILD_COLUMNS, null_safe=rules.null_safe, keys_like=rows)
+    unseen = lookup(enrolments, children.select("nik").distinct(), ["nik"], "left_anti", spread_by=enrolments.columns)
+    placed = lookup(unseen, locations, LEVELS, spread_by=CHILD_COLUMNS, null_safe=rules.null_safe, keys_like=enrolments)
     return placed.select(*CHILD_COLUMNS, "lokasi_id")
 
 
 def new_measurements(
-    rows: DataFrame, children: DataFrame, measurements: DataFrame, rules: LoadRules = STANDARD
+    register: DataFrame, children: DataFrame, measurements: DataFrame, rules: LoadRules = STANDARD
 ) -> DataFrame:
     """Each distinct reading for every child of its national ID, unless that child's day is already stored."""
-    readings = rows.select("nik", *READING_COLUMNS).distinct()
-    owned = lookup(readings, children.select("nik", "balita_id"), ["nik"], spread_by=READING_COLUMNS, keys_like=rows)
+    readings = register.where(constraints.fits_store()).select("nik", *READING_COLUMNS).distinct()
+    ids = children.select("nik", "balita_id")
+    owned = lookup(readings, ids, ["nik"], spread_by=READING_COLUMNS, keys_like=register)
     unstored = join_on(owned, stored_days(measurements), CHILD_DAY, "left_anti", rules.null_safe)
     return unstored.select("balita_id", *READING_COLUMNS)
 
@@ -95,8 +106,7 @@ def load_register(register: DataFrame, store: Zone, rules: LoadRules = STANDARD,
     A load that stopped has left nothing visible and is simply done again. One that finished is
     recognised by its rows and not repeated, which under the standard rules would double undated rows.
     """
-    delivery = register.agg(fingerprint()).first()[0]
-    label = f"load-{through}-{len(rules.location_key)}-{rules.null_safe:d}-{delivery}"
+    label = f"{rules.name}-{through}-{register.agg(fingerprint()).first()[0]}"
     if done := store.find(label):
         return done
     with store.begin(label) as commit:
@@ -112,24 +122,24 @@ def append_register(
     Rows that are too long go to the ``quarantine`` table. New ids continue each table's maximum. If the
     new rows break a key, the error leaves the commit unfinished and the store as it was.
     """
-    rows = register.where(constraints.fits_store())
+    spark = register.sparkSession
     tables = {table: commit.zone.read(table) for table in STORE_TABLES[: STORE_TABLES.index(through) + 1]}
-    _, *highest = together(
-        register.sparkSession,
+    enrolments, _, *last_ids = together(
+        spark,
+        partial(stage_enrolments, register),
         partial(commit.append, "quarantine", constraints.overlong_rows(register)),
         *[partial(highest_id, table, stored) for table, stored in tables.items()],
     )
     find_new = {
-        "lokasi": lambda: new_locations(rows, tables["lokasi"], rules),
-        "balita": lambda: new_children(rows, tables["lokasi"], tables["balita"], rules),
-        "pengukuran": lambda: new_measurements(rows, tables["balita"], tables["pengukuran"], rules),
+        "lokasi": lambda: new_locations(enrolments, tables["lokasi"], rules),
+        "balita": lambda: new_children(enrolments, tables["lokasi"], tables["balita"], rules),
+        "pengukuran": lambda: new_measurements(register, tables["balita"], tables["pengukuran"], rules),
     }
-    findings = []
-    for table, last_id in zip(STORE_TABLES, highest):
-        commit.append(table, number_rows(find_new[table](), PRIMARY_KEY[table], after=last_id))
-        added = commit.added(table)
+    # Numbered rows are staged, so one table is written and checked while the next one's rows are found.
+    finishing = []
+    for table, last_id in zip(STORE_TABLES, last_ids):
+        added, *_ = together(spark, partial(number_rows, find_new[table](), PRIMARY_KEY[table], after=last_id), *finishing)
         tables[table] = tables[table].unionByName(added)
-        findings.append(constraints.primary_key_finding(table, added, taken_up_to=last_id))
-        if table in PARENT_TABLE:
-            findings.append(constraints.foreign_key_finding(table, added, tables[PARENT_TABLE[table]]))
-    constraints.require_no_violations(*findings)
+        parents = tables.get(PARENT_TABLE.get(table))
+        finishing = [partial(commit.append, table, added), partial(constraints.check_keys, table, added, last_id, parents)]
+    together(spark, *finishing)

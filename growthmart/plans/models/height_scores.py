@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from growthmart.functions.growth import PLAUSIBLE_SCORE, age_in_days, is_plausible, known_sex
 from growthmart.plans.models import linear
 from growthmart.schemas import WEIGHED_ON
+from growthmart.sources.scratch import stage
 
 # The heights in centimetres and the ages in days that growth standards for under-fives cover.
 HEIGHT_RANGE = (30, 150)
 LAST_AGE_DAY = 1826
 
 _DEGREE = 5
-# Rows further than this from the first fit, mostly wrong birth dates, count for less in the second.
+# Cells further than this from the first fit, mostly wrong birth dates, count for less in the second.
 _TRUSTED_ERROR = 0.2
 
 
@@ -41,14 +42,22 @@ def examples(facts: DataFrame) -> DataFrame:
 
 
 def train(known: DataFrame) -> linear.Weights:
-    """Fit rows of `examples` that have a score, by least squares and then once more with outliers weighted down."""
-    if known.isEmpty():
+    """Fit rows of `examples` that have a score, by least squares and then once more with outliers weighted down.
+
+    The rows are first averaged per sex, fortnight of age and centimetre of height. That is one pass over
+    them, and leaves at most 32,000 cells to fit however many there are.
+    """
+    cells = stage(
+        known.groupBy("jk", F.floor(F.col("age_days") / 14).alias("fortnight"), F.floor("tinggi").alias("centimetre"))
+        .agg(F.count("*").alias("rows"), *[F.avg(name).alias(name) for name in ("age_days", "tinggi", "known_score")])
+    )
+    if cells.isEmpty():
         return {linear.INTERCEPT: 0.0}
     features, label = _features(), F.col("known_score")
     estimator = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
-    first = linear.fit(estimator, known, features, label=label, weight=F.lit(1.0))
-    error = F.abs(label - linear.weighted_sum(first, features)) / _TRUSTED_ERROR
-    return linear.fit(estimator, known, features, label=label, weight=1 / (1 + error * error))
+    first = linear.fit(estimator, cells, features, label=label, weight=F.col("rows"))
+    error = (label - linear.weighted_sum(first, features)) / _TRUSTED_ERROR
+    return linear.fit(estimator, cells, features, label=label, weight=F.col("rows") / (1 + error**2))
 
 
 def score(rows: DataFrame, weights: linear.Weights) -> DataFrame:

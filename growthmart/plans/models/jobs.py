@@ -47,7 +47,6 @@ def zscore_imputation_model(
     scores show how good the estimates are.
     """
     rows = height_scores.examples(read_facts(Zone(spark, data_dir), "tgl_lahir", "jk"))
-    rows = stage(rows) if retrain else rows
     teaches = F.col("known_score").isNotNull() & (F.col(WEIGHED_ON) <= date(year, 12, 31))
     models = Zone(spark, out_dir).subzone("models")
     weights = linear.saved_weights(models, "height_scores", lambda: height_scores.train(rows.where(teaches)), retrain)

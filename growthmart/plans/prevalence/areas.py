@@ -12,8 +12,8 @@ from growthmart.functions.growth import UNDER_FIVE_MONTHS, case_count, is_plausi
 from growthmart.functions.indicators import STUNTING, Indicator
 from growthmart.functions.numeric import percent
 from growthmart.functions.periods import month_number, month_start
-from growthmart.operators.joins import join_on, lookup
-from growthmart.operators.medians import exact_medians
+from growthmart.operators.joins import lookup
+from growthmart.operators.medians import describe
 from growthmart.plans.tallies import by_indicator, counts, excess, rates, sums, tally_places
 from growthmart.schemas import DISTRICT, LEVELS, MONTH, REGENCY, SCORES, VILLAGE, WEIGHED_ON
 
@@ -98,16 +98,11 @@ def year_over_year(facts: DataFrame, locations: DataFrame) -> DataFrame:
 def score_medians(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Per district, year and z-score, the number, exact median and standard deviation of its plausible values."""
     districts = locations.select("lokasi_id", *DISTRICT)
-    groups = [*DISTRICT, "year", "score_name"]
-    scores = (
-        lookup(facts, districts, ["lokasi_id"], "left", spread_by=["pengukuran_id"])
-        .withColumn("year", F.year(WEIGHED_ON))
-        .unpivot([*DISTRICT, "year"], list(SCORES), "score_name", "score")
-        .where(is_plausible(F.col("score")))
-    )
-    spreads = scores.groupBy(*groups).agg(F.count("*").alias("scored"), F.stddev_samp("score").alias("sd_score"))
-    both = join_on(spreads, exact_medians(scores, groups, "score"), groups, null_safe=True)
-    return both.select(*groups, "scored", F.col("median").alias("median_score"), "sd_score")
+    placed = lookup(facts, districts, ["lokasi_id"], "left", spread_by=["pengukuran_id"], unique=True)
+    plausible = [F.when(is_plausible(F.col(score)), F.col(score)).alias(score) for score in SCORES]
+    scores = placed.select(*DISTRICT, F.year(WEIGHED_ON).alias("year"), *plausible)
+    described = describe(scores, [*DISTRICT, "year"], SCORES)
+    return described.toDF(*DISTRICT, "year", "score_name", "scored", "median_score", "sd_score")
 
 
 def coverage(facts: DataFrame, children: DataFrame) -> DataFrame:

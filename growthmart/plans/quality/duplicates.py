@@ -10,12 +10,15 @@ from growthmart.operators.components import connected_groups
 from growthmart.operators.joins import lookup
 from growthmart.plans.facts import of_known_children
 from growthmart.schemas import LEVELS, READING_COLUMNS
+from growthmart.sources.scratch import stage
 
 
 def shared_niks(children: DataFrame, measurements: DataFrame) -> DataFrame:
     """Each national ID that stands on several children, with the weighings that are repeated among them."""
     repeated = children.groupBy("nik").count().where(F.col("count") > 1).select("nik")
-    sharers = lookup(children, repeated, ["nik"], "left_semi", spread_by=["balita_id"])
+    # Staged for its true size: if few children share an ID, the measurements needn't be shuffled at all.
+    records = children.select("balita_id", "nik", "nama", "lokasi_id")
+    sharers = stage(lookup(records, repeated, ["nik"], "left_semi", spread_by=["balita_id"], unique=True))
     people = sharers.groupBy("nik").agg(
         F.count("*").alias("children"),
         F.min("balita_id").alias("first_balita_id"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmart.functions.growth import band, is_plausible, is_usable
@@ -21,27 +21,34 @@ SHRINK_TOLERANCE = 2.05
 
 def funnel(measurements: DataFrame, children: DataFrame) -> DataFrame:
     """Per month, the rows read, how many each cleaning step drops, the facts left and the labels filled."""
-    known = children.select("balita_id", F.lit(True).alias("has_child"))
-    drops = {
+    faults = {
         "no_date": F.isnull(WEIGHED_ON),
         "no_weight": ~is_recorded(F.col("berat")),
         "no_height": ~is_recorded(F.col("tinggi")),
     }
+    fills = [null_if_missing(F.col(index)).isNull() & band(index).isNotNull() for index in INDICES]
     judged = measurements.select(
         "pengukuran_id",
         "balita_id",
         month_start().alias(MONTH),
-        F.coalesce(*[F.when(applies, step) for step, applies in drops.items()]).alias("dropped"),
-        sum((null_if_missing(F.col(each)).isNull() & band(each).isNotNull()).cast("int") for each in INDICES).alias("gaps"),
+        F.coalesce(*[F.when(applies, fault) for fault, applies in faults.items()]).alias("fault"),
+        sum(is_filled.cast("int") for is_filled in fills).alias("fills"),
     )
-    fate = F.coalesce("dropped", F.when(F.col("has_child"), "facts").otherwise("no_child"))
+    known = children.select("balita_id", F.lit(True).alias("has_child"))
+    fate = F.coalesce("fault", F.when(F.col("has_child"), "facts").otherwise("no_child"))
+
+    def total(column: str, of_fate: str) -> Column:
+        return F.sum(F.when(F.col("fate") == of_fate, F.col(column)).otherwise(0))
+
     return (
-        lookup(judged, known, ["balita_id"], "left", spread_by=["pengukuran_id"])
+        lookup(judged, known, ["balita_id"], "left", spread_by=["pengukuran_id"], unique=True)
+        .groupBy(MONTH, fate.alias("fate"))
+        .agg(F.count("*").alias("rows"), F.sum("fills").alias("fills"))
         .groupBy(MONTH)
         .agg(
-            F.count("*").alias("rows_read"),
-            *[F.count_if(fate == step).alias(step) for step in (*drops, "no_child", "facts")],
-            F.sum(F.when(fate == "facts", F.col("gaps")).otherwise(0)).alias("labels_filled"),
+            F.sum("rows").alias("rows_read"),
+            *[total("rows", name).alias(name) for name in (*faults, "no_child", "facts")],
+            total("fills", "facts").alias("labels_filled"),
         )
     )
 
@@ -74,15 +81,17 @@ def labels_against_scores(measurements: DataFrame, children: DataFrame) -> DataF
         F.struct(
             F.lit(index).alias("index_name"),
             null_if_missing(F.col(index)).alias("supplied_label"),
-            band(index).alias("band"),
+            F.col(f"{index}_band").alias("band"),
         )
         for index in INDICES
     ]
     return (
         of_known_children(measurements.where(is_usable()), children)
-        .select(F.inline(F.array(*pairings)))
+        .groupBy(*INDICES, *[band(index).alias(f"{index}_band") for index in INDICES])
+        .count()
+        .select(F.inline(F.array(*pairings)), "count")
         .groupBy("index_name", "supplied_label", "band")
-        .agg(F.count("*").alias("facts"))
+        .agg(F.sum("count").alias("facts"))
         .withColumn("agrees", F.col("supplied_label") == F.col("band"))
     )
 
@@ -97,17 +106,16 @@ def implausible(measurements: DataFrame, children: DataFrame) -> DataFrame:
         (F.least("berat", "tinggi") < 0).alias("negative_size"),
         F.greatest(*[~is_plausible(F.col(score)) for score in SCORES]).alias("extreme_score"),
     )
-    facts = of_known_children(usable, children, "tgl_lahir")
-    timeline = Timeline(usable, "balita_id", WEIGHED_ON, "pengukuran_id")
+    compared = Timeline(usable, "balita_id", WEIGHED_ON, "pengukuran_id").with_previous(usable, before=F.col("height"))
     flags = {
         "negative_size": F.col("negative_size"),
         "extreme_score": F.col("extreme_score"),
         "before_birth": F.col(WEIGHED_ON) < F.col("tgl_lahir"),
-        "shrunk": F.col("height_before") - F.col("height") > SHRINK_TOLERANCE,
+        "shrunk": F.col("before") - F.col("height") > SHRINK_TOLERANCE,
     }
     earned = F.explode(F.array(*[F.when(applies, flag) for flag, applies in flags.items()]))
     return (
-        timeline.with_previous(facts, height_before=F.col("height"))
+        of_known_children(compared, children, "tgl_lahir", keys_like=measurements)
         .select("pengukuran_id", "balita_id", WEIGHED_ON, earned.alias("flag"))
         .dropna(subset="flag")
     )

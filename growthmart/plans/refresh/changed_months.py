@@ -1,43 +1,62 @@
-"""Keeping the published facts current after a load by rewriting only the months that gained some."""
+"""Keeping published facts current by rewriting only the months that gained some.
+
+Loads only append, and their ids continue each table's maximum. So the highest child and measurement
+ids at the last refresh, which its commit is labelled with, tell exactly which facts are new since.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmart.functions.numeric import percent
 from growthmart.functions.periods import month_start
-from growthmart.plans.facts import of_known_children
-from growthmart.plans.loading.register import load_register
-from growthmart.plans.refresh.cleaning import clean_measurements
+from growthmart.plans.facts import of_known_children, read_measurements
+from growthmart.plans.loading.register import highest_id
 from growthmart.plans.tallies import by_indicator, tally
-from growthmart.schemas import MONTH
+from growthmart.schemas import MONTH, SCORES, WEIGHED_ON
+from growthmart.session import together
+from growthmart.sources.scratch import stage
 from growthmart.sources.updatable import MonthlyTable
-from growthmart.sources.zone import Commit, Zone
+from growthmart.sources.zone import Zone
+
+FACTS_TABLE = "facts"
+
 
+def publish_once(store: Zone, mart: Zone) -> None:
+    """Publish all facts of the store by month, unless ``mart`` has them already."""
+    if not mart.holds(FACTS_TABLE):
+        store = store.snapshot()
+        with mart.begin(_label("published", store)) as commit:
+            MonthlyTable(mart, FACTS_TABLE).replace_months(commit, _facts(read_measurements(store), store))
 
-def load_and_refresh(register: DataFrame, store: Zone, mart: Zone) -> DataFrame:
-    """Load a register, bring the table ``facts`` in ``mart`` up to date, and show how the rates moved.
 
-    The first run publishes the facts of the store as it is. The refresh carries the label of its load,
-    so after a stop at any point a rerun finishes what is missing and repeats nothing.
+def refresh(store: Zone, mart: Zone) -> DataFrame:
+    """Rewrite the months that have gained facts since ``mart`` was last written, and return `restatements`.
+
+    If the store hasn't changed since the last refresh, nothing is written and that one's are returned.
     """
-    published = MonthlyTable(mart, "facts")
-    if not published.exists():
-        with mart.begin("first-publication") as commit:
-            published.replace_months(commit, _monthly_facts(store.read("pengukuran"), store.read("balita")))
-
-    load = load_register(register, store)
-    commit = mart.find(load.label)
-    if commit is None:
-        with mart.begin(load.label) as commit:
-            commit.append("gained_facts", _gained_facts(store, load))
-            gained = commit.added("gained_facts")
-            # One value per calendar month, which as a literal filter skips all other months' files.
-            months = [row[MONTH] for row in gained.select(MONTH).distinct().collect()]
-            before = published.read().where(F.col(MONTH).isin(months))
-            published.replace_months(commit, before.unionByName(gained))
-            commit.append("restatements", restatements(before, gained))
+    store = store.snapshot()
+    label, last = _label("refreshed", store), mart.commits()[-1]
+    if last.label == label:
+        return last.added("restatements")
+    last_child, last_measurement = map(int, last.label.split("_")[1:])
+    # An old measurement that pointed at no child becomes a fact if a new child takes that id.
+    is_new = (F.col("pengukuran_id") > last_measurement) | (F.col("balita_id") > last_child)
+    gained = stage(_facts(read_measurements(store).where(is_new), store))
+
+    # One value per calendar month is collected, which as a literal filter skips all other months' files.
+    months = [row[MONTH] for row in gained.select(MONTH).distinct().collect()]
+    published = MonthlyTable(mart, FACTS_TABLE)
+    before = published.read().where(F.col(MONTH).isin(months))
+    with mart.begin(label) as commit:
+        together(
+            store.spark,
+            partial(published.replace_months, commit, before.unionByName(gained)),
+            partial(commit.append, "restatements", restatements(before, gained)),
+        )
     return commit.added("restatements")
 
 
@@ -56,9 +75,11 @@ def restatements(before: DataFrame, gained: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_facts(measurements: DataFrame, children: DataFrame) -> DataFrame:
-    return of_known_children(clean_measurements(measurements), children, "lokasi_id").withColumn(MONTH, month_start())
+def _label(step: str, store: Zone) -> str:
+    highest = together(store.spark, *[partial(highest_id, table, store.read(table)) for table in ("balita", "pengukuran")])
+    return "_".join([step, *map(str, highest)])
 
 
-def _gained_facts(store: Zone, load: Commit) -> DataFrame:
-    return _monthly_facts(load.added("pengukuran"), store.read("balita"))
+def _facts(measurements: DataFrame, store: Zone) -> DataFrame:
+    scored = measurements.select("pengukuran_id", "balita_id", WEIGHED_ON, *SCORES)
+    return of_known_children(scored, store.read("balita"), "lokasi_id").withColumn(MONTH, month_start())

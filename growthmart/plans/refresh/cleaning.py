@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from growthmart.functions.growth import is_usable, status_label
 from growthmart.functions.numeric import null_if_nan
 from growthmart.functions.text import null_if_missing, or_unknown, space_slashes, title_case
-from growthmart.operators.medians import exact_medians
+from growthmart.operators.medians import binned_medians
 from growthmart.schemas import INDICES, LEVELS, SCORES
 
 
@@ -47,7 +47,7 @@ def tidy_names(rows: DataFrame, *columns: str) -> DataFrame:
 def impute_medians(rows: DataFrame, *columns: str) -> DataFrame:
     """Replace null and NaN by the exact median of the column's other values. One number per column is collected."""
     values = rows.unpivot([], list(columns), "column", "value").where(~F.isnan("value"))
-    medians = dict(exact_medians(values, ["column"], "value").collect())
+    medians = dict(binned_medians(values, ["column"], "value").collect())
     return rows.withColumns({name: F.coalesce(null_if_nan(F.col(name)), F.lit(medians.get(name))) for name in columns})
 
 

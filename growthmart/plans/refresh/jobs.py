@@ -7,9 +7,12 @@ Without an ``out_dir`` the job is a trial run in scratch space.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from growthmart.operators.profiling import profile_columns
 from growthmart.plans.facts import read_facts, read_locations, read_measurements
 from growthmart.plans.loading.register import load_register
 from growthmart.plans.refresh import changed_months, cleaning, star, warehouse
@@ -54,7 +57,8 @@ def extract_snapshot(
     """
     raw = Zone(spark, out_dir).subzone("raw", "csv")
     warehouse.extract(open_source(spark, data_dir), raw, tables)
-    return warehouse.profile({table: raw.read(table) for table in tables})
+    profiles = [profile_columns(raw.read(table)).select(F.lit(table).alias("table_name"), "*") for table in tables]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def clean_children(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,5 +135,7 @@ def register_to_trend(spark: SparkSession, data_dir: str, out_dir: str | None =
 def refresh_changed_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the register, rewrite only the months that gained facts, and show how late rows restate their rates."""
     given, site = Zone(spark, data_dir), Zone(spark, out_dir)
-    store = site.subzone("store").start_from(given)
-    return changed_months.load_and_refresh(given.read("dataset"), store, site.subzone("monthly"))
+    store, mart = site.subzone("store").start_from(given), site.subzone("monthly")
+    changed_months.publish_once(store, mart)
+    load_register(given.read("dataset"), store)
+    return changed_months.refresh(store, mart)

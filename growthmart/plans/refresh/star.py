@@ -38,14 +38,9 @@ def build_star(locations: DataFrame, children: DataFrame, measurements: DataFram
 
 def labelled_facts(measurements: DataFrame, children: DataFrame) -> DataFrame:
     """Each fact's keys, status labels and case count. Its location is its child's."""
-    return of_known_children(measurements, children, "lokasi_id").select(
-        "pengukuran_id",
-        "balita_id",
-        "lokasi_id",
-        F.col(WEIGHED_ON).alias("date_id"),
-        *INDICES,
-        case_count().alias("jumlahkasus"),
-    )
+    ids, findings = ("pengukuran_id", "balita_id"), ("date_id", *INDICES, "jumlahkasus")
+    counted = measurements.withColumns({"date_id": F.col(WEIGHED_ON), "jumlahkasus": case_count()})
+    return of_known_children(counted, children, "lokasi_id").select(*ids, "lokasi_id", *findings)
 
 
 def fact_and_statuses(measurements: DataFrame, children: DataFrame) -> tuple[DataFrame, DataFrame]:

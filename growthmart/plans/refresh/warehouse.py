@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from growthmart.functions.periods import ALL_TIME, Period
 from growthmart.operators.joins import lookup
@@ -15,7 +14,7 @@ from growthmart.plans.refresh.star import build_star
 from growthmart.schemas import MONTH, STAR_TABLES, STATUS_OF, STORE_TABLES, WEIGHED_ON
 from growthmart.session import together
 from growthmart.sources.database import Database
-from growthmart.sources.zone import Zone
+from growthmart.sources.zone import Commit, Zone
 
 # The column on which the fact table meets each dimension.
 DIMENSION_KEYS = {
@@ -34,7 +33,8 @@ def refresh(source: Zone | Database, site: Zone, file_format: str = "parquet") -
     """
     raw, clean, ready = (site.subzone(name, file_format) for name in ("raw", "clean", "ready"))
     extract(source, raw)
-    clean.replace_all(cleaned(raw))
+    with clean.begin() as commit:
+        together(site.spark, *[partial(_clean_table, commit, raw, table) for table in STORE_TABLES])
     ready.replace_all(build_star(*map(clean.read, STORE_TABLES)))
     return load(ready, site.subzone("warehouse"))
 
@@ -44,14 +44,9 @@ def extract(source: Zone | Database, raw: Zone, tables: Sequence[str] = STORE_TA
     raw.replace_all({table: source.read(table) for table in tables})
 
 
-def cleaned(store: Zone) -> dict[str, DataFrame]:
-    """The three store tables, cleaned, in loading order."""
-    return {table: CLEANERS[table](store.read(table)) for table in STORE_TABLES}
-
-
 def star_of(store: Zone) -> dict[str, DataFrame]:
     """The six star tables straight from a store, without the zones in between."""
-    return build_star(*cleaned(store).values())
+    return build_star(*[CLEANERS[table](store.read(table)) for table in STORE_TABLES])
 
 
 def load(ready: Zone, warehouse: Zone) -> Zone:
@@ -89,7 +84,7 @@ def star_view(warehouse: Zone, *dimensions: str, period: Period = ALL_TIME) -> D
             # One row per fact, so there is no skew, and only the period's folders are read.
             view = view.join(dimension.where(period.holds(MONTH)).drop(MONTH), key, "left")
         else:
-            view = lookup(view, dimension, [key], "left", spread_by=["pengukuran_id"], keys_like=facts)
+            view = lookup(view, dimension, [key], "left", spread_by=["pengukuran_id"], unique=True, keys_like=facts)
     return view
 
 
@@ -99,26 +94,8 @@ def published_facts(warehouse: Zone, *dimensions: str, period: Period = ALL_TIME
     return star_view(warehouse, *dimensions, period=period).withColumnsRenamed(store_names)
 
 
-def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column, figures that would change if a copy had lost or altered anything."""
-
-    def of_table(table: str, rows: DataFrame) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count(name).alias("filled"),
-                F.count_distinct(name).alias("distinct_values"),
-                (F.coalesce(F.sum(F.length(name)), F.lit(0)) if kind == "string" else F.lit(None))
-                .cast("bigint")
-                .alias("total_chars"),
-            )
-            for name, kind in rows.dtypes
-        ]
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-    return reduce(DataFrame.unionByName, [of_table(table, rows) for table, rows in tables.items()])
+def _clean_table(commit: Commit, raw: Zone, table: str) -> None:
+    commit.replace(table, CLEANERS[table](raw.read(table)))
 
 
 def _quoted(identifier: str) -> str:

@@ -1,4 +1,4 @@
-"""From uploaded files to records, typed register rows and quarantine. Nothing here needs a shuffle."""
+"""From uploaded files to records, typed register rows and quarantine."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from growthmart.functions.coerce import coerce_date, coerce_number
 from growthmart.functions.csv_text import has_header, split_fields, split_records
 from growthmart.functions.numeric import is_recorded
 from growthmart.functions.text import null_if_missing
+from growthmart.operators.sizing import spread
 from growthmart.plans.refresh.cleaning import complete_readings
 from growthmart.schemas import READING_COLUMNS, REGISTER, REGISTER_COLUMNS, WEIGHED_ON
 from growthmart.session import together
@@ -45,7 +46,7 @@ def records_of(files: DataFrame) -> DataFrame:
         split_records(F.col("content")), lambda text: F.struct(text.alias("text"), split_fields(text).alias("fields"))
     )
     return (
-        files.where(file_verdict() == "read")
+        spread(files.where(file_verdict() == "read"), "file_id")
         .select("file_id", F.posexplode(records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .select("file_id", "record_no", "record.*")

@@ -29,12 +29,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch space and return them from there, with their lineage cut.
 
     Unlike a checkpoint, Parquet keeps column pruning and gives the planner a true size for later joins.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -58,10 +58,6 @@ class MonthlyTable:
         self.zone = zone
         self.name = name
 
-    def exists(self) -> bool:
-        """Whether the table has been written yet."""
-        return bool(self.zone.current_folders(self.name))
-
     def replace_months(self, commit: Commit, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows``. The files of all other months stay as they are."""
         commit.append(self.name, rows, partition_by=MONTH)

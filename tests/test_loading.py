@@ -45,7 +45,7 @@ def test_the_standard_load_continues_ids_and_quarantines_long_rows(spark, data_d
     assert stored_ids(spark, out_dir) == [[10, 11], [20, 21, 22], list(range(30, 37))]
     store = Zone(spark, out_dir)
     assert rows_of(store.read("pengukuran").where("pengukuran_id = 30")) == read_rows(data_dir, "pengukuran")
-    assert column_of(store.read("quarantine"), "reason") == ["nik is over 16 characters; jk is over 1 characters"]
+    assert column_of(store.read("quarantine"), "reason") == ["nik is longer than 16; jk is longer than 1"]
 
 
 def test_a_first_load_that_stops_or_is_repeated_doubles_nothing(spark, data_dir, out_dir):

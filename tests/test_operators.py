@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthmart.operators.components import connected_groups
-from growthmart.operators.joins import HotKeys, fits_broadcast, join_on, lookup
-from growthmart.operators.medians import exact_medians
+from growthmart.operators.joins import HotKeys, join_on, lookup
+from growthmart.operators.medians import binned_medians, describe
 from growthmart.operators.neighbours import relax
 from growthmart.operators.numbering import number_rows
+from growthmart.operators.sizing import fits_broadcast
 from growthmart.operators.spelling import join_near_spellings
 from growthmart.operators.timeline import Timeline
 from tests.support.compare import assert_same_rows, rows_of
@@ -119,10 +120,27 @@ def test_medians_are_exact(cluster):
         None: [dice.choice([2.5, dice.gauss(0, 3)]) for _ in range(2001)],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("no values", None)]
-    found = dict(exact_medians(frame(cluster, rows, "name string, value double"), ["name"], "value").collect())
+    found = dict(binned_medians(frame(cluster, rows, "name string, value double"), ["name"], "value").collect())
     assert found == {name: statistics.median(values) for name, values in groups.items()}
 
 
+@pytest.mark.parametrize("in_memory_rows", [20, 1000])
+def test_small_and_large_groups_are_described_alike(cluster, in_memory_rows):
+    dice = Random(4)
+    rows = [(dice.choice([None, None, dice.randrange(20)]), dice.gauss(0, 1), dice.choice([None, 1.0, 2.0])) for _ in range(900)]
+    values = defaultdict(list)
+    for key, *figures in rows:
+        for column, value in zip("ab", figures):
+            values[key, column] += [] if value is None else [value]
+    expected = [
+        {"key": key, "column": column, "count": len(found), "median": statistics.median(found), "stddev": statistics.stdev(found)}
+        for (key, column), found in values.items()
+    ]
+    table = frame(cluster, [*rows, (99, 5.0, None)], "key int, a double, b double")
+    single = {"key": 99, "column": "a", "count": 1, "median": 5.0, "stddev": None}
+    assert_same_rows(rows_of(describe(table, ["key"], ["a", "b"], in_memory_rows)), [*expected, single])
+
+
 def test_groups_join_through_long_chains_and_large_stars(cluster):
     dice = Random(5)
     nodes = dice.sample(range(-5000, 5000), 1500)
