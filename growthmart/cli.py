@@ -42,9 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save-result", metavar="DIR", help=f"replace the table {name} in DIR by the result")
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
-            is_switch = parameter.annotation is bool
-            reading = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": _reader(parameter.annotation)}
-            option = "--" + parameter.name.replace("_", "-")
+            option, reading = "--" + parameter.name.replace("_", "-"), _reading(parameter.annotation)
             command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
     return parser
 
@@ -61,7 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _reader(annotation: Any) -> Callable[[str], Any]:
+def _reading(annotation: Any) -> dict[str, Any]:
+    """How to read an option of this type. An optional whole number, such as a year, may be given as ``all``."""
     kind, *others = get_args(annotation) or [annotation]
 
     def value(text: str) -> Any:
@@ -69,4 +68,4 @@ def _reader(annotation: Any) -> Callable[[str], Any]:
             return None
         return date.fromisoformat(text) if kind is date else kind(text)
 
-    return value
+    return {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": value}

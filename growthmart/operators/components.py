@@ -7,7 +7,8 @@ which settles short chains at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from growthmart.operators.joins import lookup
 from growthmart.sources.scratch import stage
 
+# Arrow batches that a task merges at a time: two million links at the default batch size.
+_BATCHES_HELD = 200
+
 
 def connected_groups(nodes: DataFrame, traits: DataFrame, node: str) -> DataFrame:
     """Add ``group_id`` (the smallest ``node`` of the group) and ``group_size`` to every row of ``nodes``.
@@ -77,12 +81,9 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
-    """Replace each shuffle partition's links by stars over the same nodes, which are never more links."""
+    """Replace the links that a task holds at one time by stars over the same nodes, which are never more links."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
+    def stars_of(held: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.chunked_array([batch[end] for end in ("high", "low") for batch in held])
         names = pc.unique(ends).sort()
         high, low = pc.index_in(ends, names).to_numpy().reshape(2, -1)
@@ -92,6 +93,6 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
             while (root != root[root]).any():
                 root = root[root]
         members = np.flatnonzero(root != np.arange(len(names)))
-        yield pa.record_batch([names.take(members), names.take(root[members])], names=["high", "low"])
+        return pa.record_batch([names.take(members), names.take(root[members])], names=["high", "low"])
 
-    return links.mapInArrow(merge, links.schema)
+    return links.mapInArrow(lambda batches: map(stars_of, batched(batches, _BATCHES_HELD)), links.schema)

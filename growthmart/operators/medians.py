@@ -69,7 +69,9 @@ def binned_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _aggregate(rows: DataFrame, by: Sequence[str], columns: Sequence[str], median: Callable[[str], Column]) -> DataFrame:
+def _aggregate(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], median: Callable[[str], Column]
+) -> DataFrame:
     figures = [
         F.struct(
             F.lit(name).alias("column"),

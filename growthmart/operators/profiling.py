@@ -25,12 +25,13 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         "filled": F.sum(F.when(is_filled, F.col("count"))),
         "distinct_values": F.count_if(is_filled),
     }
+    chars = F.sum(F.length(slots["string"]) * F.col("count"))
     counted = (
         rows.select(F.inline(F.array(*cells)))
         .groupBy("place", *empty)
         .count()
         .groupBy("place")
-        .agg(*[figure.alias(name) for name, figure in figures.items()], F.sum(F.length(slots["string"]) * F.col("count")).alias("chars"))
+        .agg(*[figure.alias(name) for name, figure in figures.items()], chars.alias("chars"))
     )
     # The list of columns comes from the schema, so that an empty table has a profile too.
     columns = rows.sparkSession.range(0, len(cells), 1, 1).select(F.col("id").cast("int").alias("place"))

@@ -20,7 +20,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def fits_hash_join(table: DataFrame) -> bool:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from growthmart.functions.periods import DEFAULT_MONTH, DEFAULT_YEAR, REPORTING_SPAN, Period
 from growthmart.plans.dashboard import board, sheets
 from growthmart.plans.facts import read_facts, read_locations, read_measurements
-from growthmart.plans.refresh import warehouse
 from growthmart.plans.refresh.cleaning import tidy_names
+from growthmart.plans.refresh.warehouse import published_or_built
 from growthmart.sources.zone import Zone
 
 
@@ -27,9 +27,7 @@ def dashboard_tables(
     yet, it is first built from the store. The tables go to the zone ``dashboard`` beside it.
     """
     given, site = Zone(spark, data_dir), Zone(spark, out_dir)
-    published, results = site.subzone("warehouse"), site.subzone("dashboard")
-    if not published.holds("fact_gizi"):
-        warehouse.publish(warehouse.star_of(given), published)
+    published, results = published_or_built(given, site), site.subzone("dashboard")
     tables = board.all_sheets(published, given.read("boundaries"), Period(year, month))
     results.replace_all(tables)
     return board.figures({name: results.read(name) for name in tables})

@@ -59,7 +59,8 @@ FROM (FROM findings QUALIFY month = max(month) OVER (PARTITION BY year))
 GROUP BY year, month, indicator"""
 
 SPAN_PREVALENCE = f"""{WITH_FACTS}
-SELECT desa_kel, tanggal_pengukuran BETWEEN DATE '2018-01-01' AND DATE '2023-08-31' AS in_set, count(*) AS facts, {RATES}
+SELECT desa_kel, tanggal_pengukuran BETWEEN DATE '2018-01-01' AND DATE '2023-08-31' AS in_set,
+    count(*) AS facts, {RATES}
 FROM placed GROUP BY ALL"""
 
 FILTER_CUBE = f"""{WITH_FACTS}

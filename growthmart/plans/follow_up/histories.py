@@ -6,16 +6,18 @@ Where every weighing counts, a `Timeline` splits the histories that are too long
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthmart.functions.growth import BANDS, case_count, classify
+from growthmart.functions.growth import BANDS, UNDER_FIVE_MONTHS, case_count, classify
 from growthmart.functions.indicators import WASTING, Indicator
 from growthmart.functions.numeric import percent
 from growthmart.functions.periods import month_start
 from growthmart.operators.timeline import Timeline
 from growthmart.plans.facts import of_known_children
-from growthmart.schemas import INDICES, LEVELS, MONTH, SCORE_OF, WEIGHED_ON
+from growthmart.schemas import HISTORY, INDICES, LEVELS, MONTH, SCORE_OF, WEIGHED_ON
 
 
 def latest_status(measurements: DataFrame, children: DataFrame) -> DataFrame:
@@ -36,6 +38,19 @@ def latest_status(measurements: DataFrame, children: DataFrame) -> DataFrame:
     )
 
 
+def overdue(measurements: DataFrame, children: DataFrame, as_of: date | None, after_days: int) -> DataFrame:
+    """The under-fives who on ``as_of`` had gone more than ``after_days`` since their last weighing, or their birth."""
+    today = F.lit(as_of).cast("date")
+    return (
+        latest_status(measurements.where(F.col(WEIGHED_ON) <= today), children)
+        .join(children.select("balita_id", "tgl_lahir"), "balita_id")
+        .where((F.col("tgl_lahir") <= today) & (today < F.add_months("tgl_lahir", UNDER_FIVE_MONTHS)))
+        .withColumn("days_unseen", F.datediff(today, F.coalesce("last_date", "tgl_lahir")))
+        .where(F.col("days_unseen") > after_days)
+        .select("balita_id", "lokasi_id", "last_date", "days_unseen", "bb_tb", "jumlahkasus")
+    )
+
+
 def transitions(measurements: DataFrame, children: DataFrame) -> DataFrame:
     """Per growth index and year, how often one band is followed by another at the child's next scored weighing."""
     # Bands travel through the shuffles as small numbers and get their labels at the end.
@@ -44,13 +59,14 @@ def transitions(measurements: DataFrame, children: DataFrame) -> DataFrame:
         index: classify(F.col(SCORE_OF[index]), {start: labels.index(label) for start, label in BANDS[index].items()})
         for index in INDICES
     }
-    coded = measurements.withColumns(codes).select("balita_id", WEIGHED_ON, "pengukuran_id", *INDICES)
-    timeline = Timeline(coded, "balita_id", WEIGHED_ON, "pengukuran_id")
+    coded = measurements.withColumns(codes).select(*HISTORY, *INDICES)
+    timeline = Timeline(coded, *HISTORY)
     paired = timeline.with_previous(coded, **{f"{index}_before": F.col(index) for index in INDICES})
     steps = [
         F.struct(F.lit(index).alias("index_name"), F.col(f"{index}_before").alias("start"), F.col(index).alias("end"))
         for index in INDICES
     ]
+    same_start = Window.partitionBy("index_name", "year", "start")
     return (
         of_known_children(paired, children, keys_like=measurements)
         .select(F.year(WEIGHED_ON).alias("year"), F.inline(F.array(*steps)))
@@ -63,7 +79,7 @@ def transitions(measurements: DataFrame, children: DataFrame) -> DataFrame:
             F.get(F.lit(labels), "start").alias("from_band"),
             F.get(F.lit(labels), "end").alias("to_band"),
             F.col("count").alias("transitions"),
-            percent(F.col("count"), F.sum("count").over(Window.partitionBy("index_name", "year", "start"))).alias("share"),
+            percent(F.col("count"), F.sum("count").over(same_start)).alias("share"),
         )
     )
 
@@ -92,8 +108,8 @@ def faltering(measurements: DataFrame, children: DataFrame) -> DataFrame:
 
 def episodes(measurements: DataFrame, children: DataFrame, indicator: Indicator = WASTING) -> DataFrame:
     """Each unbroken run of a child's scored weighings that are cases, with the date of the one that ended it."""
-    scored = measurements.dropna(subset=indicator.score).select("balita_id", WEIGHED_ON, "pengukuran_id", indicator.score)
-    timeline = Timeline(scored, "balita_id", WEIGHED_ON, "pengukuran_id")
+    scored = measurements.dropna(subset=indicator.score).select(*HISTORY, indicator.score)
+    timeline = Timeline(scored, *HISTORY)
     is_case, was_case = indicator.is_case(), F.col("was_case").eqNullSafe(True)
     recovers = was_case & ~is_case
 

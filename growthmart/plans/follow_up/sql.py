@@ -14,6 +14,13 @@ LATEST_STATUS = f"""{WITH_FACTS}, latest AS (
 SELECT balita_id, lokasi_id, coalesce(weighings, 0) AS facts, latest.* EXCLUDE (balita_id, weighings)
 FROM balita LEFT JOIN latest USING (balita_id)"""
 
+OVERDUE_CHILDREN = f"""{WITH_FACTS}, dated AS (
+    SELECT balita_id, tgl_lahir, (SELECT max(tanggal_pengukuran) FROM readings) AS as_of FROM balita
+)
+SELECT balita_id, lokasi_id, last_date, (as_of - coalesce(last_date, tgl_lahir))::int AS days_unseen, bb_tb, jumlahkasus
+FROM ({LATEST_STATUS}) JOIN dated USING (balita_id)
+WHERE tgl_lahir <= as_of AND as_of < tgl_lahir + INTERVAL 5 YEAR AND days_unseen > 90"""
+
 BAND_TRANSITIONS = f"""{WITH_FACTS}, steps AS (
     SELECT index_name, year, lag(to_band) OVER (PARTITION BY balita_id, index_name {_IN_ORDER}) AS from_band, to_band
     FROM (SELECT *, unnest(['bb_u', 'tb_u', 'bb_tb']) AS index_name,

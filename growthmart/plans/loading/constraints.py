@@ -53,7 +53,7 @@ def check_keys(table: str, added: DataFrame, last_id: int, parents: DataFrame |
     findings = _primary_key_finding(table, added, taken_up_to=last_id)
     if parents is not None:
         findings = findings.unionByName(_foreign_key_finding(table, added, parents))
-    broken = [f"{count} rows break {rule} on {table}.{column}" for _, column, rule, count in findings.collect() if count]
+    broken = [f"{rows} rows break {rule} on {table}.{column}" for _, column, rule, rows in findings.collect() if rows]
     if broken:
         raise ConstraintError("; ".join(broken))
 
@@ -91,6 +91,7 @@ def _finding(table: str, column: str, rule: str, faulty_counts: DataFrame) -> Da
 
 def _register_findings(register: DataFrame) -> DataFrame:
     """All checks of the register, in one scan."""
-    checks = [("nik", "not_null", F.isnull("nik")), *[(name, "max_length", is_too_long(name)) for name in LENGTH_LIMITS]]
+    checks = [("nik", "not_null", F.isnull("nik"))]
+    checks += [(column, "max_length", is_too_long(column)) for column in LENGTH_LIMITS]
     found = [F.struct(*_describe("dataset", column, rule, F.count_if(at_fault))) for column, rule, at_fault in checks]
     return register.agg(F.array(*found).alias("found")).select(F.inline("found"))

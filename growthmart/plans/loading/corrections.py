@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from growthmart.operators.joins import lookup
 from growthmart.operators.numbering import number_rows
 from growthmart.plans.loading.constraints import fits_store
-from growthmart.plans.loading.register import CHILD_DAY, highest_id
-from growthmart.schemas import READING_COLUMNS, WEIGHED_ON
+from growthmart.plans.loading.register import highest_id
+from growthmart.schemas import CHILD_DAY, NIK_DAY, READING_COLUMNS, WEIGHED_ON
 from growthmart.sources.scratch import stage
 
 
@@ -17,7 +17,7 @@ def newest_readings(register: DataFrame) -> DataFrame:
     """Per national ID and day, the reading that arrived last; among equals, the greatest."""
     return (
         register.where(fits_store() & F.col(WEIGHED_ON).isNotNull())
-        .groupBy("nik", WEIGHED_ON)
+        .groupBy(*NIK_DAY)
         .agg(F.max(F.struct("received_on", *READING_COLUMNS)).alias("newest"))
         .select("nik", *[f"newest.{name}" for name in READING_COLUMNS])
     )

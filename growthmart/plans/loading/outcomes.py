@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmart.operators.joins import lookup
+from growthmart.plans.facts import of_known_children
 from growthmart.plans.loading.constraints import fits_store
-from growthmart.plans.loading.register import CHILD_DAY, new_locations, stage_enrolments, stored_days
-from growthmart.schemas import LEVELS, READING_COLUMNS, WEIGHED_ON
+from growthmart.plans.loading.register import new_locations, stage_enrolments
+from growthmart.schemas import LEVELS, NIK_DAY, READING_COLUMNS
+from growthmart.sources.scratch import stage
 
 
 def childless_niks(register: DataFrame, locations: DataFrame, children: DataFrame) -> DataFrame:
@@ -35,20 +37,28 @@ def lost_rows(register: DataFrame, childless: DataFrame) -> DataFrame:
 def count_outcomes(
     register: DataFrame, childless: DataFrame, children: DataFrame, measurements: DataFrame
 ) -> DataFrame:
-    """The number of register rows per national ID, day and ``outcome``."""
+    """The number of register rows per national ID, day and ``outcome``.
+
+    A day is already stored if as many of the ID's children were weighed on it as the ID has.
+    """
+    delivered = register.select("nik").distinct()
+    named = stage(lookup(children.select("nik", "balita_id"), delivered, ["nik"], "left_semi", spread_by=["balita_id"]))
+    stored = named.groupBy("nik").agg(F.count("*").alias("stored"))
+    weighed = (
+        of_known_children(measurements, named, "nik")
+        .groupBy(*NIK_DAY)
+        .agg(F.count_distinct("balita_id").alias("weighed"))
+    )
     defects = _defects()
-    alike = (
+    outcome = _loss().when(F.col("weighed") == F.col("stored"), "already_stored").otherwise("loaded")
+    return (
         register.withColumns(defects)
-        .groupBy("nik", WEIGHED_ON, *defects)
+        .groupBy(*NIK_DAY, *defects)
         .count()
         .join(childless, "nik", "left")
-    )
-    return (
-        alike.join(children.select("nik", "balita_id"), "nik", "left")
-        .join(stored_days(measurements).withColumn("has_day", F.lit(True)), list(CHILD_DAY), "left")
-        .groupBy(alike.columns)
-        .agg(F.bool_and(F.isnotnull("has_day")).alias("is_stored"))
-        .groupBy("nik", WEIGHED_ON, _loss().when(F.col("is_stored"), "already_stored").otherwise("loaded").alias("outcome"))
+        .join(stored, "nik", "left")
+        .join(weighed, list(NIK_DAY), "left")
+        .groupBy(*NIK_DAY, outcome.alias("outcome"))
         .agg(F.sum("count").alias("row_count"))
     )
 

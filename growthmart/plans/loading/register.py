@@ -10,23 +10,23 @@ from pyspark.sql import functions as F
 
 from growthmart.operators.joins import join_on, lookup
 from growthmart.operators.numbering import number_rows
+from growthmart.operators.sizing import fits_broadcast
 from growthmart.plans.loading import constraints
 from growthmart.schemas import (
     CHILD_COLUMNS,
+    CHILD_DAY,
     LEVELS,
+    NIK_DAY,
     PARENT_TABLE,
     PRIMARY_KEY,
     READING_COLUMNS,
     REGISTER_COLUMNS,
     STORE_TABLES,
-    WEIGHED_ON,
 )
 from growthmart.session import together
 from growthmart.sources.scratch import stage
 from growthmart.sources.zone import Commit, Zone
 
-CHILD_DAY = ("balita_id", WEIGHED_ON)
-
 
 @dataclass(frozen=True)
 class LoadRules:
@@ -76,17 +76,19 @@ def new_children(
 def new_measurements(
     register: DataFrame, children: DataFrame, measurements: DataFrame, rules: LoadRules = STANDARD
 ) -> DataFrame:
-    """Each distinct reading for every child of its national ID, unless that child's day is already stored."""
-    readings = register.where(constraints.fits_store()).select("nik", *READING_COLUMNS).distinct()
-    ids = children.select("nik", "balita_id")
-    owned = lookup(readings, ids, ["nik"], spread_by=READING_COLUMNS, keys_like=register)
-    unstored = join_on(owned, stored_days(measurements), CHILD_DAY, "left_anti", rules.null_safe)
-    return unstored.select("balita_id", *READING_COLUMNS)
-
+    """Each distinct reading for every child of its national ID, unless that child's day is already stored.
 
-def stored_days(measurements: DataFrame) -> DataFrame:
-    """The distinct children and days of the measurements."""
-    return measurements.select(*CHILD_DAY).distinct()
+    Which days are open is settled on the distinct keys alone, so the wide readings are joined only once.
+    """
+    delivered = stage(register.select(*NIK_DAY).distinct().join(children.select("nik", "balita_id"), "nik"))
+    stored = measurements.select(*CHILD_DAY)
+    if fits_broadcast(delivered):
+        # A small delivery filters the store as it is scanned, instead of having all of it shuffled.
+        stored = join_on(stored, delivered, CHILD_DAY, "left_semi", rules.null_safe)
+    open_days = join_on(delivered, stored.distinct(), CHILD_DAY, "left_anti", rules.null_safe)
+    readings = register.where(constraints.fits_store()).select("nik", *READING_COLUMNS).distinct()
+    owned = lookup(readings, open_days, NIK_DAY, spread_by=READING_COLUMNS, null_safe=True, keys_like=register)
+    return owned.select("balita_id", *READING_COLUMNS)
 
 
 def highest_id(table: str, rows: DataFrame) -> int:
@@ -138,8 +140,9 @@ def append_register(
     # Numbered rows are staged, so one table is written and checked while the next one's rows are found.
     finishing = []
     for table, last_id in zip(STORE_TABLES, last_ids):
-        added, *_ = together(spark, partial(number_rows, find_new[table](), PRIMARY_KEY[table], after=last_id), *finishing)
+        numbering = partial(number_rows, find_new[table](), PRIMARY_KEY[table], after=last_id)
+        added, *_ = together(spark, numbering, *finishing)
         tables[table] = tables[table].unionByName(added)
-        parents = tables.get(PARENT_TABLE.get(table))
-        finishing = [partial(commit.append, table, added), partial(constraints.check_keys, table, added, last_id, parents)]
+        checking = partial(constraints.check_keys, table, added, last_id, tables.get(PARENT_TABLE.get(table)))
+        finishing = [partial(commit.append, table, added), checking]
     together(spark, *finishing)

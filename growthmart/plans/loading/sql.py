@@ -69,7 +69,8 @@ FROM (SELECT DISTINCT nik FROM sent_1) sent"""
 
 LOAD_OUTCOMES = f"""{WITH_STANDARD_LOAD}, complete_days AS (
     SELECT nik, tanggal_pengukuran, true AS is_stored
-    FROM pengukuran JOIN (SELECT nik, balita_id, count(*) OVER (PARTITION BY nik) AS children FROM balita) USING (balita_id)
+    FROM pengukuran
+    JOIN (SELECT nik, balita_id, count(*) OVER (PARTITION BY nik) AS children FROM balita) USING (balita_id)
     GROUP BY nik, tanggal_pengukuran
     HAVING count(DISTINCT balita_id) = any_value(children)
 )

@@ -47,7 +47,9 @@ def prevalence_layer(facts: DataFrame, locations: DataFrame, boundaries: DataFra
     return tally_outlines(facts, locations, boundaries).select("gid_4", "name_4", "facts", *rates(), "geom")
 
 
-def hotspots(facts: DataFrame, locations: DataFrame, boundaries: DataFrame, indicator: Indicator = STUNTING) -> DataFrame:
+def hotspots(
+    facts: DataFrame, locations: DataFrame, boundaries: DataFrame, indicator: Indicator = STUNTING
+) -> DataFrame:
     """The outlines above the target, grouped into hotspots of those that touch, directly or through others."""
     cases, measured = F.col(indicator.cases), F.col(indicator.measured)
     hot = stage(

@@ -21,6 +21,7 @@ def audit_matches(locations: DataFrame, boundaries: DataFrame) -> DataFrame:
     by_name = outlines.groupBy("desa_kel").agg(F.count("*").alias("name_matches"))
     by_place = outlines.groupBy(*VILLAGE).agg(F.count("*").alias("full_matches"))
     villages = locations.select(*VILLAGE).dropna(subset="desa_kel").distinct()
+    placed = villages.join(by_place, list(VILLAGE), "left")
     verdict = (
         F.when(F.col("name_matches") == 0, "unmatched")
         .when(F.col("full_matches") == 0, "elsewhere")
@@ -28,7 +29,7 @@ def audit_matches(locations: DataFrame, boundaries: DataFrame) -> DataFrame:
         .otherwise("unique")
     )
     return (
-        lookup(villages.join(by_place, list(VILLAGE), "left"), by_name, ["desa_kel"], "left", spread_by=DISTRICT, keys_like=locations)
+        lookup(placed, by_name, ["desa_kel"], "left", spread_by=DISTRICT, keys_like=locations)
         .fillna(0, ["name_matches", "full_matches"])
         .select(*VILLAGE, "name_matches", "full_matches", verdict.alias("verdict"))
     )

@@ -40,7 +40,8 @@ def forecast(series: DataFrame, first_month: date, months: int) -> DataFrame:
         {"step": month_number(MONTH) - month_number(start), "season": F.month(MONTH)}
     )
     factors = _season_factors(history).join(_drifts(history), list(SERIES))
-    shape = F.coalesce(F.col("seasons")[F.month(MONTH)], F.lit(1.0)) * F.pow("drift", DRIFT_DAMPING * F.col("step") / 12)
+    season = F.coalesce(F.col("seasons")[F.month(MONTH)], F.lit(1.0))
+    shape = season * F.pow("drift", DRIFT_DAMPING * F.col("step") / 12)
 
     months_back = F.max("step").over(Window.partitionBy(*SERIES)) - F.col("step")
     weight = F.col("weight")
@@ -57,7 +58,8 @@ def forecast(series: DataFrame, first_month: date, months: int) -> DataFrame:
         .withColumn(MONTH, F.add_months(start, F.col("step")))
         .select(*SERIES, MONTH, F.least(100 * F.col("level") * shape, F.lit(100.0)).alias("estimate"))
         .join(series, [*SERIES, MONTH], "left")
-        .select(*SERIES, MONTH, "estimate", F.zeroifnull("measured").alias("measured"), F.col("rate").alias("actual_rate"))
+        .select(*SERIES, MONTH, "estimate", "measured", F.col("rate").alias("actual_rate"))
+        .fillna(0, ["measured"])
     )
 
 

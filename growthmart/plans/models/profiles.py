@@ -20,7 +20,8 @@ STARTS = 3
 
 def village_rates(facts: DataFrame, locations: DataFrame, min_facts: int) -> DataFrame:
     """The four rates of each fully named village that has all of them and at least ``min_facts`` facts."""
-    return tally_places(facts, locations, VILLAGE).where(F.col("facts") >= min_facts).select(*VILLAGE, *rates()).dropna()
+    villages = tally_places(facts, locations, VILLAGE)
+    return villages.where(F.col("facts") >= min_facts).select(*VILLAGE, *rates()).dropna()
 
 
 def with_profiles(villages: DataFrame, profiles: int) -> DataFrame:

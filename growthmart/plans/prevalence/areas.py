@@ -113,9 +113,11 @@ def coverage(facts: DataFrame, children: DataFrame) -> DataFrame:
     age = month_number(WEIGHED_ON) - month_number("tgl_lahir")
     due_child = F.when(age.between(0, UNDER_FIVE_MONTHS - 1), F.col("balita_id"))
     weighed = facts.groupBy("lokasi_id", month_start().alias(MONTH)).agg(F.count_distinct(due_child).alias("weighed"))
+    # At most one row per calendar month.
+    reporting_months = F.broadcast(weighed.select(MONTH).distinct())
     return (
         _children_due(children)
-        .join(weighed.select(MONTH).distinct(), MONTH, "left_semi")
+        .join(reporting_months, MONTH, "left_semi")
         .join(weighed, ["lokasi_id", MONTH], "left")
         .fillna(0, ["weighed"])
         .withColumn("coverage", percent(F.col("weighed"), F.col("due")))

@@ -25,7 +25,7 @@ HIGHEST_BIRTH_WEIGHT = 7
 
 # The percentiles that growth charts draw, and the inverse of the error allowed in their rank.
 CHART_PERCENTILES = (3, 15, 50, 85, 97)
-_PERCENTILE_ACCURACY = 2000
+_PERCENTILE_ACCURACY = 1000
 
 
 def by_age_and_sex(facts: DataFrame) -> DataFrame:

@@ -13,12 +13,19 @@ from growthmart.schemas import LEVELS, READING_COLUMNS
 from growthmart.sources.scratch import stage
 
 
-def shared_niks(children: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Each national ID that stands on several children, with the weighings that are repeated among them."""
+def nik_sharers(children: DataFrame) -> DataFrame:
+    """The children whose national ID also stands on another child.
+
+    They are staged for their true size: if they are few, a join to the measurements needs no shuffle.
+    """
     repeated = children.groupBy("nik").count().where(F.col("count") > 1).select("nik")
-    # Staged for its true size: if few children share an ID, the measurements needn't be shuffled at all.
     records = children.select("balita_id", "nik", "nama", "lokasi_id")
-    sharers = stage(lookup(records, repeated, ["nik"], "left_semi", spread_by=["balita_id"], unique=True))
+    return stage(lookup(records, repeated, ["nik"], "left_semi", spread_by=["balita_id"], unique=True))
+
+
+def shared_niks(children: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Each national ID that stands on several children, with the weighings that are repeated among them."""
+    sharers = nik_sharers(children)
     people = sharers.groupBy("nik").agg(
         F.count("*").alias("children"),
         F.min("balita_id").alias("first_balita_id"),

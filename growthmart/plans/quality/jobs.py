@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthmart.plans.quality import duplicates, readings
+from growthmart.plans.facts import read_measurements
+from growthmart.plans.quality import duplicates, keys, readings
+from growthmart.plans.refresh.warehouse import published_or_built
 from growthmart.sources.scratch import stage
 from growthmart.sources.zone import Zone
 
@@ -58,3 +60,25 @@ def location_variant_merge(spark: SparkSession, data_dir: str, out_dir: str | No
     merges = stage(duplicates.post_merges(locations, children))
     store.replace_all({**duplicates.apply_post_merges(locations, children, merges), "location_merges": merges})
     return store.read("location_merges")
+
+
+def delivery_lag_by_centre(spark: SparkSession, data_dir: str, late_after_days: int = 31) -> DataFrame:
+    """Show how late each health centre's weighings arrive, and so how long its published rates keep changing."""
+    return readings.delivery_lags(Zone(spark, data_dir).read("dataset"), late_after_days)
+
+
+def star_integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check that every fact of the warehouse under ``out_dir`` reaches exactly one row of each dimension.
+
+    If there is no warehouse yet, it is first built from the store.
+    """
+    return keys.star_integrity(published_or_built(Zone(spark, data_dir), Zone(spark, out_dir)))
+
+
+def positional_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far stunting rates are off in a warehouse that renumbers its measurement dimension after cleaning.
+
+    A site that moves here from such a warehouse can explain the change in its figures with this.
+    """
+    store = Zone(spark, data_dir)
+    return keys.positional_drift(read_measurements(store), store.read("balita"))

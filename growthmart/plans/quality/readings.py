@@ -1,4 +1,4 @@
-"""Checks of the stored measurements. ``measurements`` is the table as stored, not yet cleaned."""
+"""Checks of the weighings. ``measurements`` is the table as stored, not yet cleaned."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from growthmart.functions.text import null_if_missing
 from growthmart.operators.joins import lookup
 from growthmart.operators.timeline import Timeline
 from growthmart.plans.facts import of_known_children
-from growthmart.plans.refresh.cleaning import clean_measurements
-from growthmart.schemas import INDICES, MONTH, READING_COLUMNS, SCORES, WEIGHED_ON
+from growthmart.plans.refresh.cleaning import clean_measurements, tidy_names
+from growthmart.schemas import HISTORY, INDICES, LEVELS, MONTH, READING_COLUMNS, SCORES, WEIGHED_ON
 
 # Centimetres that a child may seem to shrink through measuring error alone.
 SHRINK_TOLERANCE = 2.05
@@ -99,14 +99,12 @@ def labels_against_scores(measurements: DataFrame, children: DataFrame) -> DataF
 def implausible(measurements: DataFrame, children: DataFrame) -> DataFrame:
     """One row per fact and ``flag`` that it earns."""
     usable = clean_measurements(measurements).select(
-        "pengukuran_id",
-        "balita_id",
-        WEIGHED_ON,
+        *HISTORY,
         F.when(F.col("tinggi") > 0, F.col("tinggi")).alias("height"),
         (F.least("berat", "tinggi") < 0).alias("negative_size"),
         F.greatest(*[~is_plausible(F.col(score)) for score in SCORES]).alias("extreme_score"),
     )
-    compared = Timeline(usable, "balita_id", WEIGHED_ON, "pengukuran_id").with_previous(usable, before=F.col("height"))
+    compared = Timeline(usable, *HISTORY).with_previous(usable, before=F.col("height"))
     flags = {
         "negative_size": F.col("negative_size"),
         "extreme_score": F.col("extreme_score"),
@@ -119,3 +117,24 @@ def implausible(measurements: DataFrame, children: DataFrame) -> DataFrame:
         .select("pengukuran_id", "balita_id", WEIGHED_ON, earned.alias("flag"))
         .dropna(subset="flag")
     )
+
+
+def delivery_lags(register: DataFrame, late_after_days: int) -> DataFrame:
+    """Per health centre and month of arrival, the register's rows and how long after the weighing they came."""
+    centre, lag = LEVELS[:4], F.datediff("received_on", WEIGHED_ON)
+    as_spelt = register.groupBy(*centre, month_start("received_on").alias("received_month")).agg(
+        F.count("*").alias("row_count"),
+        F.count(lag).alias("dated"),
+        F.count_if(lag > late_after_days).alias("late"),
+        F.sum(lag).alias("days"),
+        F.max(lag).alias("longest"),
+    )
+    return (
+        tidy_names(as_spelt, *centre)
+        .groupBy(*centre, "received_month")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("row_count", "dated", "late")],
+            F.try_divide(F.sum("days"), F.sum("dated")).alias("mean_lag_days"),
+            F.max("longest").alias("max_lag_days"),
+        )
+    )

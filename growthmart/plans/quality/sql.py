@@ -1,6 +1,6 @@
 """The data quality reports restated in DuckDB SQL."""
 
-from growthmart.plans.sql import LEVELS, MONTH_START, READING, WITH_FACTS, present, real
+from growthmart.plans.sql import LEVELS, MONTH_START, READING, WITH_FACTS, present, real, titled
 
 CLEANING_FUNNEL = f"""{WITH_FACTS}, fates AS (
     SELECT pengukuran_id, {MONTH_START} AS month_start,
@@ -72,3 +72,31 @@ SELECT lokasi_id, min(lokasi_id) OVER post AS merged_id, children_before,
     if(lokasi_id = merged_id, sum(children_before) OVER post, 0)::bigint AS children_after
 FROM (SELECT *, (SELECT count(*) FROM balita WHERE balita.lokasi_id = lokasi.lokasi_id) AS children_before FROM lokasi)
 WINDOW post AS (PARTITION BY {_SAME_POST})"""
+
+DELIVERY_LAGS = f"""
+SELECT {titled("prov")} AS prov, {titled("kab_kota")} AS kab_kota, {titled("kec")} AS kec,
+    {titled("pukesmas")} AS pukesmas, date_trunc('month', received_on)::date AS received_month,
+    count(*) AS row_count, count(days) AS dated, count(*) FILTER (days > 31) AS late,
+    avg(days) AS mean_lag_days, max(days)::int AS max_lag_days
+FROM (SELECT *, received_on - tanggal_pengukuran AS days FROM dataset) GROUP BY 1, 2, 3, 4, 5"""
+
+STAR_INTEGRITY = f"""{WITH_FACTS}
+SELECT 'dim_lokasi' AS dimension, count(*) AS row_count, 0::bigint AS repeated_key_rows,
+    (SELECT count(*) FROM lokasi ANTI JOIN facts USING (lokasi_id)) AS unused_rows,
+    (SELECT count(*) FROM facts WHERE lokasi_id IS NULL) AS facts_without_key,
+    (SELECT count(lokasi_id) FROM facts ANTI JOIN lokasi USING (lokasi_id)) AS facts_unresolved
+FROM lokasi
+UNION ALL SELECT 'dim_balita', count(*), 0, count(*) - (SELECT count(DISTINCT balita_id) FROM facts), 0, 0 FROM balita
+UNION ALL SELECT 'dim_pengukuran', count(*), 0, count(*) - (SELECT count(*) FROM facts), 0, 0 FROM readings
+UNION ALL SELECT 'dim_status', count(DISTINCT (bb_u, tb_u, bb_tb)), 0, 0, 0, 0 FROM facts
+UNION ALL SELECT 'dim_date', count(DISTINCT tanggal_pengukuran), 0,
+    count(DISTINCT tanggal_pengukuran) - (SELECT count(DISTINCT tanggal_pengukuran) FROM facts), 0, 0 FROM readings"""
+
+POSITIONAL_DRIFT = f"""{WITH_FACTS}, by_position AS (
+    SELECT row_number() OVER (ORDER BY pengukuran_id) AS place, pengukuran_id AS found_id, zs_tb_u AS found_score
+    FROM readings
+)
+SELECT month_start, count(*) AS facts, count(*) FILTER (found_id <> pengukuran_id) AS mismatched,
+    count(*) FILTER (found_id IS NULL) AS unmatched, 100 * avg((zs_tb_u < -2)::int) AS rate,
+    100 * avg((found_score < -2)::int) AS rate_by_position
+FROM facts LEFT JOIN by_position ON place = pengukuran_id GROUP BY month_start"""

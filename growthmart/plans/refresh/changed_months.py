@@ -76,8 +76,8 @@ def restatements(before: DataFrame, gained: DataFrame) -> DataFrame:
 
 
 def _label(step: str, store: Zone) -> str:
-    highest = together(store.spark, *[partial(highest_id, table, store.read(table)) for table in ("balita", "pengukuran")])
-    return "_".join([step, *map(str, highest)])
+    maxima = [partial(highest_id, table, store.read(table)) for table in ("balita", "pengukuran")]
+    return "_".join([step, *map(str, together(store.spark, *maxima))])
 
 
 def _facts(measurements: DataFrame, store: Zone) -> DataFrame:

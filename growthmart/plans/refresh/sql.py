@@ -22,7 +22,7 @@ SELECT pengukuran_id, usia_saat_ukur, berat, tinggi, zs_bb_u, zs_tb_u, zs_bb_tb
 
 DATE_DIMENSION = f"""{WITH_FACTS}
 SELECT *, row_number() OVER (ORDER BY date_id)::int AS sort_position
-FROM (SELECT DISTINCT tanggal_pengukuran AS date_id, year, month, day(tanggal_pengukuran)::int AS "day" FROM readings)"""
+FROM (SELECT DISTINCT tanggal_pengukuran AS date_id, year, month, day(date_id)::int AS "day" FROM readings)"""
 
 _STATUS_ID = "dense_rank() OVER (ORDER BY bb_u NULLS FIRST, tb_u NULLS FIRST, bb_tb NULLS FIRST) AS status_gizi_id"
 _STATUSES = "bb_u AS bb_u_status, tb_u AS tb_u_status, bb_tb AS bb_tb_status"

@@ -65,6 +65,12 @@ def publish(star: Mapping[str, DataFrame], warehouse: Zone) -> Zone:
     return warehouse
 
 
+def published_or_built(store: Zone, site: Zone) -> Zone:
+    """The warehouse that a refresh published under ``site``. If there is none yet, it is built from the store."""
+    warehouse = site.subzone("warehouse")
+    return warehouse if warehouse.holds("fact_gizi") else publish(star_of(store), warehouse)
+
+
 def expose(warehouse: Zone, database: str) -> None:
     """Point ``database.fact_gizi`` and the five dimensions in Spark's catalog at the published tables."""
     spark = warehouse.spark

@@ -28,7 +28,8 @@ TYPED_COLUMNS = tuple(column.name for column in REGISTER if column.dataType in _
 def file_verdict() -> Column:
     """``read`` for a file with the register's header, else ``missing`` or ``bad_header``."""
     content = F.col("content")
-    return F.when(content.isNull(), "missing").when(has_header(content, REGISTER_COLUMNS), "read").otherwise("bad_header")
+    is_register = has_header(content, REGISTER_COLUMNS)
+    return F.when(content.isNull(), "missing").when(is_register, "read").otherwise("bad_header")
 
 
 def content_digest() -> Column:
@@ -77,7 +78,8 @@ def accepted_records(files: DataFrame) -> DataFrame:
 
 def typed_register(files: DataFrame) -> DataFrame:
     """The accepted records as register rows with their declared types. Text stays exactly as written."""
-    return accepted_records(files).select("file_id", "record_no", *[value(name).alias(name) for name in REGISTER_COLUMNS])
+    values = [value(name).alias(name) for name in REGISTER_COLUMNS]
+    return accepted_records(files).select("file_id", "record_no", *values)
 
 
 def quarantine(files: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def detect_types(files: DataFrame) -> DataFrame:
         .withColumn("fits", fits)
         .groupBy("file_id", "place")
         .agg(F.count("fits").alias("filled"), detected.otherwise("string").alias("detected_type"))
-        .select("file_id", F.get(F.lit(list(REGISTER_COLUMNS)), "place").alias("column_name"), "filled", "detected_type")
+        .withColumn("column_name", F.get(F.lit(list(REGISTER_COLUMNS)), "place"))
+        .select("file_id", "column_name", "filled", "detected_type")
     )
 
 

@@ -25,6 +25,13 @@ def _schema(**columns: DataType) -> StructType:
 WEIGHED_ON = "tanggal_pengukuran"
 MONTH = "month_start"
 
+# A weighing day as the store identifies it, and as the register does.
+CHILD_DAY = ("balita_id", WEIGHED_ON)
+NIK_DAY = ("nik", WEIGHED_ON)
+
+# Whose history a measurement belongs to, and the two columns that give its place in it.
+HISTORY = (*CHILD_DAY, "pengukuran_id")
+
 # The place hierarchy: province, regency, district, health centre, village, health post.
 LEVELS = ("prov", "kab_kota", "kec", "pukesmas", "desa_kel", "posyandu")
 REGENCY = ("prov", "kab_kota")

@@ -32,6 +32,11 @@ from growthmart.sources.csv_files import read_csv, write_csv
 from growthmart.sources.scratch import scratch_folder
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the planner knows to be empty."""
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 class Zone:
     """The tables under ``root``, kept as Parquet or CSV. Without a ``root`` they go to scratch space."""
 
@@ -92,12 +97,7 @@ class Zone:
 
     def create_missing(self, *tables: str) -> None:
         """Create, empty and with their declared schemas, those of the tables that don't exist yet."""
-        nothing = self.spark.range(0)
-        missing = {
-            table: nothing.select([F.lit(None).cast(field.dataType).alias(field.name) for field in SCHEMAS[table]])
-            for table in tables
-            if not self.holds(table)
-        }
+        missing = {table: no_rows(self.spark, SCHEMAS[table]) for table in tables if not self.holds(table)}
         if missing:
             self.replace_all(missing)
 

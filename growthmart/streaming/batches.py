@@ -7,11 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmart.schemas import SCHEMAS
-from growthmart.sources.zone import Commit, Zone
+from growthmart.sources import folders
+from growthmart.sources.zone import Commit, Zone, no_rows
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet file or folder ``<data_dir>/<table>.parquet`` with the table's declared schema."""
+    if not folders.exists(spark, f"{data_dir}/{table}.parquet"):
+        raise FileNotFoundError(f"there is no landing folder {table}.parquet in {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -20,7 +23,11 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batc
 
 
 def drain(
-    arrivals: DataFrame, target: Zone, name: str, apply: Callable[[Commit, DataFrame], None], output_mode: str = "append"
+    arrivals: DataFrame,
+    target: Zone,
+    name: str,
+    apply: Callable[[Commit, DataFrame], None],
+    output_mode: str = "append",
 ) -> None:
     """Pass everything that has arrived since the last run to ``apply``, one commit per micro-batch.
 
@@ -40,3 +47,7 @@ def drain(
 
     writer = arrivals.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{target.root}/_streams/{name}").awaitTermination()
+    if not any(commit.label.startswith(f"{name}-") for commit in target.commits()):
+        # Nothing has ever landed. Readers should find empty tables rather than none.
+        with target.begin(f"{name}-empty") as commit:
+            apply(commit, no_rows(target.spark, arrivals.schema))

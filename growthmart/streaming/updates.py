@@ -13,9 +13,10 @@ from growthmart.functions.numeric import percent
 from growthmart.functions.periods import month_start
 from growthmart.operators.joins import join_on
 from growthmart.plans.facts import of_known_children
+from growthmart.plans.quality.duplicates import nik_sharers
 from growthmart.plans.tallies import by_indicator, excess, tally_places
 from growthmart.plans.uploads.records import content_digest
-from growthmart.schemas import MONTH, REGISTER_COLUMNS, WEIGHED_ON
+from growthmart.schemas import MONTH, NIK_DAY, REGISTER_COLUMNS, WEIGHED_ON
 
 VILLAGE_RATE_KEY = ("desa_kel", MONTH, "indicator")
 
@@ -92,13 +93,16 @@ def first_sendings(files: DataFrame, seen: DataFrame | None) -> DataFrame:
 def gained_days(
     added: DataFrame, children: DataFrame, measurements_before: DataFrame, children_before: DataFrame
 ) -> DataFrame:
-    """Each national ID and day that has one of the ``added`` measurements and had none before."""
-    day = ["nik", WEIGHED_ON]
-    now = of_known_children(added, children, "nik").groupBy(day).agg(F.max(F.struct("berat", "tinggi")).alias("sizes"))
-    before = of_known_children(measurements_before, children_before, "nik").select(day).distinct()
+    """Each national ID and day that has one of the ``added`` measurements and had none before.
+
+    A load adds a child's day only if that child lacked it, so only an ID of several children can have had it.
+    """
+    sizes = F.max(F.struct("berat", "tinggi")).alias("sizes")
+    now = of_known_children(added, children, "nik").groupBy(*NIK_DAY).agg(sizes)
+    before = of_known_children(measurements_before, nik_sharers(children_before), "nik").select(*NIK_DAY).distinct()
     known = children_before.select("nik", F.lit(True).alias("was_known")).distinct()
     return (
-        join_on(now, before, day, "left_anti", null_safe=True)
+        join_on(now, before, NIK_DAY, "left_anti", null_safe=True)
         .join(known, "nik", "left")
-        .select(*day, F.isnull("was_known").alias("new_child"), "sizes.*")
+        .select(*NIK_DAY, F.isnull("was_known").alias("new_child"), "sizes.*")
     )

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from growthmart.session import build_session
+from tests.support import SETTINGS
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -19,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests are many short jobs, for which the JVM's optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)
@@ -51,6 +51,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=SETTINGS)
+def setting(request):
+    """A session and a data folder to run a job on."""
+    return tuple(map(request.getfixturevalue, SETTINGS[request.param]))
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")

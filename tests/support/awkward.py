@@ -22,6 +22,8 @@ LABELS = ["Normal", "NORMAL", "Kurang", " Pendek", "Gizi Baik", None, None, "",
 EDGE_SCORES = [None, NAN, -10000.0, -9999.0, -6.01, -6.0, -3.0, -2.0, -0.0, 0.0, 1.0, 2.0, 3.0, 6.0, 999.99, 9999.0]
 BAD_SIZES = [None, NAN, 0.0, -0.0, -8.5, 910.0]
 VILLAGES = ["DESA SATU", "desa satu", "DESA DUA", "CIPTA 2A", "SUKA'MAJU", "KÉBON", "MEKAR", "MEKAR SARI"]
+POSTS = ["MAWAR I", "mawar i ", "NURI"]
+AT_THE_LIMITS = [{"nama": "É" * 50}, {"nama": "É" * 51}, {"kec": "k" * 55}, {"jk": "L "}, {"nik": "1" * 17}]
 FIELD_NOISE = ["", "-", "9,4", "nan", "inf", "#NUM!", " 7.5 ", "+3", "1d", "2024-02-30", "2024-02-03 10:00", "3/2/2024"]
 
 
@@ -51,7 +53,7 @@ def _mostly(dice: Random, usual, odd: list, odd_share: float = 0.1):
 
 
 def _place(dice: Random) -> dict:
-    choices = (["PROV A", "prov a"], ["KAB. A", "KAB. B"], ["KEC A"], ["PKM A"], VILLAGES, ["MAWAR I", "mawar i ", "NURI"])
+    choices = (["PROV A", "prov a"], ["KAB. A", "KAB. B"], ["KEC A"], ["PKM A"], VILLAGES, POSTS)
     return {level: _mostly(dice, dice.choice(names), BLANKS, 0.05) for level, names in zip(LEVELS, choices)}
 
 
@@ -91,14 +93,15 @@ def _measurement(dice: Random, pengukuran_id: int, children: list[dict]) -> dict
 
 def _register(dice: Random, locations: list[dict], children: list[dict], measurements: list[dict]) -> list[dict]:
     newcomers = [{**_child(dice, 0, locations), "nik": f"9{dice.randrange(25):015d}"} for _ in range(40)]
-    people = [{**person, **_mostly(dice, dice.choice(locations), [_place(dice)], 0.6)} for person in children[:40] + newcomers]
+    people = children[:40] + newcomers
+    people = [{**person, **_mostly(dice, dice.choice(locations), [_place(dice)], 0.6)} for person in people]
     rows = []
     for _ in range(900):
         person = _mostly(dice, dice.choice(people), people[:1], 0.35)
         stored = [row for row in measurements if row["balita_id"] == person["balita_id"]]
         reading = _mostly(dice, _reading(dice), stored or [_reading(dice)], 0.2)
-        row = {name: person[name] for name in (*CHILD_COLUMNS, *LEVELS)} | {name: reading[name] for name in READING_COLUMNS}
-        slips = [{"nama": "É" * 50}, {"nama": "É" * 51}, {"kec": "k" * 55}, {"jk": "L "}, {"nik": "1" * 17}, _place(dice)]
+        row = {name: {**reading, **person}[name] for name in (*CHILD_COLUMNS, *LEVELS, *READING_COLUMNS)}
+        slips = [*AT_THE_LIMITS, _place(dice)]
         row |= {"nik": person["nik"] or "", "alamat": dice.choice(["RT 1", None]), **_mostly(dice, {}, slips, 0.05)}
         for _ in range(_mostly(dice, 1, [2, 3])):
             rows.append({**row, "received_on": dice.choice([date(2023, 10, 1), date(2023, 10, 31), date(2024, 1, 9)])})
@@ -111,7 +114,8 @@ def _uploads(dice: Random, register: list[dict]) -> list[dict]:
         rows = dice.sample(register, dice.randrange(1, 15))
         noisy = [{name: _mostly(dice, value, FIELD_NOISE, 0.05) for name, value in row.items()} for row in rows]
         records = [_mostly(dice, row, [[], [""], ["short", "a\r\nb"], ["wide"] * 25], 0.2) for row in noisy]
-        text = register_csv(records, dice.choice(["\n", "\r\n"]), _mostly(dice, csv.QUOTE_MINIMAL, [csv.QUOTE_ALL], 0.3))
+        line_end, quoting = dice.choice(["\n", "\r\n"]), _mostly(dice, csv.QUOTE_MINIMAL, [csv.QUOTE_ALL], 0.3)
+        text = register_csv(records, line_end, quoting)
         contents.append(dice.choice(["", "\ufeff"]) + _mostly(dice, text, [text.rstrip("\r\n")], 0.3))
     contents += [contents[-1]] * 10
     dice.shuffle(contents)
@@ -132,5 +136,6 @@ def _boundaries(dice: Random, locations: list[dict]) -> list[dict]:
         outline += _mostly(dice, [], [[square(x + 0.25, y + 0.5, 0.25)]], 0.2)
         exclaves = _mostly(dice, [], [[[ring((0, 0), (n + 1, 1), (n + 1.5, 0))]]], 0.35)
         geom = _mostly(dice, [outline, *exclaves], [None, []], 0.15)
-        boundaries.append({"gid_4": f"V.{n}", **{f"name_{at + 1}": name for at, name in enumerate(names)}, "geom": geom})
+        named = {f"name_{level}": name for level, name in enumerate(names, start=1)}
+        boundaries.append({"gid_4": f"V.{n}", **named, "geom": geom})
     return boundaries

@@ -22,6 +22,7 @@ from growthmart.plans.refresh import jobs as refresh
 from growthmart.plans.refresh import sql as refresh_sql
 from growthmart.streaming import jobs as streaming
 from growthmart.streaming import sql as streaming_sql
+from tests.support import SETTINGS
 from tests.support.compare import assert_same_table, run_sql
 
 STATEMENTS = {
@@ -71,6 +72,9 @@ STATEMENTS = {
     quality.implausible_measurements: quality_sql.IMPLAUSIBLE_MEASUREMENTS,
     quality.location_variant_merge: quality_sql.POST_MERGES,
     quality.child_identity_clusters: quality_sql.IDENTITY_CLUSTERS,
+    quality.delivery_lag_by_centre: quality_sql.DELIVERY_LAGS,
+    quality.star_integrity_audit: quality_sql.STAR_INTEGRITY,
+    quality.positional_key_drift: quality_sql.POSITIONAL_DRIFT,
     prevalence.prevalence_rollup: prevalence_sql.AREA_ROLLUP,
     prevalence.prevalence_by_age_sex: prevalence_sql.AGE_AND_SEX_PREVALENCE,
     prevalence.case_count_distribution: prevalence_sql.CASE_COUNT_SHARES,
@@ -86,6 +90,7 @@ STATEMENTS = {
     follow_up.status_transitions: follow_up_sql.BAND_TRANSITIONS,
     follow_up.growth_faltering: follow_up_sql.GROWTH_FALTERING,
     follow_up.wasting_episodes: follow_up_sql.WASTING_EPISODES,
+    follow_up.overdue_children: follow_up_sql.OVERDUE_CHILDREN,
     streaming.stream_register_ingest: streaming_sql.INGESTED_DAYS,
     streaming.stream_register_dedup: streaming_sql.DISTINCT_REGISTER,
     streaming.stream_fact_append: streaming_sql.LIVE_FACTS,
@@ -102,9 +107,6 @@ FREE_COLUMNS = {
     streaming.stream_register_ingest: ["berat", "tinggi"],
 }
 
-# The fixtures that give each setting its session and its tables.
-SETTINGS = {"sample": ("spark", "sample_dir"), "awkward": ("cluster", "awkward_dir"), "empty": ("spark", "empty_dir")}
-
 
 @pytest.fixture(scope="module")
 def results(request):

@@ -22,7 +22,9 @@ def card(spark, indicator, cases, measured):
 def test_a_card_under_its_target(spark):
     found = card(spark, OVERWEIGHT, 6, 1073)
     assert (found.below_target, found.above_target, found.missed_message) == (0.55917986952469712, None, None)
-    assert found.met_message == "Target Terpenuhi: Angka Overweight 0.56% di bawah batas aman 3%. Lanjutkan upaya baik ini!"
+    assert found.met_message == (
+        "Target Terpenuhi: Angka Overweight 0.56% di bawah batas aman 3%. Lanjutkan upaya baik ini!"
+    )
 
 
 def test_a_card_over_its_target(spark):
@@ -36,7 +38,8 @@ def test_a_card_over_its_target(spark):
 def test_a_card_exactly_on_its_target_has_both_messages(spark):
     found = card(spark, WASTING, 73, 1000)
     assert (found.below_target, found.above_target) == (None, None)
-    assert "7.3% di bawah batas aman 7.3%" in found.met_message and "7.3% melebihi batas aman 7.3%" in found.missed_message
+    assert "7.3% di bawah batas aman 7.3%" in found.met_message
+    assert "7.3% melebihi batas aman 7.3%" in found.missed_message
 
 
 def test_a_card_follows_a_target_of_ones_own(spark):
@@ -51,7 +54,10 @@ def small_site(folder):
         lokasi=[location(1)],
         balita=[child(1)],
         pengukuran=[measurement(n, tanggal_pengukuran=day, zs_tb_u=-1.0 * n) for n, day in enumerate(days)],
-        boundaries=[{"gid_4": gid, "name_4": "Desa Satu", "geom": [[square(x, 0)]]} for gid, x in [("V.2", 0), ("V.10", 9)]],
+        boundaries=[
+            {"gid_4": "V.2", "name_4": "Desa Satu", "geom": [[square(0, 0)]]},
+            {"gid_4": "V.10", "name_4": "Desa Satu", "geom": [[square(9, 0)]]},
+        ],
     )
 
 

@@ -18,11 +18,6 @@ from tests.support.tables import child, measurement, read_rows, write_tables
 RATES = ["stunting_rate", "wasting_rate", "underweight_rate", "overweight_rate"]
 
 
-@pytest.fixture(params=[("spark", "sample_dir"), ("cluster", "awkward_dir"), ("spark", "empty_dir")], ids=lambda p: p[1])
-def setting(request):
-    return tuple(map(request.getfixturevalue, request.param))
-
-
 def test_distinct_children_are_within_five_percent(setting):
     estimated = prevalence.approx_children_measured(*setting).toArrow()
     exact = run_sql(setting[1], prevalence_sql.EXACT_CHILDREN_MEASURED)
@@ -52,7 +47,7 @@ def test_the_forecast_beats_repeating_last_year(setting):
     assert all(0 <= estimate <= 100 for estimate in forecast["estimate"].to_pylist())
     key = ["prov", "kab_kota", "indicator", "month_start"]
     both = forecast.select([*key, "estimate"]).join(outcomes, key).to_pandas().dropna()
-    error, naive = ((both[guess] - both.actual_rate).abs() @ both.measured for guess in ("estimate", "rate_year_before"))
+    error, naive = both.measured @ both[["estimate", "rate_year_before"]].sub(both.actual_rate, axis=0).abs()
     assert error <= naive
 
 

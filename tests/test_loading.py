@@ -119,7 +119,8 @@ def test_corrections_keep_ids_and_a_second_run_changes_nothing(spark, tmp_path,
 def test_rows_that_would_be_lost_are_written_whole(spark, data_dir, out_dir):
     jobs.register_load_outcomes(spark, data_dir, out_dir)
     outcomes = {"new post": "unknown_post", "unnamed post": "null_location", "1" * 17: "too_long"}
-    expected = [{**row, "outcome": outcomes[row["nik"]]} for row in read_rows(data_dir, "dataset") if row["nik"] in outcomes]
+    lost = [row for row in read_rows(data_dir, "dataset") if row["nik"] in outcomes]
+    expected = [{**row, "outcome": outcomes[row["nik"]]} for row in lost]
     assert_same_rows(rows_of(Zone(spark, out_dir).read("lost_rows")), expected)
 
 

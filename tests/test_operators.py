@@ -127,13 +127,14 @@ def test_medians_are_exact(cluster):
 @pytest.mark.parametrize("in_memory_rows", [20, 1000])
 def test_small_and_large_groups_are_described_alike(cluster, in_memory_rows):
     dice = Random(4)
-    rows = [(dice.choice([None, None, dice.randrange(20)]), dice.gauss(0, 1), dice.choice([None, 1.0, 2.0])) for _ in range(900)]
+    keys = [dice.choice([None, None, dice.randrange(20)]) for _ in range(900)]
+    rows = [(key, dice.gauss(0, 1), dice.choice([None, 1.0, 2.0])) for key in keys]
     values = defaultdict(list)
     for key, *figures in rows:
         for column, value in zip("ab", figures):
             values[key, column] += [] if value is None else [value]
     expected = [
-        {"key": key, "column": column, "count": len(found), "median": statistics.median(found), "stddev": statistics.stdev(found)}
+        dict(key=key, column=column, count=len(found), median=statistics.median(found), stddev=statistics.stdev(found))
         for (key, column), found in values.items()
     ]
     table = frame(cluster, [*rows, (99, 5.0, None)], "key int, a double, b double")
@@ -148,7 +149,9 @@ def test_groups_join_through_long_chains_and_large_stars(cluster):
     traits = [(node, f"link {at + step}") for at, node in enumerate(chain) for step in (0, 1)]
     traits += [(node, "hub") for node in star * 2] + [(node, None) for node in alone]
     found = connected_groups(
-        frame(cluster, [(node,) for node in nodes], "node bigint"), frame(cluster, traits, "node bigint, trait string"), "node"
+        frame(cluster, [(node,) for node in nodes], "node bigint"),
+        frame(cluster, traits, "node bigint, trait string"),
+        "node",
     )
     groups = [chain, star, *[[node] for node in alone]]
     expected = [{"node": node, "group_id": min(group), "group_size": len(group)} for group in groups for node in group]
@@ -172,10 +175,18 @@ def test_near_spellings_miss_no_pair(cluster, max_edits):
         for _ in range(2)
     )
     found = join_near_spellings(
-        frame(cluster, left, "area string, a string"), frame(cluster, right, "area string, b string"), ["area"], "a", "b", max_edits
+        frame(cluster, left, "area string, a string"),
+        frame(cluster, right, "area string, b string"),
+        on=["area"],
+        left_text="a",
+        right_text="b",
+        max_edits=max_edits,
     )
     pairs = [
-        {"area": area, "a": a, "b": b, "edits": edit_distance(a, b)} for area, a in left for other, b in right if area == other
+        {"area": area, "a": a, "b": b, "edits": edit_distance(a, b)}
+        for area, a in left
+        for other, b in right
+        if area == other
     ]
     assert_same_rows(rows_of(found), [pair for pair in pairs if pair["edits"] <= max_edits])
 

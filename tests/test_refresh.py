@@ -10,7 +10,7 @@ from growthmart.plans.refresh import jobs, sql
 from growthmart.schemas import STAR_TABLES, STORE_TABLES
 from growthmart.sources.updatable import MonthlyTable
 from growthmart.sources.zone import Zone
-from tests.support.compare import assert_same_table, column_of, rows_of, run_sql
+from tests.support.compare import assert_same_table, column_of, run_sql
 from tests.support.stops import stop_at_commit
 from tests.support.tables import child, land, location, measurement, register_row, write_tables
 
@@ -19,15 +19,15 @@ SEPTEMBER = date(2022, 9, 5)
 
 @pytest.fixture
 def data_dir(tmp_path):
-    measurements = [measurement(1, berat=0.0), measurement(2, zs_tb_u=-3.0), measurement(3, tanggal_pengukuran=SEPTEMBER)]
+    stored = [measurement(1, berat=0.0), measurement(2, zs_tb_u=-3.0), measurement(3, tanggal_pengukuran=SEPTEMBER)]
     late = register_row("0001", tanggal_pengukuran=date(2022, 10, 20))
-    return write_tables(tmp_path / "in", lokasi=[location(1)], balita=[child(1)], pengukuran=measurements, dataset=[late])
+    return write_tables(tmp_path / "in", lokasi=[location(1)], balita=[child(1)], pengukuran=stored, dataset=[late])
 
 
 def test_a_stopped_refresh_leaves_the_last_star_and_a_rerun_replaces_it(spark, data_dir, out_dir):
     def published_scores():
-        joined = spark.sql("SELECT pengukuran_id, zs_tb_u FROM mart.fact_gizi JOIN mart.dim_pengukuran USING (pengukuran_id)")
-        return sorted(map(tuple, joined.collect()))
+        joined = spark.sql("SELECT * FROM mart.fact_gizi JOIN mart.dim_pengukuran USING (pengukuran_id)")
+        return sorted(map(tuple, joined.select("pengukuran_id", "zs_tb_u").collect()))
 
     jobs.daily_refresh(spark, data_dir, out_dir, database="mart")
     land(data_dir, "pengukuran", [measurement(4, zs_tb_u=1.5)])
@@ -67,6 +67,6 @@ def test_only_changed_months_are_rewritten_and_a_rerun_doubles_no_facts(spark, d
 def test_missing_birth_sizes_take_the_median_with_zeros_counted(spark, tmp_path):
     weights = [0.0, 2.0, 3.0, 10.0, None, float("nan")]
     children = [child(number, bb_lahir=weight, nama_ortu="-") for number, weight in enumerate(weights)]
-    cleaned = sorted(rows_of(jobs.clean_children(spark, write_tables(tmp_path, balita=children))), key=lambda row: row["nik"])
+    cleaned = sorted(jobs.clean_children(spark, write_tables(tmp_path, balita=children)).collect())
     assert [row["bb_lahir"] for row in cleaned] == [0.0, 2.0, 3.0, 10.0, 2.5, 2.5]
     assert {(row["tb_lahir"], row["nama_ortu"]) for row in cleaned} == {(None, "Tidak Diketahui")}

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import struct
 import uuid
 from datetime import date
 from pathlib import Path
@@ -83,14 +82,14 @@ def test_replacing_a_month_keeps_the_others(spark, out_dir):
 
 def test_csv_gives_back_any_text(spark, out_dir):
     dice = Random(2)
-    texts = {"".join(dice.choices(['"', ",", "\\", "\n", "\r", " ", "\t", "#", "0", "é"], k=n % 5 + 1)) for n in range(3000)}
+    texts = {"".join(dice.choices('",\\\n\r \t#0é', k=n % 5 + 1)) for n in range(3000)}
     rows = frame(spark, [(text, text) for text in [*texts, "007", "null", "NaN"]], "first string, last string")
     write_csv(rows, out_dir)
     assert_same_rows(rows_of(read_csv(spark, out_dir, rows.schema)), rows_of(rows))
 
 
 def test_csv_keeps_numbers_and_dates_and_empties_what_is_missing(spark, out_dir):
-    kept = [("a", 0.1 + 0.2, date(1, 1, 1)), ("b", float("-inf"), date(1582, 10, 10)), ("c", 5e-324, date(9999, 12, 31))]
+    kept = [("a", 0.1 + 0.2, date.min), ("b", float("-inf"), date(1582, 10, 10)), ("c", 5e-324, date.max)]
     rows = frame(spark, [*kept, ("", float("nan"), None)], "text string, number double, day date")
     write_csv(rows, out_dir)
     assert set(map(tuple, read_csv(spark, out_dir, rows.schema).collect())) == {*kept, (None, None, None)}
@@ -126,8 +125,9 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+HOLED = [square(0, 0, 4), square(1, 1)[::-1]]
 VILLAGES = [
-    {"gid_4": "V.1", "name_4": " Kébon", "cc_4": "007", "geom": [[square(0, 0, 4), square(1, 1)[::-1]], [square(9, 9)]]},
+    {"gid_4": "V.1", "name_4": " Kébon", "cc_4": "007", "geom": [HOLED, [square(9, 9)]]},
     {"gid_4": "V.2", "geom": [[square(5, 5)]], "deleted": True},
     {"gid_4": "V.3", "geom": None},
 ]
@@ -149,7 +149,7 @@ def test_shapefiles_come_back_exactly_and_bad_sets_are_listed(spark, tmp_path, o
         "shp is not a shapefile": {"shp": b"x" * 500},
         "record counts differ: shp 3, shx 3, dbf 2": {"dbf": shorter["dbf"]},
         "record counts differ: shp 2, shx 3, dbf 3": {"shp": shorter["shp"]},
-        "shp holds shapes of type 3, not polygons": {"shp": good["shp"][:108] + struct.pack("<i", 3) + good["shp"][112:]},
+        "shp holds shapes of type 3, not polygons": {"shp": good["shp"][:108] + bytes([3]) + good["shp"][109:]},
     }
     sets = [good, shapefile("empty", []), *[{**good, **fault, "layer_name": name} for name, fault in damage.items()]]
     records = boundary_shapefile_ingest(spark, write_tables(tmp_path / "in", boundary_files=sets), out_dir)

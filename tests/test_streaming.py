@@ -11,7 +11,7 @@ from growthmart.sources.zone import Zone
 from growthmart.streaming import jobs, sql
 from tests.support.compare import assert_same_table, column_of, rows_of, run_sql
 from tests.support.stops import stop_at_commit
-from tests.support.tables import land, read_rows, register_row, write_tables
+from tests.support.tables import land, read_rows, register_row
 
 STATEMENTS = {
     jobs.stream_register_dedup: sql.DISTINCT_REGISTER,
@@ -27,7 +27,8 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, awkward_
         job(spark, awkward_dir, out_dir, files_per_batch=1)
     with stop_at_commit(1, once_marked=True):
         job(spark, awkward_dir, out_dir, files_per_batch=1)
-    assert_same_table(job(spark, awkward_dir, out_dir, files_per_batch=1).toArrow(), run_sql(awkward_dir, STATEMENTS[job]))
+    resumed = job(spark, awkward_dir, out_dir, files_per_batch=1)
+    assert_same_table(resumed.toArrow(), run_sql(awkward_dir, STATEMENTS[job]))
     assert len(Zone(spark, out_dir).commits()) == 3
 
 
@@ -48,13 +49,17 @@ def test_the_ingest_resumes_with_unique_ids_and_reports_delivered_sizes(spark, a
 
 def test_late_rows_and_corrections_revise_a_child_between_runs(spark, tmp_path, out_dir):
     def weighing(month, berat, received_day):
-        return register_row("007", tanggal_pengukuran=date(2023, month, 5), berat=berat, received_on=date(2023, 10, received_day))
+        days = {"tanggal_pengukuran": date(2023, month, 5), "received_on": date(2023, 10, received_day)}
+        return register_row("007", berat=berat, **days)
 
     def status():
         (row,) = rows_of(jobs.stream_child_status(spark, data_dir, out_dir))
         return row["berat"], row["previous_berat"], row["gained"]
 
-    data_dir = write_tables(tmp_path / "in", dataset=[weighing(9, 9.0, received_day=10)])
+    data_dir = str(tmp_path / "in")
+    (tmp_path / "in" / "dataset.parquet").mkdir(parents=True)
+    assert jobs.stream_child_status(spark, data_dir, out_dir).isEmpty()
+    land(data_dir, "dataset", [weighing(9, 9.0, received_day=10)])
     assert status() == (9.0, None, None)
     land(data_dir, "dataset", [weighing(7, 8.0, received_day=11), weighing(9, 9.9, received_day=2)])
     assert status() == (9.0, 8.0, True)

@@ -8,8 +8,6 @@ import re
 from collections import defaultdict
 from datetime import date
 
-import pytest
-
 from growthmart.functions.growth import BANDS
 from growthmart.plans.uploads import jobs
 from growthmart.schemas import READING_COLUMNS, REGISTER, REGISTER_COLUMNS
@@ -21,11 +19,6 @@ from tests.support.stops import stop_at_commit
 from tests.support.tables import land, read_rows, write_tables
 
 
-@pytest.fixture(params=[("spark", "sample_dir"), ("cluster", "awkward_dir"), ("spark", "empty_dir")], ids=lambda p: p[1])
-def setting(request):
-    return tuple(map(request.getfixturevalue, request.param))
-
-
 def as_number(text):
     return float(text) if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *", text) else None
 
