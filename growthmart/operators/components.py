@@ -48,22 +48,40 @@ def _links_to_first_holder(traits: DataFrame, node: str, shared: Sequence[str])
 
 
 def _to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links ``(high, low)`` until every node points straight at the smallest of its component."""
+    """Rewire links ``(high, low)`` until every node points straight at the smallest of its component.
+
+    A node whose only link points at a smaller one just follows that one. Such leaves, usually nearly all
+    nodes, are set aside, so each pass works on what is still tangled.
+    """
     links = stage(_merge_within_tasks(links))
-    while not _are_stars(links):
-        links = stage(_merge_within_tasks(_small_star(stage(_large_star(links)))))
-    return links
+    tangled = stage(_tangled_nodes(links))
+    if tangled.isEmpty():
+        return links
+    core, leaves = (lookup(links, tangled, ["high"], how, spread_by=["low"]) for how in ("left_semi", "left_anti"))
+    stars = _to_stars(_small_star(stage(_large_star(stage(core)))))
+    return stage(_moved_on(leaves, stars).unionByName(stars))
+
+
+def _tangled_nodes(links: DataFrame) -> DataFrame:
+    """As ``high``, the nodes that point at a smaller one and have a further link."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("points", "high"))
+    uses = ends.groupBy("high").agg(F.max("points").alias("points"), F.count("*").alias("links"))
+    return uses.where((F.col("points") == 1) & (F.col("links") > 1)).select("high")
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
+def _moved_on(links: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Move the lower end of every link on to where that node points, if anywhere. A node has one pointer."""
+    moved = lookup(links, pointers.toDF("low", "onward"), ["low"], "left", spread_by=["high"], unique=True)
+    return moved.select("high", F.coalesce("onward", "low").alias("low"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of every link on to that node's own smallest neighbour."""
-    onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    moved = lookup(links, onward, ["low"], "left", spread_by=["high"])
-    return moved.select("high", F.coalesce("smallest", "low").alias("low"))
+    """Point every node's larger neighbours at its smallest one."""
+    return _moved_on(links, _smallest_neighbours(links))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -73,13 +91,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points at another has no further link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("points", "node"))
-    uses = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("links"))
-    return uses.where((F.col("points") == 1) & (F.col("links") > 1)).isEmpty()
-
-
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
     """Replace the links that a task holds at one time by stars over the same nodes, which are never more links."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from growthmart.operators.joins import lookup
 from growthmart.operators.numbering import number_rows
 from growthmart.plans.loading.constraints import fits_store
-from growthmart.plans.loading.register import highest_id
+from growthmart.plans.loading.register import highest_id, unstored
 from growthmart.schemas import CHILD_DAY, NIK_DAY, READING_COLUMNS, WEIGHED_ON
 from growthmart.sources.scratch import stage
 
@@ -24,21 +24,17 @@ def newest_readings(register: DataFrame) -> DataFrame:
 
 
 def find_changes(register: DataFrame, children: DataFrame, measurements: DataFrame) -> DataFrame:
-    """The updates and inserts that make every child's stored days agree with the newest readings.
-
-    The measurements, by far the largest input, are joined once; only those on a delivered day go further.
-    """
+    """The updates and inserts that make every child's stored days agree with the newest readings."""
     wanted = stage(newest_readings(register).join(children.select("nik", "balita_id"), "nik").drop("nik"))
     reading = F.struct(*READING_COLUMNS)
-    stored = measurements.select(F.col("pengukuran_id").alias("replaced_id"), *CHILD_DAY, reading.alias("stored"))
-    days = wanted.select(*CHILD_DAY)
-    on_those_days = lookup(stored, days, CHILD_DAY, "left_semi", spread_by=["replaced_id"], unique=True)
-    kind = F.when(F.col("replaced_id").isNull(), "insert").otherwise("update")
-    return (
-        wanted.join(on_those_days, list(CHILD_DAY), "left")
-        .where(~F.col("stored").eqNullSafe(reading))
-        .select(kind.alias("change_kind"), "replaced_id", "balita_id", *READING_COLUMNS)
+    by_day = wanted.select(*CHILD_DAY, reading.alias("wanted"))
+    updates = (
+        lookup(measurements, by_day, CHILD_DAY, spread_by=["pengukuran_id"], unique=True)
+        .where(~F.col("wanted").eqNullSafe(reading))
+        .select(F.col("pengukuran_id").alias("replaced_id"), "balita_id", "wanted.*")
     )
+    changes = updates.unionByName(unstored(wanted, measurements), allowMissingColumns=True)
+    return changes.select(F.when(F.isnull("replaced_id"), "insert").otherwise("update").alias("change_kind"), "*")
 
 
 def apply_changes(measurements: DataFrame, changes: DataFrame) -> DataFrame:

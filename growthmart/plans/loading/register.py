@@ -81,16 +81,21 @@ def new_measurements(
     Which days are open is settled on the distinct keys alone, so the wide readings are joined only once.
     """
     delivered = stage(register.select(*NIK_DAY).distinct().join(children.select("nik", "balita_id"), "nik"))
-    stored = measurements.select(*CHILD_DAY)
-    if fits_broadcast(delivered):
-        # A small delivery filters the store as it is scanned, instead of having all of it shuffled.
-        stored = join_on(stored, delivered, CHILD_DAY, "left_semi", rules.null_safe)
-    open_days = join_on(delivered, stored.distinct(), CHILD_DAY, "left_anti", rules.null_safe)
+    open_days = unstored(delivered, measurements, rules.null_safe)
     readings = register.where(constraints.fits_store()).select("nik", *READING_COLUMNS).distinct()
     owned = lookup(readings, open_days, NIK_DAY, spread_by=READING_COLUMNS, null_safe=True, keys_like=register)
     return owned.select("balita_id", *READING_COLUMNS)
 
 
+def unstored(delivered: DataFrame, measurements: DataFrame, null_safe: bool = False) -> DataFrame:
+    """The ``delivered`` rows, one per child and day, for which ``measurements`` has nothing."""
+    days, stored = delivered.select(*CHILD_DAY), measurements.select(*CHILD_DAY)
+    if fits_broadcast(days):
+        # A small delivery filters the store as it is scanned, instead of having all of it shuffled.
+        stored = join_on(stored, days, CHILD_DAY, "left_semi", null_safe)
+    return join_on(delivered, stored.distinct(), CHILD_DAY, "left_anti", null_safe)
+
+
 def highest_id(table: str, rows: DataFrame) -> int:
     """The id after which a store table's new ids continue; 0 for an empty table."""
     return rows.agg(F.max(PRIMARY_KEY[table])).first()[0] or 0

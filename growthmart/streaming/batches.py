@@ -10,14 +10,15 @@ from growthmart.schemas import SCHEMAS
 from growthmart.sources import folders
 from growthmart.sources.zone import Commit, Zone, no_rows
 
+# Enough to keep a large cluster busy, while a long backlog still commits its progress in steps.
+FILES_PER_BATCH = 10_000
 
-def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+
+def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet file or folder ``<data_dir>/<table>.parquet`` with the table's declared schema."""
     if not folders.exists(spark, f"{data_dir}/{table}.parquet"):
         raise FileNotFoundError(f"there is no landing folder {table}.parquet in {data_dir}")
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches either kind.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 

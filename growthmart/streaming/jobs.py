@@ -21,11 +21,11 @@ from growthmart.schemas import REGISTER_COLUMNS, SCORES, WEIGHED_ON
 from growthmart.sources.updatable import KeyedTable
 from growthmart.sources.zone import Commit, Zone
 from growthmart.streaming import updates
-from growthmart.streaming.batches import drain, read_arrivals
+from growthmart.streaming.batches import FILES_PER_BATCH, drain, read_arrivals
 
 
 def stream_register_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Load register rows into the store as they arrive, losing no child and ignoring replays.
 
@@ -44,7 +44,7 @@ def stream_register_ingest(
 
 
 def stream_upload_import(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Import uploaded CSV files as they land, each content once, and tally every health centre's records."""
     target = Zone(spark, out_dir)
@@ -59,7 +59,7 @@ def stream_upload_import(
 
 
 def stream_register_dedup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep one copy of each register row as deliveries repeat it, with when and how often it came."""
     table = KeyedTable(Zone(spark, out_dir), "distinct_register", REGISTER_COLUMNS)
@@ -69,7 +69,7 @@ def stream_register_dedup(
 
 
 def stream_fact_append(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Clean measurements as they arrive and append them to ``live_facts``, ahead of the daily refresh."""
     children, target = Zone(spark, data_dir).read("balita"), Zone(spark, out_dir)
@@ -83,7 +83,7 @@ def stream_fact_append(
 
 
 def stream_village_prevalence(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each village's monthly rates and target alerts current. A late weighing revises its own month."""
     given = Zone(spark, data_dir)
@@ -100,7 +100,7 @@ def stream_village_prevalence(
 
 
 def stream_child_status(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each child's newest and previous weight current, through late rows and corrections."""
     table = KeyedTable(Zone(spark, out_dir), "child_status", ["nik"])

@@ -42,7 +42,7 @@ def records_in(file):
 
 def accepted_in(file):
     numbered = enumerate(records_in(file) or [], start=1)
-    return {number: dict(zip(REGISTER_COLUMNS, record)) for number, record in numbered if len(record) == 24 and record[0]}
+    return {at: dict(zip(REGISTER_COLUMNS, record)) for at, record in numbered if len(record) == 24 and record[0]}
 
 
 def typed(record):
@@ -95,7 +95,7 @@ def test_one_odd_value_changes_a_detected_type(setting):
         for name in REGISTER_COLUMNS:
             texts = [record[name] for record in records if record[name]]
             kind = next(kind for kind, fit in fits.items() if all(map(fit, texts)))
-            expected.append({"file_id": file["file_id"], "column_name": name, "filled": len(texts), "detected_type": kind})
+            expected.append(dict(file_id=file["file_id"], column_name=name, filled=len(texts), detected_type=kind))
     assert_same_rows(rows_of(jobs.csv_type_detection(*setting)), expected)
 
 
