@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # Every repetition is possessive, so matching never backtracks and needs no stack on long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_QUOTELESS_LINE = r'[^"\r\n]*+'
 _RECORD_END = r"(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
@@ -27,7 +28,7 @@ def has_header(content: Column, names: Sequence[str]) -> Column:
 
 def split_records(content: Column) -> Column:
     """The file's records as written, header first. Quoted line breaks stay; empty lines are left out."""
-    record = rf"(?:{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
+    record = rf"(?:{_BYTE_ORDER_MARK})?+({_QUOTELESS_LINE}|{_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
     return F.array_remove(F.regexp_extract_all(content, F.lit(record), 1), "")
 
 

@@ -21,8 +21,8 @@ from growthmart.sources.zone import Commit
 REGISTER_TABLE = "uploaded_register"
 QUARANTINE_TABLE = "upload_quarantine"
 
-_COERCIONS = {DateType(): coerce_date, DoubleType(): coerce_number}
-TYPED_COLUMNS = tuple(column.name for column in REGISTER if column.dataType in _COERCIONS)
+DATE_COLUMNS = tuple(column.name for column in REGISTER if column.dataType == DateType())
+NUMBER_COLUMNS = tuple(column.name for column in REGISTER if column.dataType == DoubleType())
 
 
 def file_verdict() -> Column:
@@ -59,11 +59,20 @@ def field(column: str) -> Column:
     return F.get("fields", REGISTER_COLUMNS.index(column))
 
 
-def value(column: str) -> Column:
-    """The typed value of a register column in a row of `records_of`; null if empty or unreadable."""
-    if column in TYPED_COLUMNS:
-        return _COERCIONS[REGISTER[column].dataType](field(column))
-    return F.nullif(field(column), F.lit(""))
+def with_values(records: DataFrame) -> DataFrame:
+    """Add the register's columns, typed, to rows of `records_of`. An empty or unreadable field gives null.
+
+    Each coercion is applied to an array of fields. A copy of it per column would make the generated code
+    too large for the JVM to compile.
+    """
+    dates = F.transform(F.array(*map(field, DATE_COLUMNS)), coerce_date).alias("dates")
+    numbers = F.transform(F.array(*map(field, NUMBER_COLUMNS)), coerce_number).alias("numbers")
+    values = {
+        **{name: F.nullif(field(name), F.lit("")) for name in REGISTER_COLUMNS},
+        **{name: F.get("dates", at) for at, name in enumerate(DATE_COLUMNS)},
+        **{name: F.get("numbers", at) for at, name in enumerate(NUMBER_COLUMNS)},
+    }
+    return records.select("*", F.inline(F.array(F.struct(dates, numbers)))).withColumns(values).drop("dates", "numbers")
 
 
 def rejection() -> Column:
@@ -78,8 +87,7 @@ def accepted_records(files: DataFrame) -> DataFrame:
 
 def typed_register(files: DataFrame) -> DataFrame:
     """The accepted records as register rows with their declared types. Text stays exactly as written."""
-    values = [value(name).alias(name) for name in REGISTER_COLUMNS]
-    return accepted_records(files).select("file_id", "record_no", *values)
+    return with_values(accepted_records(files)).select("file_id", "record_no", *REGISTER_COLUMNS)
 
 
 def quarantine(files: DataFrame) -> DataFrame:
@@ -95,11 +103,8 @@ def clean_readings(files: DataFrame) -> DataFrame:
     A record needs a weight, a height and something in its date field. It stays even if that turns out
     not to be a date, since the weighing did take place.
     """
-    readings = (
-        accepted_records(files)
-        .where(null_if_missing(field(WEIGHED_ON)).isNotNull())
-        .select("file_id", "record_no", *[value(name).alias(name) for name in ("nik", *READING_COLUMNS)])
-    )
+    dated = accepted_records(files).where(null_if_missing(field(WEIGHED_ON)).isNotNull())
+    readings = with_values(dated).select("file_id", "record_no", "nik", *READING_COLUMNS)
     return complete_readings(readings.where(is_recorded(F.col("berat")) & is_recorded(F.col("tinggi"))))
 
 

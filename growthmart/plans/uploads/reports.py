@@ -20,8 +20,8 @@ def receipts(files: DataFrame) -> DataFrame:
     """Per file: its verdict, its records by fate, its unreadable values, and the first file with its content."""
     rejection = records.rejection()
     unreadable = sum(
-        (null_if_missing(records.field(name)).isNotNull() & records.value(name).isNull()).cast("int")
-        for name in records.TYPED_COLUMNS
+        (null_if_missing(records.field(name)).isNotNull() & F.isnull(name)).cast("int")
+        for name in (*records.DATE_COLUMNS, *records.NUMBER_COLUMNS)
     )
     counts = {
         "wrong_width": F.count_if(rejection == "wrong_width"),
@@ -29,7 +29,8 @@ def receipts(files: DataFrame) -> DataFrame:
         "accepted": F.count_if(rejection.isNull()),
         "unreadable_values": F.sum(F.when(rejection.isNull(), unreadable)),
     }
-    counted = records.records_of(files).groupBy("file_id").agg(*[count.alias(name) for name, count in counts.items()])
+    typed = records.with_values(records.records_of(files))
+    counted = typed.groupBy("file_id").agg(*[count.alias(name) for name, count in counts.items()])
 
     stamped = files.select("file_id", records.file_verdict().alias("verdict"), records.content_digest().alias("digest"))
     firsts = stamped.groupBy("digest").agg(F.min("file_id").alias("first_file_id"))
