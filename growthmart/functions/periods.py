@@ -40,6 +40,11 @@ DEFAULT_MONTH = 10
 REPORTING_SPAN = (date(2018, 1, 1), date(2023, 8, 31))
 
 
+def date_literal(day: date | None) -> Column:
+    """A date from the data as a literal. ``lit`` itself fails on a mistyped year of fewer than four digits."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_start(day: str = WEIGHED_ON) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -28,6 +28,7 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str | Column] = (
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     place = F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
 
+    # A single file is a single partition, which needs no offset.
     sizes = dict(staged.groupBy(partition).count().collect()) if len(staged.inputFiles()) > 1 else {}
     firsts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=after + 1)
     number = F.get(constant(list(firsts), "array<bigint>"), partition if sizes else 0) + place

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from growthmart.functions.growth import BANDS, UNDER_FIVE_MONTHS, case_count, classify
 from growthmart.functions.indicators import WASTING, Indicator
 from growthmart.functions.numeric import percent
-from growthmart.functions.periods import month_start
+from growthmart.functions.periods import date_literal, month_start
 from growthmart.operators.timeline import Timeline
 from growthmart.plans.facts import of_known_children
 from growthmart.schemas import HISTORY, INDICES, LEVELS, MONTH, SCORE_OF, WEIGHED_ON
@@ -40,7 +40,7 @@ def latest_status(measurements: DataFrame, children: DataFrame) -> DataFrame:
 
 def overdue(measurements: DataFrame, children: DataFrame, as_of: date | None, after_days: int) -> DataFrame:
     """The under-fives who on ``as_of`` had gone more than ``after_days`` since their last weighing, or their birth."""
-    today = F.lit(as_of).cast("date")
+    today = date_literal(as_of)
     return (
         latest_status(measurements.where(F.col(WEIGHED_ON) <= today), children)
         .join(children.select("balita_id", "tgl_lahir"), "balita_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from growthmart.functions.periods import month_start
+from growthmart.functions.periods import date_literal, month_start
 from growthmart.plans.loading.constraints import fits_store
 from growthmart.plans.loading.register import append_register, fingerprint
 from growthmart.schemas import STORE_TABLES
@@ -36,19 +36,20 @@ def catch_up(register: DataFrame, store: Zone) -> DataFrame:
         return months.drop("delivery").withColumns(dict.fromkeys(_ADDED, F.lit(0).cast("bigint")))
     for month in backlog:
         if store.find(month.delivery) is None:
-            _load_month(arrivals.where(F.col("load_month") == month.load_month).drop("load_month"), store, month)
+            _load_month(arrivals, store, month)
     progress = store.read(PROGRESS_TABLE)
     return progress.where(F.col("delivery").isin([month.delivery for month in backlog])).drop("delivery")
 
 
-def _load_month(register: DataFrame, store: Zone, month: Row) -> None:
+def _load_month(arrivals: DataFrame, store: Zone, month: Row) -> None:
+    first_day = date_literal(month.load_month)
     with store.begin(month.delivery) as commit:
-        append_register(commit, register)
+        append_register(commit, arrivals.where(F.col("load_month") == first_day).drop("load_month"))
         added = together(store.spark, *[commit.added(table).count for table in STORE_TABLES])
         figures = {"rows_read": month.rows_read, "rows_set_aside": month.rows_set_aside, **dict(zip(_ADDED, added))}
         line = store.spark.range(0, 1, 1, 1).select(
             F.lit(month.delivery).alias("delivery"),
-            F.lit(month.load_month).alias("load_month"),
+            first_day.alias("load_month"),
             *[F.lit(figure).cast("bigint").alias(name) for name, figure in figures.items()],
         )
         commit.append(PROGRESS_TABLE, line)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmart.functions.numeric import percent
-from growthmart.functions.periods import month_start
+from growthmart.functions.periods import date_literal, month_start
 from growthmart.plans.facts import of_known_children, read_measurements
 from growthmart.plans.loading.register import highest_id
 from growthmart.plans.tallies import by_indicator, tally
@@ -48,7 +48,7 @@ def refresh(store: Zone, mart: Zone) -> DataFrame:
     gained = stage(_facts(read_measurements(store).where(is_new), store))
 
     # One value per calendar month is collected, which as a literal filter skips all other months' files.
-    months = [row[MONTH] for row in gained.select(MONTH).distinct().collect()]
+    months = [date_literal(row[MONTH]) for row in gained.select(MONTH).distinct().collect()]
     published = MonthlyTable(mart, FACTS_TABLE)
     before = published.read().where(F.col(MONTH).isin(months))
     with mart.begin(label) as commit:

@@ -42,4 +42,4 @@ def open_source(spark: SparkSession, source: str | Zone | Database) -> Zone | Da
     """Open a folder of tables or a ``jdbc:`` URL. A source that is open already is passed through."""
     if isinstance(source, (Zone, Database)):
         return source
-    return Database(spark, source) if str(source).startswith("jdbc:") else Zone(spark, source)
+    return Database(spark, source) if str(source).startswith("jdbc:") else Zone(spark, source).snapshot()

@@ -7,6 +7,7 @@ the job has left a marker::
     balita.parquet                          the table as it was handed over, if at all
     balita/00000001-3f9c21aa.append/        rows that a job added
     balita/00000002-b07e5d13.replace/       rows that stand in for all before them
+    _origin                                 for a working copy, the zone that it started from
     _commits/00000001-3f9c21aa.<label>      one marker per finished job, covering all its tables
 
 Nothing is overwritten, renamed or removed, so this also holds on object stores. A zone takes one
@@ -16,6 +17,7 @@ writing job at a time and any number of readers.
 from __future__ import annotations
 
 import copy
+import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from growthmart.schemas import SCHEMAS
+from growthmart.schemas import SCHEMAS, STORE_TABLES
 from growthmart.session import together
 from growthmart.sources import folders
 from growthmart.sources.csv_files import read_csv, write_csv
@@ -62,10 +64,12 @@ class Zone:
     def start_from(self, origin: Zone) -> Zone:
         """Make a new zone a working copy of ``origin``, whose files are then read in place and never changed.
 
-        A zone that is already in use stays as it is.
+        The origin's store tables must stay as they are from then on. A zone already in use is left alone.
         """
-        if origin.root != self.root and not self.commits() and self._origin() is None:
-            folders.write_note(self.spark, f"{self.root}/_origin", origin.root)
+        here, there = (folders.qualified(self.spark, zone.root) for zone in (self, origin))
+        if here != there and not self.commits() and self._origin() is None:
+            note = {"root": there, "tables": [table for table in STORE_TABLES if origin.holds(table)]}
+            folders.write_note(self.spark, f"{self.root}/_origin", json.dumps(note))
         return self
 
     def holds(self, table: str) -> bool:
@@ -146,16 +150,19 @@ class Zone:
             return read_csv(self.spark, paths, schema)
         return self.spark.read.load(paths, format="parquet", schema=schema)
 
-    def _origin(self) -> str | None:
-        return folders.read_note(self.spark, f"{self.root}/_origin")
+    def _origin(self) -> dict | None:
+        note = folders.read_note(self.spark, f"{self.root}/_origin")
+        return None if note is None else json.loads(note)
 
     def _handed_over(self, table: str) -> DataFrame | None:
         plain = f"{self.root}/{table}.{self.file_format}"
         if folders.exists(self.spark, plain):
             return self.read_folders(table, [plain])
-        origin_root = self._origin()
-        origin = Zone(self.spark, origin_root) if origin_root else None
-        return origin.read(table) if origin and origin.holds(table) else None
+        if (note := self._origin()) is None:
+            return None
+        origin = Zone(self.spark, note["root"])
+        # If a table that the copy started from has vanished, reading fails rather than give only the later rows.
+        return origin.read(table) if table in note["tables"] or origin.holds(table) else None
 
 
 class Commit:

@@ -10,6 +10,7 @@ import pytest
 
 from growthmart.plans.maps.jobs import boundary_shapefile_ingest
 from growthmart.schemas import BOUNDARY_ATTRIBUTES
+from growthmart.sources import folders
 from growthmart.sources.csv_files import read_csv, write_csv
 from growthmart.sources.database import Database, open_source
 from growthmart.sources.scratch import shared_folder, stage
@@ -57,6 +58,15 @@ def test_a_working_copy_leaves_its_origin_alone(spark, tmp_path, out_dir):
     assert sorted(Path(origin.root).rglob("*")) == files
 
 
+def test_a_working_copy_refuses_to_read_without_its_origin(spark, tmp_path, out_dir, monkeypatch):
+    origin = Zone(spark, write_tables(tmp_path / "in", balita=[child(1)]))
+    with Zone(spark, out_dir).start_from(origin).begin() as commit:
+        commit.append("balita", origin.read("balita"))
+    monkeypatch.setattr(folders, "exists", lambda session, path: False)
+    with pytest.raises(FileNotFoundError, match=origin.root):
+        Zone(spark, out_dir).read("balita")
+
+
 def test_a_missing_table_is_named(spark, out_dir):
     with pytest.raises(FileNotFoundError, match="balita"):
         Zone(spark, out_dir).read("balita")
