@@ -14,6 +14,7 @@ from growthmart.plans.dashboard import sheets
 from growthmart.plans.maps.layers import village_map
 from growthmart.plans.refresh.warehouse import published_facts
 from growthmart.schemas import INDICES, MONTH, SCORES
+from growthmart.session import together
 from growthmart.sources.scratch import stage
 from growthmart.sources.zone import Zone
 
@@ -24,15 +25,16 @@ def all_sheets(warehouse: Zone, boundaries: DataFrame, period: Period) -> dict[s
     joined = published_facts(warehouse, "dim_pengukuran", "dim_status", period=period)
     facts = stage(joined.select("balita_id", "lokasi_id", *INDICES, *SCORES))
     locations = warehouse.read("dim_lokasi")
-    return {
-        "indicator_cards": sheets.cards(facts),
-        "monthly_trend": sheets.trend(published_facts(warehouse, "dim_pengukuran")),
-        "measurements_by_village": sheets.village_ranking(facts, locations),
-        "prevalence_by_village": sheets.village_prevalence(facts, locations),
-        "children_by_sex": sheets.sex_split(facts, warehouse.read("dim_balita")),
-        "status_label_counts": sheets.label_counts(facts),
-        "stunting_map": village_map(facts, locations, boundaries),
+    builders = {
+        "indicator_cards": lambda: sheets.cards(facts),
+        "monthly_trend": lambda: sheets.trend(published_facts(warehouse, "dim_pengukuran")),
+        "measurements_by_village": lambda: sheets.village_ranking(facts, locations),
+        "prevalence_by_village": lambda: sheets.village_prevalence(facts, locations),
+        "children_by_sex": lambda: sheets.sex_split(facts, warehouse.read("dim_balita")),
+        "status_label_counts": lambda: sheets.label_counts(facts),
+        "stunting_map": lambda: village_map(facts, locations, boundaries),
     }
+    return dict(zip(builders, together(warehouse.spark, *builders.values())))
 
 
 def figures(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -18,6 +18,7 @@ from growthmart.functions.periods import date_literal, month_start
 from growthmart.operators.timeline import Timeline
 from growthmart.plans.facts import of_known_children
 from growthmart.schemas import HISTORY, INDICES, LEVELS, MONTH, SCORE_OF, WEIGHED_ON
+from growthmart.sources.scratch import stage
 
 
 def latest_status(measurements: DataFrame, children: DataFrame) -> DataFrame:
@@ -113,9 +114,9 @@ def episodes(measurements: DataFrame, children: DataFrame, indicator: Indicator
     is_case, was_case = indicator.is_case(), F.col("was_case").eqNullSafe(True)
     recovers = was_case & ~is_case
 
-    marked = timeline.with_previous(scored, was_case=is_case)
+    marked = stage(timeline.with_previous(scored, was_case=is_case).where(is_case | recovers))
     # An episode's weighings and its recovery all have the same number of recoveries before them.
-    numbered = timeline.with_count_before(marked.where(is_case | recovers), recoveries=recovers)
+    numbered = timeline.with_count_before(marked, recoveries=recovers)
     case_date = F.when(is_case, F.col(WEIGHED_ON))
     runs = numbered.groupBy("balita_id", (F.col("recoveries") + 1).alias("episode_no")).agg(
         F.min(case_date).alias("first_date"),
@@ -124,7 +125,7 @@ def episodes(measurements: DataFrame, children: DataFrame, indicator: Indicator
         F.min(F.when(is_case, F.col(indicator.score))).alias("lowest_score"),
         F.min(F.when(recovers, F.col(WEIGHED_ON))).alias("recovered_on"),
     )
-    return of_known_children(runs, children, spread_by="episode_no", keys_like=scored)
+    return of_known_children(runs, children, spread_by="episode_no", keys_like=marked)
 
 
 def stays(register: DataFrame) -> DataFrame:

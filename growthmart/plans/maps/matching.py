@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from growthmart.operators.joins import lookup
 from growthmart.operators.spelling import join_near_spellings
 from growthmart.schemas import BOUNDARY_NAME_OF, DISTRICT, REGENCY, VILLAGE
+from growthmart.sources.scratch import stage
 
 
 def with_place_names(boundaries: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def audit_matches(locations: DataFrame, boundaries: DataFrame) -> DataFrame:
 def suggest_outlines(locations: DataFrame, boundaries: DataFrame, max_edits: int) -> DataFrame:
     """For each fully named village without an outline, the one in its regency that is spelt most alike."""
     outlines = with_place_names(boundaries)
-    unmatched = (
+    unmatched = stage(
         locations.select(*VILLAGE)
         .dropna()
         .distinct()

@@ -16,6 +16,7 @@ from growthmart.operators.joins import lookup
 from growthmart.operators.medians import describe
 from growthmart.plans.tallies import by_indicator, counts, excess, rates, sums, tally_places
 from growthmart.schemas import DISTRICT, LEVELS, MONTH, REGENCY, SCORES, VILLAGE, WEIGHED_ON
+from growthmart.sources.scratch import stage
 
 # Distinct-count sketches of 2^14 cells, whose standard error is 0.8%.
 _SKETCH_BITS = 14
@@ -112,7 +113,8 @@ def coverage(facts: DataFrame, children: DataFrame) -> DataFrame:
     """
     age = month_number(WEIGHED_ON) - month_number("tgl_lahir")
     due_child = F.when(age.between(0, UNDER_FIVE_MONTHS - 1), F.col("balita_id"))
-    weighed = facts.groupBy("lokasi_id", month_start().alias(MONTH)).agg(F.count_distinct(due_child).alias("weighed"))
+    post_months = facts.groupBy("lokasi_id", month_start().alias(MONTH))
+    weighed = stage(post_months.agg(F.count_distinct(due_child).alias("weighed")))
     # At most one row per calendar month.
     reporting_months = F.broadcast(weighed.select(MONTH).distinct())
     return (

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from growthmart.functions.periods import ALL_TIME, Period
 from growthmart.operators.joins import lookup
-from growthmart.plans.refresh.cleaning import CLEANERS
-from growthmart.plans.refresh.star import build_star
+from growthmart.plans.refresh.cleaning import CLEANERS, clean_children, clean_locations, clean_measurements
+from growthmart.plans.refresh.star import build_star, dim_balita
 from growthmart.schemas import MONTH, STAR_TABLES, STATUS_OF, STORE_TABLES, WEIGHED_ON
 from growthmart.session import together
 from growthmart.sources.database import Database
@@ -46,7 +46,14 @@ def extract(source: Zone | Database, raw: Zone, tables: Sequence[str] = STORE_TA
 
 def star_of(store: Zone) -> dict[str, DataFrame]:
     """The six star tables straight from a store, without the zones in between."""
-    return build_star(*[CLEANERS[table](store.read(table)) for table in STORE_TABLES])
+    locations, children, measurements = map(store.read, STORE_TABLES)
+    # The facts take only ids from the children, so they needn't wait for the medians that clean them.
+    star, cleaned_children = together(
+        store.spark,
+        lambda: build_star(clean_locations(locations), children, clean_measurements(measurements)),
+        lambda: clean_children(children),
+    )
+    return {**star, "dim_balita": dim_balita(cleaned_children)}
 
 
 def load(ready: Zone, warehouse: Zone) -> Zone:

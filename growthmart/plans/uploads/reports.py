@@ -11,6 +11,7 @@ from growthmart.functions.text import null_if_missing
 from growthmart.operators.joins import lookup
 from growthmart.plans.uploads import records
 from growthmart.schemas import MONTH, REGISTER_COLUMNS
+from growthmart.sources.scratch import stage
 
 # The types that a field fits, one bit each, so that a column's are the bits that all its fields share.
 _BIGINT, _DOUBLE, _DATE = 1, 2, 4
@@ -32,7 +33,8 @@ def receipts(files: DataFrame) -> DataFrame:
     typed = records.with_values(records.records_of(files))
     counted = typed.groupBy("file_id").agg(*[count.alias(name) for name, count in counts.items()])
 
-    stamped = files.select("file_id", records.file_verdict().alias("verdict"), records.content_digest().alias("digest"))
+    stamps = records.file_verdict().alias("verdict"), records.content_digest().alias("digest")
+    stamped = stage(files.select("file_id", *stamps))
     firsts = stamped.groupBy("digest").agg(F.min("file_id").alias("first_file_id"))
     return (
         lookup(stamped, firsts, ["digest"], "left", spread_by=["file_id"])

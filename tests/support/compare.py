@@ -41,7 +41,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names, f"{actual.column_names} are not {expected.column_names}"
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type == wanted.type, f"{got.name} is {got.type}, not {wanted.type}"
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    order = [(column.name, "ascending") for column in actual.schema if not pa.types.is_nested(column.type)]
+    if actual.sort_by(order).columns != expected.sort_by(order).columns:
+        assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
 def _sort_key(value):
