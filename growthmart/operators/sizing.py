@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 # Estimated (compressed) bytes of a table that one task may hold in a hash table, or may be left to decode alone.
@@ -15,13 +17,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _settings(rows).numShufflePartitions()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
 
 
 def fits_hash_join(table: DataFrame) -> bool:
@@ -33,3 +34,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small input out over all cores ahead of costly work on each row. A large one is split by its scan."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if estimated_bytes(rows) <= TASK_BYTES * cores else rows
+
+
+def _settings(rows: DataFrame) -> Any:
+    """The session's settings as Spark has resolved them, with units such as ``10m`` and overrides applied."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()

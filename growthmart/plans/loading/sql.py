@@ -127,18 +127,19 @@ WITH limits (column_name, longest) AS (
 )
 SELECT *, violations > 0 AND rule_name <> 'duplicate' AS blocking FROM findings"""
 
-
-def monthly_load_progress(months: list[str]) -> str:
-    """What each month adds when the given months of arrival, as ISO dates, are loaded one after another."""
-    arrivals = [f"date_trunc('month', received_on) = DATE '{month}'" for month in months]
-    lines = [
-        f"""
-SELECT DATE '{month}' AS load_month, count(*) AS rows_read, count(*) FILTER (NOT {FITS_STORE}) AS rows_set_aside,
+# SQL can't loop over loads, so this spells out four months of arrival and fails on a longer backlog.
+_MONTHS = "(SELECT list_sort(list(DISTINCT date_trunc('month', received_on)::date)) FROM dataset)"
+_ARRIVALS = {step: f"date_trunc('month', received_on) = {_MONTHS}[{step}]" for step in (1, 2, 3, 4)}
+_MONTH_LINES = [
+    f"""
+SELECT {_MONTHS}[{step}] AS load_month, count(*) AS rows_read, count(*) FILTER (NOT {FITS_STORE}) AS rows_set_aside,
     (SELECT count(*) FROM new_lokasi_{step}) AS locations_added,
     (SELECT count(*) FROM new_balita_{step}) AS children_added,
     (SELECT count(*) FROM new_pengukuran_{step}) AS measurements_added
 FROM dataset WHERE {arrived}"""
-        for step, (month, arrived) in enumerate(zip(months, arrivals), start=1)
-    ]
-    steps = [load_step(step, arrived) for step, arrived in enumerate(arrivals, start=1)]
-    return _STORED + "".join(steps) + " UNION ALL ".join(lines)
+    for step, arrived in _ARRIVALS.items()
+]
+
+MONTHLY_LOAD_PROGRESS = f"""{_STORED}{"".join(load_step(step, arrived) for step, arrived in _ARRIVALS.items())}
+SELECT * FROM ({" UNION ALL ".join(_MONTH_LINES)})
+WHERE if(len({_MONTHS}) > {len(_ARRIVALS)}, error('the backlog is too long for this statement'), rows_read > 0)"""

@@ -1,12 +1,9 @@
-"""Keeping published facts current by rewriting only the months that gained some.
-
-Loads only append, and their ids continue each table's maximum. So the highest child and measurement
-ids at the last refresh, which its commit is labelled with, tell exactly which facts are new since.
-"""
+"""Keeping published facts current by rewriting only the months that gained some."""
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +17,43 @@ from growthmart.schemas import MONTH, SCORES, WEIGHED_ON
 from growthmart.session import together
 from growthmart.sources.scratch import stage
 from growthmart.sources.updatable import MonthlyTable
-from growthmart.sources.zone import Zone
+from growthmart.sources.zone import Commit, Zone
+
+FACTS_TABLE = "monthly_facts"
+
+
+class _Mark(NamedTuple):
+    """How far the store had got when facts were written, kept as the label of that commit.
+
+    Loads only append, and their ids continue each table's maximum. So until a table is replaced, the
+    highest ids tell exactly which facts are new since.
+    """
 
-FACTS_TABLE = "facts"
+    last_replaced: int
+    last_child: int
+    last_measurement: int
 
+    @classmethod
+    def of_store(cls, store: Zone) -> _Mark:
+        tables = ("balita", "pengukuran")
+        highest = together(store.spark, *[partial(highest_id, table, store.read(table)) for table in tables])
+        return cls(max(map(store.last_replaced, tables)), *highest)
 
-def publish_once(store: Zone, mart: Zone) -> None:
-    """Publish all facts of the store by month, unless ``mart`` has them already."""
-    if not mart.holds(FACTS_TABLE):
-        store = store.snapshot()
-        with mart.begin(_label("published", store)) as commit:
-            MonthlyTable(mart, FACTS_TABLE).replace_months(commit, _facts(read_measurements(store), store))
+    @classmethod
+    def of_commit(cls, commit: Commit) -> _Mark:
+        return cls(*map(int, commit.label.split("_")[1:]))
+
+    def label(self, step: str) -> str:
+        return "_".join([step, *map(str, self)])
+
+
+def publish_if_needed(store: Zone, mart: Zone) -> None:
+    """Publish all facts by month if ``mart`` has none yet, or if stored rows have been corrected since."""
+    store, earlier = store.snapshot(), mart.commits()
+    now = _Mark.of_store(store)
+    if not earlier or _Mark.of_commit(earlier[-1]).last_replaced != now.last_replaced:
+        with mart.begin(now.label("published")) as commit:
+            commit.replace(FACTS_TABLE, _facts(read_measurements(store), store), partition_by=MONTH)
 
 
 def refresh(store: Zone, mart: Zone) -> DataFrame:
@@ -38,13 +61,12 @@ def refresh(store: Zone, mart: Zone) -> DataFrame:
 
     If the store hasn't changed since the last refresh, nothing is written and that one's are returned.
     """
-    store = store.snapshot()
-    label, last = _label("refreshed", store), mart.commits()[-1]
+    store, last = store.snapshot(), mart.commits()[-1]
+    label, then = _Mark.of_store(store).label("refreshed"), _Mark.of_commit(last)
     if last.label == label:
         return last.added("restatements")
-    last_child, last_measurement = map(int, last.label.split("_")[1:])
     # An old measurement that pointed at no child becomes a fact if a new child takes that id.
-    is_new = (F.col("pengukuran_id") > last_measurement) | (F.col("balita_id") > last_child)
+    is_new = (F.col("pengukuran_id") > then.last_measurement) | (F.col("balita_id") > then.last_child)
     gained = stage(_facts(read_measurements(store).where(is_new), store))
 
     # One value per calendar month is collected, which as a literal filter skips all other months' files.
@@ -75,11 +97,6 @@ def restatements(before: DataFrame, gained: DataFrame) -> DataFrame:
     )
 
 
-def _label(step: str, store: Zone) -> str:
-    maxima = [partial(highest_id, table, store.read(table)) for table in ("balita", "pengukuran")]
-    return "_".join([step, *map(str, together(store.spark, *maxima))])
-
-
 def _facts(measurements: DataFrame, store: Zone) -> DataFrame:
     scored = measurements.select("pengukuran_id", "balita_id", WEIGHED_ON, *SCORES)
     return of_known_children(scored, store.read("balita"), "lokasi_id").withColumn(MONTH, month_start())

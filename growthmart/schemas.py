@@ -110,6 +110,14 @@ SCHEMAS = {
     "pengukuran": _schema(pengukuran_id=_ID, balita_id=_ID, **_READING),
     "boundaries": _schema(**dict.fromkeys(BOUNDARY_ATTRIBUTES, _TEXT), geom=GEOMETRY),
     "boundary_files": _schema(layer_name=_TEXT, shp=BinaryType(), shx=BinaryType(), dbf=BinaryType()),
+    "monthly_facts": _schema(
+        balita_id=_ID,
+        pengukuran_id=_ID,
+        tanggal_pengukuran=_DATE,
+        **dict.fromkeys(SCORES, _REAL),
+        lokasi_id=_ID,
+        month_start=_DATE,
+    ),
     "fact_gizi": _schema(
         fact_id=_ID,
         pengukuran_id=_ID,

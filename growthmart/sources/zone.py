@@ -51,10 +51,10 @@ class Zone:
         self.schemas: dict[str, StructType] = dict(SCHEMAS)
         self._pinned: list[Commit] | None = None
 
-    def snapshot(self) -> Zone:
-        """A view for reading several tables in one state: it doesn't see later commits."""
+    def snapshot(self, commits: int | None = None) -> Zone:
+        """A view for reading several tables in one state: as they are now, or were after so many commits."""
         view = copy.copy(self)
-        view._pinned = self.commits()
+        view._pinned = self.commits()[:commits]
         return view
 
     def subzone(self, name: str, file_format: str = "parquet") -> Zone:
@@ -64,11 +64,12 @@ class Zone:
     def start_from(self, origin: Zone) -> Zone:
         """Make a new zone a working copy of ``origin``, whose files are then read in place and never changed.
 
-        The origin's store tables must stay as they are from then on. A zone already in use is left alone.
+        The origin's later commits aren't seen. A zone that is already in use is left alone.
         """
         here, there = (folders.qualified(self.spark, zone.root) for zone in (self, origin))
         if here != there and not self.commits() and self._origin() is None:
-            note = {"root": there, "tables": [table for table in STORE_TABLES if origin.holds(table)]}
+            tables = [table for table in STORE_TABLES if origin.holds(table)]
+            note = {"root": there, "commits": len(origin.commits()), "tables": tables}
             folders.write_note(self.spark, f"{self.root}/_origin", json.dumps(note))
         return self
 
@@ -138,6 +139,11 @@ class Zone:
                 current.append(f"{self.root}/{table}/{folder}")
         return current
 
+    def last_replaced(self, table: str) -> int:
+        """The number of the commit that last replaced the table; 0 if rows were only ever appended."""
+        names = [path.rpartition("/")[2] for path in self.current_folders(table)]
+        return int(names[0].partition("-")[0]) if names and names[0].endswith(".replace") else 0
+
     def stale_folders(self, table: str) -> list[str]:
         """Replaced and abandoned folders, which a retention policy may remove while no job is running."""
         stored = [f"{self.root}/{table}/{name}" for name in folders.names_in(self.spark, f"{self.root}/{table}")]
@@ -160,7 +166,7 @@ class Zone:
             return self.read_folders(table, [plain])
         if (note := self._origin()) is None:
             return None
-        origin = Zone(self.spark, note["root"])
+        origin = Zone(self.spark, note["root"]).snapshot(note["commits"])
         # If a table that the copy started from has vanished, reading fails rather than give only the later rows.
         return origin.read(table) if table in note["tables"] or origin.holds(table) else None
 

@@ -32,6 +32,7 @@ STATEMENTS = {
     loading.load_new_children: loading_sql.NEW_CHILDREN,
     loading.register_load_outcomes: loading_sql.LOAD_OUTCOMES,
     loading.register_lossless_load: loading_sql.LOSSLESS_LOAD_GAINS,
+    loading.register_monthly_catch_up: loading_sql.MONTHLY_LOAD_PROGRESS,
     loading.register_corrections_upsert: loading_sql.MEASUREMENT_CORRECTIONS,
     loading.constraint_audit: loading_sql.CONSTRAINT_FINDINGS,
     refresh.register_to_trend: refresh_sql.NEW_SITE_TREND,

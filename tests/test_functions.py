@@ -1,3 +1,5 @@
+"""The column expressions, one by one. All names and malformed texts are made up for the tests."""
+
 from __future__ import annotations
 
 import csv

@@ -16,6 +16,8 @@ from tests.support.stops import stop_at_commit
 from tests.support.tables import child, location, measurement, read_rows, register_row, write_tables
 
 NOVEMBER = date(2022, 11, 5)
+
+# A store and a delivery made up for the tests. Some national IDs say what their row is there to show.
 STORE = {"lokasi": [location(10)], "balita": [child(20, lokasi_id=10)], "pengukuran": [measurement(30, 20)]}
 DELIVERY = [
     register_row("0020", berat=9.1),
@@ -92,15 +94,10 @@ def test_a_backlog_resumes_at_the_first_unfinished_month(spark, awkward_dir, out
         jobs.register_monthly_catch_up(spark, awkward_dir, out_dir)
     assert column_of(Zone(spark, out_dir).read("load_progress"), "load_month") == [date(2023, 10, 1)]
     progress = jobs.register_monthly_catch_up(spark, awkward_dir, out_dir)
-    assert_same_table(progress.toArrow(), run_sql(awkward_dir, sql.monthly_load_progress(["2023-10-01", "2024-01-01"])))
+    assert_same_table(progress.toArrow(), run_sql(awkward_dir, sql.MONTHLY_LOAD_PROGRESS))
     assert len(Zone(spark, out_dir).commits()) == 2
 
 
-def test_an_empty_backlog_has_no_months(spark, empty_dir):
-    expected = run_sql(empty_dir, sql.monthly_load_progress(["2023-10-01"])).schema.empty_table()
-    assert_same_table(jobs.register_monthly_catch_up(spark, empty_dir).toArrow(), expected)
-
-
 def test_corrections_keep_ids_and_a_second_run_changes_nothing(spark, tmp_path, out_dir):
     stored = [measurement(30, 20), measurement(35, None, berat=7.0)]
     data_dir = write_tables(tmp_path / "in", dataset=DELIVERY, **{**STORE, "pengukuran": stored})

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from growthmart.plans.loading.jobs import register_corrections_upsert
 from growthmart.plans.refresh import jobs, sql
 from growthmart.schemas import STAR_TABLES, STORE_TABLES
 from growthmart.sources.updatable import MonthlyTable
@@ -60,8 +61,17 @@ def test_only_changed_months_are_rewritten_and_a_rerun_doubles_no_facts(spark, d
         restated = jobs.refresh_changed_months(spark, data_dir, out_dir).where("indicator = 'stunting'")
         assert list(map(tuple, restated.collect())) == [(date(2022, 10, 1), "stunting", 1, 100.0, 50.0)]
     mart = Zone(spark, f"{out_dir}/monthly")
-    assert column_of(MonthlyTable(mart, "facts").read(), "pengukuran_id") == [2, 3, 4]
-    assert column_of(mart.commits()[-1].added("facts"), "pengukuran_id") == [2, 4]
+    assert column_of(MonthlyTable(mart, "monthly_facts").read(), "pengukuran_id") == [2, 3, 4]
+    assert column_of(mart.commits()[-1].added("monthly_facts"), "pengukuran_id") == [2, 4]
+
+
+def test_corrected_rows_reach_the_monthly_facts(spark, data_dir, tmp_path, out_dir):
+    jobs.refresh_changed_months(spark, data_dir, out_dir)
+    correction = register_row("0001", tanggal_pengukuran=SEPTEMBER, zs_tb_u=-2.5)
+    register_corrections_upsert(spark, write_tables(tmp_path / "sent", dataset=[correction]), f"{out_dir}/store")
+    assert jobs.refresh_changed_months(spark, data_dir, out_dir).isEmpty()
+    published = MonthlyTable(Zone(spark, f"{out_dir}/monthly"), "monthly_facts")
+    assert column_of(published.read(), "zs_tb_u") == [-3.0, -2.5, 0.0]
 
 
 def test_missing_birth_sizes_take_the_median_with_zeros_counted(spark, tmp_path):

@@ -33,12 +33,12 @@ def test_tables_change_together_or_not_at_all(spark, out_dir):
     assert len(zone.stale_folders("a")) == 2 and all(Path(folder).exists() for folder in zone.stale_folders("a"))
 
 
-def test_a_snapshot_does_not_see_later_commits(spark, out_dir):
+def test_snapshots_and_working_copies_do_not_see_later_commits(spark, out_dir):
     zone = Zone(spark, out_dir)
     zone.replace("a", spark.range(1))
-    earlier = zone.snapshot()
+    earlier, copy = zone.snapshot(), Zone(spark).start_from(zone)
     zone.replace("a", spark.range(2))
-    assert (earlier.read("a").count(), zone.read("a").count()) == (1, 2)
+    assert [view.read("a").count() for view in (earlier, copy, zone)] == [1, 1, 2]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, out_dir):
