@@ -81,6 +81,17 @@ def test_numbers_have_no_gaps_when_partitions_are_empty(cluster):
     assert number_rows(rows.where("id < 0"), "n", ["id"]).collect() == []
 
 
+def test_numbers_stay_with_their_rows_when_an_executor_is_lost(cluster):
+    # Computing these rows again would give other rows, in other partitions.
+    unstable = cluster.range(500).select(F.expr("reflect('java.util.UUID', 'randomUUID')").alias("value")).distinct()
+    numbered = number_rows(unstable, "n")
+    before = rows_of(numbered)
+    environment = cluster._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(rows_of(numbered.select("*")), before)
+    assert sorted(row["n"] for row in before) == list(range(1, 501))
+
+
 @pytest.mark.parametrize("days", [1, 400])
 def test_a_timeline_looks_back_across_the_cuts_of_a_hot_key(cluster, days):
     dice = Random(days)
