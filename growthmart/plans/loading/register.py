@@ -24,7 +24,7 @@ from growthmart.schemas import (
     STORE_TABLES,
 )
 from growthmart.session import together
-from growthmart.sources.scratch import stage
+from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.zone import Commit, Zone
 
 
@@ -121,6 +121,7 @@ def load_register(register: DataFrame, store: Zone, rules: LoadRules = STANDARD,
     return commit
 
 
+@staging_scope()
 def append_register(
     commit: Commit, register: DataFrame, rules: LoadRules = STANDARD, through: str = "pengukuran"
 ) -> None:

@@ -15,7 +15,7 @@ from growthmart.plans.loading.register import highest_id
 from growthmart.plans.tallies import by_indicator, tally
 from growthmart.schemas import MONTH, SCORES, WEIGHED_ON
 from growthmart.session import together
-from growthmart.sources.scratch import stage
+from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.updatable import MonthlyTable
 from growthmart.sources.zone import Commit, Zone
 
@@ -56,6 +56,7 @@ def publish_if_needed(store: Zone, mart: Zone) -> None:
             commit.replace(FACTS_TABLE, _facts(read_measurements(store), store), partition_by=MONTH)
 
 
+@staging_scope()
 def refresh(store: Zone, mart: Zone) -> DataFrame:
     """Rewrite the months that have gained facts since ``mart`` was last written, and return `restatements`.
 

@@ -14,6 +14,7 @@ from growthmart.plans.refresh.star import build_star, dim_balita
 from growthmart.schemas import MONTH, STAR_TABLES, STATUS_OF, STORE_TABLES, WEIGHED_ON
 from growthmart.session import together
 from growthmart.sources.database import Database
+from growthmart.sources.scratch import staging_scope
 from growthmart.sources.zone import Commit, Zone
 
 # The column on which the fact table meets each dimension.
@@ -26,6 +27,7 @@ DIMENSION_KEYS = {
 }
 
 
+@staging_scope()
 def refresh(source: Zone | Database, site: Zone, file_format: str = "parquet") -> Zone:
     """Rebuild the warehouse from the store, through the three file zones under ``site``, and return it.
 
@@ -72,6 +74,7 @@ def publish(star: Mapping[str, DataFrame], warehouse: Zone) -> Zone:
     return warehouse
 
 
+@staging_scope()
 def published_or_built(store: Zone, site: Zone) -> Zone:
     """The warehouse that a refresh published under ``site``. If there is none yet, it is built from the store."""
     warehouse = site.subzone("warehouse")

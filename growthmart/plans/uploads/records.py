@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, DoubleType
 
 from growthmart.functions.coerce import coerce_date, coerce_number
 from growthmart.functions.csv_text import has_header, split_fields, split_records
-from growthmart.functions.numeric import is_recorded
+from growthmart.functions.numeric import is_recorded, quotient
 from growthmart.functions.text import null_if_missing
 from growthmart.operators.sizing import spread
 from growthmart.plans.refresh.cleaning import complete_readings
@@ -24,6 +24,8 @@ QUARANTINE_TABLE = "upload_quarantine"
 DATE_COLUMNS = tuple(column.name for column in REGISTER if column.dataType == DateType())
 NUMBER_COLUMNS = tuple(column.name for column in REGISTER if column.dataType == DoubleType())
 
+_RECORDS_PER_RUN = 256
+
 
 def file_verdict() -> Column:
     """``read`` for a file with the register's header, else ``missing`` or ``bad_header``."""
@@ -40,18 +42,15 @@ def content_digest() -> Column:
 def records_of(files: DataFrame) -> DataFrame:
     """One row per record of the readable files: ``file_id``, ``record_no``, its ``text`` and its ``fields``.
 
-    Records count from 1 after the header. Fields are split before the records are exploded, so that
-    later filters test the result and aren't rewritten into splitting again.
+    Records count from 1 after the header. They are spread in runs, so that one long file is shared out too.
     """
-    records = F.transform(
-        split_records(F.col("content")), lambda text: F.struct(text.alias("text"), split_fields(text).alias("fields"))
-    )
-    return (
-        spread(files.where(file_verdict() == "read"), "file_id")
-        .select("file_id", F.posexplode(records).alias("record_no", "record"))
+    records = (
+        files.where(file_verdict() == "read")
+        .select("file_id", F.posexplode(split_records(F.col("content"))).alias("record_no", "text"))
         .where(F.col("record_no") > 0)
-        .select("file_id", "record_no", "record.*")
     )
+    dealt = spread(records, "file_id", quotient(F.col("record_no"), _RECORDS_PER_RUN))
+    return _computed_once(dealt, fields=split_fields(F.col("text")))
 
 
 def field(column: str) -> Column:
@@ -65,14 +64,14 @@ def with_values(records: DataFrame) -> DataFrame:
     Each coercion is applied to an array of fields. A copy of it per column would make the generated code
     too large for the JVM to compile.
     """
-    dates = F.transform(F.array(*map(field, DATE_COLUMNS)), coerce_date).alias("dates")
-    numbers = F.transform(F.array(*map(field, NUMBER_COLUMNS)), coerce_number).alias("numbers")
+    dates = F.transform(F.array(*map(field, DATE_COLUMNS)), coerce_date)
+    numbers = F.transform(F.array(*map(field, NUMBER_COLUMNS)), coerce_number)
     values = {
         **{name: F.nullif(field(name), F.lit("")) for name in REGISTER_COLUMNS},
         **{name: F.get("dates", at) for at, name in enumerate(DATE_COLUMNS)},
         **{name: F.get("numbers", at) for at, name in enumerate(NUMBER_COLUMNS)},
     }
-    return records.select("*", F.inline(F.array(F.struct(dates, numbers)))).withColumns(values).drop("dates", "numbers")
+    return _computed_once(records, dates=dates, numbers=numbers).withColumns(values).drop("dates", "numbers")
 
 
 def rejection() -> Column:
@@ -115,3 +114,8 @@ def append_files(commit: Commit, files: DataFrame) -> None:
         partial(commit.append, REGISTER_TABLE, typed_register(files)),
         partial(commit.append, QUARANTINE_TABLE, quarantine(files)),
     )
+
+
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator. With ``withColumns``, every later filter would compute them anew."""
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
@@ -49,9 +51,19 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a folder that goes away when the application ends. Fails if it is already there."""
+def make_temporary(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Create a new folder inside ``parent`` that goes away when the application ends.
+
+    Returns its path and a function that discards that one folder sooner.
+    """
+    folder = f"{parent.rstrip('/')}/growthmart-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
     if system.exists(location) or not system.mkdirs(location):
         raise OSError(f"could not create a new folder at {folder}")
     system.deleteOnExit(location)
+
+    def discard() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return folder, discard

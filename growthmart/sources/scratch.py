@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmart.sources import folders
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -24,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/growthmart-{uuid.uuid4().hex}"
-    folders.make_temporary(spark, folder)
+    folder, _ = folders.make_temporary(spark, shared_folder(spark))
     return folder
 
 
@@ -33,8 +36,20 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch space and return them from there, with their lineage cut.
 
     Unlike a checkpoint, Parquet keeps column pruning and gives the planner a true size for later joins.
+    The rows last until the enclosing `staging_scope` ends, or else the application.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder, discard = folders.make_temporary(spark, shared_folder(spark))
+    if scope := _SCOPE.get():
+        scope.callback(discard)
+    path = f"{folder}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Free what is staged within a block or a decorated function, which must have written its results by then."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield

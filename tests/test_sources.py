@@ -10,10 +10,11 @@ import pytest
 
 from growthmart.plans.maps.jobs import boundary_shapefile_ingest
 from growthmart.schemas import BOUNDARY_ATTRIBUTES
+from growthmart.session import together
 from growthmart.sources import folders
 from growthmart.sources.csv_files import read_csv, write_csv
 from growthmart.sources.database import Database, open_source
-from growthmart.sources.scratch import shared_folder, stage
+from growthmart.sources.scratch import shared_folder, stage, staging_scope
 from growthmart.sources.updatable import KeyedTable, MonthlyTable
 from growthmart.sources.zone import Zone
 from tests.support.compare import assert_same_rows, column_of, rows_of
@@ -129,6 +130,16 @@ def test_staging_uses_the_folder_that_the_session_names(spark):
     assert all(folder in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_only_what_was_staged_within_it(spark):
+    earlier = stage(spark.range(1))
+    with staging_scope():
+        within = [stage(spark.range(2)), *together(spark, lambda: stage(spark.range(3)))]
+        written = Zone(spark).replace("a", within[0])
+    later = stage(spark.range(4))
+    assert not any(folders.exists(spark, path) for rows in within for path in rows.inputFiles())
+    assert [rows.count() for rows in (earlier, written, later)] == [1, 2, 4]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -135,6 +135,14 @@ def test_the_stream_knows_resent_files_across_batches_and_stops(spark, awkward_d
     assert_same_rows(rows_of(resumed), centre_tallies(read_rows(awkward_dir, "register_files")))
 
 
+def test_one_long_file_is_read_whole_by_several_tasks(spark, tmp_path):
+    content = register_csv([{"nik": str(number), "nama": "two\nlines"} for number in range(1, 20_001)])
+    data_dir = write_tables(tmp_path, register_files=[{"file_id": 1, "content": content}])
+    register = jobs.register_files_import(spark, data_dir)
+    assert register.where("nik = CAST(record_no AS string)").count() == 20_000
+    assert len(register.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_a_rerun_imports_only_new_files_and_quarantine_gives_reasons(spark, tmp_path, out_dir):
     mixed = register_csv([{"nik": "007"}, [], ["too", "short"], {"nama": "NO ID"}, {"nik": "008"}])
     files = [{"file_id": 1, "content": mixed}, {"file_id": 2, "content": None}, {"file_id": 3, "content": "a,b\n1,2"}]
