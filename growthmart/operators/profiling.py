@@ -2,42 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: the rows, its non-null and its distinct values, and for text its total characters.
-
-    All columns are counted in one scan. Each cell becomes a narrow row with one slot per data type,
-    where several ``count_distinct`` at once would copy the table's full width for every column.
-    """
-    kinds = sorted({"string", *dict(rows.dtypes).values()})
-    slots = {kind: f"slot_{at}" for at, kind in enumerate(kinds)}
-    empty = {slot: F.lit(None).cast(kind).alias(slot) for kind, slot in slots.items()}
-    cells = [
-        F.struct(F.lit(place).alias("place"), *{**empty, slots[kind]: F.col(name).alias(slots[kind])}.values())
-        for place, (name, kind) in enumerate(rows.dtypes)
-    ]
-    is_filled = F.greatest(F.lit(False), *map(F.isnotnull, empty))
-    figures = {
-        "row_count": F.sum("count"),
-        "filled": F.sum(F.when(is_filled, F.col("count"))),
-        "distinct_values": F.count_if(is_filled),
-    }
-    chars = F.sum(F.length(slots["string"]) * F.col("count"))
-    counted = (
-        rows.select(F.inline(F.array(*cells)))
-        .groupBy("place", *empty)
-        .count()
+    """Per column: the rows, its non-null and its distinct values, and for text its total characters."""
+    copies = F.col("count")
+    figures = (
+        _value_counts(rows)
         .groupBy("place")
-        .agg(*[figure.alias(name) for name, figure in figures.items()], chars.alias("chars"))
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(F.col("is_filled"), copies)).alias("filled"),
+            F.count_if("is_filled").alias("distinct_values"),
+            F.sum(F.col("chars") * copies).alias("chars"),
+        )
     )
     # The list of columns comes from the schema, so that an empty table has a profile too.
-    columns = rows.sparkSession.range(0, len(cells), 1, 1).select(F.col("id").cast("int").alias("place"))
+    columns = rows.sparkSession.range(0, len(rows.columns), 1, 1).select(F.col("id").cast("int").alias("place"))
     is_text = F.get(F.lit([kind == "string" for _, kind in rows.dtypes]), "place")
-    return columns.join(counted, "place", "left").select(
+    return columns.join(figures, "place", "left").select(
         F.get(F.lit(rows.columns), "place").alias("column_name"),
-        *[F.zeroifnull(name).alias(name) for name in figures],
+        *[F.zeroifnull(name).alias(name) for name in ("row_count", "filled", "distinct_values")],
         F.when(is_text, F.zeroifnull("chars")).alias("total_chars"),
     )
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """``(place, is_filled, chars, count)`` for each distinct value of each column, from one scan.
+
+    Each cell becomes a narrow row with one slot per data type, where several ``count_distinct`` at once
+    would copy the table's full width for every column.
+    """
+    slots = {kind: f"slot_{at}" for at, kind in enumerate(sorted({"string", *dict(rows.dtypes).values()}))}
+
+    def cell(place: int, name: str, kind: str) -> Column:
+        values = [(F.col(name) if each == kind else F.lit(None).cast(each)).alias(slot) for each, slot in slots.items()]
+        return F.struct(F.lit(place).alias("place"), *values)
+
+    cells = rows.select(F.inline(F.array(*[cell(place, *column) for place, column in enumerate(rows.dtypes)])))
+    is_filled = F.greatest(F.lit(False), *map(F.isnotnull, slots.values()))
+    counted = cells.groupBy(cells.columns).count()
+    return counted.select("place", is_filled.alias("is_filled"), F.length(slots["string"]).alias("chars"), "count")

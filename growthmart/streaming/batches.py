@@ -18,7 +18,8 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batc
     """Stream the Parquet file or folder ``<data_dir>/<table>.parquet`` with the table's declared schema."""
     if not folders.exists(spark, f"{data_dir}/{table}.parquet"):
         raise FileNotFoundError(f"there is no landing folder {table}.parquet in {data_dir}")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a file that lands with a timestamp over a week older than the newest.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream refuses the path of a single file, but takes a pattern that matches either kind.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
@@ -32,12 +33,14 @@ def drain(
 ) -> None:
     """Pass everything that has arrived since the last run to ``apply``, one commit per micro-batch.
 
-    The stream's progress is kept under ``name`` inside ``target``, so tables and progress can't get
-    separated. Spark offers a batch again if it stopped before noting it; its commit is then found and
-    not repeated.
+    The stream's progress is kept under ``name`` inside ``target``, beside the tables that it led to.
+    Spark offers a batch again if it stopped before noting it; its commit is then found and not repeated.
     """
+    progress = f"{target.root}/_streams/{name}"
+    if target.find(f"{name}-0") and not folders.exists(target.spark, progress):
+        raise FileNotFoundError(f"{progress} is missing; without it, new batches would be mistaken for finished ones")
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
+    def apply_once(batch: DataFrame, batch_id: int | str) -> None:
         label = f"{name}-{batch_id}"
         if target.find(label):
             # Stateful operators advance only if the batch is computed, even though its output is stored.
@@ -47,8 +50,7 @@ def drain(
             apply(commit, batch)
 
     writer = arrivals.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{target.root}/_streams/{name}").awaitTermination()
-    if not any(commit.label.startswith(f"{name}-") for commit in target.commits()):
+    writer.start(checkpointLocation=progress).awaitTermination()
+    if not target.find(f"{name}-0"):
         # Nothing has ever landed. Readers should find empty tables rather than none.
-        with target.begin(f"{name}-empty") as commit:
-            apply(commit, no_rows(target.spark, arrivals.schema))
+        apply_once(no_rows(target.spark, arrivals.schema), "empty")

@@ -52,14 +52,14 @@ def frame(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     return spark.createDataFrame(table, schema)
 
 
-def land(folder: str | Path, table: str, rows: list[dict]) -> None:
+def land(folder: str | Path, table: str, rows: list[dict], days_old: int = 0) -> None:
     """Add one file to a table. Each file is a second newer than the last, so streams take them in order."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     number = len(os.listdir(target))
     path = target / f"part-{number:03d}.parquet"
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), path)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    os.utime(path, (1_700_000_000 + number - days_old * 86_400,) * 2)
 
 
 def write_tables(folder: str | Path, files: int = 1, **tables: list[dict]) -> str:

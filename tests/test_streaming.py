@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from shutil import copytree, ignore_patterns
 
 import pytest
 
@@ -61,8 +62,15 @@ def test_late_rows_and_corrections_revise_a_child_between_runs(spark, tmp_path,
     assert jobs.stream_child_status(spark, data_dir, out_dir).isEmpty()
     land(data_dir, "dataset", [weighing(9, 9.0, received_day=10)])
     assert status() == (9.0, None, None)
-    land(data_dir, "dataset", [weighing(7, 8.0, received_day=11), weighing(9, 9.9, received_day=2)])
+    land(data_dir, "dataset", [weighing(7, 8.0, received_day=11), weighing(9, 9.9, received_day=2)], days_old=400)
     assert status() == (9.0, 8.0, True)
     land(data_dir, "dataset", [weighing(8, 8.5, received_day=12), weighing(9, 8.4, received_day=12)])
     assert status() == (8.4, 8.5, False)
     assert status() == (8.4, 8.5, False)
+
+
+def test_a_stream_refuses_tables_that_were_copied_without_its_progress(spark, awkward_dir, tmp_path, out_dir):
+    jobs.stream_fact_append(spark, awkward_dir, out_dir)
+    copy = copytree(out_dir, tmp_path / "copy", ignore=ignore_patterns("_streams"))
+    with pytest.raises(FileNotFoundError, match="_streams/live_facts is missing"):
+        jobs.stream_fact_append(spark, awkward_dir, str(copy))
