@@ -15,13 +15,19 @@ from growthmart.plans.maps.layers import village_map
 from growthmart.plans.refresh.warehouse import published_facts
 from growthmart.schemas import INDICES, MONTH, SCORES
 from growthmart.session import together
-from growthmart.sources.scratch import stage
+from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.zone import Zone
 
 
-def all_sheets(warehouse: Zone, boundaries: DataFrame, period: Period) -> dict[str, DataFrame]:
-    """Every sheet's table by name, from one state of the warehouse. Only the trend ignores the period."""
+@staging_scope()
+def write_sheets(warehouse: Zone, boundaries: DataFrame, period: Period, results: Zone) -> dict[str, DataFrame]:
+    """Replace every sheet's table in ``results`` from one state of the warehouse, and return them by name.
+
+    Only the trend ignores the period. It is worked out once per state of the warehouse, so that choosing
+    another period reads nothing but that period's facts.
+    """
     warehouse = warehouse.snapshot()
+    state = f"star-{warehouse.commits()[-1].name}"
     joined = published_facts(warehouse, "dim_pengukuran", "dim_status", period=period)
     facts = stage(joined.select("balita_id", "lokasi_id", *INDICES, *SCORES))
     locations = warehouse.read("dim_lokasi")
@@ -34,7 +40,9 @@ def all_sheets(warehouse: Zone, boundaries: DataFrame, period: Period) -> dict[s
         "status_label_counts": lambda: sheets.label_counts(facts),
         "stunting_map": lambda: village_map(facts, locations, boundaries),
     }
-    return dict(zip(builders, together(warehouse.spark, *builders.values())))
+    due = [name for name in builders if name != "monthly_trend" or not results.find(state)]
+    results.replace_all(dict(zip(due, together(warehouse.spark, *[builders[name] for name in due]))), state)
+    return {name: results.read(name) for name in builders}
 
 
 def figures(tables: Mapping[str, DataFrame]) -> DataFrame:

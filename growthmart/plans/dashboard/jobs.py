@@ -28,9 +28,7 @@ def dashboard_tables(
     """
     given, site = Zone(spark, data_dir), Zone(spark, out_dir)
     published, results = published_or_built(given, site), site.subzone("dashboard")
-    tables = board.all_sheets(published, given.read("boundaries"), Period(year, month))
-    results.replace_all(tables)
-    return board.figures({name: results.read(name) for name in tables})
+    return board.figures(board.write_sheets(published, given.read("boundaries"), Period(year, month), results))
 
 
 def indicator_cards(

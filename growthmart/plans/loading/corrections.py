@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from growthmart.operators.joins import lookup
 from growthmart.operators.numbering import number_rows
 from growthmart.plans.loading.constraints import fits_store
-from growthmart.plans.loading.register import highest_id, unstored
+from growthmart.plans.loading.register import unstored
 from growthmart.schemas import CHILD_DAY, NIK_DAY, READING_COLUMNS, WEIGHED_ON
 from growthmart.sources.scratch import stage
 
@@ -37,13 +37,13 @@ def find_changes(register: DataFrame, children: DataFrame, measurements: DataFra
     return changes.select(F.when(F.isnull("replaced_id"), "insert").otherwise("update").alias("change_kind"), "*")
 
 
-def apply_changes(measurements: DataFrame, changes: DataFrame) -> DataFrame:
-    """The measurements after the changes. Updated rows keep their ids, and inserted ones continue the maximum."""
+def apply_changes(measurements: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
+    """The measurements after the changes. Updated rows keep their ids, and inserted ones follow ``last_id``."""
     changed = changes.drop("change_kind").withColumnRenamed("replaced_id", "pengukuran_id")
     updated = changed.where(F.col("pengukuran_id").isNotNull())
     inserted = changed.where(F.col("pengukuran_id").isNull()).drop("pengukuran_id")
     return (
         measurements.join(updated, "pengukuran_id", "left_anti")
         .unionByName(updated)
-        .unionByName(number_rows(inserted, "pengukuran_id", after=highest_id("pengukuran", measurements)))
+        .unionByName(number_rows(inserted, "pengukuran_id", after=last_id))
     )

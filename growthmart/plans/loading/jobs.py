@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from growthmart.operators.joins import lookup
 from growthmart.plans.loading import backlog, constraints, corrections, outcomes
-from growthmart.plans.loading.register import LOSSLESS, load_register
+from growthmart.plans.loading.register import LOSSLESS, highest_id, load_register
 from growthmart.schemas import CHILD_COLUMNS, LEVELS, STORE_TABLES
 from growthmart.sources.scratch import stage
 from growthmart.sources.zone import Zone
@@ -95,7 +95,8 @@ def register_corrections_upsert(spark: SparkSession, data_dir: str, out_dir: str
         commit.append("measurement_changes", corrections.find_changes(register, store.read("balita"), measurements))
         changes = commit.added("measurement_changes")
         if not changes.isEmpty():
-            commit.replace("pengukuran", corrections.apply_changes(measurements, changes))
+            merged = corrections.apply_changes(measurements, changes, highest_id(store, "pengukuran"))
+            commit.replace("pengukuran", merged)
     return changes
 
 

@@ -96,9 +96,16 @@ def unstored(delivered: DataFrame, measurements: DataFrame, null_safe: bool = Fa
     return join_on(delivered, stored.distinct(), CHILD_DAY, "left_anti", null_safe)
 
 
-def highest_id(table: str, rows: DataFrame) -> int:
-    """The id after which a store table's new ids continue; 0 for an empty table."""
-    return rows.agg(F.max(PRIMARY_KEY[table])).first()[0] or 0
+def highest_id(store: Zone, table: str) -> int:
+    """The id after which a store table's new ids continue; 0 for an empty table.
+
+    Every load continues the maximum, so the whole table is scanned only if the last one added no rows.
+    """
+    highest = F.max(PRIMARY_KEY[table])
+    if newest := store.current_folders(table)[-1:]:
+        if (found := store.read_folders(table, newest).agg(highest).first()[0]) is not None:
+            return found
+    return store.read(table).agg(highest).first()[0] or 0
 
 
 def fingerprint() -> Column:
@@ -136,7 +143,7 @@ def append_register(
         spark,
         partial(stage_enrolments, register),
         partial(commit.append, "quarantine", constraints.overlong_rows(register)),
-        *[partial(highest_id, table, stored) for table, stored in tables.items()],
+        *[partial(highest_id, commit.zone, table) for table in tables],
     )
     find_new = {
         "lokasi": lambda: new_locations(enrolments, tables["lokasi"], rules),

@@ -36,7 +36,7 @@ class _Mark(NamedTuple):
     @classmethod
     def of_store(cls, store: Zone) -> _Mark:
         tables = ("balita", "pengukuran")
-        highest = together(store.spark, *[partial(highest_id, table, store.read(table)) for table in tables])
+        highest = together(store.spark, *[partial(highest_id, store, table) for table in tables])
         return cls(max(map(store.last_replaced, tables)), *highest)
 
     @classmethod

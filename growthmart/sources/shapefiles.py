@@ -5,7 +5,7 @@ from __future__ import annotations
 import struct
 import sys
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ _NULL_SHAPE, _POLYGON_SHAPE = 0, 5
 _END_OF_FIELDS = 0x0D
 _DELETED = b"*"
 
+_RECORDS_PER_BATCH = 1000
 _PLAIN_COLUMNS = pa.schema(
     [("layer_name", pa.string()), ("reason", pa.string()), ("record_no", pa.int32())]
     + [(name, pa.string()) for name in BOUNDARY_ATTRIBUTES]
@@ -53,8 +54,8 @@ def decode_shapefiles(sets: DataFrame) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = [record for files in batch.to_pylist() for record in _decode_set(**files)]
+        decoded = (record for batch in batches for files in batch.to_pylist() for record in _decode_set(**files))
+        for records in batched(decoded, _RECORDS_PER_BATCH):
             plain = pa.RecordBatch.from_pylist(records, _PLAIN_COLUMNS)
             yield plain.append_column("geom", _geometry_array([record.get("geom") for record in records]))
 

@@ -95,9 +95,9 @@ class Zone:
         self.replace_all({table: rows})
         return self.read(table)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame], label: str = "run") -> None:
         """Create or replace several tables in one commit."""
-        with self.begin() as commit:
+        with self.begin(label) as commit:
             together(self.spark, *[partial(commit.replace, name, rows) for name, rows in tables.items()])
 
     def create_missing(self, *tables: str) -> None:

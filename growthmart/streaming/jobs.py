@@ -34,12 +34,13 @@ def stream_register_ingest(
     """
     given = Zone(spark, data_dir)
     children_before, measurements_before = given.read("balita"), given.read("pengukuran")
+    last_id_before = highest_id(given, "pengukuran")
     store = Zone(spark, out_dir).start_from(given)
     arrivals = read_arrivals(spark, data_dir, "dataset", files_per_batch)
     drain(arrivals, store, "register_ingest", partial(append_register, rules=LOSSLESS))
 
     measurements = store.read("pengukuran")
-    added = measurements.where(measurements.pengukuran_id > highest_id("pengukuran", measurements_before))
+    added = measurements.where(measurements.pengukuran_id > last_id_before)
     return updates.gained_days(added, store.read("balita"), measurements_before, children_before)
 
 

@@ -9,9 +9,10 @@ from growthmart.functions.indicators import OVERWEIGHT, STUNTING, UNDERWEIGHT, W
 from growthmart.plans.dashboard import jobs, sheets
 from growthmart.plans.maps.jobs import stunting_map
 from growthmart.plans.maps.outlines import gather_in_parts
+from growthmart.plans.refresh.jobs import daily_refresh
 from growthmart.sources.zone import Zone
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import child, location, measurement, square, write_tables
+from tests.support.tables import child, land, location, measurement, square, write_tables
 
 
 def card(spark, indicator, cases, measured):
@@ -77,12 +78,19 @@ def test_a_name_with_very_many_outlines_is_gathered_in_parts(spark, tmp_path):
     assert_same_rows(gathered, rows_of(boundaries.select("name_4", "geom")))
 
 
-def test_another_period_replaces_the_sheets_and_reuses_the_star(spark, tmp_path, out_dir):
+def test_another_period_reuses_the_star_and_the_trend_until_the_next_refresh(spark, tmp_path, out_dir):
     data_dir = small_site(tmp_path / "in")
     for year, month, weighings in [(None, 3, 2), (2022, None, 3)]:
         figures = rows_of(jobs.dashboard_tables(spark, data_dir, out_dir, year, month))
         assert [row["figure"] for row in figures if row["metric"] == "measurements"] == [weighings]
         assert len({row["member"] for row in figures if row["sheet"] == "monthly_trend"}) == 3
     assert len(Zone(spark, f"{out_dir}/warehouse").commits()) == 1
-    written = Zone(spark, f"{out_dir}/dashboard").read("indicator_cards")
-    assert_same_rows(rows_of(written), rows_of(jobs.indicator_cards(spark, data_dir, 2022, None)))
+    written = Zone(spark, f"{out_dir}/dashboard")
+    cards = jobs.indicator_cards(spark, data_dir, 2022, None)
+    assert_same_rows(rows_of(written.read("indicator_cards")), rows_of(cards))
+    assert written.stale_folders("monthly_trend") == []
+
+    land(data_dir, "pengukuran", [measurement(9, tanggal_pengukuran=date(2023, 1, 5))])
+    daily_refresh(spark, data_dir, out_dir)
+    jobs.dashboard_tables(spark, data_dir, out_dir)
+    assert written.read("monthly_trend").count() == 4
