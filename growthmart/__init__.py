@@ -1,3 +1,10 @@
 """Child growth and nutrition monitoring on Spark: from weighing registers to prevalence reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python code travels with its tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

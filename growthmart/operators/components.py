@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmart.operators.joins import lookup
+from growthmart.operators.sizing import packed
 from growthmart.sources.scratch import stage
 
 # Arrow batches that a task merges at a time: two million links at the default batch size.
@@ -30,7 +31,7 @@ def connected_groups(nodes: DataFrame, traits: DataFrame, node: str) -> DataFram
     and a group is everything that links connect. ``nodes`` has one row per node.
     """
     shared = [name for name in traits.columns if name != node]
-    stars = _to_stars(_links_to_first_holder(traits, node, shared))
+    stars = to_stars(_links_to_first_holder(traits, node, shared))
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
     members = lookup(stars, sizes, ["low"], spread_by=["high"]).unionByName(sizes.withColumn("high", F.col("low")))
     return nodes.join(members.withColumnRenamed("high", node), node, "left").select(
@@ -47,21 +48,31 @@ def _links_to_first_holder(traits: DataFrame, node: str, shared: Sequence[str])
     return linked.select(F.col(node).alias("high"), "low").where(F.col("high") != F.col("low")).distinct()
 
 
-def _to_stars(links: DataFrame) -> DataFrame:
+def to_stars(links: DataFrame) -> DataFrame:
     """Rewire links ``(high, low)`` until every node points straight at the smallest of its component.
 
     A node whose only link points at a smaller one just follows that one. Such leaves, usually nearly all
     nodes, are set aside, so each pass works on what is still tangled.
     """
-    links = stage(_merge_within_tasks(links))
+    links = stage(_merge_within_tasks(packed(stage(links))))
     tangled = stage(_tangled_nodes(links))
     if tangled.isEmpty():
         return links
     core, leaves = (lookup(links, tangled, ["high"], how, spread_by=["low"]) for how in ("left_semi", "left_anti"))
-    stars = _to_stars(_small_star(stage(_large_star(stage(core)))))
+    stars = to_stars(_small_star(stage(_large_star(stage(core)))))
     return stage(_moved_on(leaves, stars).unionByName(stars))
 
 
+def united(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's smallest companion once ``left`` is linked to ``right``, given that it was ``root`` before."""
+    root = root.copy()
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _tangled_nodes(links: DataFrame) -> DataFrame:
     """As ``high``, the nodes that point at a smaller one and have a further link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("points", "high"))
@@ -98,11 +109,7 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
         ends = pa.chunked_array([batch[end] for end in ("high", "low") for batch in held])
         names = pc.unique(ends).sort()
         high, low = pc.index_in(ends, names).to_numpy().reshape(2, -1)
-        root = np.arange(len(names))
-        while (root[high] != root[low]).any():
-            np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = united(np.arange(len(names)), high, low)
         members = np.flatnonzero(root != np.arange(len(names)))
         return pa.record_batch([names.take(members), names.take(root[members])], names=["high", "low"])
 

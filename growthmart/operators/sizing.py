@@ -36,6 +36,11 @@ def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
     return rows.repartition(cores, *by) if estimated_bytes(rows) <= TASK_BYTES * cores else rows
 
 
+def packed(stored: DataFrame) -> DataFrame:
+    """Read a stored table in tasks of about `TASK_BYTES`, however many small files it lies in."""
+    return stored.coalesce(estimated_bytes(stored) // TASK_BYTES + 1)
+
+
 def _settings(rows: DataFrame) -> Any:
     """The session's settings as Spark has resolved them, with units such as ``10m`` and overrides applied."""
     return rows.sparkSession._jsparkSession.sessionState().conf()

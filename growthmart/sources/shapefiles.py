@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import struct
-import sys
 from collections.abc import Iterator
 from itertools import accumulate, batched, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +30,6 @@ _PLAIN_COLUMNS = pa.schema(
 
 _Polygons = list[list[np.ndarray]]
 
-# The decoder travels with its tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def read_shapefile_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The shapefiles under a folder, one row per set: ``layer_name`` and the bytes of its three files."""
