@@ -25,6 +25,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.struct("*").alias("row"))
 
 
+def row_with_text(docs: DataFrame, text: Column) -> Column:
+    """The ``row`` of `keyed` documents with another text, and with ``n_chars`` to match if they have that."""
+    row = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return row
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
