@@ -6,15 +6,19 @@ compare two runs. The operators themselves return the real thing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthmart.llm import bpe, quality, simhash
+from growthmart.llm import bpe, embeddings, mixing, quality, repeats, secret_scan, simhash, surrogates, warc
+from growthmart.llm.expressions import total
+from growthmart.llm.markov import RandomnessModel, labelled_samples
 from growthmart.llm.tokenizer import Tokenizer
-from growthmart.sources.scratch import stage
+from growthmart.sources.scratch import scratch_folder, stage
 from growthmart.sources.zone import Zone
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+# Spark hides settings with "secret" in their names from its logs.
+SURROGATE_SETTING = "spark.growthmart.surrogates.secret"
 
 
 def simhash_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -42,5 +46,72 @@ def quality_verdicts(
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str, min_cosine: float = 0.93) -> DataFrame:
+    """Link the vectors of each label that point almost the same way, and keep one of each group."""
+    return embeddings.near_duplicate_vectors(Zone(spark, data_dir).read("embeddings"), min_cosine)
+
+
+def secret_spans(spark: SparkSession, data_dir: str, sample_documents: int = 2000) -> DataFrame:
+    """Locate the credentials in every document, by patterns and by a model fitted on ``sample_documents`` texts."""
+    docs = _documents(spark, data_dir)
+    scanned = secret_scan.with_secrets(docs, RandomnessModel.fit(labelled_samples(docs, sample_documents)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    return scanned.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS],
+        F.sha2(_listed(of_kinds(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+    """Mix the sources at weights 5, 2, 1 in turn, and report how much of every document is taken, and where to."""
+    docs = _documents(spark, data_dir)
+    return mixing.plan_mix(docs, mixing.cyclic_weights(docs), share, max_epochs, seed=seed).usage()
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive every page, copies as revisits, and report what reading the archives back finds."""
+    folder = out_dir or scratch_folder(spark)
+    warc.write_warc(Zone(spark, data_dir).read("pages"), folder)
+    return warc.archived_pages(warc.read_warc(spark, folder)).drop("html")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 200) -> DataFrame:
+    """Cut out every passage that occurs twice, and report what each document loses and the digest of the rest."""
+    cut = repeats.remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_bytes)
+    removed = total(F.transform("removed", lambda span: span["end"] - span["start"]))
+    return cut.select(
+        "doc_id",
+        (F.length("kept_bytes") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document's text with surrogates for its personal data, and how many were put in."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key(spark)).select(
+        "doc_id",
+        "text",
+        F.size("replaced").cast("long").alias("n_replaced"),
+        _listed(F.col("replaced")).alias("spans"),
+    )
+
+
+def surrogate_key(spark: SparkSession) -> bytes | None:
+    """The key in the session's `SURROGATE_SETTING`, if any."""
+    return spark.conf.get(SURROGATE_SETTING, "").encode() or None
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Zone(spark, data_dir).read("documents")
