@@ -31,6 +31,12 @@ class Period:
         _, last_day = calendar.monthrange(self.year, last)
         return F.col(day).between(date(self.year, first, 1), date(self.year, last, last_day))
 
+    def months(self) -> list[str] | None:
+        """The first days of the period's months; ``None`` if it spans all years."""
+        if self.year is None:
+            return None
+        return [date(self.year, month, 1).isoformat() for month in ([self.month] if self.month else range(1, 13))]
+
 
 ALL_TIME = Period()
 

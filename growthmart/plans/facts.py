@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from growthmart.functions.periods import ALL_TIME, Period
 from growthmart.operators.joins import lookup
 from growthmart.plans.refresh import cleaning
+from growthmart.schemas import WEIGHED_ON
 from growthmart.sources.zone import Zone
 
 
@@ -24,7 +26,7 @@ def of_known_children(
 
 def read_measurements(store: Zone, period: Period = ALL_TIME) -> DataFrame:
     """The period's usable, cleaned measurements, whether or not their child exists."""
-    return cleaning.clean_measurements(store.read("pengukuran").where(period.holds()))
+    return cleaning.clean_measurements(store.read("pengukuran", period.months()).where(period.holds()))
 
 
 def read_facts(store: Zone, *child_columns: str, period: Period = ALL_TIME) -> DataFrame:
@@ -35,3 +37,14 @@ def read_facts(store: Zone, *child_columns: str, period: Period = ALL_TIME) -> D
 def read_locations(store: Zone) -> DataFrame:
     """The health posts with their cleaned place names."""
     return cleaning.clean_locations(store.read("lokasi"))
+
+
+def latest_month(facts: DataFrame, day: str = WEIGHED_ON) -> Period | None:
+    """The last calendar month that has one of the facts."""
+    year, month = facts.agg(F.year(F.max(day)), F.month(F.max(day))).first()
+    return Period(year, month) if month else None
+
+
+def chosen_period(store: Zone, year: int | None, month: int | None, latest: bool) -> Period:
+    """The year and month as given, or with ``latest`` the last month with facts: in ``year``, or else in any."""
+    return (latest and latest_month(read_facts(store, period=Period(year)))) or Period(year, month)

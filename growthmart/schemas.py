@@ -82,6 +82,8 @@ PRIMARY_KEY = {"lokasi": "lokasi_id", "balita": "balita_id", "pengukuran": "peng
 PARENT_TABLE = {"balita": "lokasi", "pengukuran": "balita"}
 STORE_TABLES = tuple(PRIMARY_KEY)
 STAR_TABLES = ("fact_gizi", "dim_balita", "dim_date", "dim_lokasi", "dim_pengukuran", "dim_status")
+# The tables that jobs add to or correct month by month.
+WEIGHING_TABLES = ("pengukuran", "distinct_register")
 
 # The longest text, in characters, that the store accepts in each column.
 LENGTH_LIMITS = {
@@ -105,6 +107,8 @@ SCHEMAS = {
     "dataset": _schema(**_REGISTER, received_on=_DATE),
     "register_files": _schema(file_id=_ID, file_name=_TEXT, received_on=_DATE, content=_TEXT),
     "uploaded_register": _schema(file_id=_ID, record_no=_INT, **_REGISTER),
+    "distinct_register": _schema(**_REGISTER, first_received=_DATE, last_received=_DATE, copies=_ID),
+    "quarantine": _schema(**_REGISTER, received_on=_DATE, reason=_TEXT),
     "lokasi": _schema(lokasi_id=_ID, **_PLACE),
     "balita": _schema(balita_id=_ID, **_CHILD, lokasi_id=_ID),
     "pengukuran": _schema(pengukuran_id=_ID, balita_id=_ID, **_READING),

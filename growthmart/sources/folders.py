@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from contextlib import closing
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +24,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def in_arrow(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task opens a `qualified` path."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), "/:@"))
+
+
+def pattern_for(spark: SparkSession, paths: list[str]) -> str:
+    """One glob pattern that matches just these paths, which must lie on one file system."""
+    roots, places = zip(*[re.fullmatch("([^:]+:(?://[^/]*)?)/(.*)", qualified(spark, path)).groups() for path in paths])
+    if len(set(roots)) > 1:
+        raise ValueError(f"these paths lie on several file systems: {paths}")
+    return roots[0] + "/{" + ",".join(re.sub(r"[\\{},*?\[\]]", r"\\\g<0>", place) for place in places) + "}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthmart.schemas import MONTH
-from growthmart.sources import folders
+from growthmart.sources.months import Months, mark_months, months_in
 from growthmart.sources.zone import Commit, Zone
 
 
@@ -58,16 +58,16 @@ class MonthlyTable:
         self.zone = zone
         self.name = name
 
-    def replace_months(self, commit: Commit, rows: DataFrame) -> None:
-        """Replace the months that occur in ``rows``. The files of all other months stay as they are."""
+    def replace_months(self, commit: Commit, rows: DataFrame, months: Months = ()) -> None:
+        """Replace the ``months`` and any that occur in ``rows``. The files of all others stay as they are."""
         commit.append(self.name, rows, partition_by=MONTH)
+        mark_months(self.zone.spark, commit.folder(self.name, "append"), months)
 
     def read(self) -> DataFrame:
         """Each month as it was last written. A filter on ``month_start`` skips the other months' files."""
-        spark = self.zone.spark
         layers, replaced = [], set()
         for path in reversed(self.zone.current_folders(self.name)):
-            months = {name.partition("=")[2] for name in folders.names_in(spark, path) if name.startswith(MONTH)}
+            months = months_in(self.zone.spark, path)
             if months - replaced or not layers:
                 stored = self.zone.read_folders(self.name, [path])
                 layers.append(stored.where(~F.col(MONTH).cast("string").isin(sorted(replaced))))

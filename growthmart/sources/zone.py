@@ -7,6 +7,8 @@ the job has left a marker::
     balita.parquet                          the table as it was handed over, if at all
     balita/00000001-3f9c21aa.append/        rows that a job added
     balita/00000002-b07e5d13.replace/       rows that stand in for all before them
+    pengukuran/00000003-5d20c4e7.amend/     rows that stand in for all before them in the same months
+    dim_date/00000004-a81b03f6.link         names another zone's folder, which stands in for all before it
     _origin                                 for a working copy, the zone that it started from
     _commits/00000001-3f9c21aa.<label>      one marker per finished job, covering all its tables
 
@@ -21,16 +23,18 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from growthmart.schemas import SCHEMAS, STORE_TABLES
+from growthmart.functions.periods import month_start
+from growthmart.schemas import MONTH, SCHEMAS, STORE_TABLES, WEIGHING_TABLES
 from growthmart.session import together
 from growthmart.sources import folders
 from growthmart.sources.csv_files import read_csv, write_csv
+from growthmart.sources.months import Months, in_months, mark_months, month_folder, months_in
 from growthmart.sources.scratch import scratch_folder
 
 
@@ -77,18 +81,34 @@ class Zone:
         """Whether the table exists."""
         return bool(self.current_folders(table)) or self._handed_over(table) is not None
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it stands now. Later commits don't change the returned frame."""
+    def read(self, table: str, months: Months | None = None) -> DataFrame:
+        """The table as it stands now, or just some ``months`` of weighing. Later commits don't change the frame."""
         current = self.current_folders(table)
-        written = self.read_folders(table, current) if current else None
-        if current and current[0].endswith(".replace"):
-            return written
-        original = self._handed_over(table)
-        if original is None and written is None:
+        layers, amended, paths = [], set(), []
+
+        def add_layer(rows: DataFrame) -> None:
+            layers.append(rows.where(~in_months(amended).eqNullSafe(True)) if amended else rows)
+
+        for folder in reversed(current):
+            amends = folder.endswith(".amend")
+            held = months_in(self.spark, folder) if amends or amended or months is not None else None
+            if held:
+                wanted = held - amended if months is None else held.intersection(months) - amended
+                paths += [month_folder(folder, month) for month in wanted]
+            elif amended:
+                add_layer(self.read_folders(table, [folder]))
+            else:
+                paths.append(folder)
+            amended |= held if amends else set()
+        if current:
+            layers.append(self.read_folders(table, sorted(paths)) if paths else no_rows(self.spark, self.schemas[table]))
+        if not (current and current[0].endswith(".replace")):
+            if (original := self._handed_over(table, months)) is not None:
+                add_layer(original)
+        if not layers:
             raise FileNotFoundError(f"there is no table {table!r} in {self.root}")
-        if original is None or written is None:
-            return written if original is None else original
-        return original.unionByName(written)
+        rows = reduce(DataFrame.unionByName, reversed(layers))
+        return rows if months is None else rows.where(in_months(months))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table and return it as written."""
@@ -129,50 +149,68 @@ class Zone:
 
     def current_folders(self, table: str) -> list[str]:
         """The committed folders that make up the table, oldest first, from its last replacement on."""
-        finished = {commit.name for commit in self.commits()}
         current: list[str] = []
-        for folder in folders.names_in(self.spark, f"{self.root}/{table}"):
-            name, _, mode = folder.partition(".")
-            if name in finished:
-                if mode == "replace":
-                    current.clear()
-                current.append(f"{self.root}/{table}/{folder}")
-        return current
+        for folder in self._committed(table):
+            current = [folder] if folder.endswith((".replace", ".link")) else [*current, folder]
+        return [folders.read_note(self.spark, path) if path.endswith(".link") else path for path in current]
+
+    def arrivals(self, table: str) -> list[str]:
+        """Where the table's rows lie as they first came: as handed over or created, and as appended since."""
+        committed, plain = self._committed(table), f"{self.root}/{table}.{self.file_format}"
+        if folders.exists(self.spark, plain):
+            first = [plain]
+        else:
+            note = self._origin()
+            first = Zone(self.spark, note["root"]).snapshot(note["commits"]).arrivals(table) if note else []
+        return list(dict.fromkeys((first or committed[:1]) + [path for path in committed if path.endswith(".append")]))
+
+    def amended_months(self, table: str, after_commit: int) -> set[str | None]:
+        """The months that commits after the so-manyth have amended."""
+        later = [path for path in self._committed(table) if path.endswith(".amend") and _number(path) > after_commit]
+        return {month for path in later for month in months_in(self.spark, path)}
 
     def last_replaced(self, table: str) -> int:
         """The number of the commit that last replaced the table; 0 if rows were only ever appended."""
-        names = [path.rpartition("/")[2] for path in self.current_folders(table)]
-        return int(names[0].partition("-")[0]) if names and names[0].endswith(".replace") else 0
+        return max((_number(path) for path in self._committed(table) if path.endswith((".replace", ".link"))), default=0)
 
     def stale_folders(self, table: str) -> list[str]:
-        """Replaced and abandoned folders, which a retention policy may remove while no job is running."""
+        """Replaced and abandoned folders, which a retention policy may remove after a job has finished."""
         stored = [f"{self.root}/{table}/{name}" for name in folders.names_in(self.spark, f"{self.root}/{table}")]
-        return sorted(set(stored) - set(self.current_folders(table)))
+        since = self.last_replaced(table)
+        return sorted(set(stored) - {path for path in self._committed(table) if _number(path) >= since})
 
     def read_folders(self, table: str, paths: list[str]) -> DataFrame:
         """Read some of a table's folders, with its schema if that is known."""
+        return self._load(table, paths, recursiveFileLookup=table in WEIGHING_TABLES)
+
+    def _load(self, table: str, paths: list[str], **options: bool) -> DataFrame:
         schema = self.schemas.get(table)
         if self.file_format == "csv":
             return read_csv(self.spark, paths, schema)
-        return self.spark.read.load(paths, format="parquet", schema=schema)
+        return self.spark.read.load(paths, format="parquet", schema=schema, **options)
+
+    def _committed(self, table: str) -> list[str]:
+        names = folders.names_in(self.spark, f"{self.root}/{table}")
+        finished = {commit.name for commit in self.commits()} if names else set()
+        return [f"{self.root}/{table}/{name}" for name in names if name.partition(".")[0] in finished]
 
     def _origin(self) -> dict | None:
         note = folders.read_note(self.spark, f"{self.root}/_origin")
         return None if note is None else json.loads(note)
 
-    def _handed_over(self, table: str) -> DataFrame | None:
+    def _handed_over(self, table: str, months: Months | None = None) -> DataFrame | None:
         plain = f"{self.root}/{table}.{self.file_format}"
         if folders.exists(self.spark, plain):
-            return self.read_folders(table, [plain])
+            return self._load(table, [plain])
         if (note := self._origin()) is None:
             return None
         origin = Zone(self.spark, note["root"]).snapshot(note["commits"])
         # If a table that the copy started from has vanished, reading fails rather than give only the later rows.
-        return origin.read(table) if table in note["tables"] or origin.holds(table) else None
+        return origin.read(table, months) if table in note["tables"] or origin.holds(table) else None
 
 
 class Commit:
-    """One job's writes to a zone, at most one per table."""
+    """One job's writes to a zone, at most one of each kind per table."""
 
     def __init__(self, zone: Zone, name: str, label: str) -> None:
         self.zone = zone
@@ -187,20 +225,46 @@ class Commit:
         """Make these rows the whole table."""
         self._write(table, "replace", rows, partition_by)
 
+    def append_by_month(self, table: str, rows: DataFrame) -> None:
+        """Add rows to one of the `WEIGHING_TABLES`, in a folder per month."""
+        self._write_by_month(table, "append", rows)
+
+    def amend(self, table: str, rows: DataFrame, months: Months) -> None:
+        """Make these rows all that one of the `WEIGHING_TABLES` has in the months. Other months' files stay."""
+        self._write_by_month(table, "amend", rows)
+        mark_months(self.zone.spark, self.folder(table, "amend"), months)
+
+    def link(self, table: str, source: Zone) -> None:
+        """Make the table that another zone last replaced the whole table here too, without copying its files."""
+        (folder,) = source.current_folders(table)
+        folders.write_note(self.zone.spark, self.folder(table, "link"), folders.qualified(self.zone.spark, folder))
+
     def added(self, table: str) -> DataFrame:
         """The rows that this commit appends to a table. They can be read as soon as they are written."""
-        return self.zone.read_folders(table, [self._folder(table, "append")])
+        return self.zone.read_folders(table, [self.folder(table, "append")])
 
-    def _folder(self, table: str, mode: str) -> str:
+    def folder(self, table: str, mode: str) -> str:
+        """Where this commit writes a table."""
         return f"{self.zone.root}/{table}/{self.name}.{mode}"
 
+    def _write_by_month(self, table: str, mode: str, rows: DataFrame) -> None:
+        _write_partitioned(rows.withColumn(MONTH, month_start()), self.folder(table, mode), MONTH)
+
     def _write(self, table: str, mode: str, rows: DataFrame, partition_by: str | None) -> None:
-        path = self._folder(table, mode)
+        path = self.folder(table, mode)
         self.zone.schemas[table] = rows.schema
         if self.zone.file_format == "csv":
             write_csv(rows, path)
         elif partition_by:
-            # Rebalancing splits a large partition over many tasks and keeps a small one to a single file.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+            _write_partitioned(rows, path, partition_by)
         else:
             rows.write.parquet(path)
+
+
+def _write_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    # Rebalancing splits a large partition over many tasks and keeps a small one to a single file.
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])
