@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmart.functions.numeric import constant
-from growthmart.operators.sizing import fits_broadcast, fits_hash_join, shuffle_partitions
+from growthmart.operators.sizing import estimated_bytes, fits_broadcast, fits_hash_join, shuffle_partitions
 
 # A fair share is a quarter of a shuffle partition, so that several can meet in one task without harm.
 SHARES_PER_PARTITION = 4
@@ -51,14 +52,24 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
-        """Count the keys of ``rows``. This runs a Spark job."""
+        """Count the keys of ``rows``. This runs a Spark job, unless the same rows were counted a short while ago."""
+        return cls.measure_each(rows, [on])[0]
+
+    @classmethod
+    def measure_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+        """Count several keys of the same rows in one pass."""
         shares = min(shuffle_partitions(rows) * SHARES_PER_PARTITION, MAX_SHARES)
         # Equal values of different types hash differently, so both sides of a join use these types.
-        typed = [F.col(name).cast(rows.schema[name].dataType) for name in on]
-        bucket = F.pmod(F.xxhash64(*typed), F.lit(shares * BUCKETS_PER_SHARE))
-        sizes = dict(rows.groupBy(bucket).count().collect())
-        share = max(sum(sizes.values()) / shares, MIN_SHARE_ROWS)
-        return cls(tuple(on), bucket, {at: math.ceil(size / share) for at, size in sizes.items() if size > share})
+        typed = [[F.col(name).cast(rows.schema[name].dataType) for name in on] for on in keys]
+        buckets = [F.pmod(F.xxhash64(*columns), F.lit(shares * BUCKETS_PER_SHARE)) for columns in typed]
+        dealt = rows.select(F.posexplode(F.array(*buckets)).alias("key", "bucket"))
+        found = _pieces_found(dealt.semanticHash(), estimated_bytes(dealt))
+        if not found:
+            sizes = dealt.groupBy("key", "bucket").count().collect()
+            share = max(sum(size for *_, size in sizes) / len(keys) / shares, MIN_SHARE_ROWS)
+            hot = [(key, bucket, math.ceil(size / share)) for key, bucket, size in sizes if size > share]
+            found[:] = [{bucket: pieces for key, bucket, pieces in hot if key == at} for at in range(len(keys))]
+        return [cls(tuple(on), bucket, pieces) for on, bucket, pieces in zip(keys, buckets, found)]
 
     @property
     def total_pieces(self) -> int:
@@ -90,6 +101,12 @@ class HotKeys:
         return join_on(rows, table.hint("shuffle_hash") if hashed else table, on, how, null_safe).drop(_SALT)
 
 
+@lru_cache(maxsize=64)
+def _pieces_found(plan_hash: int, size: int) -> list[dict[int, int]]:
+    """Where the hot keys of one state of a table are remembered. They shape only a plan, never a result."""
+    return []
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -100,6 +117,7 @@ def lookup(
     null_safe: bool = False,
     unique: bool = False,
     keys_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``table``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -109,8 +127,9 @@ def lookup(
     ``spread_by`` names columns that tell one key's rows apart. ``unique`` says that ``table`` holds no
     key twice, so its partitions are even and may be hashed if they are small. ``keys_like`` is a frame
     with about the same keys as ``rows`` that is cheaper to count, such as the input of an earlier shuffle.
+    ``hot`` is the count itself, if it has been made already.
     """
     if fits_broadcast(table):
         return join_on(rows, table, on, how, null_safe)
-    hot = HotKeys.measure(rows if keys_like is None else keys_like, on)
+    hot = hot or HotKeys.measure(rows if keys_like is None else keys_like, on)
     return hot.join(rows, table, how, spread_by, null_safe, hashed=unique and fits_hash_join(table))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from growthmart.functions.numeric import signed_log
 from growthmart.operators.joins import join_on, lookup
+from growthmart.operators.sizing import TASK_BYTES, estimated_bytes
 from growthmart.sources.scratch import stage
 
 # Spark's own median holds a group's distinct values in one task's memory, which is safe up to this many rows.
@@ -16,6 +17,8 @@ IN_MEMORY_ROWS = 200_000
 
 # Bins widen with their distance from zero: 500 cover all z-scores, and 200,000 every double.
 _BINS_PER_LOG_UNIT = 128
+# Each further histogram cuts the middle bin into this many.
+_REFINEMENT = 4096
 
 
 def describe(
@@ -42,27 +45,30 @@ def binned_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``median`` of the non-null values, the middle pair averaged. Null keys form groups.
 
     Equal values are counted on the map side, a histogram of each group finds the one or two narrow
-    bins that hold its middle, and only the distinct values of those bins are sorted.
+    bins that hold its middle, and only the distinct values of those bins are sorted. For rows beyond what
+    one task may hold, two finer histograms narrow the bins down first.
     """
-    counted = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_bin", F.floor(signed_log(F.col(value)) * _BINS_PER_LOG_UNIT))
-    )
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_rows"))
+    middle = counted.withColumns({"_below": F.lit(0), "_total": F.lit(None).cast("bigint")})
     bins_so_far = Window.partitionBy(*by).orderBy("_bin")
     all_bins = bins_so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle_bins = (
-        counted.groupBy(*by, "_bin")
-        .agg(F.sum("_rows").alias("_rows"))
-        .withColumns({"_up_to": F.sum("_rows").over(bins_so_far), "_total": F.sum("_rows").over(all_bins)})
-        .where(_covers_middle())
-        .select(*by, "_bin", "_total", (F.col("_up_to") - F.col("_rows")).alias("_below"))
-    )
+    ranks = {
+        "_up_to": F.min("_below").over(all_bins) + F.sum("_rows").over(bins_so_far),
+        "_total": F.coalesce("_total", F.sum("_rows").over(all_bins)),
+    }
+    for level in range(1 if estimated_bytes(rows) <= TASK_BYTES else 3):
+        binned = middle.withColumn("_bin", F.floor(signed_log(F.col(value)) * _BINS_PER_LOG_UNIT * _REFINEMENT**level))
+        middle_bins = (
+            binned.groupBy(*by, "_bin")
+            .agg(F.sum("_rows").alias("_rows"), F.min("_below").alias("_below"), F.min("_total").alias("_total"))
+            .withColumns(ranks)
+            .where(_covers_middle())
+            .select(*by, "_bin", "_total", (F.col("_up_to") - F.col("_rows")).alias("_below"))
+        )
+        middle = join_on(binned.drop("_below", "_total"), middle_bins, [*by, "_bin"], null_safe=True)
     values_so_far = Window.partitionBy(*by, "_bin").orderBy(value)
     return (
-        join_on(counted, middle_bins, [*by, "_bin"], null_safe=True)
-        .withColumn("_up_to", F.col("_below") + F.sum("_rows").over(values_so_far))
+        middle.withColumn("_up_to", F.col("_below") + F.sum("_rows").over(values_so_far))
         .where(_covers_middle())
         .groupBy(*by)
         .agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))

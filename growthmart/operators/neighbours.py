@@ -98,7 +98,8 @@ def _with_pooled_feeds(listed: DataFrame, pools: DataFrame) -> DataFrame:
     """Also feed each node the pools that it touches, less itself and the listed neighbours who are in them."""
     pool_of, sites_of = pools.select("_node", "_pool"), pools.select("_node", "_sites")
     pool_sites = pools.select("_pool", F.explode("_sites").alias("_site")).distinct()
-    touching = pool_sites.join(pool_sites.toDF("_source", "_site"), "_site").select("_pool", "_source").distinct()
+    meetings = lookup(pool_sites, pool_sites.toDF("_source", "_site"), ["_site"], spread_by=["_pool"])
+    touching = meetings.select("_pool", "_source").distinct()
     from_pools = lookup(pool_of, touching, ["_pool"], spread_by=["_node"]).select("_source", "_node", F.lit(1))
     less_itself = pool_of.select(F.col("_node").alias("_source"), "_node", F.lit(-1))
     outside_pools = (

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmart.functions.numeric import constant
+from growthmart.operators.sizing import TASK_BYTES, estimated_bytes, shuffle_partitions
 from growthmart.sources.scratch import stage
 
 # monotonically_increasing_id holds the row's place in its partition in this many low bits.
@@ -33,3 +34,21 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str | Column] = (
     firsts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=after + 1)
     number = F.get(constant(list(firsts), "array<bigint>"), partition if sizes else 0) + place
     return staged.select(number.alias(name), *rows.columns)
+
+
+def sorted_by_id(rows: DataFrame, key: str, ids_like: DataFrame) -> DataFrame:
+    """Sort by a numeric ``key``, within and across partitions, whose bounds come from the cheaper ``ids_like``.
+
+    Spark's own sort would compute ``rows`` twice, the first time just to sample them.
+    """
+    ids = ids_like.select(key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = min(shuffle_partitions(rows), max(cores, estimated_bytes(ids) // TASK_BYTES))
+    bounds = ids.approxQuantile(key, [at / parts for at in range(1, parts + 1)], 0.25 / parts)[:-1]
+    steps = F.lit([1 << power for power in reversed(range(parts.bit_length()))])
+
+    def bisect(part: Column, step: Column) -> Column:
+        return F.when(F.col(key) > F.get(constant(bounds, "array<double>"), part + step - 1), part + step).otherwise(part)
+
+    dealt = rows.withColumn("_part", F.aggregate(steps, F.lit(0), bisect)).repartitionById(parts, "_part")
+    return dealt.sortWithinPartitions(key).drop("_part")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from growthmart.functions.periods import date_literal, month_start
 from growthmart.plans.loading.constraints import fits_store
-from growthmart.plans.loading.register import append_register, fingerprint
+from growthmart.plans.loading.register import append_register, fingerprint, row_digest, unseen_rows
 from growthmart.schemas import STORE_TABLES
 from growthmart.session import together
-from growthmart.sources.scratch import stage
+from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.zone import Zone
 
 PROGRESS_TABLE = "load_progress"
+LOADED_TABLE = "loaded_rows"
 _ADDED = ("locations_added", "children_added", "measurements_added")
 
 
@@ -21,7 +24,8 @@ def catch_up(register: DataFrame, store: Zone) -> DataFrame:
     """Load each month of ``received_on`` onto what the month before left, and return one row per month.
 
     A month's rows and its line in the progress table are one commit, so a restart resumes at the first
-    month that has no line. Only the list of months is collected.
+    month that has no line. Which rows were loaded is recorded too: if a finished month gains rows, only
+    those are loaded, and its figures are the sums of its loads. Only the list of months is collected.
     """
     # Laid out by month once, so that a long backlog isn't scanned whole for each of its months.
     arrivals = stage(register.withColumn("load_month", month_start("received_on")), partition_by="load_month")
@@ -37,14 +41,24 @@ def catch_up(register: DataFrame, store: Zone) -> DataFrame:
     for month in backlog:
         if store.find(month.delivery) is None:
             _load_month(arrivals, store, month)
-    progress = store.read(PROGRESS_TABLE)
+    month_totals = {name: F.sum(name).over(Window.partitionBy("load_month")) for name in _ADDED}
+    progress = store.read(PROGRESS_TABLE).withColumns(month_totals)
     return progress.where(F.col("delivery").isin([month.delivery for month in backlog])).drop("delivery")
 
 
+@staging_scope()
 def _load_month(arrivals: DataFrame, store: Zone, month: Row) -> None:
     first_day = date_literal(month.load_month)
+    rows = arrivals.where(F.col("load_month") == first_day).drop("load_month")
+    if earlier := [commit for commit in store.commits() if commit.label.startswith(f"{month.load_month}-")]:
+        loaded = store.read_folders(LOADED_TABLE, [commit.folder(LOADED_TABLE, "append") for commit in earlier])
+        rows = stage(unseen_rows(rows, loaded))
     with store.begin(month.delivery) as commit:
-        append_register(commit, arrivals.where(F.col("load_month") == first_day).drop("load_month"))
+        together(
+            store.spark,
+            partial(append_register, commit, rows),
+            partial(commit.append, LOADED_TABLE, rows.select(row_digest().alias("digest"))),
+        )
         added = together(store.spark, *[commit.added(table).count for table in STORE_TABLES])
         figures = {"rows_read": month.rows_read, "rows_set_aside": month.rows_set_aside, **dict(zip(_ADDED, added))}
         line = store.spark.range(0, 1, 1, 1).select(

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from growthmart.operators.joins import lookup
 from growthmart.operators.numbering import number_rows
 from growthmart.plans.loading.constraints import fits_store
-from growthmart.plans.loading.register import unstored
+from growthmart.plans.loading.register import for_each_child, highest_id, unstored
 from growthmart.schemas import CHILD_DAY, NIK_DAY, READING_COLUMNS, WEIGHED_ON
+from growthmart.sources.months import months_of
 from growthmart.sources.scratch import stage
+from growthmart.sources.zone import Commit, Zone
 
 
 def newest_readings(register: DataFrame) -> DataFrame:
@@ -23,9 +25,10 @@ def newest_readings(register: DataFrame) -> DataFrame:
     )
 
 
-def find_changes(register: DataFrame, children: DataFrame, measurements: DataFrame) -> DataFrame:
+def find_changes(register: DataFrame, store: Zone) -> DataFrame:
     """The updates and inserts that make every child's stored days agree with the newest readings."""
-    wanted = stage(newest_readings(register).join(children.select("nik", "balita_id"), "nik").drop("nik"))
+    wanted = stage(for_each_child(newest_readings(register), store.read("balita")).drop("nik"))
+    measurements = store.read("pengukuran", months_of(wanted))
     reading = F.struct(*READING_COLUMNS)
     by_day = wanted.select(*CHILD_DAY, reading.alias("wanted"))
     updates = (
@@ -37,13 +40,14 @@ def find_changes(register: DataFrame, children: DataFrame, measurements: DataFra
     return changes.select(F.when(F.isnull("replaced_id"), "insert").otherwise("update").alias("change_kind"), "*")
 
 
-def apply_changes(measurements: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
-    """The measurements after the changes. Updated rows keep their ids, and inserted ones follow ``last_id``."""
+def apply_changes(commit: Commit, changes: DataFrame) -> None:
+    """Rewrite the months with updates, whose rows keep their ids and dates, and append the inserts under new ids."""
     changed = changes.drop("change_kind").withColumnRenamed("replaced_id", "pengukuran_id")
     updated = changed.where(F.col("pengukuran_id").isNotNull())
     inserted = changed.where(F.col("pengukuran_id").isNull()).drop("pengukuran_id")
-    return (
-        measurements.join(updated, "pengukuran_id", "left_anti")
-        .unionByName(updated)
-        .unionByName(number_rows(inserted, "pengukuran_id", after=last_id))
-    )
+    if months := months_of(updated):
+        untouched = commit.zone.read("pengukuran", months).join(updated, "pengukuran_id", "left_anti")
+        commit.amend("pengukuran", untouched.unionByName(updated), months)
+    if not inserted.isEmpty():
+        last_id = highest_id(commit.zone, "pengukuran")
+        commit.append_by_month("pengukuran", number_rows(inserted, "pengukuran_id", after=last_id))

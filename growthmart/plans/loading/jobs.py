@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from growthmart.operators.joins import lookup
 from growthmart.plans.loading import backlog, constraints, corrections, outcomes
-from growthmart.plans.loading.register import LOSSLESS, highest_id, load_register
+from growthmart.plans.loading.register import LOSSLESS, load_register
 from growthmart.schemas import CHILD_COLUMNS, LEVELS, STORE_TABLES
-from growthmart.sources.scratch import stage
+from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.zone import Zone
 
 
@@ -61,14 +61,17 @@ def load_new_children(spark: SparkSession, data_dir: str, out_dir: str | None =
 def register_lossless_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the register so that no child is lost at a new or partly named post, and a replay adds nothing.
 
-    Returns, per national ID, the children it had before and the children and measurements it gained.
+    Returns, per national ID, the children it had before and the children and measurements it gained,
+    which for a replay are none.
     """
     register, store = _open_store(spark, data_dir, out_dir)
+    earlier = {commit.name for commit in store.commits()}
     load = load_register(register, store, LOSSLESS)
+    children, measurements = (load.added(table).where(F.lit(load.name not in earlier)) for table in STORE_TABLES[1:])
     gains = (
         store.read("balita")
-        .join(load.added("balita").select("balita_id", F.lit(True).alias("is_new")), "balita_id", "left")
-        .join(load.added("pengukuran").groupBy("balita_id").count(), "balita_id", "left")
+        .join(children.select("balita_id", F.lit(True).alias("is_new")), "balita_id", "left")
+        .join(measurements.groupBy("balita_id").count(), "balita_id", "left")
         .groupBy("nik")
         .agg(
             F.count_if(F.isnull("is_new")).alias("children_before"),
@@ -90,14 +93,10 @@ def register_corrections_upsert(spark: SparkSession, data_dir: str, out_dir: str
     Returns the changes, which are also appended to the table ``measurement_changes`` in the same commit.
     """
     register, store = _open_store(spark, data_dir, out_dir)
-    measurements = store.read("pengukuran")
-    with store.begin("corrections") as commit:
-        commit.append("measurement_changes", corrections.find_changes(register, store.read("balita"), measurements))
-        changes = commit.added("measurement_changes")
-        if not changes.isEmpty():
-            merged = corrections.apply_changes(measurements, changes, highest_id(store, "pengukuran"))
-            commit.replace("pengukuran", merged)
-    return changes
+    with staging_scope(), store.begin("corrections") as commit:
+        commit.append("measurement_changes", corrections.find_changes(register, store))
+        corrections.apply_changes(commit, commit.added("measurement_changes"))
+    return commit.added("measurement_changes")
 
 
 def register_load_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,8 +22,10 @@ from growthmart.schemas import (
     READING_COLUMNS,
     REGISTER_COLUMNS,
     STORE_TABLES,
+    WEIGHING_TABLES,
 )
 from growthmart.session import together
+from growthmart.sources.months import months_of
 from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.zone import Commit, Zone
 
@@ -80,13 +82,21 @@ def new_measurements(
 
     Which days are open is settled on the distinct keys alone, so the wide readings are joined only once.
     """
-    delivered = stage(register.select(*NIK_DAY).distinct().join(children.select("nik", "balita_id"), "nik"))
+    delivered = stage(for_each_child(register.select(*NIK_DAY).distinct(), children))
     open_days = unstored(delivered, measurements, rules.null_safe)
     readings = register.where(constraints.fits_store()).select("nik", *READING_COLUMNS).distinct()
     owned = lookup(readings, open_days, NIK_DAY, spread_by=READING_COLUMNS, null_safe=True, keys_like=register)
     return owned.select("balita_id", *READING_COLUMNS)
 
 
+def for_each_child(days: DataFrame, children: DataFrame) -> DataFrame:
+    """Rows that are one per national ID and day, once for each ``balita_id`` under that ID.
+
+    The calendar bounds an ID's days but nothing bounds its children, so it is the children that are spread.
+    """
+    return lookup(children.select("nik", "balita_id"), days, ["nik"], spread_by=["balita_id"])
+
+
 def unstored(delivered: DataFrame, measurements: DataFrame, null_safe: bool = False) -> DataFrame:
     """The ``delivered`` rows, one per child and day, for which ``measurements`` has nothing."""
     days, stored = delivered.select(*CHILD_DAY), measurements.select(*CHILD_DAY)
@@ -102,15 +112,26 @@ def highest_id(store: Zone, table: str) -> int:
     Every load continues the maximum, so the whole table is scanned only if the last one added no rows.
     """
     highest = F.max(PRIMARY_KEY[table])
-    if newest := store.current_folders(table)[-1:]:
+    if newest := [folder for folder in store.current_folders(table) if not folder.endswith(".amend")][-1:]:
         if (found := store.read_folders(table, newest).agg(highest).first()[0]) is not None:
             return found
     return store.read(table).agg(highest).first()[0] or 0
 
 
+def row_digest() -> Column:
+    """What identifies a register row when it is delivered again."""
+    return F.unhex(F.md5(F.to_json(F.struct(*REGISTER_COLUMNS))))
+
+
+def unseen_rows(register: DataFrame, seen: DataFrame) -> DataFrame:
+    """The register rows whose `row_digest` isn't a ``digest`` in ``seen``."""
+    return register.withColumn("digest", row_digest()).join(seen, "digest", "left_anti").select(register.columns)
+
+
 def fingerprint() -> Column:
-    """An aggregate that names a delivery by its rows, whatever their order or the files they came in."""
-    row_hash = F.xxhash64(*REGISTER_COLUMNS, *map(F.isnull, REGISTER_COLUMNS))
+    """An aggregate that names a delivery by its rows and when they came, whatever their order or their files."""
+    columns = (*REGISTER_COLUMNS, "received_on")
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
     return F.md5(F.concat_ws(" ", F.count("*").cast("string"), F.sum(row_hash.cast("decimal(28,0)")).cast("string")))
 
 
@@ -119,6 +140,7 @@ def load_register(register: DataFrame, store: Zone, rules: LoadRules = STANDARD,
 
     A load that stopped has left nothing visible and is simply done again. One that finished is
     recognised by its rows and not repeated, which under the standard rules would double undated rows.
+    The same rows received on another day are another delivery.
     """
     label = f"{rules.name}-{through}-{register.agg(fingerprint()).first()[0]}"
     if done := store.find(label):
@@ -134,21 +156,23 @@ def append_register(
 ) -> None:
     """Append a register's new locations, then children, then measurements, stopping after table ``through``.
 
-    Rows that are too long go to the ``quarantine`` table. New ids continue each table's maximum. If the
+    Rows that are too long go to the ``quarantine`` table, unless they are there already. New ids continue
+    each table's maximum, and only the delivered months of the stored measurements are read. If the
     new rows break a key, the error leaves the commit unfinished and the store as it was.
     """
-    spark = register.sparkSession
-    tables = {table: commit.zone.read(table) for table in STORE_TABLES[: STORE_TABLES.index(through) + 1]}
-    enrolments, _, *last_ids = together(
+    spark, store = register.sparkSession, commit.zone.snapshot()
+    tables = {table: store.read(table) for table in STORE_TABLES[: STORE_TABLES.index(through) + 1]}
+    enrolments, months, _, *last_ids = together(
         spark,
         partial(stage_enrolments, register),
-        partial(commit.append, "quarantine", constraints.overlong_rows(register)),
-        *[partial(highest_id, commit.zone, table) for table in tables],
+        partial(months_of, register),
+        partial(_quarantine, commit, register),
+        *[partial(highest_id, store, table) for table in tables],
     )
     find_new = {
         "lokasi": lambda: new_locations(enrolments, tables["lokasi"], rules),
         "balita": lambda: new_children(enrolments, tables["lokasi"], tables["balita"], rules),
-        "pengukuran": lambda: new_measurements(register, tables["balita"], tables["pengukuran"], rules),
+        "pengukuran": lambda: new_measurements(register, tables["balita"], store.read("pengukuran", months), rules),
     }
     # Numbered rows are staged, so one table is written and checked while the next one's rows are found.
     finishing = []
@@ -157,5 +181,13 @@ def append_register(
         added, *_ = together(spark, numbering, *finishing)
         tables[table] = tables[table].unionByName(added)
         checking = partial(constraints.check_keys, table, added, last_id, tables.get(PARENT_TABLE.get(table)))
-        finishing = [partial(commit.append, table, added), checking]
+        append = commit.append_by_month if table in WEIGHING_TABLES else commit.append
+        finishing = [partial(append, table, added), checking]
     together(spark, *finishing)
+
+
+def _quarantine(commit: Commit, register: DataFrame) -> None:
+    rows = constraints.overlong_rows(register)
+    if commit.zone.holds("quarantine"):
+        rows = unseen_rows(rows, commit.zone.read("quarantine").select(row_digest().alias("digest")).distinct())
+    commit.append("quarantine", rows)

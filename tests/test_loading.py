@@ -13,7 +13,7 @@ from growthmart.schemas import PRIMARY_KEY
 from growthmart.sources.zone import Zone
 from tests.support.compare import assert_same_rows, assert_same_table, column_of, rows_of, run_sql
 from tests.support.stops import stop_at_commit
-from tests.support.tables import child, location, measurement, read_rows, register_row, write_tables
+from tests.support.tables import child, land, location, measurement, read_rows, register_row, write_tables
 
 NOVEMBER = date(2022, 11, 5)
 
@@ -68,8 +68,10 @@ def test_the_lossless_load_keeps_every_child_and_ignores_rows_sent_again(spark,
         "two spellings": [0, 2, 4],
     }
     loaded = stored_ids(spark, out_dir)
+    assert {row[1:] for row in jobs.register_lossless_load(spark, data_dir, out_dir).collect()} == {(1, 0, 0), (2, 0, 0)}
     jobs.register_lossless_load(spark, write_tables(tmp_path / "resent", dataset=DELIVERY * 2), out_dir)
     assert stored_ids(spark, out_dir) == loaded
+    assert Zone(spark, out_dir).read("quarantine").count() == 1
 
 
 def test_a_load_that_breaks_a_key_is_not_committed(spark, data_dir, out_dir, monkeypatch):
@@ -98,6 +100,41 @@ def test_a_backlog_resumes_at_the_first_unfinished_month(spark, awkward_dir, out
     assert len(Zone(spark, out_dir).commits()) == 2
 
 
+def test_a_new_row_in_a_finished_month_doubles_nothing(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "in", dataset=DELIVERY, **STORE)
+    jobs.register_monthly_catch_up(spark, data_dir, out_dir)
+    land(data_dir, "dataset", [register_row("0020", tanggal_pengukuran=date(2022, 12, 5))])
+    assert jobs.register_monthly_catch_up(spark, data_dir, out_dir).collect() == [(date(2023, 10, 1), 10, 1, 1, 2, 7)]
+    assert [Zone(spark, out_dir).read(table).count() for table in ("pengukuran", "quarantine")] == [8, 1]
+
+
+def test_a_correction_rewrites_only_its_month_and_ids_go_on(spark, tmp_path, out_dir):
+    def deliver(job, name, *months, berat=9.0):
+        rows = [register_row("0020", tanggal_pengukuran=date(2022, month, 5), berat=berat) for month in months]
+        job(spark, write_tables(tmp_path / name, dataset=rows, **STORE), out_dir)
+
+    store = Zone(spark, out_dir)
+    deliver(jobs.register_incremental_load, "first", 1, 2)
+    before = set(store.read("pengukuran").inputFiles())
+    deliver(jobs.register_corrections_upsert, "correction", 1, 10, berat=9.5)
+    assert ["2022-01-01" in file for file in before - set(store.read("pengukuran").inputFiles())] == [True]
+    deliver(jobs.register_corrections_upsert, "again", 10, berat=9.7)
+    deliver(jobs.register_incremental_load, "later", 1, 3)
+    rows = store.read("pengukuran").select(F.month("tanggal_pengukuran"), "berat").collect()
+    assert sorted(rows) == [(1, 9.5), (2, 9.0), (3, 9.0), (10, 9.7)]
+    assert stored_ids(spark, out_dir)[2] == [30, 31, 32, 33]
+
+
+def test_a_load_reads_only_the_delivered_months_of_the_store(spark, data_dir, tmp_path, out_dir, monkeypatch, capsys):
+    jobs.register_incremental_load(spark, data_dir, out_dir)
+    unstored, read = register.unstored, []
+    monkeypatch.setattr(register, "unstored", lambda *given: read.append(given[1]) or unstored(*given))
+    jobs.register_incremental_load(spark, write_tables(tmp_path / "in", dataset=DELIVERY[1:2]), out_dir)
+    assert ["2022-11-01" in file for file in read[0].inputFiles() if "month_start=" in file] == [True]
+    read[0].explain("formatted")
+    assert "GreaterThanOrEqual(tanggal_pengukuran,2022-11-01)" in capsys.readouterr().out
+
+
 def test_corrections_keep_ids_and_a_second_run_changes_nothing(spark, tmp_path, out_dir):
     stored = [measurement(30, 20), measurement(35, None, berat=7.0)]
     data_dir = write_tables(tmp_path / "in", dataset=DELIVERY, **{**STORE, "pengukuran": stored})

@@ -10,14 +10,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from growthmart.operators import medians
 from growthmart.operators.components import connected_groups
 from growthmart.operators.joins import HotKeys, join_on, lookup
 from growthmart.operators.medians import binned_medians, describe
 from growthmart.operators.neighbours import relax
-from growthmart.operators.numbering import number_rows
+from growthmart.operators.numbering import number_rows, sorted_by_id
 from growthmart.operators.sizing import fits_broadcast
 from growthmart.operators.spelling import join_near_spellings
 from growthmart.operators.timeline import Timeline
+from growthmart.plans.loading.register import for_each_child
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
 
@@ -224,3 +226,26 @@ def test_relaxing_counts_each_neighbour_once_however_crowded_the_sites(cluster):
         passes=3,
     )
     assert dict(relaxed.select("name", "value").collect()) == pytest.approx(values)
+
+
+def test_the_children_of_one_national_id_share_out_their_days(wide_cluster):
+    children = skewed(wide_cluster, 6000).select(F.col("id").alias("balita_id"), F.col("key").alias("nik"))
+    days = frame(wide_cluster, [(0, day) for day in range(20)] + [(1, 0)], "nik long, day int")
+    paired = for_each_child(days, children)
+    assert paired.count() == 3000 * 20 + 4 and largest_task_share(paired) < 0.35
+
+
+def test_sorting_by_id_is_in_order_and_even_however_the_ids_are_bunched(wide_cluster):
+    rows = wide_cluster.range(3000).select((F.col("id") * F.col("id") * F.col("id")).alias("id")).repartition(5)
+    ordered = sorted_by_id(rows, "id", rows)
+    assert [row["id"] for row in rows_of(ordered)] == [number**3 for number in range(3000)]
+    assert largest_task_share(ordered) < 2 / min(wide_cluster.sparkContext.defaultParallelism, 16)
+
+
+def test_medians_of_unrounded_values_survive_finer_histograms(cluster, monkeypatch):
+    monkeypatch.setattr(medians, "TASK_BYTES", 0)
+    dice = Random(5)
+    groups = {"narrow": [3 + dice.random() / 1e6 for _ in range(2000)], "apart": [-1e300, 5.0], None: [1.0, 2.0, 2.0]}
+    rows = frame(cluster, [(key, value) for key, values in groups.items() for value in values], "key string, value double")
+    found = dict(binned_medians(rows, ["key"], "value").collect())
+    assert found == {key: statistics.median(values) for key, values in groups.items()}
