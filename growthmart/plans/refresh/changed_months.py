@@ -12,6 +12,7 @@ from growthmart.functions.numeric import percent
 from growthmart.functions.periods import date_literal, month_start
 from growthmart.plans.facts import of_known_children, read_measurements
 from growthmart.plans.loading.register import highest_id
+from growthmart.plans.refresh.cleaning import clean_measurements
 from growthmart.plans.tallies import by_indicator, tally
 from growthmart.schemas import MONTH, SCORES, WEIGHED_ON
 from growthmart.session import together
@@ -26,9 +27,10 @@ class _Mark(NamedTuple):
     """How far the store had got when facts were written, kept as the label of that commit.
 
     Loads only append, and their ids continue each table's maximum. So until a table is replaced, the
-    highest ids tell exactly which facts are new since.
+    highest ids tell exactly which facts are new since, and the later commits which months were corrected.
     """
 
+    commits: int
     last_replaced: int
     last_child: int
     last_measurement: int
@@ -37,7 +39,7 @@ class _Mark(NamedTuple):
     def of_store(cls, store: Zone) -> _Mark:
         tables = ("balita", "pengukuran")
         highest = together(store.spark, *[partial(highest_id, store, table) for table in tables])
-        return cls(max(map(store.last_replaced, tables)), *highest)
+        return cls(len(store.commits()), max(map(store.last_replaced, tables)), *highest)
 
     @classmethod
     def of_commit(cls, commit: Commit) -> _Mark:
@@ -46,14 +48,22 @@ class _Mark(NamedTuple):
     def label(self, step: str) -> str:
         return "_".join([step, *map(str, self)])
 
+    def precedes(self) -> Column:
+        """Whether a fact came later. An old measurement without a child becomes one if a new child takes that id."""
+        return (F.col("pengukuran_id") > self.last_measurement) | (F.col("balita_id") > self.last_child)
+
 
 def publish_if_needed(store: Zone, mart: Zone) -> None:
-    """Publish all facts by month if ``mart`` has none yet, or if stored rows have been corrected since."""
+    """Publish all facts by month if ``mart`` has none or a table was replaced, and else the corrected months."""
     store, earlier = store.snapshot(), mart.commits()
-    now = _Mark.of_store(store)
-    if not earlier or _Mark.of_commit(earlier[-1]).last_replaced != now.last_replaced:
+    now, then = _Mark.of_store(store), _Mark.of_commit(earlier[-1]) if earlier else None
+    if then is None or then.last_replaced != now.last_replaced:
         with mart.begin(now.label("published")) as commit:
             commit.replace(FACTS_TABLE, _facts(read_measurements(store), store), partition_by=MONTH)
+    elif months := store.amended_months("pengukuran", then.commits) - {None}:
+        corrected = clean_measurements(store.read("pengukuran", months)).where(~then.precedes())
+        with mart.begin(then._replace(commits=now.commits).label("corrected")) as commit:
+            MonthlyTable(mart, FACTS_TABLE).replace_months(commit, _facts(corrected, store), months)
 
 
 @staging_scope()
@@ -66,9 +76,7 @@ def refresh(store: Zone, mart: Zone) -> DataFrame:
     label, then = _Mark.of_store(store).label("refreshed"), _Mark.of_commit(last)
     if last.label == label:
         return last.added("restatements")
-    # An old measurement that pointed at no child becomes a fact if a new child takes that id.
-    is_new = (F.col("pengukuran_id") > then.last_measurement) | (F.col("balita_id") > then.last_child)
-    gained = stage(_facts(read_measurements(store).where(is_new), store))
+    gained = stage(_facts(read_measurements(store).where(then.precedes()), store))
 
     # One value per calendar month is collected, which as a literal filter skips all other months' files.
     months = [date_literal(row[MONTH]) for row in gained.select(MONTH).distinct().collect()]

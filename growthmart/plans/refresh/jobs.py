@@ -55,6 +55,8 @@ def extract_snapshot(
 
     ``data_dir`` may also be a JDBC URL or a `Database`.
     """
+    if not tables:
+        raise ValueError("name at least one table")
     raw = Zone(spark, out_dir).subzone("raw", "csv")
     warehouse.extract(open_source(spark, data_dir), raw, tables)
     profiles = [profile_columns(raw.read(table)).select(F.lit(table).alias("table_name"), "*") for table in tables]

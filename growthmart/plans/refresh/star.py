@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from growthmart.functions.growth import case_count
 from growthmart.functions.periods import month_start
 from growthmart.operators.joins import lookup
-from growthmart.operators.numbering import number_rows
+from growthmart.operators.numbering import number_rows, sorted_by_id
 from growthmart.plans.facts import of_known_children
 from growthmart.schemas import INDICES, MONTH, SCHEMAS, STATUS_OF, STATUSES, WEIGHED_ON
 from growthmart.session import together
@@ -45,7 +45,7 @@ def labelled_facts(measurements: DataFrame, children: DataFrame) -> DataFrame:
 
 def fact_and_statuses(measurements: DataFrame, children: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``fact_gizi``, numbered in order of measurement id, and the ``dim_status`` that it points to."""
-    numbered = number_rows(labelled_facts(measurements, children), "fact_id", ["pengukuran_id"])
+    numbered = number_rows(sorted_by_id(labelled_facts(measurements, children), "pengukuran_id", measurements), "fact_id")
     statuses = dim_status(numbered)
     keyed = lookup(numbered.withColumnsRenamed(STATUS_OF), statuses, STATUSES, spread_by=["fact_id"], null_safe=True)
     return keyed.withColumn(MONTH, month_start("date_id")).select(SCHEMAS["fact_gizi"].names), statuses

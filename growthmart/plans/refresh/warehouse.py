@@ -8,11 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from growthmart.functions.periods import ALL_TIME, Period
-from growthmart.operators.joins import lookup
+from growthmart.operators.joins import HotKeys, lookup
+from growthmart.operators.sizing import fits_broadcast
 from growthmart.plans.refresh.cleaning import CLEANERS, clean_children, clean_locations, clean_measurements
 from growthmart.plans.refresh.star import build_star, dim_balita
 from growthmart.schemas import MONTH, STAR_TABLES, STATUS_OF, STORE_TABLES, WEIGHED_ON
 from growthmart.session import together
+from growthmart.sources import folders
 from growthmart.sources.database import Database
 from growthmart.sources.scratch import staging_scope
 from growthmart.sources.zone import Commit, Zone
@@ -37,7 +39,7 @@ def refresh(source: Zone | Database, site: Zone, file_format: str = "parquet") -
     extract(source, raw)
     with clean.begin() as commit:
         together(site.spark, *[partial(_clean_table, commit, raw, table) for table in STORE_TABLES])
-    ready.replace_all(build_star(*map(clean.read, STORE_TABLES)))
+    publish(build_star(*map(clean.read, STORE_TABLES)), ready)
     return load(ready, site.subzone("warehouse"))
 
 
@@ -59,13 +61,18 @@ def star_of(store: Zone) -> dict[str, DataFrame]:
 
 
 def load(ready: Zone, warehouse: Zone) -> Zone:
-    """Replace the warehouse's six tables by those of the ready zone."""
-    return publish({table: ready.read(table) for table in STAR_TABLES}, warehouse)
+    """Replace the warehouse's six tables by those of the ready zone. Parquet files are adopted where they lie."""
+    if ready.file_format != warehouse.file_format:
+        return publish({table: ready.read(table) for table in STAR_TABLES}, warehouse)
+    with warehouse.begin("star") as commit:
+        for table in STAR_TABLES:
+            commit.link(table, ready)
+    return warehouse
 
 
-def publish(star: Mapping[str, DataFrame], warehouse: Zone) -> Zone:
+def publish(star: Mapping[str, DataFrame], warehouse: Zone, label: str = "star") -> Zone:
     """Create or replace the star's tables together, the two large ones with a folder per month."""
-    with warehouse.begin("star") as commit:
+    with warehouse.begin(label) as commit:
         writes = [
             partial(commit.replace, table, rows, partition_by=MONTH if MONTH in rows.columns else None)
             for table, rows in star.items()
@@ -81,26 +88,52 @@ def published_or_built(store: Zone, site: Zone) -> Zone:
     return warehouse if warehouse.holds("fact_gizi") else publish(star_of(store), warehouse)
 
 
+@staging_scope()
+def brought_up_to_date(store: Zone, site: Zone) -> Zone:
+    """The warehouse under ``site``, rebuilt unless it was last built from this very state of a working store."""
+    warehouse, label = site.subzone("warehouse"), f"star-of-{store.commits()[-1].name}"
+    is_current = [commit.label for commit in warehouse.commits()[-1:]] == [label]
+    return warehouse if is_current else publish(star_of(store.snapshot()), warehouse, label)
+
+
 def expose(warehouse: Zone, database: str) -> None:
-    """Point ``database.fact_gizi`` and the five dimensions in Spark's catalog at the published tables."""
-    spark = warehouse.spark
+    """Point ``database.fact_gizi`` and the five dimensions in Spark's catalog at the published tables.
+
+    A catalog changes one view at a time. So each view first learns to follow the one-row view ``star_folders``,
+    and changing that switches all six at once. Wherever this stops, readers see the old star or the new.
+    """
+    spark, pointer = warehouse.spark, f"{_quoted(database)}.star_folders"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for table in STAR_TABLES:
-        (folder,) = warehouse.current_folders(table)
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{table} AS SELECT * FROM parquet.{_quoted(folder)}")
+    new = {table: warehouse.current_folders(table)[0] for table in STAR_TABLES}
+
+    def define(table: str, query: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{table} AS {query}")
+
+    def while_current(table: str, folder: str) -> str:
+        return f"SELECT * FROM parquet.{_quoted(folder)} WHERE (SELECT {table} FROM {pointer}) = {_literal(folder)}"
+
+    if spark.catalog.tableExists(pointer):
+        for table, old in spark.table(pointer).first().asDict().items():
+            choices = [folder for folder in sorted({old, new[table]}) if folders.exists(spark, folder)]
+            define(table, " UNION ALL ".join(while_current(table, folder) for folder in choices))
+    define("star_folders", "SELECT " + ", ".join(f"{_literal(folder)} AS {table}" for table, folder in new.items()))
+    for table, folder in new.items():
+        define(table, f"SELECT * FROM parquet.{_quoted(folder)}")
 
 
 def star_view(warehouse: Zone, *dimensions: str, period: Period = ALL_TIME) -> DataFrame:
     """The period's facts joined to just the named dimensions, since Spark wouldn't drop an unused join."""
     warehouse = warehouse.snapshot()
-    view = facts = warehouse.read("fact_gizi").where(period.holds(MONTH))
-    for name in dimensions:
-        dimension, key = warehouse.read(name), DIMENSION_KEYS[name]
+    view = warehouse.read("fact_gizi").where(period.holds(MONTH))
+    tables = {DIMENSION_KEYS[name]: warehouse.read(name) for name in dimensions}
+    shuffled = [key for key, table in tables.items() if MONTH not in table.columns and not fits_broadcast(table)]
+    hot = dict(zip(shuffled, HotKeys.measure_each(view, [[key] for key in shuffled]))) if shuffled else {}
+    for key, dimension in tables.items():
         if MONTH in dimension.columns:
             # One row per fact, so there is no skew, and only the period's folders are read.
             view = view.join(dimension.where(period.holds(MONTH)).drop(MONTH), key, "left")
         else:
-            view = lookup(view, dimension, [key], "left", spread_by=["pengukuran_id"], unique=True, keys_like=facts)
+            view = lookup(view, dimension, [key], "left", spread_by=["pengukuran_id"], unique=True, hot=hot.get(key))
     return view
 
 
@@ -116,3 +149,7 @@ def _clean_table(commit: Commit, raw: Zone, table: str) -> None:
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

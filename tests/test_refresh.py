@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import groupby
 
 import pytest
 
@@ -72,6 +73,29 @@ def test_corrected_rows_reach_the_monthly_facts(spark, data_dir, tmp_path, out_d
     assert jobs.refresh_changed_months(spark, data_dir, out_dir).isEmpty()
     published = MonthlyTable(Zone(spark, f"{out_dir}/monthly"), "monthly_facts")
     assert column_of(published.read(), "zs_tb_u") == [-3.0, -2.5, 0.0]
+    assert column_of(published.zone.commits()[-2].added("monthly_facts"), "zs_tb_u") == [-2.5]
+
+    voided = write_tables(tmp_path / "voided", dataset=[correction | {"berat": 0.0}])
+    register_corrections_upsert(spark, voided, f"{out_dir}/store")
+    jobs.refresh_changed_months(spark, data_dir, out_dir)
+    assert column_of(published.read(), "zs_tb_u") == [-3.0, 0.0]
+
+
+def test_the_catalog_shows_the_old_star_or_the_new_after_every_statement(spark, data_dir, out_dir, monkeypatch):
+    jobs.daily_refresh(spark, data_dir, out_dir, database="switching")
+    # This label sorts first, so all status ids shift.
+    land(data_dir, "pengukuran", [measurement(4, bb_u="A", tb_u="Baru")])
+    run, seen = spark.sql, []
+
+    def run_and_look(statement):
+        run(statement)
+        joined = run("SELECT * FROM switching.fact_gizi LEFT JOIN switching.dim_status USING (status_gizi_id)")
+        seen.append(dict(joined.select("pengukuran_id", "tb_u_status").collect()))
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    jobs.daily_refresh(spark, data_dir, out_dir, database="switching")
+    old, new = {2: "Pendek", 3: "Normal"}, {2: "Pendek", 3: "Normal", 4: "Baru"}
+    assert [state for state, _ in groupby(seen)] == [old, new]
 
 
 def test_missing_birth_sizes_take_the_median_with_zeros_counted(spark, tmp_path):
