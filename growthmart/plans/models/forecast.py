@@ -6,6 +6,7 @@ together. Every series is fitted at once with aggregations and windows over its
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -41,22 +42,25 @@ def forecast(series: DataFrame, first_month: date, months: int) -> DataFrame:
     )
     factors = _season_factors(history).join(_drifts(history), list(SERIES))
     season = F.coalesce(F.col("seasons")[F.month(MONTH)], F.lit(1.0))
-    shape = season * F.pow("drift", DRIFT_DAMPING * F.col("step") / 12)
+    log_trend = F.log("drift") * DRIFT_DAMPING * F.col("step") / 12
 
-    months_back = F.max("step").over(Window.partitionBy(*SERIES)) - F.col("step")
-    weight = F.col("weight")
-    level = F.try_divide(F.sum(weight * F.col("cases")), F.sum(weight * F.col("measured") * shape))
+    # Weights and trends are kept as logs, and measured from the series' largest, so no month is too old to add.
+    whole = Window.partitionBy(*SERIES)
+    log_weight = (F.col("step") - F.max("step").over(whole)) * math.log(2) / LEVEL_HALF_LIFE
+    exposure = F.sum(F.exp(F.col("log_share") - F.col("log_unit")) * F.col("measured") * season)
+    log_level = F.log(F.sum(F.exp("log_weight") * F.col("cases")) / exposure) - F.first("log_unit")
     levels = (
-        history.withColumn("weight", F.pow(0.5, months_back / LEVEL_HALF_LIFE))
-        .where(weight > 1e-9)
-        .join(factors, list(SERIES))
+        history.join(factors, list(SERIES))
+        .withColumns({"log_weight": log_weight, "log_share": log_weight + log_trend})
+        .withColumn("log_unit", F.max("log_share").over(whole))
         .groupBy(*SERIES)
-        .agg(level.alias("level"), F.first("seasons").alias("seasons"), F.first("drift").alias("drift"))
+        .agg(log_level.alias("log_level"), F.first("seasons").alias("seasons"), F.first("drift").alias("drift"))
     )
+    estimate = F.least(F.zeroifnull(100 * F.exp(F.col("log_level") + log_trend) * season), F.lit(100.0))
     return (
         levels.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .withColumn(MONTH, F.add_months(start, F.col("step")))
-        .select(*SERIES, MONTH, F.least(100 * F.col("level") * shape, F.lit(100.0)).alias("estimate"))
+        .select(*SERIES, MONTH, estimate.alias("estimate"))
         .join(series, [*SERIES, MONTH], "left")
         .select(*SERIES, MONTH, "estimate", "measured", F.col("rate").alias("actual_rate"))
         .fillna(0, ["measured"])

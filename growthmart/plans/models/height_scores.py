@@ -41,7 +41,7 @@ def examples(facts: DataFrame) -> DataFrame:
     return described.where(in_range & F.col("jk").isNotNull())
 
 
-def train(known: DataFrame) -> linear.Weights:
+def train(known: DataFrame) -> linear.Model:
     """Fit rows of `examples` that have a score, by least squares and then once more with outliers weighted down.
 
     The rows are first averaged per sex, fortnight of age and centimetre of height. That is one pass over
@@ -52,12 +52,13 @@ def train(known: DataFrame) -> linear.Weights:
         .agg(F.count("*").alias("rows"), *[F.avg(name).alias(name) for name in ("age_days", "tinggi", "known_score")])
     )
     if cells.isEmpty():
-        return {linear.INTERCEPT: 0.0}
+        return linear.Model({linear.INTERCEPT: 0.0}, "not fitted for want of known scores; the growth standard's median")
     features, label = _features(), F.col("known_score")
     estimator = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
     first = linear.fit(estimator, cells, features, label=label, weight=F.col("rows"))
     error = (label - linear.weighted_sum(first, features)) / _TRUSTED_ERROR
-    return linear.fit(estimator, cells, features, label=label, weight=F.col("rows") / (1 + error**2))
+    weights = linear.fit(estimator, cells, features, label=label, weight=F.col("rows") / (1 + error**2))
+    return linear.Model(weights, f"fitted on {cells.agg(F.sum('rows')).first()[0]} examples")
 
 
 def score(rows: DataFrame, weights: linear.Weights) -> DataFrame:

@@ -33,9 +33,9 @@ def stunting_risk_model(
 ) -> DataFrame:
     """Score each child who ended ``year`` without stunting for its risk in the next, learning from no later data."""
     store, models = Zone(spark, data_dir), Zone(spark, out_dir).subzone("models")
-    years = stage(stunting_risk.child_years(read_measurements(store), store.read("balita")))
-    weights = linear.saved_weights(models, "stunting_risk", lambda: stunting_risk.train(years, year), retrain)
-    return stunting_risk.score(years.where(F.col("year") == year), weights)
+    months = stage(stunting_risk.child_months(read_measurements(store), store.read("balita")))
+    weights = linear.saved_weights(models, "stunting_risk", lambda: stunting_risk.train(months, year), retrain)
+    return stunting_risk.score(months, year, weights)
 
 
 def zscore_imputation_model(

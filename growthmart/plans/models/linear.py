@@ -6,6 +6,7 @@ A table can be read by people and by SQL, and scoring with it is a plain column
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
@@ -19,6 +20,13 @@ INTERCEPT = "intercept"
 Weights = dict[str, float]
 
 
+class Model(NamedTuple):
+    """Weights, and in words the ``basis`` on which they were arrived at."""
+
+    weights: Weights
+    basis: str
+
+
 def fit(estimator: Estimator, examples: DataFrame, features: Mapping[str, Column], **columns: Column) -> Weights:
     """Fit the estimator and name its weights. ``columns`` are its further inputs, such as ``label``."""
     inputs = {"features": array_to_vector(F.array(*features.values())), **columns}
@@ -32,11 +40,11 @@ def weighted_sum(weights: Weights, features: Mapping[str, Column]) -> Column:
     return sum(terms, F.lit(weights[INTERCEPT]))
 
 
-def saved_weights(models: Zone, name: str, train: Callable[[], Weights], retrain: bool) -> Weights:
+def saved_weights(models: Zone, name: str, train: Callable[[], Model], retrain: bool) -> Weights:
     """Train the model and save it under ``name``, or without ``retrain`` just load what is saved there."""
     if not retrain:
-        return dict(models.read(name).collect())
-    weights = train()
+        return dict(models.read(name).select("term", "weight").collect())
+    weights, basis = train()
     terms = F.explode(constant(weights, "map<string,double>")).alias("term", "weight")
-    models.replace(name, models.spark.range(0, 1, 1, 1).select(terms))
+    models.replace(name, models.spark.range(0, 1, 1, 1).select(terms, F.lit(basis).alias("basis")))
     return weights

@@ -1,69 +1,130 @@
 """The chance that a child who ends a year without stunting is found stunted in the next.
 
-A logistic regression learns this from all earlier pairs of successive years.
+A logistic regression learns this from every earlier month that a child ended without stunting. Where less
+than a year has passed since, the example looks ahead only that far, and how far is one of the features.
+So a site can be scored after a few months of weighing.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthmart.functions.growth import is_plausible
 from growthmart.functions.indicators import STUNTING
+from growthmart.functions.periods import month_number
 from growthmart.plans.models import linear
 from growthmart.schemas import WEIGHED_ON
+from growthmart.sources.scratch import stage
 
-# What a site scores with until it has seen both outcomes: even odds at the cutoff, 5% one score above it.
-STARTING_WEIGHTS = {linear.INTERCEPT: 0.0, "margin": -3.0}
-MIN_EXAMPLES_PER_OUTCOME = 10
+LOOK_AHEAD_MONTHS = 12
 
 
-def child_years(measurements: DataFrame, children: DataFrame) -> DataFrame:
-    """One row per child and year that it ended without stunting, and whether it ``became_stunted`` the next.
+def child_months(measurements: DataFrame, children: DataFrame) -> DataFrame:
+    """One row per child and month with a plausible score: its last twelve months, and what came next.
 
-    ``measurements`` are cleaned. The outcome is null if the child has no plausible score in the next year.
+    ``measurements`` are cleaned. ``next_seen`` and ``next_stunted`` are month numbers, null if there is none.
     """
-    score = F.col(STUNTING.score)
-    next_year = Window.partitionBy("balita_id").orderBy("year").rangeBetween(1, 1)
+    score, month = F.col(STUNTING.score), F.col("month")
+    past_year = Window.partitionBy("balita_id").orderBy(month).rangeBetween(-11, 0)
+    later = Window.partitionBy("balita_id").orderBy(month.desc()).rowsBetween(Window.unboundedPreceding, -1)
     return (
         measurements.where(is_plausible(score))
-        .groupBy("balita_id", F.year(WEIGHED_ON).alias("year"))
+        .groupBy("balita_id", month_number(WEIGHED_ON).alias("month"))
         .agg(
-            F.max(F.struct(WEIGHED_ON, "pengukuran_id", score)).alias("last"),
-            F.avg(score).alias("mean_score"),
-            F.bool_or(STUNTING.is_case()).alias("was_stunted"),
+            F.max(F.struct(WEIGHED_ON, "pengukuran_id", score.alias("last_score"))).alias("last"),
+            F.bool_or(STUNTING.is_case()).alias("stunted"),
+        )
+        .select(
+            "balita_id",
+            month,
+            f"last.{WEIGHED_ON}",
+            "last.last_score",
+            F.avg("last.last_score").over(past_year).alias("mean_score"),
+            F.max("stunted").over(past_year).alias("was_stunted"),
+            F.min(month).over(later).alias("next_seen"),
+            F.min(F.when(F.col("stunted"), month)).over(later).alias("next_stunted"),
         )
-        .select("*", "last.*", F.max("was_stunted").over(next_year).alias("became_stunted"))
-        .where(~STUNTING.is_case())
         .join(children.select("balita_id", "tgl_lahir"), "balita_id")
-        .withColumnRenamed(STUNTING.score, "last_score")
-        .drop("last", "pengukuran_id")
     )
 
 
-def train(years: DataFrame, last_known_year: int) -> linear.Weights:
-    """Learn from the rows of `child_years` whose outcome fell in ``last_known_year`` or before."""
-    examples = years.where(F.col("year") < last_known_year).dropna(subset="became_stunted")
-    outcomes = dict(examples.groupBy("became_stunted").count().collect())
-    if min(outcomes.get(True, 0), outcomes.get(False, 0)) < MIN_EXAMPLES_PER_OUTCOME:
-        return STARTING_WEIGHTS
-    estimator = LogisticRegression(regParam=1 / sum(outcomes.values()), tol=1e-4)
-    return linear.fit(estimator, examples, _features(), label=F.col("became_stunted").cast("double"))
+def train(months: DataFrame, last_known_year: int) -> linear.Model:
+    """Learn from the rows of `child_months`, looking no further than the end of ``last_known_year``.
+
+    Each row is an example twice: with all the look-ahead that is known, and with a shorter one. Examples
+    are counted in cells of like features, so the fit is of bounded size however many there are.
+    """
+    passed = _december(last_known_year) - F.col("month")
+    longest = F.least(passed, F.lit(LOOK_AHEAD_MONTHS))
+    spans = F.array(longest, F.pmod(F.hash("balita_id", "month"), longest) + 1)
+    examples = months.where((passed > 0) & _at_risk()).withColumn("span", F.explode(spans))
+    features = _features(F.col("span"))
+    outcome = _stunted_by(F.col("month") + F.col("span")).cast("double").alias("label")
+    rounded = [F.round(feature, 1).alias(name) for name, feature in features.items()]
+    cells = stage(examples.groupBy(outcome, *rounded).count().dropna())
+
+    outcomes = dict(cells.groupBy("label").agg(F.sum("count")).collect())
+    if len(outcomes) < 2:
+        return _from_prevalence(months.where(passed >= 0))
+    total = sum(outcomes.values())
+    estimator = LogisticRegression(regParam=1 / total, tol=1e-5, weightCol="weight")
+    columns = {name: F.col(name) for name in features}
+    weights = linear.fit(estimator, cells, columns, label=F.col("label"), weight=F.col("count"))
+    return linear.Model(weights, f"fitted on {total} examples")
+
+
+def score(months: DataFrame, year: int, weights: linear.Weights) -> DataFrame:
+    """The ``risk`` of each child who ended ``year`` without stunting, and whether it ``became_stunted`` the next."""
+    december = _december(year)
+    is_last = F.col("month").between(december - 11, december) & ~(F.col("next_seen") <= december).eqNullSafe(True)
+    risk = 1 / (1 + F.exp(-linear.weighted_sum(weights, _features(F.lit(LOOK_AHEAD_MONTHS)))))
+    outcome = _stunted_by(F.lit(december + LOOK_AHEAD_MONTHS))
+    return months.where(is_last & _at_risk()).select(
+        "balita_id", "last_score", risk.alias("risk"), outcome.alias("became_stunted")
+    )
+
+
+def _from_prevalence(months: DataFrame) -> linear.Model:
+    """With only one outcome or none, there is no contrast to fit, but the scores still tell something.
+
+    A child of average margin gets the site's share of stunting, and its odds fall by a factor of e for
+    each standard deviation of the scores that it lies above that.
+    """
+    margin = F.col("last_score") - STUNTING.cutoff
+    stunted, others, usual, spread = months.agg(
+        F.count_if(~_at_risk()), F.count_if(_at_risk()), F.avg(F.when(_at_risk(), margin)), F.stddev(margin)
+    ).first()
+    slope = -1 / spread if spread else 0.0
+    weights = {linear.INTERCEPT: math.log((stunted + 0.5) / (others + 0.5)) - slope * (usual or 0), "margin": slope}
+    return linear.Model(weights, f"not fitted for want of both outcomes; prevalence in {stunted + others} child-months")
+
+
+def _december(year: int) -> int:
+    return year * 12 + 11
+
+
+def _at_risk() -> Column:
+    return F.col("last_score") >= STUNTING.cutoff
 
 
-def score(years: DataFrame, weights: linear.Weights) -> DataFrame:
-    """The ``risk`` of each row of `child_years`."""
-    risk = 1 / (1 + F.exp(-linear.weighted_sum(weights, _features())))
-    return years.select("balita_id", "last_score", risk.alias("risk"), "became_stunted")
+def _stunted_by(month: Column) -> Column:
+    """Whether the child was found stunted up to that month; null if it wasn't measured again by then."""
+    return F.when(F.col("next_seen") <= month, (F.col("next_stunted") <= month).eqNullSafe(True))
 
 
-def _features() -> dict[str, Column]:
+def _features(months_ahead: Column) -> dict[str, Column]:
     years_old = F.coalesce(F.datediff(WEIGHED_ON, "tgl_lahir") / 365.25, F.lit(2.5))
+    margin = F.col("last_score") - STUNTING.cutoff
     return {
-        "margin": F.col("last_score") - STUNTING.cutoff,
+        "margin": margin,
+        "root_of_margin": F.sqrt(margin),
         "last_below_mean": F.col("mean_score") - F.col("last_score"),
         "was_stunted": F.col("was_stunted").cast("double"),
         # Most stunting sets in before the second birthday.
         "years_until_two": F.least(F.greatest(2 - years_old, F.lit(0.0)), F.lit(2.0)),
+        "log_years_ahead": F.log(months_ahead / LOOK_AHEAD_MONTHS),
     }

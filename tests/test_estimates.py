@@ -12,8 +12,9 @@ from growthmart.plans.models import jobs as models
 from growthmart.plans.models import sql as models_sql
 from growthmart.plans.prevalence import jobs as prevalence
 from growthmart.plans.prevalence import sql as prevalence_sql
+from growthmart.sources.zone import Zone
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of, run_sql
-from tests.support.tables import child, measurement, read_rows, write_tables
+from tests.support.tables import child, location, measurement, read_rows, write_tables
 
 RATES = ["stunting_rate", "wasting_rate", "underweight_rate", "overweight_rate"]
 
@@ -71,6 +72,41 @@ def test_risk_ranks_next_years_cases_and_a_saved_model_scores_alike(spark, sampl
     assert_same_table(models.stunting_risk_model(spark, sample_dir, out_dir, retrain=False).toArrow(), scored)
 
 
+def store_since(folder, first_day, target, **later):
+    """The sample's store from a day on. ``later`` overwrites the readings of 2023."""
+    store = {table: read_rows(folder, table) for table in ("lokasi", "balita", "pengukuran")}
+    recent = [row for row in store["pengukuran"] if (row["tanggal_pengukuran"] or date.min) >= first_day]
+    store["pengukuran"] = [row | later if row["tanggal_pengukuran"].year == 2023 else row for row in recent]
+    return write_tables(target, **store)
+
+
+def test_a_site_in_its_first_year_gets_a_fitted_risk_that_owes_nothing_to_the_next(spark, sample_dir, tmp_path, out_dir):
+    scored = models.stunting_risk_model(spark, store_since(sample_dir, date(2022, 1, 1), tmp_path / "real"), out_dir)
+    assert Zone(spark, f"{out_dir}/models").read("stunting_risk").first().basis.startswith("fitted on")
+    known = scored.toArrow().drop_null()
+    risk, last_score, outcomes = (known[name].to_numpy() for name in ("risk", "last_score", "became_stunted"))
+    assert area_under_roc(risk, outcomes) > area_under_roc(-last_score, outcomes) - 0.02
+    assert risk.mean() == pytest.approx(outcomes.mean(), abs=0.1)
+    famine = store_since(sample_dir, date(2022, 1, 1), tmp_path / "altered", zs_tb_u=-4.0)
+    assert_same_rows(*[rows_of(each.select("balita_id", "risk")) for each in (scored, models.stunting_risk_model(spark, famine))])
+
+
+def test_without_any_example_risk_follows_the_prevalence_and_the_model_says_so(spark, tmp_path, out_dir):
+    weighings = [measurement(n, n, zs_tb_u=score) for n, score in enumerate([-3.0, -1.0, 0.0, 1.0])]
+    data_dir = write_tables(tmp_path / "in", balita=[child(n) for n in range(4)], pengukuran=weighings)
+    short, usual, tall = (row.risk for row in sorted(models.stunting_risk_model(spark, data_dir, out_dir).collect()))
+    assert short > usual > tall and usual == pytest.approx(1.5 / 5)
+    assert Zone(spark, f"{out_dir}/models").read("stunting_risk").first().basis.startswith("not fitted")
+
+
+def test_the_forecast_uses_even_the_oldest_month(spark, tmp_path):
+    days = {date(22, 5, 5): 0.0, date(2002, 5, 5): -3.0, date(2022, 5, 5): 0.0}
+    weighings = [measurement(day.year, tanggal_pengukuran=day, zs_tb_u=score) for day, score in days.items()]
+    data_dir = write_tables(tmp_path, lokasi=[location(1)], balita=[child(1)], pengukuran=weighings)
+    for row in models.prevalence_forecast(spark, data_dir).collect():
+        assert 0 < row.estimate < 1e-6 if row.indicator == "stunting" else row.estimate == 0
+
+
 def test_every_missing_or_later_score_gets_a_finite_estimate(setting):
     scored = models.zscore_imputation_model(*setting).toArrow()
     assert_same_table(scored.drop_columns("estimate"), run_sql(setting[1], models_sql.SCORES_TO_ESTIMATE))
