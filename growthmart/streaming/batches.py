@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthmart.schemas import SCHEMAS
+from growthmart.schemas import SCHEMAS, WEIGHING_TABLES
 from growthmart.sources import folders
+from growthmart.sources.scratch import staging_scope
 from growthmart.sources.zone import Commit, Zone, no_rows
 
 # Enough to keep a large cluster busy, while a long backlog still commits its progress in steps.
@@ -15,22 +16,20 @@ FILES_PER_BATCH = 10_000
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet file or folder ``<data_dir>/<table>.parquet`` with the table's declared schema."""
-    if not folders.exists(spark, f"{data_dir}/{table}.parquet"):
-        raise FileNotFoundError(f"there is no landing folder {table}.parquet in {data_dir}")
+    """Stream a table with its declared schema: the file or landing folder, and all that loads have appended to it.
+
+    Rows come as they first arrived. Later corrections of them are not arrivals; the daily refresh has those.
+    """
+    paths = Zone(spark, data_dir).arrivals(table)
+    if not paths:
+        raise FileNotFoundError(f"there is no table or landing folder {table}.parquet in {data_dir}")
     # By default Spark would skip a file that lands with a timestamp over a week older than the newest.
     reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    # A file stream refuses the path of a single file, but takes a pattern that matches either kind.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    # A file stream takes one path only, and not that of a single file, but a pattern may match any number of either.
+    return reader.option("recursiveFileLookup", table in WEIGHING_TABLES).parquet(folders.pattern_for(spark, paths))
 
 
-def drain(
-    arrivals: DataFrame,
-    target: Zone,
-    name: str,
-    apply: Callable[[Commit, DataFrame], None],
-    output_mode: str = "append",
-) -> None:
+def drain(arrivals: DataFrame, target: Zone, name: str, apply: Callable[[Commit, DataFrame], None]) -> None:
     """Pass everything that has arrived since the last run to ``apply``, one commit per micro-batch.
 
     The stream's progress is kept under ``name`` inside ``target``, beside the tables that it led to.
@@ -42,14 +41,11 @@ def drain(
 
     def apply_once(batch: DataFrame, batch_id: int | str) -> None:
         label = f"{name}-{batch_id}"
-        if target.find(label):
-            # Stateful operators advance only if the batch is computed, even though its output is stored.
-            batch.write.format("noop").mode("append").save()
-            return
-        with target.begin(label) as commit:
-            apply(commit, batch)
-
-    writer = arrivals.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(availableNow=True)
+        if not target.find(label):
+            with staging_scope(), target.begin(label) as commit:
+                apply(commit, batch)
+
+    writer = arrivals.writeStream.foreachBatch(apply_once).trigger(availableNow=True)
     writer.start(checkpointLocation=progress).awaitTermination()
     if not target.find(f"{name}-0"):
         # Nothing has ever landed. Readers should find empty tables rather than none.

@@ -18,6 +18,7 @@ from growthmart.plans.refresh.star import labelled_facts
 from growthmart.plans.uploads import records
 from growthmart.plans.uploads.reports import records_by_centre
 from growthmart.schemas import REGISTER_COLUMNS, SCORES, WEIGHED_ON
+from growthmart.sources.months import months_of
 from growthmart.sources.updatable import KeyedTable
 from growthmart.sources.zone import Commit, Zone
 from growthmart.streaming import updates
@@ -62,11 +63,19 @@ def stream_upload_import(
 def stream_register_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep one copy of each register row as deliveries repeat it, with when and how often it came."""
-    table = KeyedTable(Zone(spark, out_dir), "distinct_register", REGISTER_COLUMNS)
-    copies = updates.count_copies(read_arrivals(spark, data_dir, "dataset", files_per_batch))
-    drain(copies, table.zone, table.name, table.upsert, output_mode="update")
-    return table.read()
+    """Keep one copy of each register row as deliveries repeat it, with when and how often it came.
+
+    Copies share their weighing date, so a batch is merged into just the months that it touches.
+    """
+    target, table = Zone(spark, out_dir), "distinct_register"
+
+    def merge_copies(commit: Commit, rows: DataFrame) -> None:
+        months = months_of(rows)
+        stored = target.read(table, months) if target.holds(table) else None
+        commit.amend(table, updates.count_copies(rows, stored), months)
+
+    drain(read_arrivals(spark, data_dir, "dataset", files_per_batch), target, table, merge_copies)
+    return target.read(table)
 
 
 def stream_fact_append(

@@ -21,12 +21,15 @@ from growthmart.schemas import MONTH, NIK_DAY, REGISTER_COLUMNS, WEIGHED_ON
 VILLAGE_RATE_KEY = ("desa_kel", MONTH, "indicator")
 
 
-def count_copies(register: DataFrame) -> DataFrame:
-    """One row per distinct register row, with when and how often it came. Works on a stream or a batch."""
-    return register.groupBy(*REGISTER_COLUMNS).agg(
-        F.min("received_on").alias("first_received"),
-        F.max("received_on").alias("last_received"),
-        F.count("*").alias("copies"),
+def count_copies(register: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """One row per distinct register row, with when and how often it came, the ``stored`` counts included."""
+    received = F.col("received_on")
+    rows = register.withColumns({"first_received": received, "last_received": received, "copies": F.lit(1)})
+    rows = rows if stored is None else rows.drop("received_on").unionByName(stored)
+    return rows.groupBy(*REGISTER_COLUMNS).agg(
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+        F.sum("copies").alias("copies"),
     )
 
 

@@ -7,12 +7,13 @@ from shutil import copytree, ignore_patterns
 
 import pytest
 
+from growthmart.plans.loading.jobs import register_incremental_load
 from growthmart.schemas import PRIMARY_KEY
 from growthmart.sources.zone import Zone
 from growthmart.streaming import jobs, sql
 from tests.support.compare import assert_same_table, column_of, rows_of, run_sql
 from tests.support.stops import stop_at_commit
-from tests.support.tables import land, read_rows, register_row
+from tests.support.tables import child, land, location, measurement, read_rows, register_row, write_tables
 
 STATEMENTS = {
     jobs.stream_register_dedup: sql.DISTINCT_REGISTER,
@@ -74,3 +75,34 @@ def test_a_stream_refuses_tables_that_were_copied_without_its_progress(spark, aw
     copy = copytree(out_dir, tmp_path / "copy", ignore=ignore_patterns("_streams"))
     with pytest.raises(FileNotFoundError, match="_streams/live_facts is missing"):
         jobs.stream_fact_append(spark, awkward_dir, str(copy))
+
+
+def test_the_fact_stream_follows_a_store_from_load_to_load(spark, tmp_path, out_dir):
+    store, facts = str(tmp_path / "store"), []
+    site = dict(lokasi=[location(1)], balita=[child(1)], pengukuran=[measurement(1)])
+    for month in (11, 12):
+        delivery = [register_row("0001", tanggal_pengukuran=date(2022, month, 5))]
+        data_dir = write_tables(tmp_path / f"in {month}", dataset=delivery, **site)
+        with stop_at_commit(1):
+            register_incremental_load(spark, data_dir, store)
+        register_incremental_load(spark, data_dir, store)
+        facts.append(column_of(jobs.stream_fact_append(spark, store, out_dir), "pengukuran_id"))
+    assert facts == [[1, 2], [1, 2, 3]]
+
+
+def test_a_file_that_lands_again_does_not_grow_the_quarantine(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "in")
+    for day in (1, 2):
+        land(data_dir, "dataset", [register_row("1" * 17, received_on=date(2023, 10, day))])
+        jobs.stream_register_ingest(spark, data_dir, out_dir)
+    assert Zone(spark, out_dir).read("quarantine").count() == 1
+
+
+def test_a_batch_of_copies_rewrites_only_its_own_months(spark, tmp_path, out_dir):
+    rows = [register_row("1", tanggal_pengukuran=day) for day in (None, date(2022, 9, 5), date(2022, 10, 5))]
+    data_dir = write_tables(tmp_path / "in", dataset=rows)
+    before = set(jobs.stream_register_dedup(spark, data_dir, out_dir).inputFiles())
+    land(data_dir, "dataset", rows[:2])
+    after = jobs.stream_register_dedup(spark, data_dir, out_dir)
+    assert column_of(after, "copies") == [1, 2, 2]
+    assert ["2022-10-01" in file for file in before & set(after.inputFiles())] == [True]
