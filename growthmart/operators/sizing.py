@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 # Estimated (compressed) bytes of a table that one task may hold in a hash table, or may be left to decode alone.
 TASK_BYTES = 8 * 2**20
@@ -30,10 +30,9 @@ def fits_hash_join(table: DataFrame) -> bool:
     return estimated_bytes(table) <= TASK_BYTES * shuffle_partitions(table)
 
 
-def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
-    """Deal a small input out over all cores ahead of costly work on each row. A large one is split by its scan."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if estimated_bytes(rows) <= TASK_BYTES * cores else rows
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether an input is too small for its scan to occupy all cores, so that costly work should be dealt out."""
+    return estimated_bytes(rows) <= TASK_BYTES * rows.sparkSession.sparkContext.defaultParallelism
 
 
 def packed(stored: DataFrame) -> DataFrame:

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from growthmart.plans.uploads import records, reports
-from growthmart.session import together
+from growthmart.plans.uploads import deliveries, records, reports
 from growthmart.sources.zone import Zone
 
 
@@ -17,15 +14,8 @@ def register_files_import(spark: SparkSession, data_dir: str, out_dir: str | Non
     The table ``imported_files`` remembers every file that was handled, so a rerun takes only new ones.
     Returns the whole typed register.
     """
-    files, target = Zone(spark, data_dir).read("register_files"), Zone(spark, out_dir)
-    if target.holds("imported_files"):
-        files = files.join(target.read("imported_files"), "file_id", "left_anti")
-    with target.begin("import") as commit:
-        together(
-            spark,
-            partial(records.append_files, commit, files),
-            partial(commit.append, "imported_files", files.drop("content")),
-        )
+    target = Zone(spark, out_dir)
+    deliveries.import_files(Zone(spark, data_dir).read("register_files"), target)
     return target.read(records.REGISTER_TABLE)
 
 

@@ -12,10 +12,11 @@ from growthmart.functions.coerce import coerce_date, coerce_number
 from growthmart.functions.csv_text import has_header, split_fields, split_records
 from growthmart.functions.numeric import is_recorded, quotient
 from growthmart.functions.text import null_if_missing
-from growthmart.operators.sizing import spread
+from growthmart.operators.sizing import leaves_cores_idle
 from growthmart.plans.refresh.cleaning import complete_readings
 from growthmart.schemas import READING_COLUMNS, REGISTER, REGISTER_COLUMNS, WEIGHED_ON
 from growthmart.session import together
+from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.zone import Commit
 
 REGISTER_TABLE = "uploaded_register"
@@ -24,6 +25,7 @@ QUARANTINE_TABLE = "upload_quarantine"
 DATE_COLUMNS = tuple(column.name for column in REGISTER if column.dataType == DateType())
 NUMBER_COLUMNS = tuple(column.name for column in REGISTER if column.dataType == DoubleType())
 
+LONG_FILE_BYTES = 4 * 2**20
 _RECORDS_PER_RUN = 256
 
 
@@ -42,14 +44,20 @@ def content_digest() -> Column:
 def records_of(files: DataFrame) -> DataFrame:
     """One row per record of the readable files: ``file_id``, ``record_no``, its ``text`` and its ``fields``.
 
-    Records count from 1 after the header. They are spread in runs, so that one long file is shared out too.
+    Records count from 1 after the header. Those of long files, and all those of a small input, are dealt
+    out in runs, so that no task is left to type a whole huge upload.
     """
-    records = (
-        files.where(file_verdict() == "read")
-        .select("file_id", F.posexplode(split_records(F.col("content"))).alias("record_no", "text"))
-        .where(F.col("record_no") > 0)
-    )
-    dealt = spread(records, "file_id", quotient(F.col("record_no"), _RECORDS_PER_RUN))
+
+    def cut(some: DataFrame) -> DataFrame:
+        numbered = F.posexplode(split_records(F.col("content"))).alias("record_no", "text")
+        return some.where(file_verdict() == "read").select("file_id", numbered).where(F.col("record_no") > 0)
+
+    run = ("file_id", quotient(F.col("record_no"), _RECORDS_PER_RUN))
+    is_long = F.octet_length("content") > LONG_FILE_BYTES
+    if leaves_cores_idle(files):
+        dealt = cut(files).repartition(files.sparkSession.sparkContext.defaultParallelism, *run)
+    else:
+        dealt = cut(files.where(~is_long)).union(cut(files.where(is_long)).repartition(*run))
     return _computed_once(dealt, fields=split_fields(F.col("text")))
 
 
@@ -84,18 +92,6 @@ def accepted_records(files: DataFrame) -> DataFrame:
     return records_of(files).where(rejection().isNull())
 
 
-def typed_register(files: DataFrame) -> DataFrame:
-    """The accepted records as register rows with their declared types. Text stays exactly as written."""
-    return with_values(accepted_records(files)).select("file_id", "record_no", *REGISTER_COLUMNS)
-
-
-def quarantine(files: DataFrame) -> DataFrame:
-    """Rejected records and skipped files with their ``reason`` and ``text``. A whole file has no ``record_no``."""
-    records = records_of(files).select("file_id", "record_no", rejection().alias("reason"), "text")
-    whole_files = files.select("file_id", file_verdict().alias("reason"), F.col("content").alias("text"))
-    return records.unionByName(whole_files, allowMissingColumns=True).where(F.col("reason") != "read")
-
-
 def clean_readings(files: DataFrame) -> DataFrame:
     """The accepted records' cleaned readings.
 
@@ -107,12 +103,21 @@ def clean_readings(files: DataFrame) -> DataFrame:
     return complete_readings(readings.where(is_recorded(F.col("berat")) & is_recorded(F.col("tinggi"))))
 
 
+@staging_scope()
 def append_files(commit: Commit, files: DataFrame) -> None:
-    """Append the files' accepted records to the typed register, and everything else to quarantine."""
+    """Append the files' accepted records to the typed register, and everything else to quarantine.
+
+    Text stays exactly as written. Quarantine has each ``reason`` and ``text``; a whole file has no ``record_no``.
+    """
+    place, reason = ("file_id", "record_no"), rejection().alias("reason")
+    rejected_text = F.when(rejection().isNotNull(), F.col("text")).alias("text")
+    parsed = stage(with_values(records_of(files)).select(*place, *REGISTER_COLUMNS, reason, rejected_text))
+    whole_files = files.select("file_id", file_verdict().alias("reason"), F.col("content").alias("text"))
+    refused = parsed.select(*place, "reason", "text").unionByName(whole_files, allowMissingColumns=True)
     together(
         files.sparkSession,
-        partial(commit.append, REGISTER_TABLE, typed_register(files)),
-        partial(commit.append, QUARANTINE_TABLE, quarantine(files)),
+        partial(commit.append, REGISTER_TABLE, parsed.where(F.isnull("reason")).select(*place, *REGISTER_COLUMNS)),
+        partial(commit.append, QUARANTINE_TABLE, refused.where(F.col("reason") != "read")),
     )
 
 

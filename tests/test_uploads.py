@@ -10,6 +10,7 @@ from datetime import date
 
 from growthmart.functions.growth import BANDS
 from growthmart.plans.uploads import jobs
+from growthmart.plans.uploads.records import records_of
 from growthmart.schemas import READING_COLUMNS, REGISTER, REGISTER_COLUMNS
 from growthmart.sources.zone import Zone
 from growthmart.streaming.jobs import stream_upload_import
@@ -157,3 +158,12 @@ def test_a_rerun_imports_only_new_files_and_quarantine_gives_reasons(spark, tmp_
         (2, None, "missing", None),
         (3, None, "bad_header", "a,b\n1,2"),
     ]
+
+
+def test_a_long_file_in_a_large_input_is_shared_out(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr("growthmart.plans.uploads.records.LONG_FILE_BYTES", 10_000)
+    monkeypatch.setattr("growthmart.operators.sizing.TASK_BYTES", 0)
+    files = [{"file_id": size, "content": register_csv([{"nik": "1"}] * size)} for size in (3, 10_000)]
+    rows = records_of(Zone(cluster, write_tables(tmp_path, register_files=files)).read("register_files"))
+    tasks = column_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(tasks) == 10_003 and max(tasks) < 5000
