@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmart.plans.facts import read_measurements
-from growthmart.plans.quality import duplicates, keys, readings
+from growthmart.plans.quality import duplicates, keys, readings, repairs
 from growthmart.plans.refresh.warehouse import published_or_built
-from growthmart.sources.scratch import stage
+from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.zone import Zone
 
 
@@ -62,6 +62,29 @@ def location_variant_merge(spark: SparkSession, data_dir: str, out_dir: str | No
     return store.read("location_merges")
 
 
+def store_duplicate_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the records of one child, repoint their weighings, and remove the copies that rates count twice.
+
+    Both tables of the store ``out_dir`` change in one commit, which also lists what went, and for which id,
+    in ``removed_children`` and ``removed_measurements``. Returns the measurements that remain.
+    """
+    with Zone(spark, out_dir).start_from(Zone(spark, data_dir)).begin("duplicates") as commit:
+        return repairs.merge_duplicates(commit)
+
+
+def store_date_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Work out missing birth and weighing dates from the ages that staff wrote down, and fill them in ``out_dir``.
+
+    A birth date that the ages contradict is reported but left. Returns the findings, which are also
+    appended to the table ``date_findings``.
+    """
+    store = Zone(spark, out_dir).start_from(Zone(spark, data_dir))
+    with staging_scope(), store.begin("dates") as commit:
+        commit.append("date_findings", repairs.date_findings(store.read("balita"), store.read("pengukuran")))
+        repairs.fill_dates(commit, commit.added("date_findings"))
+    return commit.added("date_findings")
+
+
 def delivery_lag_by_centre(spark: SparkSession, data_dir: str, late_after_days: int = 31) -> DataFrame:
     """Show how late each health centre's weighings arrive, and so how long its published rates keep changing."""
     return readings.delivery_lags(Zone(spark, data_dir).read("dataset"), late_after_days)

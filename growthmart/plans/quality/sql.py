@@ -100,3 +100,30 @@ SELECT month_start, count(*) AS facts, count(*) FILTER (found_id <> pengukuran_i
     count(*) FILTER (found_id IS NULL) AS unmatched, 100 * avg((zs_tb_u < -2)::int) AS rate,
     100 * avg((found_score < -2)::int) AS rate_by_position
 FROM facts LEFT JOIN by_position ON place = pengukuran_id GROUP BY month_start"""
+
+REPAIRED_MEASUREMENTS = f"""
+SELECT pengukuran_id, coalesce(cluster_id, balita_id) AS balita_id, {READING}, count(*) OVER alike AS copies
+FROM pengukuran LEFT JOIN ({IDENTITY_CLUSTERS}) USING (balita_id)
+WINDOW alike AS (PARTITION BY cluster_id, if(cluster_id IS NULL, pengukuran_id, NULL), {READING})
+QUALIFY pengukuran_id = min(pengukuran_id) OVER alike"""
+
+RECOVERED_DATES = """
+WITH aged AS (
+    SELECT balita_id, pengukuran_id, tgl_lahir, tanggal_pengukuran, split(usia_saat_ukur, ' ') AS words,
+        ceil((12 * words[1]::int + words[4]::int) * 30.4375 + words[7]::int)::int AS age,
+        tanggal_pengukuran - age AS suggested
+    FROM pengukuran JOIN balita USING (balita_id)
+    WHERE regexp_full_match(usia_saat_ukur, '[0-9]{1,2} Tahun - [0-9]{1,2} Bulan - [0-9]{1,2} Hari')
+), medians AS (
+    SELECT balita_id, list(suggested ORDER BY suggested)[(count(*) + 1) // 2] AS birth
+    FROM aged WHERE suggested IS NOT NULL GROUP BY balita_id
+), implied AS (
+    SELECT balita_id, tgl_lahir, birth FROM aged JOIN medians USING (balita_id)
+    GROUP BY ALL HAVING 2 * count(*) FILTER (abs(suggested - birth) <= 3) > count(suggested)
+)
+SELECT balita_id, NULL::bigint AS pengukuran_id, if(tgl_lahir IS NULL, 'birth_filled', 'birth_disputed') AS finding,
+    birth AS recovered_date
+FROM implied WHERE tgl_lahir IS NULL OR abs(tgl_lahir - birth) > 31
+UNION ALL
+SELECT balita_id, pengukuran_id, 'weighing_dated', birth + age FROM aged JOIN implied USING (balita_id)
+WHERE tanggal_pengukuran IS NULL AND birth + age <= (SELECT max(tanggal_pengukuran) FROM pengukuran)"""
