@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType
-from typing import Any, get_args
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -60,8 +61,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _reading(annotation: Any) -> dict[str, Any]:
-    """How to read an option of this type. An optional whole number, such as a year, may be given as ``all``."""
+    """How to read an option of this type. A mapping is JSON, and an optional whole number may be ``all``."""
     kind, *others = get_args(annotation) or [annotation]
+    if get_origin(annotation) is Sequence:
+        return {"type": kind, "nargs": "*"}
+    if Mapping in (get_origin(annotation), get_origin(kind)):
+        return {"type": json.loads}
 
     def value(text: str) -> Any:
         if kind is int and NoneType in others and text == "all":

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from growthmart.functions.indicators import INDICATORS
 from growthmart.functions.periods import Period
 from growthmart.plans.dashboard import sheets
-from growthmart.plans.maps.layers import village_map
+from growthmart.plans.facts import latest_month
+from growthmart.plans.maps.layers import MAP_TABLE, village_map
 from growthmart.plans.refresh.warehouse import published_facts
 from growthmart.schemas import INDICES, MONTH, SCORES
 from growthmart.session import together
@@ -20,7 +21,14 @@ from growthmart.sources.zone import Zone
 
 
 @staging_scope()
-def write_sheets(warehouse: Zone, boundaries: DataFrame, period: Period, results: Zone) -> dict[str, DataFrame]:
+def write_sheets(
+    warehouse: Zone,
+    boundaries: DataFrame,
+    period: Period,
+    results: Zone,
+    excluded_villages: Sequence[str] = (),
+    label_order: Mapping[str, Sequence[str]] | None = None,
+) -> dict[str, DataFrame]:
     """Replace every sheet's table in ``results`` from one state of the warehouse, and return them by name.
 
     Only the trend ignores the period. It is worked out once per state of the warehouse, so that choosing
@@ -37,20 +45,32 @@ def write_sheets(warehouse: Zone, boundaries: DataFrame, period: Period, results
         "measurements_by_village": lambda: sheets.village_ranking(facts, locations),
         "prevalence_by_village": lambda: sheets.village_prevalence(facts, locations),
         "children_by_sex": lambda: sheets.sex_split(facts, warehouse.read("dim_balita")),
-        "status_label_counts": lambda: sheets.label_counts(facts),
-        "stunting_map": lambda: village_map(facts, locations, boundaries),
+        "status_label_counts": lambda: sheets.label_counts(facts, label_order),
     }
     due = [name for name in builders if name != "monthly_trend" or not results.find(state)]
-    results.replace_all(dict(zip(due, together(warehouse.spark, *[builders[name] for name in due]))), state)
-    return {name: results.read(name) for name in builders}
+    draw_map = partial(village_map, facts, locations, boundaries, excluded_villages)
+    map_tables, *built = together(warehouse.spark, draw_map, *[builders[name] for name in due])
+    results.replace_all(dict(zip(due, built)) | map_tables, state)
+    return {name: results.read(name) for name in [*builders, MAP_TABLE]}
+
+
+def opening_month(warehouse: Zone, year: int | None) -> Period | None:
+    """The last month with a published fact, in ``year`` or else in any."""
+    return latest_month(warehouse.read("fact_gizi").where(Period(year).holds(MONTH)), MONTH)
 
 
 def figures(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The numbers that the sheets plot, in one long table of ``(sheet, member, metric, figure)``."""
+    """The numbers that the sheets plot, as ``(sheet, member, metric, figure)``, and each label's ``sort_position``."""
 
     def of(sheet: str, member: Column, *plotted: tuple[Column, str]) -> DataFrame:
         pairs = [F.struct(name.alias("metric"), F.col(value).cast("double").alias("figure")) for name, value in plotted]
-        return tables[sheet].select(F.lit(sheet).alias("sheet"), member.alias("member"), F.inline(F.array(*pairs)))
+        position = F.col("sort_position") if sheet == "status_label_counts" else F.lit(None).cast("int")
+        return tables[sheet].select(
+            F.lit(sheet).alias("sheet"),
+            member.alias("member"),
+            F.inline(F.array(*pairs)),
+            position.alias("sort_position"),
+        )
 
     def columns(*names: str) -> list[tuple[Column, str]]:
         return [(F.lit(name), name) for name in names]
@@ -65,6 +85,6 @@ def figures(tables: Mapping[str, DataFrame]) -> DataFrame:
             of("prevalence_by_village", village, indicator_rate),
             of("children_by_sex", F.col("jk"), *columns("children")),
             of("status_label_counts", F.col("status_label"), (F.col("index_name"), "scored")),
-            of("stunting_map", village, *columns("rate", "lon", "lat")).distinct(),
+            of("stunting_map", village, *columns("rate", "lon", "lat")),
         ],
     )

@@ -1,18 +1,59 @@
-"""Entry points for the dashboard's tables. A ``year`` or ``month`` of ``None`` means all of them."""
+"""Entry points for the dashboard's tables.
+
+A ``year`` or ``month`` of ``None`` means all of them. ``latest`` takes, instead of ``month``, the last month
+with facts: in ``year``, or of all years if that is ``None``. ``label_order`` lists, by growth index, the status
+labels that come first, and ``excluded_villages`` are left off the map.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from growthmart.functions.growth import BANDS
 from growthmart.functions.periods import DEFAULT_MONTH, DEFAULT_YEAR, REPORTING_SPAN, Period
 from growthmart.plans.dashboard import board, sheets
-from growthmart.plans.facts import read_facts, read_locations, read_measurements
+from growthmart.plans.facts import chosen_period, read_facts, read_locations, read_measurements
 from growthmart.plans.refresh.cleaning import tidy_names
-from growthmart.plans.refresh.warehouse import published_or_built
+from growthmart.plans.refresh.warehouse import brought_up_to_date, published_or_built
+from growthmart.plans.uploads import deliveries
+from growthmart.sources.shapefile_ranges import read_shapefile
 from growthmart.sources.zone import Zone
 
+# The daily view's saved settings: labels from the lowest scores to the highest, and the villages kept off its map.
+BAND_ORDER = {index: tuple(bands.values()) for index, bands in BANDS.items()}
+UNMAPPED_VILLAGES = ("Pasarwengi",)
+
+
+def uploads_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int | None = None,
+    excluded_villages: Sequence[str] = UNMAPPED_VILLAGES,
+    label_order: Mapping[str, Sequence[str]] = BAND_ORDER,
+    shapefile: str | None = None,
+) -> DataFrame:
+    """Run a site's whole day: load the new uploads, refresh the star, and open every sheet on the latest month.
+
+    The zones ``uploads``, ``store``, ``warehouse`` and ``dashboard`` lie under ``out_dir``, and a step whose
+    input hasn't changed is skipped. The map is drawn from ``shapefile``, the path of a ``.shp`` file, or else
+    from the table ``boundaries``. Returns the sheets' figures in long form; none if there are no facts.
+    """
+    given, site = Zone(spark, data_dir), Zone(spark, out_dir)
+    boundaries = read_shapefile(spark, shapefile) if shapefile else given.read("boundaries")
+    imports, store = site.subzone("uploads"), site.subzone("store").start_from(given)
+    deliveries.import_files(given.read("register_files"), imports)
+    deliveries.load_imports(imports, store)
+    published = brought_up_to_date(store, site).snapshot()
+    period = board.opening_month(published, year) or Period(year)
+    tables = board.write_sheets(published, boundaries, period, site.subzone("dashboard"), excluded_villages, label_order)
+    opened = F.make_date(F.lit(period.year), F.lit(period.month), F.lit(1))
+    return board.figures(tables).select(opened.alias("month_start"), "*").where(opened.isNotNull())
+
 
 def dashboard_tables(
     spark: SparkSession,
@@ -20,6 +61,9 @@ def dashboard_tables(
     out_dir: str | None = None,
     year: int | None = DEFAULT_YEAR,
     month: int | None = DEFAULT_MONTH,
+    latest: bool = False,
+    excluded_villages: Sequence[str] = (),
+    label_order: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Replace the table behind every sheet for one year and month, and return their figures in long form.
 
@@ -27,15 +71,22 @@ def dashboard_tables(
     yet, it is first built from the store. The tables go to the zone ``dashboard`` beside it.
     """
     given, site = Zone(spark, data_dir), Zone(spark, out_dir)
-    published, results = published_or_built(given, site), site.subzone("dashboard")
-    return board.figures(board.write_sheets(published, given.read("boundaries"), Period(year, month), results))
+    published, results = published_or_built(given, site).snapshot(), site.subzone("dashboard")
+    period = (latest and board.opening_month(published, year)) or Period(year, month)
+    tables = board.write_sheets(published, given.read("boundaries"), period, results, excluded_villages, label_order)
+    return board.figures(tables).drop("sort_position")
 
 
 def indicator_cards(
-    spark: SparkSession, data_dir: str, year: int | None = DEFAULT_YEAR, month: int | None = DEFAULT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = DEFAULT_YEAR,
+    month: int | None = DEFAULT_MONTH,
+    latest: bool = False,
 ) -> DataFrame:
     """The stunting, wasting, underweight and overweight cards: each rate against its target, with messages."""
-    return sheets.cards(read_facts(Zone(spark, data_dir), period=Period(year, month)))
+    store = Zone(spark, data_dir)
+    return sheets.cards(read_facts(store, period=chosen_period(store, year, month, latest)))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,34 +95,55 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measurements_by_village(
-    spark: SparkSession, data_dir: str, year: int | None = DEFAULT_YEAR, month: int | None = DEFAULT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = DEFAULT_YEAR,
+    month: int | None = DEFAULT_MONTH,
+    latest: bool = False,
 ) -> DataFrame:
     """Rank villages by their number of weighings in the period."""
     store = Zone(spark, data_dir)
-    return sheets.village_ranking(read_facts(store, "lokasi_id", period=Period(year, month)), read_locations(store))
+    facts = read_facts(store, "lokasi_id", period=chosen_period(store, year, month, latest))
+    return sheets.village_ranking(facts, read_locations(store))
 
 
 def prevalence_by_village(
-    spark: SparkSession, data_dir: str, year: int | None = DEFAULT_YEAR, month: int | None = DEFAULT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = DEFAULT_YEAR,
+    month: int | None = DEFAULT_MONTH,
+    latest: bool = False,
 ) -> DataFrame:
     """Compare the four prevalence rates across villages in the period."""
     store = Zone(spark, data_dir)
-    return sheets.village_prevalence(read_facts(store, "lokasi_id", period=Period(year, month)), read_locations(store))
+    facts = read_facts(store, "lokasi_id", period=chosen_period(store, year, month, latest))
+    return sheets.village_prevalence(facts, read_locations(store))
 
 
 def children_by_sex(
-    spark: SparkSession, data_dir: str, year: int | None = DEFAULT_YEAR, month: int | None = DEFAULT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = DEFAULT_YEAR,
+    month: int | None = DEFAULT_MONTH,
+    latest: bool = False,
 ) -> DataFrame:
     """Count the distinct children weighed in the period, by sex."""
     store = Zone(spark, data_dir)
-    return sheets.sex_split(read_measurements(store, Period(year, month)), tidy_names(store.read("balita"), "jk"))
+    measurements = read_measurements(store, chosen_period(store, year, month, latest))
+    return sheets.sex_split(measurements, tidy_names(store.read("balita"), "jk"))
 
 
 def status_label_counts(
-    spark: SparkSession, data_dir: str, year: int | None = DEFAULT_YEAR, month: int | None = DEFAULT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = DEFAULT_YEAR,
+    month: int | None = DEFAULT_MONTH,
+    latest: bool = False,
+    label_order: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Count the period's scored weighings per status label, for each of the three growth indices."""
-    return sheets.label_counts(read_facts(Zone(spark, data_dir), period=Period(year, month)))
+    store = Zone(spark, data_dir)
+    return sheets.label_counts(read_facts(store, period=chosen_period(store, year, month, latest)), label_order)
 
 
 def period_choices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ cleaned name alone, so spellings that differ in case merge, and so do namesakes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthmart.functions.indicators import INDICATORS, Indicator, fixed_percent
+from growthmart.functions.numeric import constant
 from growthmart.functions.periods import month_start
 from growthmart.operators.numbering import number_rows
 from growthmart.plans.tallies import (
@@ -68,8 +69,16 @@ def sex_split(facts: DataFrame, children: DataFrame) -> DataFrame:
     return weighed.groupBy("jk").agg(F.count("*").alias("children"))
 
 
-def label_counts(facts: DataFrame) -> DataFrame:
-    """Per growth index and status label, the facts that have that index's score, with labels in order."""
+def label_counts(facts: DataFrame, label_order: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Per growth index and status label, the facts that have that index's score, with labels in order.
+
+    That is by code point, null first. With a ``label_order`` by index, the listed labels lead and null is last.
+    """
+    order = [F.col("status_label")]
+    if label_order is not None:
+        listed = F.try_element_at(constant(dict(label_order), "map<string,array<string>>"), "index_name")
+        place = F.nullif(F.array_position(listed, F.col("status_label")), F.lit(0))
+        order = [place.asc_nulls_last(), F.asc_nulls_last("status_label")]
     per_index = [
         F.struct(F.lit(index).alias("index_name"), F.col(index).alias("status_label"), F.col(score).alias("scored"))
         for index, score in SCORE_OF.items()
@@ -80,7 +89,7 @@ def label_counts(facts: DataFrame) -> DataFrame:
         .select(F.inline(F.array(*per_index)))
         .groupBy("index_name", "status_label")
         .agg(F.sum("scored").alias("scored"))
-        .withColumn("sort_position", F.row_number().over(Window.partitionBy("index_name").orderBy("status_label")))
+        .withColumn("sort_position", F.row_number().over(Window.partitionBy("index_name").orderBy(*order)))
     )
 
 

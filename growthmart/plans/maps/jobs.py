@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthmart.functions.periods import DEFAULT_MONTH, DEFAULT_YEAR, Period
-from growthmart.plans.facts import read_facts, read_locations
-from growthmart.plans.maps import layers, matching, outlines
-from growthmart.sources.scratch import stage
-from growthmart.sources.shapefiles import decode_shapefiles, read_shapefile_sets
+from growthmart.plans.facts import chosen_period, read_facts, read_locations
+from growthmart.plans.maps import dissolve, layers, matching, outlines
+from growthmart.sources.scratch import stage, staging_scope
+from growthmart.sources.shapefile_ranges import cut_sets, decode_layers, read_ranges
 from growthmart.sources.zone import Zone
 
 
@@ -20,15 +22,10 @@ def boundary_shapefile_ingest(
 
     The sets are the rows of the table ``boundary_files``, or else the files under ``shapefile_dir``.
     """
-    sets = read_shapefile_sets(spark, shapefile_dir) if shapefile_dir else Zone(spark, data_dir).read("boundary_files")
-    decoded, is_rejected = stage(decode_shapefiles(sets)), F.col("reason").isNotNull()
+    ranges = read_ranges(spark, shapefile_dir) if shapefile_dir else cut_sets(Zone(spark, data_dir).read("boundary_files"))
+    boundaries, rejected = decode_layers(ranges)
     target = Zone(spark, out_dir)
-    target.replace_all(
-        {
-            "boundaries": decoded.where(~is_rejected).drop("reason"),
-            "rejected_layers": decoded.where(is_rejected).select("layer_name", "reason"),
-        }
-    )
+    target.replace_all({"boundaries": boundaries, "rejected_layers": rejected})
     return target.read("boundaries")
 
 
@@ -42,6 +39,20 @@ def village_geometry_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlines.gather_outlines(Zone(spark, data_dir).read("boundaries"), "name_4")
 
 
+def village_geometry_parts(spark: SparkSession, data_dir: str, part_size: int = 2) -> DataFrame:
+    """Gather the outlines that share a village name into rows of ``part_size``, however many namesakes there are."""
+    return outlines.gather_in_parts(Zone(spark, data_dir).read("boundaries"), part_size)
+
+
+def district_regency_outlines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dissolve village outlines into the map layers ``district_layer`` and ``regency_layer``, and return both."""
+    target = Zone(spark, out_dir).subzone("dashboard")
+    with staging_scope():
+        areas = stage(dissolve.dissolve(Zone(spark, data_dir).read("boundaries")))
+        target.replace_all({f"{kind}_layer": areas.where(F.col("area_kind") == kind) for kind in dissolve.AREA_CODES})
+    return target.read("district_layer").unionByName(target.read("regency_layer"))
+
+
 def boundary_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the villages that a match by name alone leaves blank or draws in the wrong place."""
     given = Zone(spark, data_dir)
@@ -60,13 +71,19 @@ def stunting_map(
     out_dir: str | None = None,
     year: int | None = DEFAULT_YEAR,
     month: int | None = DEFAULT_MONTH,
+    latest: bool = False,
+    excluded_villages: Sequence[str] = (),
 ) -> DataFrame:
     """Write the map sheet: each village's stunting rate, target messages, anchor point and outlines.
 
-    Returns one row per village, without the geometry.
+    ``latest`` takes the last month with facts instead of ``month``. Returns the table ``stunting_map``, one
+    row per village; the geometry is beside it in ``stunting_map_outlines``.
     """
-    villages = layers.village_map(*_map_inputs(spark, data_dir, Period(year, month)))
-    return Zone(spark, out_dir).subzone("dashboard").replace("stunting_map", villages).drop("part", "geom").distinct()
+    inputs = _map_inputs(spark, data_dir, chosen_period(Zone(spark, data_dir), year, month, latest))
+    target = Zone(spark, out_dir).subzone("dashboard")
+    with staging_scope():
+        target.replace_all(layers.village_map(*inputs, excluded_villages))
+    return target.read(layers.MAP_TABLE)
 
 
 def prevalence_map_by_hierarchy(

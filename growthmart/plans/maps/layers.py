@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +19,31 @@ from growthmart.plans.tallies import by_indicator, rates, tally_places, with_mes
 from growthmart.schemas import VILLAGE
 from growthmart.sources.scratch import stage
 
+MAP_TABLE, MAP_OUTLINES_TABLE = "stunting_map", "stunting_map_outlines"
+
 
 def village_map(
-    facts: DataFrame, locations: DataFrame, boundaries: DataFrame, indicator: Indicator = STUNTING
-) -> DataFrame:
-    """Each village name's rate and messages, with every outline of that name, namesakes included.
+    facts: DataFrame,
+    locations: DataFrame,
+    boundaries: DataFrame,
+    excluded_villages: Sequence[str] = (),
+    indicator: Indicator = STUNTING,
+) -> dict[str, DataFrame]:
+    """The map's two tables: figures by village name, and that name's outlines, namesakes too, by name and ``part``.
 
-    There is one row per name, unless its outlines take several ``part``s; these rows differ only in ``geom``.
+    Unnamed and excluded villages are left out, and only the outlines of the others are measured and gathered.
     """
-    villages = tally_places(facts, locations, ["desa_kel"], [indicator]).dropna(subset="desa_kel")
-    shapes = anchors_by_name(boundaries).join(gather_in_parts(boundaries), "name_4")
-    return (
+    tallies = tally_places(facts, locations, ["desa_kel"], [indicator]).dropna(subset="desa_kel")
+    villages = stage(tallies.where(~F.col("desa_kel").isin(list(excluded_villages))))
+    names = villages.select(F.col("desa_kel").alias("name_4"))
+    drawn = lookup(boundaries.select("name_4", "gid_4", "geom"), names, ["name_4"], "left_semi", spread_by=["gid_4"])
+    figures = (
         with_messages(by_indicator(villages, "desa_kel", indicators=[indicator]))
-        .join(shapes, F.col("desa_kel") == F.col("name_4"), "left")
-        .fillna(0, ["polygons", "part"])
-        .select("desa_kel", "name_4", "rate", "met_message", "missed_message", "polygons", "lon", "lat", "part", "geom")
+        .join(anchors_by_name(drawn), F.col("desa_kel") == F.col("name_4"), "left")
+        .fillna(0, ["polygons"])
+        .select("desa_kel", "name_4", "rate", "met_message", "missed_message", "polygons", "lon", "lat")
     )
+    return {MAP_TABLE: figures, MAP_OUTLINES_TABLE: gather_in_parts(drawn)}
 
 
 def tally_outlines(facts: DataFrame, locations: DataFrame, boundaries: DataFrame) -> DataFrame:

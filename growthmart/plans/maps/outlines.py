@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmart.functions.geometry import MOMENTS, area_moments, centroid, hole_count, length_or_zero, points_of
+from growthmart.functions.numeric import quotient
 from growthmart.operators.joins import lookup
+from growthmart.operators.numbering import number_rows
+from growthmart.sources.scratch import stage
 
-# About how many outlines one row of a map table gathers before the name continues in a further row.
+# How many outlines one row of a map table gathers before the name continues in a further row.
 OUTLINES_PER_PART = 1000
 
 
@@ -30,11 +33,11 @@ def measure_outlines(boundaries: DataFrame) -> DataFrame:
     )
 
 
-def anchors_by_name(boundaries: DataFrame) -> DataFrame:
+def anchors_by_name(outlines: DataFrame) -> DataFrame:
     """Per village name, the number of ``polygons`` and their joint centroid, where the map sets its mark."""
     geom = F.col("geom")
     return (
-        boundaries.select("name_4", length_or_zero(geom).alias("polygons"), F.inline(F.array(area_moments(geom))))
+        outlines.select("name_4", length_or_zero(geom).alias("polygons"), F.inline(F.array(area_moments(geom))))
         .groupBy("name_4")
         .agg(F.sum("polygons").alias("polygons"), *centroid(*map(F.sum, MOMENTS)))
     )
@@ -52,9 +55,21 @@ def gather_outlines(boundaries: DataFrame, *by: str) -> DataFrame:
 
 
 def gather_in_parts(boundaries: DataFrame, outlines_per_part: int = OUTLINES_PER_PART) -> DataFrame:
-    """``(name_4, part, geom)``: one multi-polygon per name, or several for a name with very many outlines."""
-    parts = F.ceil(F.count("*") / outlines_per_part).alias("parts")
-    oversized = boundaries.groupBy("name_4").agg(parts).where(F.col("parts") > 1)
-    sized = lookup(boundaries.dropna(subset="name_4"), oversized, ["name_4"], "left", spread_by=["gid_4"])
-    dealt = sized.withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("gid_4"), "parts")))
-    return gather_outlines(dealt, "name_4", "part").select("name_4", "part", "geom")
+    """`gather_outlines` by ``name_4`` and ``part``: a name's outlines fill parts 1, 2, … in order of village code.
+
+    Only names that need several parts are sorted, and those across tasks.
+    """
+    if outlines_per_part < 1:
+        raise ValueError(f"a part holds at least one outline, not {outlines_per_part}")
+    named = boundaries.select("name_4", "gid_4", "geom").dropna(subset="name_4")
+    parts = named.withColumn("part", F.lit(1))
+    oversized = named.groupBy("name_4").count().where(F.col("count") > outlines_per_part).select("name_4")
+    if not oversized.isEmpty():
+        oversized = stage(oversized)
+        few, many = (lookup(parts, oversized, ["name_4"], how, spread_by=["gid_4"]) for how in ("left_anti", "left_semi"))
+        numbered = number_rows(many, "number", ["name_4", "gid_4"])
+        firsts = numbered.groupBy("name_4").agg(F.min("number").alias("first"))
+        part = quotient(F.col("number") - F.col("first"), outlines_per_part).cast("int") + 1
+        dealt = lookup(numbered, firsts, ["name_4"], spread_by=["number"], unique=True).withColumn("part", part)
+        parts = few.unionByName(dealt.select(few.columns))
+    return gather_outlines(parts, "name_4", "part")

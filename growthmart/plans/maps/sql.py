@@ -106,3 +106,9 @@ SMOOTHED_STUNTING = f"""{WITH_FACTS}{_RINGS}, villages AS (
     FROM passes JOIN links USING (lender) WHERE pass < 10 GROUP BY pass, gid_4, cases, measured
 )
 SELECT gid_4, cases, measured, smoothed_rate FROM villages JOIN passes ON lender = gid_4 AND pass = 10"""
+
+OUTLINES_IN_PAIRS = """
+SELECT name_4, part, count(*) AS outlines, coalesce(sum(len(geom)), 0)::bigint AS polygons,
+    flatten(list(coalesce(geom, []) ORDER BY gid_4)) AS geom
+FROM (SELECT *, ((row_number() OVER (PARTITION BY name_4 ORDER BY gid_4) + 1) // 2)::int AS part FROM boundaries)
+WHERE name_4 IS NOT NULL GROUP BY name_4, part"""

@@ -1,102 +1,103 @@
-"""Polygon shapefiles as rows of village outlines. Each set of files is decoded where Spark reads it."""
+"""The three files of a polygon shapefile. Whatever is malformed raises ``ValueError`` or ``struct.error``."""
 
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
-from itertools import accumulate, batched, chain
+from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from growthmart.schemas import BOUNDARY_ATTRIBUTES, GEOMETRY
+from growthmart.schemas import BOUNDARY_ATTRIBUTES
 
-_FILE_KINDS = ("shp", "shx", "dbf")
+FILE_KINDS = ("shp", "shx", "dbf")
 
 # Constants of the shapefile and dBASE III formats.
+HEADER_BYTES = 100
+INDEX_ENTRY_BYTES = 8
 _FILE_CODE = 9994
-_HEADER_BYTES = 100
 _NULL_SHAPE, _POLYGON_SHAPE = 0, 5
 _END_OF_FIELDS = 0x0D
 _DELETED = b"*"
 
-_RECORDS_PER_BATCH = 1000
-_PLAIN_COLUMNS = pa.schema(
-    [("layer_name", pa.string()), ("reason", pa.string()), ("record_no", pa.int32())]
-    + [(name, pa.string()) for name in BOUNDARY_ATTRIBUTES]
-)
-
 _Polygons = list[list[np.ndarray]]
 
 
-def read_shapefile_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """The shapefiles under a folder, one row per set: ``layer_name`` and the bytes of its three files."""
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{shp,shx,dbf}")
-    contents = [F.max(F.when(F.col("path").endswith(kind), F.col("content"))).alias(kind) for kind in _FILE_KINDS]
-    return (
-        files.groupBy(F.regexp_replace("path", r"\.\w+$", "").alias("stem"))
-        .agg(*contents)
-        .select(F.substring_index("stem", "/", -1).alias("layer_name"), *_FILE_KINDS)
-    )
-
-
-def decode_shapefiles(sets: DataFrame) -> DataFrame:
-    """One row per record that isn't marked deleted, with its ``record_no``, attributes and ``geom``.
-
-    A set that is incomplete, cut off or inconsistent gives instead one row with just a ``reason``.
-    """
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoded = (record for batch in batches for files in batch.to_pylist() for record in _decode_set(**files))
-        for records in batched(decoded, _RECORDS_PER_BATCH):
-            plain = pa.RecordBatch.from_pylist(records, _PLAIN_COLUMNS)
-            yield plain.append_column("geom", _geometry_array([record.get("geom") for record in records]))
-
-    attributes = ", ".join(f"{name} string" for name in BOUNDARY_ATTRIBUTES)
-    schema = f"layer_name string, reason string, record_no int, {attributes}, geom {GEOMETRY.simpleString()}"
-    return sets.select("layer_name", *_FILE_KINDS).mapInArrow(decode, schema)
-
-
-def _decode_set(layer_name: str, **files: bytes | None) -> list[dict]:
-    try:
-        if missing := [kind for kind, content in files.items() if content is None]:
-            raise ValueError(f"no {' or '.join(missing)} file")
-        shapes, rows = _shape_records(_body(files["shp"], "shp")), _table_rows(files["dbf"])
-        indexed = len(_body(files["shx"], "shx")) // 8
-        if not len(shapes) == indexed == len(rows):
-            raise ValueError(f"record counts differ: shp {len(shapes)}, shx {indexed}, dbf {len(rows)}")
-        return [
-            {"layer_name": layer_name, "record_no": number, **row, "geom": _polygons(shape)}
-            for number, (shape, row) in enumerate(zip(shapes, rows), start=1)
-            if row is not None
-        ]
-    except (ValueError, struct.error) as problem:
-        return [{"layer_name": layer_name, "reason": str(problem)}]
-
-
-def _body(content: bytes, kind: str) -> memoryview:
-    """What follows the header of a shape or index file, up to the length that the header states."""
-    if len(content) < _HEADER_BYTES:
+class TableLayout(NamedTuple):
+    """An attribute table has ``count`` rows of ``width`` bytes from byte ``first`` on."""
+
+    count: int
+    first: int
+    width: int
+
+    @classmethod
+    def of(cls, header: bytes) -> TableLayout:
+        """The layout that the start of a dbf file states."""
+        return cls(*struct.unpack_from("<4xIHH", header))
+
+
+def stated_length(file: pa.NativeFile, kind: str) -> int:
+    """The length that the header of a shape or index file states, if the file has that many bytes."""
+    if file.size() < HEADER_BYTES:
         raise ValueError(f"{kind} is cut off")
-    code, words = struct.unpack_from(">I20xI", content)
-    if code != _FILE_CODE or 2 * words < _HEADER_BYTES:
+    code, words = struct.unpack_from(">I20xI", file.read_at(HEADER_BYTES, 0))
+    if code != _FILE_CODE or 2 * words < HEADER_BYTES:
         raise ValueError(f"{kind} is not a shapefile")
-    if len(content) < 2 * words:
+    if file.size() < 2 * words:
         raise ValueError(f"{kind} is cut off")
-    return memoryview(content)[_HEADER_BYTES : 2 * words]
+    return 2 * words
 
 
-def _shape_records(body: memoryview) -> list[memoryview]:
-    records = []
-    while body:
-        end = 8 + 2 * int.from_bytes(body[4:8], "big")
-        if end > len(body):
-            raise ValueError("shp ends within a record")
-        records.append(body[8:end])
-        body = body[end:]
-    return records
+def stated_layout(dbf: pa.NativeFile) -> TableLayout:
+    """The layout of an attribute table, if the file has all its rows."""
+    layout = TableLayout.of(dbf.read_at(32, 0)) if dbf.size() >= 32 else None
+    if layout is None or dbf.size() < layout.first + layout.count * layout.width:
+        raise ValueError("dbf is cut off")
+    _fields(dbf.read_at(layout.first, 0))
+    return layout
+
+
+def shape_offsets(shapes: bytes | memoryview) -> list[int]:
+    """Where each of a run of shape records starts, and where the last one ends."""
+    offsets = [0]
+    while (at := offsets[-1]) < len(shapes):
+        offsets.append(at + 8 + 2 * int.from_bytes(shapes[at + 4 : at + 8], "big"))
+    if offsets[-1] > len(shapes):
+        raise ValueError("shp ends within a record")
+    return offsets
+
+
+def decode_records(first_no: int, shapes: bytes, header: bytes, rows: bytes) -> list[dict]:
+    """A run of shapes and their rows under the table's ``header``, less those marked deleted."""
+    offsets, fields, width = shape_offsets(shapes), _fields(header), TableLayout.of(header).width
+    if (len(offsets) - 1) * width != len(rows):
+        raise ValueError("record counts differ: shx doesn't index the shapes")
+    return [
+        {
+            "record_no": first_no + at,
+            **{name: row[fields[name]].rstrip(b" \0").decode() or None for name in BOUNDARY_ATTRIBUTES},
+            "geom": _polygons(memoryview(shapes)[offsets[at] + 8 : offsets[at + 1]]),
+        }
+        for at in range(len(offsets) - 1)
+        if not (row := rows[at * width : (at + 1) * width]).startswith(_DELETED)
+    ]
+
+
+def geometry_array(shapes: list[_Polygons | None]) -> pa.Array:
+    """Nest all coordinates by offsets, without making a Python object of any point."""
+
+    def offsets(lists: list) -> pa.Array:
+        return pa.array(accumulate(map(len, lists), initial=0), pa.int32())
+
+    present = [shape or [] for shape in shapes]
+    polygons = list(chain.from_iterable(present))
+    rings = list(chain.from_iterable(polygons))
+    x, y = np.concatenate([np.empty((0, 2)), *rings]).T
+    points = pa.StructArray.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
+    nested = pa.ListArray.from_arrays(offsets(polygons), pa.ListArray.from_arrays(offsets(rings), points))
+    is_null = pa.array([shape is None for shape in shapes], pa.bool_())
+    return pa.ListArray.from_arrays(offsets(present), nested, mask=is_null)
 
 
 def _polygons(shape: memoryview) -> _Polygons | None:
@@ -121,41 +122,15 @@ def _polygons(shape: memoryview) -> _Polygons | None:
     return polygons
 
 
-def _table_rows(dbf: bytes) -> list[dict[str, str | None] | None]:
-    """Each record's attributes, or ``None`` for one that is marked deleted."""
-    if len(dbf) < 32:
-        raise ValueError("dbf is cut off")
-    count, first, width = struct.unpack_from("<4xIHH", dbf)
-    if len(dbf) < first + count * width:
-        raise ValueError("dbf is cut off")
+def _fields(header: bytes) -> dict[str, slice]:
+    """Where each attribute lies in a row."""
     fields, offset = {}, 1
-    for at in range(32, first - 31, 32):
-        if dbf[at] == _END_OF_FIELDS:
+    for at in range(32, len(header) - 31, 32):
+        if header[at] == _END_OF_FIELDS:
             break
-        name, size = struct.unpack_from("<11s5xB", dbf, at)
+        name, size = struct.unpack_from("<11s5xB", header, at)
         fields[name.partition(b"\0")[0].decode().lower()] = slice(offset, offset + size)
         offset += size
-    if offset > width or not fields.keys() >= set(BOUNDARY_ATTRIBUTES):
+    if offset > TableLayout.of(header).width or not fields.keys() >= set(BOUNDARY_ATTRIBUTES):
         raise ValueError("dbf doesn't have the fields of a village layer")
-
-    def attributes(row: bytes) -> dict[str, str | None]:
-        return {name: row[fields[name]].rstrip(b" \0").decode() or None for name in BOUNDARY_ATTRIBUTES}
-
-    rows = (dbf[at : at + width] for at in range(first, first + count * width, width))
-    return [None if row.startswith(_DELETED) else attributes(row) for row in rows]
-
-
-def _geometry_array(shapes: list[_Polygons | None]) -> pa.Array:
-    """Nest all coordinates by offsets, without making a Python object of any point."""
-
-    def offsets(lists: list) -> pa.Array:
-        return pa.array(accumulate(map(len, lists), initial=0), pa.int32())
-
-    present = [shape or [] for shape in shapes]
-    polygons = list(chain.from_iterable(present))
-    rings = list(chain.from_iterable(polygons))
-    x, y = np.concatenate([np.empty((0, 2)), *rings]).T
-    points = pa.StructArray.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
-    nested = pa.ListArray.from_arrays(offsets(polygons), pa.ListArray.from_arrays(offsets(rings), points))
-    is_null = pa.array([shape is None for shape in shapes], pa.bool_())
-    return pa.ListArray.from_arrays(offsets(present), nested, mask=is_null)
+    return fields

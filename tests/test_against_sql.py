@@ -60,6 +60,7 @@ STATEMENTS = {
     dashboard.period_filter_cube: dashboard_sql.FILTER_CUBE,
     maps.stunting_map: maps_sql.STUNTING_MAP,
     maps.village_geometry_collect: maps_sql.GATHERED_OUTLINES,
+    maps.village_geometry_parts: maps_sql.OUTLINES_IN_PAIRS,
     maps.boundary_centroids: maps_sql.OUTLINE_MEASURES,
     maps.boundary_match_audit: maps_sql.MATCH_AUDIT,
     maps.boundary_name_suggestions: maps_sql.NAME_SUGGESTIONS,
@@ -73,6 +74,8 @@ STATEMENTS = {
     quality.implausible_measurements: quality_sql.IMPLAUSIBLE_MEASUREMENTS,
     quality.location_variant_merge: quality_sql.POST_MERGES,
     quality.child_identity_clusters: quality_sql.IDENTITY_CLUSTERS,
+    quality.store_duplicate_repair: quality_sql.REPAIRED_MEASUREMENTS,
+    quality.store_date_recovery: quality_sql.RECOVERED_DATES,
     quality.delivery_lag_by_centre: quality_sql.DELIVERY_LAGS,
     quality.star_integrity_audit: quality_sql.STAR_INTEGRITY,
     quality.positional_key_drift: quality_sql.POSITIONAL_DRIFT,

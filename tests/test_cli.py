@@ -19,6 +19,7 @@ def test_options_are_the_typed_parameters_of_the_job():
     parse = cli.build_parser().parse_args
     assert parse(["date_set_prevalence", "in", "--first-day", "2020-01-31"]).first_day == date(2020, 1, 31)
     assert parse(["stunting_risk_model", "in", "--no-retrain"]).retrain is False
+    assert parse(["dashboard_tables", "in", "--label-order", '{"tb_u": ["Pendek"]}']).label_order == {"tb_u": ["Pendek"]}
     with pytest.raises(SystemExit):
         parse(["indicator_cards", "in", "--year", "last"])
 
@@ -29,3 +30,9 @@ def test_a_result_is_saved_as_a_table(spark, tmp_path, out_dir):
     cli.main(["measurements_by_village", data_dir, "--year", "all", "--month", "3", "--save-result", out_dir])
     saved = Zone(spark, out_dir).read("measurements_by_village")
     assert rows_of(saved) == [{"desa_kel": "Desa Satu", "measurements": 2, "sort_position": 1}]
+
+
+@pytest.mark.parametrize("tables", [["balita"], ["balita", "lokasi"]])
+def test_named_tables_are_snapshotted(spark, empty_dir, out_dir, tables):
+    cli.main(["extract_snapshot", empty_dir, "--out-dir", out_dir, "--tables", *tables])
+    assert list(filter(Zone(spark, f"{out_dir}/raw", "csv").holds, ["balita", "lokasi", "pengukuran"])) == tables

@@ -65,7 +65,7 @@ def small_site(folder):
 def test_namesake_outlines_move_the_anchor_but_not_the_rate(spark, tmp_path, out_dir):
     (village,) = stunting_map(spark, small_site(tmp_path / "in"), out_dir).collect()
     assert (village.rate, village.polygons, village.lon, village.lat) == (50.0, 2, 5.0, 0.5)
-    (written,) = rows_of(Zone(spark, f"{out_dir}/dashboard").read("stunting_map"))
+    (written,) = rows_of(Zone(spark, f"{out_dir}/dashboard").read("stunting_map_outlines"))
     assert written["geom"] == [[square(9, 0)], [square(0, 0)]]
 
 
