@@ -6,7 +6,7 @@ Where every weighing counts, a `Timeline` splits the histories that are too long
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from growthmart.functions.growth import BANDS, UNDER_FIVE_MONTHS, case_count, classify
 from growthmart.functions.indicators import WASTING, Indicator
 from growthmart.functions.numeric import percent
-from growthmart.functions.periods import date_literal, month_start
+from growthmart.functions.periods import date_literal, month_number, month_start
 from growthmart.operators.timeline import Timeline
 from growthmart.plans.facts import of_known_children
 from growthmart.schemas import HISTORY, INDICES, LEVELS, MONTH, SCORE_OF, WEIGHED_ON
@@ -39,6 +39,19 @@ def latest_status(measurements: DataFrame, children: DataFrame) -> DataFrame:
     )
 
 
+def last_working_day(measurements: DataFrame) -> date | None:
+    """The latest weighing day in, or in the month after, the last month with over a third of the usual weighings.
+
+    A few mistyped dates make no such month, however far ahead they lie. One row per month is collected.
+    """
+    months = measurements.groupBy(month_number(WEIGHED_ON)).agg(F.count("*"), F.unix_date(F.max(WEIGHED_ON))).collect()
+    if not months:
+        return None
+    total = sum(weighings for _, weighings, _ in months)
+    last_busy = max(month for month, weighings, _ in months if 3 * weighings * len(months) > total)
+    return date(1970, 1, 1) + timedelta(max(day for month, _, day in months if month <= last_busy + 1))
+
+
 def overdue(measurements: DataFrame, children: DataFrame, as_of: date | None, after_days: int) -> DataFrame:
     """The under-fives who on ``as_of`` had gone more than ``after_days`` since their last weighing, or their birth."""
     today = date_literal(as_of)
@@ -48,7 +61,7 @@ def overdue(measurements: DataFrame, children: DataFrame, as_of: date | None, af
         .where((F.col("tgl_lahir") <= today) & (today < F.add_months("tgl_lahir", UNDER_FIVE_MONTHS)))
         .withColumn("days_unseen", F.datediff(today, F.coalesce("last_date", "tgl_lahir")))
         .where(F.col("days_unseen") > after_days)
-        .select("balita_id", "lokasi_id", "last_date", "days_unseen", "bb_tb", "jumlahkasus")
+        .select("balita_id", "lokasi_id", "last_date", "days_unseen", "bb_tb", "jumlahkasus", today.alias("as_of"))
     )
 
 

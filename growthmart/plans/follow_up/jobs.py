@@ -5,11 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from growthmart.plans.facts import read_measurements
 from growthmart.plans.follow_up import histories
-from growthmart.schemas import WEIGHED_ON
 from growthmart.sources.zone import Zone
 
 
@@ -21,11 +19,10 @@ def child_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdue_children(spark: SparkSession, data_dir: str, as_of: date | None = None, after_days: int = 90) -> DataFrame:
     """List the under-fives who have dropped out of weighing, with their last status, for home visits.
 
-    ``as_of`` defaults to the day of the store's latest usable weighing.
+    ``as_of``, which is also returned, defaults to the store's latest weighing day, stray future dates aside.
     """
     measurements, children = _measurements_and_children(spark, data_dir)
-    as_of = as_of or measurements.agg(F.max(WEIGHED_ON)).first()[0]
-    return histories.overdue(measurements, children, as_of, after_days)
+    return histories.overdue(measurements, children, as_of or histories.last_working_day(measurements), after_days)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,15 @@ LATEST_STATUS = f"""{WITH_FACTS}, latest AS (
 SELECT balita_id, lokasi_id, coalesce(weighings, 0) AS facts, latest.* EXCLUDE (balita_id, weighings)
 FROM balita LEFT JOIN latest USING (balita_id)"""
 
-OVERDUE_CHILDREN = f"""{WITH_FACTS}, dated AS (
-    SELECT balita_id, tgl_lahir, (SELECT max(tanggal_pengukuran) FROM readings) AS as_of FROM balita
+OVERDUE_CHILDREN = f"""{WITH_FACTS}, busy AS (
+    SELECT month_start FROM readings GROUP BY month_start QUALIFY 3 * count(*) > avg(count(*)) OVER ()
+), recent AS (
+    SELECT * FROM readings WHERE month_start <= (SELECT max(month_start) FROM busy) + INTERVAL 1 MONTH
+), dated AS (
+    SELECT balita_id, tgl_lahir, (SELECT max(tanggal_pengukuran) FROM recent) AS as_of FROM balita
 )
-SELECT balita_id, lokasi_id, last_date, (as_of - coalesce(last_date, tgl_lahir))::int AS days_unseen, bb_tb, jumlahkasus
+SELECT balita_id, lokasi_id, last_date, (as_of - coalesce(last_date, tgl_lahir))::int AS days_unseen,
+    bb_tb, jumlahkasus, as_of
 FROM ({LATEST_STATUS}) JOIN dated USING (balita_id)
 WHERE tgl_lahir <= as_of AND as_of < tgl_lahir + INTERVAL 5 YEAR AND days_unseen > 90"""
 
