@@ -7,7 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -25,19 +25,27 @@ from growthmart.session import build_session
 from growthmart.sources.zone import Zone
 from growthmart.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (loading, refresh, dashboard, maps, uploads, quality, prevalence, follow_up, models, streaming)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(loading, refresh, dashboard, maps, uploads, quality, prevalence, follow_up, models, streaming)
+
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, whose options are the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="growthmart", description="Child growth and nutrition monitoring on Spark.")
+    parser = argparse.ArgumentParser(prog="growthmart", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -48,12 +56,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, and save its result or else show the first rows."""
     options = vars(build_parser().parse_args(argv))
     name, result_dir = options.pop("job"), options.pop("save_result")
     spark = build_session()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if result_dir:
         Zone(spark, result_dir).replace(name, result)
     else:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmart.sources import folders
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +48,21 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and leave nothing else of its work on disk.
+
+    Its own staged tables go when it is done. Its shuffle files go after each step, where Spark would keep
+    them until it happens to collect garbage.
+    """
+    outside, before = copy_context(), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with staging_scope():
+            return outside.run(stage, build())
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Free what is staged within a block or a decorated function, which must have written its results by then."""

@@ -14,7 +14,7 @@ from growthmart.session import together
 from growthmart.sources import folders
 from growthmart.sources.csv_files import read_csv, write_csv
 from growthmart.sources.database import Database, open_source
-from growthmart.sources.scratch import shared_folder, stage, staging_scope
+from growthmart.sources.scratch import shared_folder, stage, stage_only, staging_scope
 from growthmart.sources.updatable import KeyedTable, MonthlyTable
 from growthmart.sources.zone import Zone
 from tests.support.compare import assert_same_rows, column_of, rows_of
@@ -140,6 +140,17 @@ def test_a_scope_frees_only_what_was_staged_within_it(spark):
     assert [rows.count() for rows in (earlier, written, later)] == [1, 2, 4]
 
 
+def test_staging_only_a_result_frees_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        steps.append(stage(spark.range(5)))
+        return steps[0].where("id < 2")
+
+    assert stage_only(spark, build).count() == 2
+    assert not any(folders.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
