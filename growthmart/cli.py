@@ -58,7 +58,7 @@ def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, and save its result or else show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, result_dir = options.pop("job"), options.pop("save_result")
     spark = build_session()
     result = jobs[name](spark, **options)
