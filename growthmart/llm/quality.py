@@ -51,6 +51,8 @@ STEPS = 256
 FIT_PERCENT = 30
 # Losing one percent of the good texts is worth it only if this many percent of the bad ones go too.
 PRICE_OF_GOOD = 4
+# A rule stays off unless it nets this share of the bad texts; less is mostly chance, at the cost of good ones.
+MIN_GAIN = 0.02
 
 _CERTIFICATE = "stratum string, margin int, good long, rejected long, bound double"
 
@@ -174,7 +176,7 @@ def _propose(tally: pa.Table) -> pa.Table:
     for number in np.unique(rule):
         gain = _gain(*_beyond(tally.filter(rule == number)))
         best = np.flatnonzero(gain == gain.max())
-        cutoffs.append(int(best[len(best) // 2]) if gain.max() > 0 else None)
+        cutoffs.append(int(best[len(best) // 2]) if gain.max() >= MIN_GAIN else None)
     return pa.table({"stratum": tally["stratum"][:1], "cutoffs": pa.array([cutoffs], pa.list_(pa.int32()))})
 
 
