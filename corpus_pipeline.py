@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmart.llm import bpe, mixing, quality, simhash, surrogates
-from growthmart.llm.jobs import DEFAULT_TOKENIZER, surrogate_key
+from growthmart.llm.jobs import DEFAULT_TOKENIZER
 from growthmart.llm.tokenizer import Tokenizer
 from growthmart.sources.scratch import staging_scope
 from growthmart.sources.zone import Zone
@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data. Every row stays, and one without any stays as it is."""
-    return surrogates.without_personal_data(docs, surrogate_key(spark))
+    return surrogates.without_personal_data(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def row_key() -> list[Column]:
     They are never null, and they tell rows apart even where ``doc_id`` is missing or shared by several texts.
     """
     return [
-        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key_id"),
+        F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64("doc_id", "text")).alias("key_id"),
         F.hash("text").alias("key_text"),
     ]
 

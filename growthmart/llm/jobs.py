@@ -6,19 +6,20 @@ compare two runs. The operators themselves return the real thing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthmart.llm import bpe, embeddings, mixing, quality, repeats, secret_scan, simhash, surrogates, warc
 from growthmart.llm.expressions import total
 from growthmart.llm.markov import RandomnessModel, labelled_samples
+from growthmart.llm.token_counts import TokenRollup, count_tokens, deleted, inserted
 from growthmart.llm.tokenizer import Tokenizer
 from growthmart.sources.scratch import scratch_folder, stage
 from growthmart.sources.zone import Zone
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# Spark hides settings with "secret" in their names from its logs.
-SURROGATE_SETTING = "spark.growthmart.surrogates.secret"
 
 
 def simhash_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -96,7 +97,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 200)
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document's text with surrogates for its personal data, and how many were put in."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    return surrogates.replace_personal_data(docs, surrogate_key(spark)).select(
+    return surrogates.replace_personal_data(docs).select(
         "doc_id",
         "text",
         F.size("replaced").cast("long").alias("n_replaced"),
@@ -104,9 +105,25 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def surrogate_key(spark: SparkSession) -> bytes | None:
-    """The key in the session's `SURROGATE_SETTING`, if any."""
-    return spark.conf.get(SURROGATE_SETTING, "").encode() or None
+def token_totals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    withdrawn_dir: str | None = None,
+    batch_id: str | None = None,
+    tokenizers: Sequence[str] = (DEFAULT_TOKENIZER,),
+) -> DataFrame:
+    """Add the documents' tokens to the totals kept in ``out_dir``, and return those by source, language and tokenizer.
+
+    The documents in ``withdrawn_dir``, deleted ones and the old versions of revised ones, are taken off.
+    A batch counts once however often it is run; it is known by its ``batch_id``, or else by its two folders.
+    """
+    loaded, rollup = [Tokenizer(path) for path in tokenizers], TokenRollup(Zone(spark, out_dir))
+    changes = inserted(count_tokens(_documents(spark, data_dir), loaded))
+    if withdrawn_dir:
+        changes = changes.unionByName(deleted(count_tokens(_documents(spark, withdrawn_dir), loaded)))
+    rollup.commit(changes, batch_id or f"{data_dir} for {withdrawn_dir}")
+    return rollup.totals()
 
 
 def _listed(spans: Column) -> Column:

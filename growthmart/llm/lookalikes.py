@@ -31,6 +31,9 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             drawn = [group and f"{draw.randrange(1, 16 ** min(len(group) + growth, 4)):x}" for group in groups]
             anywhere = int(ipaddress.ip_address(value)) ^ draw.getrandbits(112)
             return ipaddress.IPv6Address(anywhere if growth > 1 else ":".join([prefix, *drawn])).compressed
+        case "credential":
+            prefix = "AKIA" if value.startswith("AKIA") else ""
+            return prefix + _rekeyed(value.removeprefix(prefix) + "0" * growth, draw)
         case "card":
             body = value[0] + _scrambled(value[1:-1], draw)
             return f"{body}{-luhn_sum(body + '0') % 10}"
@@ -45,6 +48,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 def written_like(stand_in: str, mention: Mention, original: str) -> str:
     """A stand-in as this mention would have it: with its case, inflection, separators and script of digits."""
+    if mention.kind == "credential":
+        return stand_in
     if mention.kind in _NAMES:
         name = feminine(stand_in) if mention.value != original.lower() else stand_in
         return name.upper() if original.isupper() else name.capitalize()
@@ -59,6 +64,14 @@ def _in_digits_of(new: str, old: str) -> str:
     return chr(ord(old) - int(old) + int(new)) if old.isdecimal() and new.isdecimal() else new
 
 
+def _rekeyed(secret: str, draw: Random) -> str:
+    """Draw from the secret's whole alphabet, since even where its digits stand would help to guess it."""
+    letters = string.hexdigits if set(secret) <= set(string.hexdigits + "-") else string.ascii_letters + string.digits
+    classes = [test for test in (str.islower, str.isupper, str.isdigit) if any(map(test, secret))]
+    alphabet = [letter for letter in letters if any(test(letter) for test in classes)]
+    return "".join(draw.choice(alphabet) if character.isalnum() else character for character in secret)
+
+
 def _scrambled(text: str, draw: Random) -> str:
     return "".join(draw.choice(_alike(character)) for character in text)
 

@@ -1,4 +1,4 @@
-"""Finding personal data in a text: contacts, addresses, account numbers and names."""
+"""Finding personal data in a text: contacts, addresses, account numbers, credentials and names."""
 
 from __future__ import annotations
 
@@ -45,6 +45,11 @@ def _iban(text: str) -> str | None:
     return iban if iban_sum(iban := _bare(text)) == 1 else None
 
 
+def _credential(text: str) -> str | None:
+    """A plain word after "secret:" is more likely prose."""
+    return None if text.isalpha() and text[1:].islower() else text
+
+
 def _address(text: str) -> str | None:
     try:
         return ipaddress.ip_address(text).compressed
@@ -67,11 +72,14 @@ class Shape(NamedTuple):
 
 _COUNTRY_CODE = r"(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _OPENS, _CLOSES = r"(?<![\w+]|\d[.-])", r"(?!\w|[.-]\d)"
+_ASSIGNS = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
 _DIGITS = r"\p{Nd}\p{Nd}"
 
 # Where two shapes claim the same text, the earlier one has it.
 SHAPES = (
     Shape("email", "@", r"(?<!\w)\w[\w.+%-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24}(?!\w)", str.lower),
+    Shape("credential", f"(?i:{_ASSIGNS})", rf"(?i){_ASSIGNS}\K[a-z0-9+/_.=-]{{5,}}[a-z0-9=]", _credential),
+    Shape("credential", "AKIA", r"\bAKIA[A-Z0-9]{16,}", str),
     Shape("iban", "[A-Z][A-Z][0-9][0-9]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", _iban),
     Shape("national_id", "(?i:nik)[ :=]", r"(?i)\bnik[ :=]{1,4}\K\d{16}\b"),
     Shape("ssn", _DIGITS, rf"{_OPENS}\d{{3}}-\d\d-\d{{4}}{_CLOSES}"),

@@ -24,6 +24,8 @@ from growthmart.llm.personal_data import find_mentions
 from growthmart.operators.joins import lookup
 from growthmart.sources.scratch import stage
 
+# Spark hides settings with "secret" in their names from its logs.
+KEY_SETTING = "spark.growthmart.surrogates.secret"
 ATTEMPTS_PER_PASS = 4
 
 # Each slice compiles the detector's quick tests anew, so these are larger than usual.
@@ -37,12 +39,12 @@ _REWRITTEN = "text string, replaced array<struct<kind:string,start:int,end:int>>
 def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add or replace ``replaced``: their kinds and spans in the new text.
 
-    E-mail and IP addresses, phone, card, account and ID numbers and personal names are replaced. All mentions
-    of an entity get the same surrogate, each in its own spelling. No two entities share one, and none is a
-    real value found in the corpus. ``n_chars``, if present, is brought up to date.
+    E-mail and IP addresses, phone, card, account and ID numbers, credentials and personal names are replaced.
+    All mentions of an entity get the same surrogate, each in its own spelling. No two entities share one,
+    and none is a real value found in the corpus. ``n_chars``, if present, is brought up to date.
 
-    Give a secret ``key`` to draw the same first choices in several corpora. Without one it is derived from
-    all the values found, so reruns agree and only someone who knows every one of them can rebuild it.
+    Give a secret ``key``, here or as `KEY_SETTING`, to draw the same first choices in several corpora. Without
+    one it is derived from all the values found, so reruns agree and only who knows them all can rebuild it.
 
     Rows without personal data, null and empty texts included, come back unchanged. Every row is returned with
     its other columns, repeated or not, with an id or not.
@@ -79,7 +81,7 @@ def _rewritten(docs: DataFrame, key: bytes | None) -> DataFrame:
     texts = docs.select(*row_key(), F.make_valid_utf8("text").alias("text"))
     mentioned = stage(texts.mapInArrow(_list_entities, from_arrow_schema(_MENTIONED)))
     entities = stage(mentioned.select(_ENTITY).distinct())
-    key = key or _key_from(entities)
+    key = key or docs.sparkSession.conf.get(KEY_SETTING, "").encode() or _key_from(entities)
 
     displaced = stage(choose_surrogates(entities, key).where(F.col("attempt") > 0).drop("attempt"))
     choices = F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("choices")

@@ -18,7 +18,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,7 +124,7 @@ def _write_archive(folder: str, date: str, level: int, batches: Iterable[pa.Reco
     rows = (row for batch in sliced(batches, "payload", SLICE_BYTES) for row in zip(*map(python_values, batch.columns)))
     if (first := next(rows, None)) is None:
         return
-    system, place = _file_system(folder)
+    system, place = folders.in_arrow(folder)
     draft, final = f"{place}/.{uuid.uuid4().hex}.open", f"{place}/part-{TaskContext.get().partitionId():06d}.warc.gz"
     system.create_dir(place)
     with system.open_output_stream(draft, compression=None, buffer_size=SLICE_BYTES) as file:
@@ -157,7 +156,7 @@ def _page_record(
 def _read_ranges(split_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for path, size, start in (row.values() for batch in batches for row in batch.to_pylist()):
-        system, place = _file_system(path)
+        system, place = folders.in_arrow(path)
         with io.BufferedReader(system.open_input_file(place), SLICE_BYTES) as file:
             for record in Archive(file, size).records(start, start + split_bytes):
                 rows.append(_record_row(path, record))
@@ -178,8 +177,3 @@ def _record_row(path: str, record: Record) -> tuple:
     declared = re.fullmatch("SHA1:(?:([A-Z2-7]{32})|([0-9A-F]{40}))", fields.get("warc-payload-digest", "").upper())
     digest = declared and (base64.b32decode(declared[1]).hex() if declared[1] else declared[2].lower())
     return path, offset, end - offset, fields["warc-type"], fields, digest, headers, payload
-
-
-def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system and path for a URI as Hadoop spells it."""
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), "/:@"))

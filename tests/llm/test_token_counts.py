@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from growthmart import cli
+from growthmart.llm import jobs
 from growthmart.llm.token_counts import GROUP, TokenRollup, count_tokens, deleted, inserted, revised
 from growthmart.sources.zone import Zone
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns, words_of
@@ -63,3 +65,11 @@ def test_deleting_what_was_never_counted_changes_nothing(spark):
     with pytest.raises(ValueError, match="never counted"):
         rollup.commit(deleted(counts(spark, (1, "a b c"))), 2)
     assert rollup.totals().collect() == [("web", "en", "words", 1, 2)] and rollup.history().count() == 1
+
+
+def test_the_command_line_adds_a_folder_once_and_takes_off_what_it_revises(spark, tmp_path, out_dir):
+    for name, rows in {"all": [(1, "a b"), (2, "c")], "old": [(2, "c")], "new": [(2, "c d e")]}.items():
+        documents(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    for arguments in ([f"{tmp_path}/all"], [f"{tmp_path}/all"], [f"{tmp_path}/new", "--withdrawn-dir", f"{tmp_path}/old"]):
+        cli.main(["token_totals", *arguments, "--out-dir", out_dir, "--tokenizers"], cli.jobs_in(jobs))
+    assert TokenRollup(Zone(spark, out_dir)).totals().collect() == [("web", "en", "words", 2, 5)]
