@@ -25,7 +25,10 @@ def running_totals(numbers: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
 
-    return let(numbers, lambda given: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given)).cast("int")), given, widen))
+    def scan(given: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given)).cast("int")), given, widen)
+
+    return let(numbers, scan)
 
 
 def uniform(*key: Column) -> Column:

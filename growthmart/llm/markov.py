@@ -20,6 +20,7 @@ ALPHABET = string.ascii_lowercase + string.ascii_uppercase + string.digits + "+/
 # State 0 is the start of a token, and any character outside the alphabet.
 _STATES = len(ALPHABET) + 1
 _UNITS_PER_BIT = 100
+_PLAIN_WORD = r"(?<![A-Za-z0-9+/])(?:[A-Z]?[a-z]{3,}|[A-Z]{4,})(?![A-Za-z0-9+/])"
 
 # Words common in source code, so that a corpus of prose also teaches what identifiers look like.
 CODE_WORDS = """
@@ -73,14 +74,15 @@ def labelled_samples(docs: DataFrame, max_documents: int = 2000, per_document: i
     texts = docs.select(F.xxhash64("doc_id").alias("seed"), "text")
     drawn = hash_sample(texts, F.col("seed"), max_documents, texts.count()).repartition("seed")
     code_words = constant(CODE_WORDS, "array<string>")
-    own_words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/])(?:[A-Z]?[a-z]{3,}|[A-Z]{4,})(?![A-Za-z0-9+/])"), 0)
+    own_words = F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0)
 
     def pair(words: Column, number: Column) -> Column:
         seed = F.xxhash64("seed", number)
         ordinary = _identifier(F.when((number % 4 > 0) & (F.size(words) > 0), words).otherwise(code_words), seed)
         return F.struct(ordinary.alias("ordinary"), _random_string(seed).alias("random"))
 
-    pairs = let(own_words, lambda words: F.transform(F.sequence(F.lit(1), F.lit(per_document)), lambda n: pair(words, n)))
+    numbers = F.sequence(F.lit(1), F.lit(per_document))
+    pairs = let(own_words, lambda words: F.transform(numbers, lambda number: pair(words, number)))
     samples = drawn.select(F.inline(pairs)).unpivot([], ["ordinary", "random"], "kind", "token")
     return samples.select("token", (F.col("kind") == "random").alias("is_random"))
 
@@ -88,7 +90,11 @@ def labelled_samples(docs: DataFrame, max_documents: int = 2000, per_document: i
 def _transitions(token: Column) -> Column:
     """The number of each step from one state to the next."""
     states = F.transform(F.split(token, ""), lambda character: F.instr(F.lit(ALPHABET), character))
-    return let(states, lambda own: F.transform(own, lambda to, at: F.coalesce(F.get(own, at - 1), F.lit(0)) * _STATES + to))
+
+    def steps(own: Column) -> Column:
+        return F.transform(own, lambda state, at: F.coalesce(F.get(own, at - 1), F.lit(0)) * _STATES + state)
+
+    return let(states, steps)
 
 
 def _pick(choices: Column, seed: Column, draw: int) -> Column:

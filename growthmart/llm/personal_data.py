@@ -83,7 +83,7 @@ SHAPES = (
     Shape("iban", "[A-Z][A-Z][0-9][0-9]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", _iban),
     Shape("national_id", "(?i:nik)[ :=]", r"(?i)\bnik[ :=]{1,4}\K\d{16}\b"),
     Shape("ssn", _DIGITS, rf"{_OPENS}\d{{3}}-\d\d-\d{{4}}{_CLOSES}"),
-    Shape("card", _DIGITS, rf"{_OPENS}(?:\d{{13,19}}|\d{{4}}([ -])(?:\d{{4}}\1\d{{4}}|\d{{6}})\1\d{{4,5}}){_CLOSES}", _card),
+    Shape("card", _DIGITS, _OPENS + r"(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}|\d{6})\1\d{4,5})" + _CLOSES, _card),
     Shape("ipv4", r"[0-9]\.[0-9]", r"(?<!\w|\d\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.\d)", _address),
     Shape("ipv6", ":[0-9A-Fa-f]*:", r"(?i)(?<![\w:])[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}(?![\w:])", _address),
     Shape("phone", _DIGITS, rf"{_OPENS}(?:\+?1[ .-]?)?\K(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}{_CLOSES}"),

@@ -95,7 +95,9 @@ class TokenRollup:
         return True
 
     def _read(self, table: str, columns: str) -> DataFrame:
-        return self.zone.read(table) if self.zone.holds(table) else no_rows(self.zone.spark, StructType.fromDDL(columns))
+        if self.zone.holds(table):
+            return self.zone.read(table)
+        return no_rows(self.zone.spark, StructType.fromDDL(columns))
 
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:

@@ -149,8 +149,8 @@ def _page_record(
     }
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     if original:
-        return fields | {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:page:{original}:{digest.hex()}>"}, head
-    return fields, head + payload
+        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:page:{original}:{digest.hex()}>"}
+    return fields, head if original else head + payload
 
 
 def _read_ranges(split_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

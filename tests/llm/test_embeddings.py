@@ -39,7 +39,8 @@ def test_links_match_brute_force_across_cells_and_tiles(cluster, dimensions, cel
     draw = np.random.default_rng(dimensions)
     spread = unit_points(draw, 600, dimensions)
     points = [*spread, *(spread[0] + draw.normal(size=(400, dimensions)) * 0.05), *[spread[1]] * 200]
-    rows = [(int(own), point.tolist(), int(at % 7 == 0)) for at, (own, point) in enumerate(zip(draw.permutation(1200), points))]
+    ids = draw.permutation(len(points)).tolist()
+    rows = [(ids[at], point.tolist(), int(at % 7 == 0)) for at, point in enumerate(points)]
     found = near_duplicate_vectors(cluster.createDataFrame(rows, VECTORS), cell_size=cell_size)
     assert Counter(map(tuple, found.collect())) == plain_groups(rows)
 

@@ -27,7 +27,7 @@ def test_every_stage_s_decisions_take_effect_and_a_stopped_run_resumes(spark, sa
     assert set(distinct) < set(good)
     assert sorted(row.doc_id for row in distinct) == sorted({group for *_, group in plain_groups(good, 2)})
 
-    before, after = ({found for row in rows for found in re.findall(r"\S+@\S+", row.text)} for rows in (distinct, private))
+    before, after = (set(re.findall(r"\S+@\S+", " ".join(row.text for row in rows))) for rows in (distinct, private))
     assert len(private) == len(distinct) and len(after) == len(before) > 0 and not before & after
 
     words = Counter()

@@ -29,7 +29,7 @@ def plain_counts(text):
         "n_digits": len(re.findall("[0-9]", text)),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}),
+        "n_repeat_words": len({at + step for at, own in enumerate(windows) if seen[own] > 1 for step in range(3)}),
     }
 
 
@@ -98,7 +98,7 @@ def test_the_job_on_the_sample(spark, sample_dir):
     for row in sample_rows(sample_dir):
         found, expected = verdicts[row["doc_id"]].asDict(), plain_counts(row["text"])
         assert all(found[name] == expected[name] for name in found.keys() & expected.keys())
-        assert found["base_failed"] == (expected["n_words"] < 50 or 2 * expected["n_repeat_words"] > expected["n_words"])
+        assert found["base_failed"] == (expected["n_words"] < max(50, 2 * expected["n_repeat_words"]))
     judged = [(label["quality"], verdicts[label["doc_id"]]) for label in sample_rows(sample_dir, "labels")]
     outcomes = Counter((good, verdict.kept) for good, verdict in judged if not verdict.base_failed)
     assert outcomes[1, False] <= 0.02 * outcomes[1, True] and outcomes[0, False] > outcomes[0, True]

@@ -1,9 +1,9 @@
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
@@ -39,7 +39,7 @@ def assert_like_brute_force(docs, length, **options):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.binary(max_size=200) | st.lists(st.sampled_from([b"\0", b"ab" * 20, b"\xff"])).map(b"".join), st.integers(1, 300))
+@given(st.binary() | st.lists(st.sampled_from([b"\0", b"ab" * 20, b"\xff"])).map(b"".join), st.integers(1, 300))
 def test_suffixes_are_sorted_and_their_common_prefixes_right(text, limit):
     data = np.frombuffer(text, np.uint8)
     order = suffix_array(data)
@@ -80,7 +80,7 @@ def test_no_documents_give_no_rows(spark):
 def test_the_job_matches_brute_force_on_the_sample(spark, sample_dir):
     rows = sample_rows(sample_dir)
     expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(runs), sha256(kept).hexdigest())
         for row, (runs, kept) in zip(rows, plain_removal([row["text"] for row in rows], 200))
     ]
     assert sorted(jobs.repeated_passages(spark, sample_dir).collect()) == sorted(expected)

@@ -53,22 +53,26 @@ def test_the_model_adds_only_what_the_patterns_miss(spark, model):
     key, digest = "q8Zr3LxV0pT7mKc2Wn9YbHs4", "9f86d081884c7d659a2feaa0c55ad015"
     text = f"é getDefaultConnectionTimeout {key} token={digest}"
     spans = with_secrets(documents(spark, [(1, text)]), model).first().secrets
-    assert [(kind, text[start:end]) for kind, start, end in spans] == [("random", key), ("assign", digest), ("hex", digest)]
+    found = [(kind, text[start:end]) for kind, start, end in spans]
+    assert found == [("random", key), ("assign", digest), ("hex", digest)]
 
 
 def test_held_out_accuracy(spark, model):
     """The identifiers are the real names in Spark's own API, none of which the model has seen."""
     draw = random.Random(1)
-    letters = [string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase, "abcdef", string.ascii_letters + "+/"]
+    lower, upper = string.ascii_lowercase, string.ascii_uppercase
+    letters = [lower + upper, lower, upper, "abcdef", lower + upper + "+/"]
     keys = ["".join(draw.choices(draw.choice(letters) + string.digits, k=draw.randint(20, 44))) for _ in range(1000)]
-    names = {name for holder in (F, spark, spark.range(0), spark.sparkContext) for name in dir(holder) if len(name) >= 16}
+    holders = (F, spark, spark.range(0), spark.sparkContext)
+    names = {name for holder in holders for name in dir(holder) if len(name) >= 16}
     tokens = spark.createDataFrame([(key, True) for key in keys] + [(name, False) for name in names], ["token", "key"])
     flagged = dict(tokens.groupBy("key").agg(F.avg((model.bits(F.col("token")) >= 12).cast("int"))).collect())
     assert len(names) > 80 and flagged[True] >= 0.95 and flagged[False] <= 0.02
 
 
 def test_scores_are_the_ratio_of_the_counted_chances(spark):
-    samples = spark.createDataFrame([("a", True)] * 3 + [("b", False)] * 3 + [(None, True), ("a", None)], ["token", "is_random"])
+    rows = [("a", True)] * 3 + [("b", False)] * 3 + [(None, True), ("a", None)]
+    samples = spark.createDataFrame(rows, ["token", "is_random"])
     fitted = RandomnessModel.fit(samples, smoothing=1)
     assert spark.range(1).select([fitted.bits(F.lit(token)) for token in "abc"]).first() == (2, -2, 0)
 

@@ -10,7 +10,15 @@ import xxhash
 
 from growthmart.llm import jobs, simhash
 from growthmart.llm.vantage_trees import close_pairs, descend, grow_tree
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, smallest_reachable, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    documents,
+    odd_rows,
+    prose,
+    sample_rows,
+    smallest_reachable,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def plain_fingerprint(text):
@@ -89,4 +97,5 @@ def test_no_documents_give_no_groups(spark):
 
 def test_the_job_matches_brute_force_on_the_sample(spark, sample_dir):
     expected = plain_groups([(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)], 2)
-    assert sorted(jobs.simhash_groups(spark, sample_dir).collect()) == sorted((a, f"{b:016x}", c) for a, b, c in expected)
+    found = jobs.simhash_groups(spark, sample_dir).collect()
+    assert sorted(found) == sorted((doc_id, f"{bits:016x}", group) for doc_id, bits, group in expected)

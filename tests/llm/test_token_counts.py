@@ -25,7 +25,8 @@ def test_odd_rows_are_counted_by_every_tokenizer(spark):
     rollup.commit(inserted(count_tokens(docs, [ours(WORD_BPE), ours(BYTE_BPE)])), 1)
 
     texts = [row[1] for row in rows]
-    tokens = {"words": map(words_of, texts)} | {ours(name).version: library_ids(name, texts) for name in (WORD_BPE, BYTE_BPE)}
+    tokens = {ours(name).version: library_ids(name, texts) for name in (WORD_BPE, BYTE_BPE)}
+    tokens["words"] = map(words_of, texts)
     n_documents, n_tokens = Counter(), Counter()
     for version, lists in tokens.items():
         for (*_, lang, source), own in zip(rows, lists):
@@ -70,6 +71,7 @@ def test_deleting_what_was_never_counted_changes_nothing(spark):
 def test_the_command_line_adds_a_folder_once_and_takes_off_what_it_revises(spark, tmp_path, out_dir):
     for name, rows in {"all": [(1, "a b"), (2, "c")], "old": [(2, "c")], "new": [(2, "c d e")]}.items():
         documents(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
-    for arguments in ([f"{tmp_path}/all"], [f"{tmp_path}/all"], [f"{tmp_path}/new", "--withdrawn-dir", f"{tmp_path}/old"]):
+    revision = [f"{tmp_path}/new", "--withdrawn-dir", f"{tmp_path}/old"]
+    for arguments in ([f"{tmp_path}/all"], [f"{tmp_path}/all"], revision):
         cli.main(["token_totals", *arguments, "--out-dir", out_dir, "--tokenizers"], cli.jobs_in(jobs))
     assert TokenRollup(Zone(spark, out_dir)).totals().collect() == [("web", "en", "words", 2, 5)]
