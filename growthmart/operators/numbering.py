@@ -48,7 +48,8 @@ def sorted_by_id(rows: DataFrame, key: str, ids_like: DataFrame) -> DataFrame:
     steps = F.lit([1 << power for power in reversed(range(parts.bit_length()))])
 
     def bisect(part: Column, step: Column) -> Column:
-        return F.when(F.col(key) > F.get(constant(bounds, "array<double>"), part + step - 1), part + step).otherwise(part)
+        bound = F.get(constant(bounds, "array<double>"), part + step - 1)
+        return F.when(F.col(key) > bound, part + step).otherwise(part)
 
     dealt = rows.withColumn("_part", F.aggregate(steps, F.lit(0), bisect)).repartitionById(parts, "_part")
     return dealt.sortWithinPartitions(key).drop("_part")

@@ -50,7 +50,8 @@ def uploads_to_dashboard(
     deliveries.load_imports(imports, store)
     published = brought_up_to_date(store, site).snapshot()
     period = board.opening_month(published, year) or Period(year)
-    tables = board.write_sheets(published, boundaries, period, site.subzone("dashboard"), excluded_villages, label_order)
+    results = site.subzone("dashboard")
+    tables = board.write_sheets(published, boundaries, period, results, excluded_villages, label_order)
     opened = F.make_date(F.lit(period.year), F.lit(period.month), F.lit(1))
     return board.figures(tables).select(opened.alias("month_start"), "*").where(opened.isNotNull())
 

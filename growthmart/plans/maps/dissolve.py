@@ -44,7 +44,8 @@ def _edges(ring: str) -> Column:
         following = F.get(ring, at + 1)
         length = F.hypot(point["x"] - following["x"], point["y"] - following["y"])
         ends = [end[axis] for end in (F.least(point, following), F.greatest(point, following)) for axis in "xy"]
-        return F.when((length > 0) & (length < math.inf), F.struct(*[end.alias(name) for end, name in zip(ends, _EDGE)]))
+        named = [end.alias(name) for end, name in zip(ends, _EDGE)]
+        return F.when((length > 0) & (length < math.inf), F.struct(named))
 
     return F.inline(F.array_compact(F.transform(ring, edge)))
 

@@ -22,7 +22,10 @@ def boundary_shapefile_ingest(
 
     The sets are the rows of the table ``boundary_files``, or else the files under ``shapefile_dir``.
     """
-    ranges = read_ranges(spark, shapefile_dir) if shapefile_dir else cut_sets(Zone(spark, data_dir).read("boundary_files"))
+    if shapefile_dir:
+        ranges = read_ranges(spark, shapefile_dir)
+    else:
+        ranges = cut_sets(Zone(spark, data_dir).read("boundary_files"))
     boundaries, rejected = decode_layers(ranges)
     target = Zone(spark, out_dir)
     target.replace_all({"boundaries": boundaries, "rejected_layers": rejected})

@@ -66,7 +66,8 @@ def gather_in_parts(boundaries: DataFrame, outlines_per_part: int = OUTLINES_PER
     oversized = named.groupBy("name_4").count().where(F.col("count") > outlines_per_part).select("name_4")
     if not oversized.isEmpty():
         oversized = stage(oversized)
-        few, many = (lookup(parts, oversized, ["name_4"], how, spread_by=["gid_4"]) for how in ("left_anti", "left_semi"))
+        few = lookup(parts, oversized, ["name_4"], "left_anti", spread_by=["gid_4"])
+        many = lookup(parts, oversized, ["name_4"], "left_semi", spread_by=["gid_4"])
         numbered = number_rows(many, "number", ["name_4", "gid_4"])
         firsts = numbered.groupBy("name_4").agg(F.min("number").alias("first"))
         part = quotient(F.col("number") - F.col("first"), outlines_per_part).cast("int") + 1

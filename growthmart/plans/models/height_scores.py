@@ -52,7 +52,7 @@ def train(known: DataFrame) -> linear.Model:
         .agg(F.count("*").alias("rows"), *[F.avg(name).alias(name) for name in ("age_days", "tinggi", "known_score")])
     )
     if cells.isEmpty():
-        return linear.Model({linear.INTERCEPT: 0.0}, "not fitted for want of known scores; the growth standard's median")
+        return linear.Model({linear.INTERCEPT: 0.0}, "not fitted for want of known scores; the standard's median")
     features, label = _features(), F.col("known_score")
     estimator = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
     first = linear.fit(estimator, cells, features, label=label, weight=F.col("rows"))

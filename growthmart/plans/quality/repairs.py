@@ -33,8 +33,8 @@ def merge_duplicates(commit: Commit) -> DataFrame:
     clustered = lookup(measurements, clusters, ["balita_id"], "left", spread_by=["pengukuran_id"], unique=True)
 
     same = ["cluster_id", *READING_COLUMNS]
-    sets = clustered.groupBy(same).agg(F.min("pengukuran_id").alias("replaced_by"), F.count("cluster_id").alias("copies"))
-    repeated = stage(sets.where(F.col("copies") > 1))
+    first, copies = F.min("pengukuran_id").alias("replaced_by"), F.count("cluster_id").alias("copies")
+    repeated = stage(clustered.groupBy(same).agg(first, copies).where(F.col("copies") > 1))
     judged = stage(lookup(clustered, repeated, same, "left", spread_by=["pengukuran_id"], null_safe=True, unique=True))
     is_copy = (F.col("replaced_by") < F.col("pengukuran_id")).eqNullSafe(True)
     remaining = judged.where(~is_copy).withColumn("balita_id", F.coalesce("cluster_id", "balita_id"))
@@ -45,7 +45,7 @@ def merge_duplicates(commit: Commit) -> DataFrame:
         partial(commit.replace, "balita", children.join(retired, "balita_id", "left_anti")),
         partial(commit.append, "removed_children", children.join(retired, "balita_id")),
         partial(commit.replace, "pengukuran", remaining.select(measurements.columns)),
-        partial(commit.append, "removed_measurements", judged.where(is_copy).select(*measurements.columns, "replaced_by")),
+        partial(commit.append, "removed_measurements", judged.where(is_copy).drop("cluster_id", "copies")),
     )
     return remaining.fillna(1, ["copies"]).select(*measurements.columns, "copies")
 

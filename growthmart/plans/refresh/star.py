@@ -45,7 +45,8 @@ def labelled_facts(measurements: DataFrame, children: DataFrame) -> DataFrame:
 
 def fact_and_statuses(measurements: DataFrame, children: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``fact_gizi``, numbered in order of measurement id, and the ``dim_status`` that it points to."""
-    numbered = number_rows(sorted_by_id(labelled_facts(measurements, children), "pengukuran_id", measurements), "fact_id")
+    in_order = sorted_by_id(labelled_facts(measurements, children), "pengukuran_id", ids_like=measurements)
+    numbered = number_rows(in_order, "fact_id")
     statuses = dim_status(numbered)
     keyed = lookup(numbered.withColumnsRenamed(STATUS_OF), statuses, STATUSES, spread_by=["fact_id"], null_safe=True)
     return keyed.withColumn(MONTH, month_start("date_id")).select(SCHEMAS["fact_gizi"].names), statuses

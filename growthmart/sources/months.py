@@ -31,6 +31,11 @@ def in_months(months: Months) -> Column:
     return within | day.isNull() if None in months else within
 
 
+def without_months(rows: DataFrame, months: Months) -> DataFrame:
+    """The rows that were weighed in none of the months."""
+    return rows.where(~in_months(months).eqNullSafe(True)) if months else rows
+
+
 def month_folder(folder: str, month: str | None) -> str:
     """Where Spark writes a month within a folder."""
     return f"{folder}/{MONTH}={month or _UNDATED}"

@@ -34,9 +34,11 @@ from growthmart.schemas import MONTH, SCHEMAS, STORE_TABLES, WEIGHING_TABLES
 from growthmart.session import together
 from growthmart.sources import folders
 from growthmart.sources.csv_files import read_csv, write_csv
-from growthmart.sources.months import Months, in_months, mark_months, month_folder, months_in
+from growthmart.sources.months import Months, in_months, mark_months, month_folder, months_in, without_months
 from growthmart.sources.scratch import scratch_folder
 
+_WHOLE = (".replace", ".link")
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the planner knows to be empty."""
@@ -84,27 +86,10 @@ class Zone:
     def read(self, table: str, months: Months | None = None) -> DataFrame:
         """The table as it stands now, or just some ``months`` of weighing. Later commits don't change the frame."""
         current = self.current_folders(table)
-        layers, amended, paths = [], set(), []
-
-        def add_layer(rows: DataFrame) -> None:
-            layers.append(rows.where(~in_months(amended).eqNullSafe(True)) if amended else rows)
-
-        for folder in reversed(current):
-            amends = folder.endswith(".amend")
-            held = months_in(self.spark, folder) if amends or amended or months is not None else None
-            if held:
-                wanted = held - amended if months is None else held.intersection(months) - amended
-                paths += [month_folder(folder, month) for month in wanted]
-            elif amended:
-                add_layer(self.read_folders(table, [folder]))
-            else:
-                paths.append(folder)
-            amended |= held if amends else set()
-        if current:
-            layers.append(self.read_folders(table, sorted(paths)) if paths else no_rows(self.spark, self.schemas[table]))
-        if not (current and current[0].endswith(".replace")):
-            if (original := self._handed_over(table, months)) is not None:
-                add_layer(original)
+        layers, amended = self._written(table, current, months) if current else ([], set())
+        is_replaced = bool(current) and current[0].endswith(_WHOLE)
+        if not is_replaced and (original := self._handed_over(table, months)) is not None:
+            layers.append(without_months(original, amended))
         if not layers:
             raise FileNotFoundError(f"there is no table {table!r} in {self.root}")
         rows = reduce(DataFrame.unionByName, reversed(layers))
@@ -151,7 +136,7 @@ class Zone:
         """The committed folders that make up the table, oldest first, from its last replacement on."""
         current: list[str] = []
         for folder in self._committed(table):
-            current = [folder] if folder.endswith((".replace", ".link")) else [*current, folder]
+            current = [folder] if folder.endswith(_WHOLE) else [*current, folder]
         return [folders.read_note(self.spark, path) if path.endswith(".link") else path for path in current]
 
     def arrivals(self, table: str) -> list[str]:
@@ -171,7 +156,7 @@ class Zone:
 
     def last_replaced(self, table: str) -> int:
         """The number of the commit that last replaced the table; 0 if rows were only ever appended."""
-        return max((_number(path) for path in self._committed(table) if path.endswith((".replace", ".link"))), default=0)
+        return max((_number(path) for path in self._committed(table) if path.endswith(_WHOLE)), default=0)
 
     def stale_folders(self, table: str) -> list[str]:
         """Replaced and abandoned folders, which a retention policy may remove after a job has finished."""
@@ -183,6 +168,23 @@ class Zone:
         """Read some of a table's folders, with its schema if that is known."""
         return self._load(table, paths, recursiveFileLookup=table in WEIGHING_TABLES)
 
+    def _written(self, table: str, current: list[str], months: Months | None) -> tuple[list[DataFrame], Months]:
+        """What still stands of the ``current`` folders, read by month folder where that helps, and what was amended."""
+        layers, paths, amended = [], [], set()
+        for folder in reversed(current):
+            amends = folder.endswith(".amend")
+            held = months_in(self.spark, folder) if amends or amended or months is not None else set()
+            if held:
+                paths += [month_folder(folder, month) for month in held - amended if months is None or month in months]
+            elif amended:
+                layers.append(without_months(self.read_folders(table, [folder]), amended))
+            else:
+                paths.append(folder)
+            if amends:
+                amended |= held
+        layers.append(self.read_folders(table, sorted(paths)) if paths else no_rows(self.spark, self.schemas[table]))
+        return layers, amended
+
     def _load(self, table: str, paths: list[str], **options: bool) -> DataFrame:
         schema = self.schemas.get(table)
         if self.file_format == "csv":

@@ -17,7 +17,7 @@ from growthmart.plans.refresh.cleaning import clean_measurements
 from growthmart.plans.refresh.star import labelled_facts
 from growthmart.plans.uploads import records
 from growthmart.plans.uploads.reports import records_by_centre
-from growthmart.schemas import REGISTER_COLUMNS, SCORES, WEIGHED_ON
+from growthmart.schemas import SCORES, WEIGHED_ON
 from growthmart.sources.months import months_of
 from growthmart.sources.updatable import KeyedTable
 from growthmart.sources.zone import Commit, Zone

@@ -19,7 +19,7 @@ def test_options_are_the_typed_parameters_of_the_job():
     parse = cli.build_parser().parse_args
     assert parse(["date_set_prevalence", "in", "--first-day", "2020-01-31"]).first_day == date(2020, 1, 31)
     assert parse(["stunting_risk_model", "in", "--no-retrain"]).retrain is False
-    assert parse(["dashboard_tables", "in", "--label-order", '{"tb_u": ["Pendek"]}']).label_order == {"tb_u": ["Pendek"]}
+    assert parse(["dashboard_tables", "in", "--label-order", '{"tb_u": ["A"]}']).label_order == {"tb_u": ["A"]}
     with pytest.raises(SystemExit):
         parse(["indicator_cards", "in", "--year", "last"])
 

@@ -80,7 +80,7 @@ def store_since(folder, first_day, target, **later):
     return write_tables(target, **store)
 
 
-def test_a_site_in_its_first_year_gets_a_fitted_risk_that_owes_nothing_to_the_next(spark, sample_dir, tmp_path, out_dir):
+def test_a_new_site_gets_a_fitted_risk_that_owes_nothing_to_the_next_year(spark, sample_dir, tmp_path, out_dir):
     scored = models.stunting_risk_model(spark, store_since(sample_dir, date(2022, 1, 1), tmp_path / "real"), out_dir)
     assert Zone(spark, f"{out_dir}/models").read("stunting_risk").first().basis.startswith("fitted on")
     known = scored.toArrow().drop_null()
@@ -88,7 +88,8 @@ def test_a_site_in_its_first_year_gets_a_fitted_risk_that_owes_nothing_to_the_ne
     assert area_under_roc(risk, outcomes) > area_under_roc(-last_score, outcomes) - 0.02
     assert risk.mean() == pytest.approx(outcomes.mean(), abs=0.1)
     famine = store_since(sample_dir, date(2022, 1, 1), tmp_path / "altered", zs_tb_u=-4.0)
-    assert_same_rows(*[rows_of(each.select("balita_id", "risk")) for each in (scored, models.stunting_risk_model(spark, famine))])
+    for_famine = models.stunting_risk_model(spark, famine)
+    assert_same_rows(*[rows_of(each.select("balita_id", "risk")) for each in (scored, for_famine)])
 
 
 def test_without_any_example_risk_follows_the_prevalence_and_the_model_says_so(spark, tmp_path, out_dir):

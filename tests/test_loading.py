@@ -68,7 +68,8 @@ def test_the_lossless_load_keeps_every_child_and_ignores_rows_sent_again(spark,
         "two spellings": [0, 2, 4],
     }
     loaded = stored_ids(spark, out_dir)
-    assert {row[1:] for row in jobs.register_lossless_load(spark, data_dir, out_dir).collect()} == {(1, 0, 0), (2, 0, 0)}
+    replayed = jobs.register_lossless_load(spark, data_dir, out_dir)
+    assert {row[1:] for row in replayed.collect()} == {(1, 0, 0), (2, 0, 0)}
     jobs.register_lossless_load(spark, write_tables(tmp_path / "resent", dataset=DELIVERY * 2), out_dir)
     assert stored_ids(spark, out_dir) == loaded
     assert Zone(spark, out_dir).read("quarantine").count() == 1

@@ -246,6 +246,6 @@ def test_medians_of_unrounded_values_survive_finer_histograms(cluster, monkeypat
     monkeypatch.setattr(medians, "TASK_BYTES", 0)
     dice = Random(5)
     groups = {"narrow": [3 + dice.random() / 1e6 for _ in range(2000)], "apart": [-1e300, 5.0], None: [1.0, 2.0, 2.0]}
-    rows = frame(cluster, [(key, value) for key, values in groups.items() for value in values], "key string, value double")
+    rows = frame(cluster, [(key, value) for key in groups for value in groups[key]], "key string, value double")
     found = dict(binned_medians(rows, ["key"], "value").collect())
     assert found == {key: statistics.median(values) for key, values in groups.items()}

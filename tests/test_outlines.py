@@ -25,12 +25,14 @@ def edges_of(geom):
 
 def test_borders_are_the_edges_that_occur_an_odd_number_of_times(spark, sample_dir, empty_dir):
     villages = defaultdict(list)
-    for row, (kind, code) in product(read_rows(sample_dir, "boundaries"), [("district", "gid_3"), ("regency", "gid_2")]):
+    kinds = [("district", "gid_3"), ("regency", "gid_2")]
+    for row, (kind, code) in product(read_rows(sample_dir, "boundaries"), kinds):
         villages[kind, row[code]].append(row["geom"])
     for area in rows_of(jobs.district_regency_outlines(spark, sample_dir)):
         own = villages.pop((area["area_kind"], area["gid"]))
         border = [edge for edge, times in Counter(edge for geom in own for edge in edges_of(geom)).items() if times % 2]
-        assert (area["villages"], area["edges"], sorted(edges_of(area["geom"]))) == (len(own), len(border), sorted(border))
+        assert (area["villages"], area["edges"]) == (len(own), len(border))
+        assert sorted(edges_of(area["geom"])) == sorted(border)
         assert area["perimeter"] == pytest.approx(sum(math.dist(*edge) for edge in border))
     assert all(code is None for _, code in villages)
     assert jobs.district_regency_outlines(spark, empty_dir).isEmpty()
@@ -41,7 +43,8 @@ def test_a_lake_is_a_hole_and_its_island_a_polygon(spark, tmp_path):
     villages = [{"gid_4": str(at), "gid_3": "lake", "geom": [[square(*at)]]} for at in land]
     broken = [[square(0, 0)[:-1], None, [None, {"x": math.nan, "y": 0.0}, {"x": None, "y": 1.0}]], None]
     villages += [{"gid_4": "a", "gid_3": "blank"}, {"gid_4": "b", "gid_3": "broken", "geom": broken}]
-    areas = {row["gid"]: row for row in rows_of(jobs.district_regency_outlines(spark, write_tables(tmp_path, boundaries=villages)))}
+    dissolved = jobs.district_regency_outlines(spark, write_tables(tmp_path, boundaries=villages))
+    areas = {row["gid"]: row for row in rows_of(dissolved)}
     assert [[len(ring) - 1 for ring in polygon] for polygon in areas["lake"]["geom"]] == [[20, 12], [4]]
     assert [areas["blank"][name] for name in ("villages", "edges", "perimeter", "geom")] == [1, 0, 0, []]
     assert len(areas) == 3

@@ -39,7 +39,9 @@ def test_written_ages_fill_missing_dates_and_dispute_wrong_ones(spark, tmp_path,
     """A year is 366 days when rounded up, and a month 31. The third child's two ages disagree."""
     year, month, new_year = "1 Tahun - 0 Bulan - 0 Hari", "0 Tahun - 1 Bulan - 0 Hari", date(2022, 1, 2)
     rows = [(1, year, new_year), (1, month, None), (2, year, new_year), (3, year, new_year), (3, month, new_year)]
-    weighings = [measurement(n, who, usia_saat_ukur=age, tanggal_pengukuran=day) for n, (who, age, day) in enumerate(rows)]
+    weighings = [
+        measurement(n, who, usia_saat_ukur=age, tanggal_pengukuran=day) for n, (who, age, day) in enumerate(rows)
+    ]
     children = [child(1), child(2, tgl_lahir=date(2020, 1, 1)), child(3)]
     data_dir, store = write_tables(tmp_path / "in", balita=children, pengukuran=weighings), Zone(spark, out_dir)
 

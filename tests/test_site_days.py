@@ -49,7 +49,7 @@ SECOND = [
 
 
 def upload(file_id, records):
-    return dict(file_id=file_id, file_name="register.csv", received_on=date(2023, 1, file_id), content=register_csv(records))
+    return dict(file_id=file_id, received_on=date(2023, 1, file_id), content=register_csv(records))
 
 
 def sheet(figures, name, metric=None, value="figure"):
@@ -57,7 +57,7 @@ def sheet(figures, name, metric=None, value="figure"):
     return {row["member"] if metric else row["metric"]: row[value] for row in chosen}
 
 
-@pytest.mark.parametrize(("later", "sizes", "facts"), [(FIRST, [3, 3, 10], 6), (SECOND, [4, 5, 13], 10)], ids=["same", "new"])
+@pytest.mark.parametrize(("later", "sizes", "facts"), [(FIRST, [3, 3, 10], 6), (SECOND, [4, 5, 13], 10)])
 def test_a_second_delivery(spark, tmp_path, out_dir, later, sizes, facts):
     for day, rows in enumerate([FIRST, later], start=1):
         delivery = [row | {"received_on": date(2023, 1, day)} for row in rows]

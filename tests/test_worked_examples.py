@@ -56,7 +56,11 @@ SMOOTHED = 2100 / 41 + (50 - 2100 / 41) * (20 / 21) ** 10
 
 # For each job: the rows to look at, the columns, and their values.
 EXPECTED = {
-    "clean_locations": ("lokasi_id IN (2, 3)", "desa_kel posyandu", [("Desa Satu", "Mawar 1"), ("Desa Dua", "Tidak Diketahui")]),
+    "clean_locations": (
+        "lokasi_id IN (2, 3)",
+        "desa_kel posyandu",
+        [("Desa Satu", "Mawar 1"), ("Desa Dua", "Tidak Diketahui")],
+    ),
     "clean_measurements": (
         ALL,
         "pengukuran_id bb_u tb_u bb_tb",
@@ -68,26 +72,70 @@ EXPECTED = {
             (6, NORMAL, "Normal", "Gizi Baik"),
         ],
     ),
-    "build_fact_gizi": (ALL, "fact_id pengukuran_id lokasi_id jumlahkasus", [(1, 1, 1, 1), (2, 3, 1, 2), (3, 4, 1, 1), (4, 5, 3, 1)]),
+    "build_fact_gizi": (
+        ALL,
+        "fact_id pengukuran_id lokasi_id jumlahkasus",
+        [(1, 1, 1, 1), (2, 3, 1, 2), (3, 4, 1, 1), (4, 5, 3, 1)],
+    ),
     "build_dim_status": (ALL, "bb_tb_status", [("Gizi Kurang",), ("Gizi Buruk",), ("Gizi Baik",), (None,)]),
     "build_dim_date": (ALL, "date_id month sort_position", [(AUG5, 8, 1), (SEP5, 9, 2), (OCT5, 10, 3), (NOV5, 11, 4)]),
     "build_dim_pengukuran": (ALL, "pengukuran_id zs_bb_tb", [(1, -2.5), (3, -3.5), (4, 0.0), (5, None), (6, 0.0)]),
-    "extract_snapshot": ("column_name IN ('nik', 'zs_bb_tb')", "row_count filled distinct_values total_chars", [(3, 3, 2, 12), (7, 6, 3, None)]),
+    "extract_snapshot": (
+        "column_name IN ('nik', 'zs_bb_tb')",
+        "row_count filled distinct_values total_chars",
+        [(3, 3, 2, 12), (7, 6, 3, None)],
+    ),
     "register_to_trend": (STUNTING, "month_start cases measured", [(AUG, 0, 2), (SEP, 2, 2), (OCT, 0, 2)]),
-    "indicator_cards": (ALL, "indicator cases measured", [("stunting", 1, 2), ("wasting", 0, 1), ("underweight", 0, 2), ("overweight", 1, 2)]),
-    "monthly_trend": (ALL, "month_start stunting_text wasting_rate", [(AUG, "0.00%", 100.0), (SEP, "100.00%", 100.0), (OCT, "50.00%", 0.0)]),
+    "indicator_cards": (
+        ALL,
+        "indicator cases measured",
+        [("stunting", 1, 2), ("wasting", 0, 1), ("underweight", 0, 2), ("overweight", 1, 2)],
+    ),
+    "monthly_trend": (
+        ALL,
+        "month_start stunting_text wasting_rate",
+        [(AUG, "0.00%", 100.0), (SEP, "100.00%", 100.0), (OCT, "50.00%", 0.0)],
+    ),
     "measurements_by_village": (ALL, "desa_kel measurements sort_position", [("Desa Dua", 1, 1), ("Desa Satu", 1, 2)]),
-    "prevalence_by_village": ("indicator = 'wasting'", "desa_kel measured rate", [("Desa Satu", 1, 0.0), ("Desa Dua", 0, None)]),
+    "prevalence_by_village": (
+        "indicator = 'wasting'",
+        "desa_kel measured rate",
+        [("Desa Satu", 1, 0.0), ("Desa Dua", 0, None)],
+    ),
     "children_by_sex": (ALL, "jk children", [("L", 1), ("P", 1)]),
-    "status_label_counts": ("index_name = 'bb_tb'", "status_label scored sort_position", [(None, 0, 1), ("Gizi Baik", 1, 2)]),
+    "status_label_counts": (
+        "index_name = 'bb_tb'",
+        "status_label scored sort_position",
+        [(None, 0, 1), ("Gizi Baik", 1, 2)],
+    ),
     "period_choices": (ALL, "year month is_latest", [(2022, 8, False), (2022, 9, False), (2022, 10, True)]),
-    "latest_month_cards": ("cases > 0", "month indicator verdict", [(10, "stunting", "above"), (10, "overweight", "above")]),
-    "date_set_prevalence": (ALL, "desa_kel in_set facts stunting_rate", [("Desa Satu", True, 3, 200 / 3), ("Desa Dua", True, 1, 0.0)]),
-    "period_filter_cube": ("desa_kel = 'Desa Satu' AND year IS NULL", "month facts children", [(None, 3, 1), (8, 1, 1), (9, 1, 1), (10, 1, 1)]),
-    "boundary_centroids": (ALL, "gid_4 points area lon lat", [("A", 5, 4.0, 1.0, 1.0), ("B", 5, 4.0, 3.0, 1.0), ("C", 0, 0.0, None, None)]),
+    "latest_month_cards": (
+        "cases > 0",
+        "month indicator verdict",
+        [(10, "stunting", "above"), (10, "overweight", "above")],
+    ),
+    "date_set_prevalence": (
+        ALL,
+        "desa_kel in_set facts stunting_rate",
+        [("Desa Satu", True, 3, 200 / 3), ("Desa Dua", True, 1, 0.0)],
+    ),
+    "period_filter_cube": (
+        "desa_kel = 'Desa Satu' AND year IS NULL",
+        "month facts children",
+        [(None, 3, 1), (8, 1, 1), (9, 1, 1), (10, 1, 1)],
+    ),
+    "boundary_centroids": (
+        ALL,
+        "gid_4 points area lon lat",
+        [("A", 5, 4.0, 1.0, 1.0), ("B", 5, 4.0, 3.0, 1.0), ("C", 0, 0.0, None, None)],
+    ),
     "village_geometry_collect": ("name_4 > 'Desa Dua'", "outlines geom", [(1, [[square(0, 0, 2)]]), (1, [])]),
     "district_regency_outlines": (ALL, "gid villages edges perimeter", [("D", 3, 6, 12.0), ("R", 3, 6, 12.0)]),
-    "boundary_match_audit": (ALL, "desa_kel verdict", [("Desa Satu", "unique"), ("Desa Dua", "unique"), ("Desa Tiga", "unmatched")]),
+    "boundary_match_audit": (
+        ALL,
+        "desa_kel verdict",
+        [("Desa Satu", "unique"), ("Desa Dua", "unique"), ("Desa Tiga", "unmatched")],
+    ),
     "boundary_name_suggestions": (ALL, "desa_kel gid_4 edits", [("Desa Tiga", "C", 1)]),
     "prevalence_map_by_hierarchy": (ALL, "gid_4 facts stunting_rate", [("A", 1, 100.0), ("B", 1, 0.0), ("C", 0, None)]),
     "stunting_hotspots": (ALL, "gid_4 rate hotspot_id villages", [("A", 200 / 3, "A", 1)]),
@@ -97,40 +145,96 @@ EXPECTED = {
         "month_start no_date no_weight no_child facts labels_filled",
         [(None, 1, 0, 0, 0, 0), (AUG, 0, 0, 0, 1, 3), (SEP, 0, 1, 0, 1, 3), (OCT, 0, 0, 0, 2, 4), (NOV, 0, 0, 1, 0, 0)],
     ),
-    "conflicting_readings": (ALL, "tanggal_pengukuran row_count versions min_berat last_pengukuran_id", [(SEP5, 2, 2, 9.0, 3)]),
-    "label_score_crosstab": ("index_name = 'bb_u'", "supplied_label band facts agrees", [(None, NORMAL, 3, None), ("Kurang", "Risiko Lebih", 1, False)]),
+    "conflicting_readings": (
+        ALL,
+        "tanggal_pengukuran row_count versions min_berat last_pengukuran_id",
+        [(SEP5, 2, 2, 9.0, 3)],
+    ),
+    "label_score_crosstab": (
+        "index_name = 'bb_u'",
+        "supplied_label band facts agrees",
+        [(None, NORMAL, 3, None), ("Kurang", "Risiko Lebih", 1, False)],
+    ),
     "implausible_measurements": (ALL, "pengukuran_id flag", [(4, "shrunk"), (5, "extreme_score")]),
     "duplicate_nik_report": (ALL, "nik children spellings locations measurements surplus", [("0002", 2, 2, 2, 2, 0)]),
     "child_identity_clusters": (ALL, "balita_id cluster_id cluster_size", [(1, 1, 1), (2, 2, 2), (3, 2, 2)]),
     "location_variant_merge": (ALL, "lokasi_id merged_id children_after", [(1, 1, 2), (2, 1, 0), (3, 3, 1), (4, 4, 0)]),
-    "delivery_lag_by_centre": (ALL, "received_month row_count late mean_lag_days max_lag_days", [(OCT, 3, 1, 91 / 3, 61)]),
+    "delivery_lag_by_centre": (
+        ALL,
+        "received_month row_count late mean_lag_days max_lag_days",
+        [(OCT, 3, 1, 91 / 3, 61)],
+    ),
     "star_integrity_audit": (
+        "facts_unresolved = 0",
+        "dimension unused_rows",
+        [("dim_pengukuran", 1), ("dim_balita", 1), ("dim_lokasi", 2), ("dim_status", 0), ("dim_date", 1)],
+    ),
+    "positional_key_drift": (
         ALL,
-        "dimension unused_rows facts_unresolved",
-        [("dim_pengukuran", 1, 0), ("dim_balita", 1, 0), ("dim_lokasi", 2, 0), ("dim_status", 0, 0), ("dim_date", 1, 0)],
+        "month_start mismatched rate rate_by_position",
+        [(AUG, 0, 0.0, 0.0), (SEP, 1, 100.0, 100.0), (OCT, 2, 50.0, 0.0)],
     ),
-    "positional_key_drift": (ALL, "month_start mismatched rate rate_by_position", [(AUG, 0, 0.0, 0.0), (SEP, 1, 100.0, 100.0), (OCT, 2, 50.0, 0.0)]),
     "prevalence_rollup": (
         "month(month_start) = 10 AND area_level IN (0, 5)",
         "desa_kel children stunting_rate",
         [(None, 2, 50.0), ("Desa Satu", 1, 100.0), ("Desa Dua", 1, 0.0)],
     ),
-    "prevalence_by_age_sex": (ALL, "age_group jk facts stunting_rate", [("6-11", "P", 2, 50.0), ("12-23", "P", 1, 100.0), ("24-35", "L", 1, 0.0)]),
+    "prevalence_by_age_sex": (
+        ALL,
+        "age_group jk facts stunting_rate",
+        [("6-11", "P", 2, 50.0), ("12-23", "P", 1, 100.0), ("24-35", "L", 1, 0.0)],
+    ),
     "case_count_distribution": (ALL, "lokasi_id jumlahkasus share", [(1, 1, 200 / 3), (1, 2, 100 / 3), (3, 1, 100.0)]),
-    "trend_year_over_year": (STUNTING, "month_start rate_year_before rate_12_months", [(AUG, None, 0.0), (SEP, None, 50.0), (OCT, None, 50.0)]),
-    "score_medians_by_district": (ALL, "score_name scored median_score", [("zs_bb_u", 3, 0.0), ("zs_tb_u", 4, -1.75), ("zs_bb_tb", 3, -2.5)]),
-    "weighing_coverage": ("month(month_start) = 10", "lokasi_id due coverage", [(1, 1, 100.0), (2, 1, 0.0), (3, 1, 100.0)]),
+    "trend_year_over_year": (
+        STUNTING,
+        "month_start rate_year_before rate_12_months",
+        [(AUG, None, 0.0), (SEP, None, 50.0), (OCT, None, 50.0)],
+    ),
+    "score_medians_by_district": (
+        ALL,
+        "score_name scored median_score",
+        [("zs_bb_u", 3, 0.0), ("zs_tb_u", 4, -1.75), ("zs_bb_tb", 3, -2.5)],
+    ),
+    "weighing_coverage": (
+        "month(month_start) = 10",
+        "lokasi_id due coverage",
+        [(1, 1, 100.0), (2, 1, 0.0), (3, 1, 100.0)],
+    ),
     "child_level_prevalence": (STUNTING, "month_start cases measured", [(AUG, 0, 1), (SEP, 1, 1), (OCT, 1, 2)]),
-    "stunting_by_birth_weight": (ALL, "birth_year weight_group children ever_stunted", [(2021, "low", 1, 1), (2020, "normal", 1, 0)]),
-    "child_latest_status": (ALL, "balita_id facts first_date berat tb_u", [(1, 3, AUG5, 8.5, "Pendek"), (2, 1, OCT5, 12.0, "Normal"), (3, 0, None, None, None)]),
-    "status_transitions": ("index_name = 'bb_tb'", "from_band to_band share", [("Gizi Kurang", "Gizi Buruk", 100.0), ("Gizi Buruk", "Gizi Baik", 100.0)]),
+    "stunting_by_birth_weight": (
+        ALL,
+        "birth_year weight_group children ever_stunted",
+        [(2021, "low", 1, 1), (2020, "normal", 1, 0)],
+    ),
+    "child_latest_status": (
+        ALL,
+        "balita_id facts first_date berat tb_u",
+        [(1, 3, AUG5, 8.5, "Pendek"), (2, 1, OCT5, 12.0, "Normal"), (3, 0, None, None, None)],
+    ),
+    "status_transitions": (
+        "index_name = 'bb_tb'",
+        "from_band to_band share",
+        [("Gizi Kurang", "Gizi Buruk", 100.0), ("Gizi Buruk", "Gizi Baik", 100.0)],
+    ),
     "growth_faltering": (ALL, "balita_id month_start berat berat_1_before berat_2_before", [(1, OCT, 8.5, 9.0, 9.0)]),
     "wasting_episodes": (ALL, "first_date last_date facts lowest_score recovered_on", [(AUG5, SEP5, 2, -3.5, OCT5)]),
     "overdue_children": (ALL, "balita_id last_date days_unseen as_of", [(3, None, 308, NOV5)]),
-    "child_location_history": (ALL, "desa_kel valid_from valid_to visit_days", [("DESA SATU", AUG5, OCT5, 2), ("DESA DUA", OCT5, None, 1)]),
+    "child_location_history": (
+        ALL,
+        "desa_kel valid_from valid_to visit_days",
+        [("DESA SATU", AUG5, OCT5, 2), ("DESA DUA", OCT5, None, 1)],
+    ),
     "stream_fact_append": (ALL, "pengukuran_id lokasi_id jumlahkasus", [(1, 1, 1), (3, 1, 2), (4, 1, 1), (5, 3, 1)]),
-    "stream_register_dedup": (ALL, "tanggal_pengukuran first_received copies", [(day, OCT5, 1) for day in (AUG5, SEP5, OCT5)]),
-    "stream_village_prevalence": (f"{STUNTING} AND off_target", "desa_kel month_start", [("Desa Satu", SEP), ("Desa Satu", OCT)]),
+    "stream_register_dedup": (
+        ALL,
+        "tanggal_pengukuran first_received copies",
+        [(day, OCT5, 1) for day in (AUG5, SEP5, OCT5)],
+    ),
+    "stream_village_prevalence": (
+        f"{STUNTING} AND off_target",
+        "desa_kel month_start",
+        [("Desa Satu", SEP), ("Desa Satu", OCT)],
+    ),
 }
 
 
@@ -159,14 +263,16 @@ def test_rankings_need_thirty_weighings_and_streaks_three_months(spark, tmp_path
     weighings = [measurement(n, tanggal_pengukuran=days[n % 3], zs_tb_u=-3.0 * (n < 6)) for n in range(30)]
     weighings += [measurement(n, 2, tanggal_pengukuran=days[n % 2], zs_tb_u=-3.0) for n in range(30, 50)]
     folder = write_tables(tmp_path, **SITE | {"pengukuran": weighings})
-    assert [row[4:] for row in JOBS["worst_villages_by_regency"](spark, folder).collect()] == [("Desa Satu", 6, 30, 20, 1)]
-    assert [row[3:] for row in JOBS["target_miss_streaks"](spark, folder).collect()] == [("Desa Satu", "stunting", AUG, OCT, 3)]
+    worst, streaks = (JOBS[name](spark, folder) for name in ("worst_villages_by_regency", "target_miss_streaks"))
+    assert [row[4:] for row in worst.collect()] == [("Desa Satu", 6, 30, 20, 1)]
+    assert [row[3:] for row in streaks.collect()] == [("Desa Satu", "stunting", AUG, OCT, 3)]
 
 
 @pytest.mark.parametrize("mistyped", [date(2024, 3, 5), date(2032, 9, 5)])
 def test_one_mistyped_date_leaves_the_overdue_list_as_it_is(spark, sample_dir, tmp_path, mistyped):
     store = {table: read_rows(sample_dir, table) for table in ("balita", "pengukuran")}
     store["pengukuran"].append(measurement(-1, store["balita"][0]["balita_id"], tanggal_pengukuran=mistyped))
-    before, after = (rows_of(JOBS["overdue_children"](spark, at)) for at in (sample_dir, write_tables(tmp_path, **store)))
+    altered = write_tables(tmp_path, **store)
+    before, after = (rows_of(JOBS["overdue_children"](spark, folder)) for folder in (sample_dir, altered))
     assert before
     assert_same_rows(after, before)
