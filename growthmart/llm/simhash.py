@@ -21,7 +21,7 @@ from xxhash import xxh64_digest
 from growthmart.llm.batches import SLICE_BYTES, python_values, with_computed
 from growthmart.llm.documents import KEY, hash_sample, keyed, row_key
 from growthmart.llm.linking import Forest, with_leaders
-from growthmart.llm.vantage_trees import BITS, Split, close_pairs, descend, grow_tree
+from growthmart.llm.vantage_trees import BITS, VantageTree, close_pairs, descend, grow_tree
 from growthmart.operators.joins import lookup
 from growthmart.sources.scratch import stage
 
@@ -120,12 +120,10 @@ def _groups(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     return with_leaders(nodes, close_links(nodes, max_distance, shard_size))
 
 
-def _deal(tree: Split | int, reach: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        nodes = batch["node"].to_numpy()
-        shards, members = zip(*descend(tree, nodes.view(np.uint64), reach))
-        sizes = [len(held) for held in members]
-        yield pa.record_batch({"shard": np.repeat(shards, sizes), "node": nodes[np.concatenate(members)]})
+def _deal(tree: VantageTree, reach: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for nodes, shards in descend(tree, batch["node"].to_numpy().view(np.uint64), reach):
+            yield pa.record_batch({"shard": shards, "node": nodes.view(np.int64)})
 
 
 def _links(shard: pa.Table, reach: int) -> pa.Table:

@@ -4,77 +4,126 @@ A node has a vantage point and a radius. Points beyond the radius go to the oute
 triangle inequality, a partner of a point within the radius is within ``radius + reach``, so the inner
 branch takes everything up to there. Every close pair thus stays together in at least one branch, and
 no two branches ever need to be compared.
+
+A large family of near copies is so tight that both branches would hold nearly all of it. Such a crowded
+leaf is divided by its bits instead: of ``reach + 1`` disjoint sets of them, a close pair agrees in one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
+
+from growthmart.llm.batches import run_starts
 
 BITS = 64
 VANTAGES_TRIED = 5
 LEAF_POINTS = 256
 _PAIRS_AT_ONCE = 2**20
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Split(NamedTuple):
-    """An inner node. A branch is another node, or the number of a leaf."""
+class VantageTree(NamedTuple):
+    """Nodes by number, the root being 0. ``inner`` is 0 for a leaf, and the outer branch follows the inner one.
 
-    vantage: np.uint64
-    radius: int
-    inner: Split | int
-    outer: Split | int
+    ``crowded`` gives some leaves their sets of bits, and the number of parts that each set deals them into.
+    """
 
+    vantage: np.ndarray
+    radius: np.ndarray
+    inner: np.ndarray
+    crowded: dict[int, tuple[list[np.uint64], int]]
 
-def grow_tree(points: np.ndarray, reach: int, leaf_points: int) -> Split | int:
+
+def grow_tree(points: np.ndarray, reach: int, leaf_points: int) -> VantageTree:
     """Split distinct points until at most ``leaf_points`` are left together, or no split saves comparisons."""
-    leaves = count()
+    nodes, crowded = {}, {}
+    for number, vantage, radius, inner, members in _nodes(points, reach, leaf_points):
+        nodes[number] = vantage, radius, inner
+        if not inner and len(members) > leaf_points:
+            crowded[number] = _bit_sets(points[members], reach), 2 * len(members) // leaf_points
+    vantage, radius, inner = zip(*[nodes[number] for number in range(len(nodes))])
+    return VantageTree(np.array(vantage, np.uint64), np.array(radius), np.array(inner), crowded)
+
+
+def descend(tree: VantageTree, points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of points with the shards where they arrive: leaves, or the parts of crowded ones.
+
+    A point in an overlap takes both branches, so every close pair shares at least one shard.
+    """
+    nodes = np.zeros(len(points), np.int64)
+    while len(points):
+        inner, is_crowded = tree.inner[nodes], np.isin(nodes, list(tree.crowded))
+        arrived = (inner == 0) & ~is_crowded
+        yield points[arrived], nodes[arrived]
+        for leaf in np.unique(nodes[is_crowded]):
+            held, (bit_sets, parts) = points[nodes == leaf], tree.crowded[leaf]
+            for turn, bits in enumerate(bit_sets):
+                part = turn * parts + ((held & bits) * _SCRAMBLE / 2.0**BITS * parts).astype(np.int64) % parts
+                yield held, leaf + len(tree.inner) * part
+        near, far = (side & (inner > 0) for side in _sides(points, tree.vantage[nodes], tree.radius[nodes], reach))
+        points, nodes = np.concatenate([points[near], points[far]]), np.concatenate([inner[near], inner[far] + 1])
 
-    def grow(held: np.ndarray) -> Split | int:
-        cut = _best_cut(held, reach) if len(held) > leaf_points else None
-        if cut is None:
-            return next(leaves)
-        inner, outer = _sides(held, *cut, reach)
-        return Split(*cut, grow(held[inner]), grow(held[outer]))
 
-    return grow(points)
+def close_pairs(points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of index pairs that differ in at most ``reach`` bits: every such pair, at least once."""
+    for members in (members for *_, inner, members in _nodes(points, reach, LEAF_POINTS) if not inner):
+        for left, right in _pairs_in_leaf(points[members], reach):
+            yield members[left], members[right]
 
 
-def descend(tree: Split | int, points: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf that some points reach, with their indices. A point in an overlap takes both branches."""
-    waiting = [(tree, np.arange(len(points)))]
+def _nodes(points: np.ndarray, reach: int, leaf_points: int) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
+    """Each node's number, vantage point, radius, inner branch and members. Depth first, so few are held at once."""
+    waiting, numbered = [(0, np.arange(len(points)))], 1
     while waiting:
-        node, members = waiting.pop()
-        if isinstance(node, int):
-            yield node, members
+        number, members = waiting.pop()
+        if cut := len(members) > leaf_points and _best_cut(points[members], reach):
+            yield number, *cut, numbered, members
+            waiting += enumerate([members[side] for side in _sides(points[members], *cut, reach)], numbered)
+            numbered += 2
         else:
-            sides = _sides(points[members], node.vantage, node.radius, reach)
-            waiting += [(branch, members[side]) for branch, side in zip((node.inner, node.outer), sides) if side.any()]
-
+            yield number, 0, 0, 0, members
 
-def close_pairs(points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of index pairs that differ in at most ``reach`` bits: every such pair, at least once."""
-    for _, members in descend(grow_tree(points, reach, LEAF_POINTS), points, reach):
-        held, rows = points[members], _PAIRS_AT_ONCE // (len(members) + 1) + 1
-        for at in range(0, len(held), rows):
-            left, right = np.nonzero(np.bitwise_count(held[at : at + rows, None] ^ held[at:]) <= reach)
-            ordered = left < right
-            yield members[at + left[ordered]], members[at + right[ordered]]
 
-
-def _sides(points: np.ndarray, vantage: np.uint64, radius: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+def _sides(points: np.ndarray, vantage: ArrayLike, radius: ArrayLike, reach: int) -> tuple[np.ndarray, np.ndarray]:
     distances = np.bitwise_count(points ^ vantage)
     return distances <= radius + reach, distances > radius
 
 
-def _best_cut(points: np.ndarray, reach: int) -> tuple[np.uint64, int] | None:
-    """The vantage point and radius that leave the fewest pairs together, if that is fewer than now."""
+def _best_cut(points: np.ndarray, reach: int) -> tuple[int, int] | None:
+    """The vantage point and radius that leave the fewest pairs together, if that is clearly fewer than now."""
     vantages = points[np.linspace(0, len(points) - 1, VANTAGES_TRIED).astype(int)]
     shells = [np.bincount(np.bitwise_count(points ^ vantage), minlength=BITS + 1 + reach) for vantage in vantages]
     within = np.cumsum(shells, axis=1)
     pairs = within[:, reach:] ** 2 + (len(points) - within[:, : BITS + 1]) ** 2
     best, radius = np.unravel_index(pairs.argmin(), pairs.shape)
-    return (vantages[best], int(radius)) if pairs[best, radius] < 0.98 * len(points) ** 2 else None
+    return (int(vantages[best]), int(radius)) if pairs[best, radius] < 0.85 * len(points) ** 2 else None
+
+
+def _bit_sets(points: np.ndarray, reach: int) -> list[np.uint64]:
+    """``reach + 1`` disjoint masks, among which the bits that vary most are dealt out evenly."""
+    bits = np.uint64(1) << np.arange(BITS, dtype=np.uint64)
+    by_balance = bits[np.argsort([abs(2 * np.count_nonzero(points & bit) - len(points)) for bit in bits])]
+    return [np.bitwise_or.reduce(by_balance[turn :: reach + 1]) for turn in range(reach + 1)]
+
+
+def _pairs_in_leaf(points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    if len(points) ** 2 > _PAIRS_AT_ONCE:
+        groups = [group for bits in _bit_sets(points, reach) for group in _equal_groups(points & bits)]
+        if 2 * sum(len(group) ** 2 for group in groups) < len(points) ** 2:
+            for group in groups:
+                yield from ((group[left], group[right]) for left, right in close_pairs(points[group], reach))
+            return
+    rows = _PAIRS_AT_ONCE // (len(points) + 1) + 1
+    for at in range(0, len(points), rows):
+        left, right = np.nonzero(np.bitwise_count(points[at : at + rows, None] ^ points[at:]) <= reach)
+        yield at + left[left < right], at + right[left < right]
+
+
+def _equal_groups(values: np.ndarray) -> list[np.ndarray]:
+    """The indices of each value that occurs more than once."""
+    order = np.argsort(values, kind="stable")
+    return [group for group in np.split(order, run_starts(values[order])) if len(group) > 1]

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -65,8 +65,18 @@ def test_the_tree_finds_exactly_the_close_pairs(points, reach):
 
 def test_the_tree_prunes_most_comparisons():
     points = clustered_points(3, 20_000, 1)
-    compared = sum(len(members) ** 2 for _, members in descend(grow_tree(points, 2, 256), points, 2))
-    assert compared < 0.06 * len(points) ** 2
+    leaves = np.concatenate([reached for _, reached in descend(grow_tree(points, 2, 256), points, 2)])
+    assert (np.bincount(leaves) ** 2).sum() < 0.06 * len(points) ** 2
+
+
+def test_a_tree_grown_on_a_sample_spreads_a_dense_cluster_and_keeps_its_pairs_together():
+    points = np.concatenate([clustered_points(4, 3000, 1), clustered_points(5, 1, 3000)])
+    shards = defaultdict(set)
+    for arrived, leaves in descend(grow_tree(points[::10], 2, 40), points, 2):
+        for point, leaf in zip(arrived, leaves):
+            shards[point].add(leaf)
+    assert max(Counter(leaf for own in shards.values() for leaf in own).values()) < 0.25 * len(points)
+    assert all(shards[a] & shards[b] for a, b in points[np.argwhere(np.bitwise_count(points[:, None] ^ points) <= 2)])
 
 
 def test_groups_match_brute_force_across_many_shards(cluster):
