@@ -162,11 +162,13 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     for at in range(0, len(askers), at_once):
         some = askers[at : at + at_once]
         close = points[some] @ answers / np.outer(norms[some], norms[others]) >= min_cosine
-        left, right = np.nonzero(close & (number[some, None] < asked_below))
-        left, right = some[left], others[right]
-        np.add.at(links, number[left], copies[right])
-        np.add.at(links, number[right], copies[left])
-        forest.link(number[left], number[right])
+        close &= number[some, None] < asked_below
+        some, close = some[linked := close.any(axis=1)], close[linked]
+        links[number[some]] += close @ copies[others]
+        links[number[others]] += copies[some] @ close
+        roots = forest.roots()[number]
+        left, right = np.nonzero(close & (roots[some, None] != roots[others]))
+        forest.link(number[some[left]], number[others[right]])
     return pa.table({"node": nodes, "root": nodes[forest.roots()], "links": links}).filter(links > 0)
 
 
