@@ -103,8 +103,8 @@ def _merge_in_step(slots: np.ndarray, levels: list[np.ndarray], table: MergeTabl
 
 def _merge_in_turn(symbols: np.ndarray, trees: list[np.ndarray], table: MergeTable) -> np.ndarray:
     """A few words, which may be very long, one merge at a time."""
-    slots, levels = symbols.tolist(), [level.tolist() for level in trees]
-    following, preceding = (np.roll(np.arange(len(slots)), shift).tolist() for shift in (-1, 1))
+    slots, levels = memoryview(symbols), list(map(memoryview, trees))
+    following, preceding = (memoryview(np.roll(np.arange(len(slots)), shift)) for shift in (-1, 1))
     storeys = list(zip(levels, levels[1:]))
 
     def update(node: int) -> None:
@@ -125,4 +125,4 @@ def _merge_in_turn(symbols: np.ndarray, trees: list[np.ndarray], table: MergeTab
             following[here], preceding[after] = after, here
             for changed in (freed, preceding[here], here):
                 update(changed)
-    return np.array(slots)
+    return symbols
