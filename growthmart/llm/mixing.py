@@ -87,10 +87,12 @@ def plan_mix(
     weight. Each source meets its target to the word, as the one document that crosses it is cut there.
     With ``whole_documents`` that one is instead taken or left, whichever comes nearer.
 
-    Null is a source like any other, and a source without a positive weight gets nothing. Null and wordless
-    texts have size 0 and are never placed. Every row is a document, repeated or not, with an id or not.
+    Null is a source like any other, and a source without a finite, positive weight gets nothing. Null and
+    wordless texts have size 0 and are never placed. Every row is a document, repeated or not, with an id or not.
     The plan depends on the rows and the seed alone, not on their order or partitioning.
     """
+    if not 0 <= share < math.inf or min(max_epochs, block_words, blocks_per_shard) < 1:
+        raise ValueError("share must be finite and not negative, and epochs and block sizes at least 1")
     sized = stage(docs.select("doc_id", *row_key(), "source", word_count(F.col("text")).alias("size")))
     sources = _with_targets(sized, weights, share, max_epochs).withColumn("quota", F.round("target").cast("long"))
     sources = stage(sources.withColumn("blocks", quotient(F.col("quota") + block_words - 1, block_words)))
@@ -113,7 +115,8 @@ def plan_mix(
 def _with_targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Number the sources and fill them, like vessels, to a common level of words per unit of weight."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    given = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+    usable = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
+    given = usable.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weighted = join_on(sizes, given, ["source"], "left", null_safe=True).fillna(0.0, ["weight"])
     sources = number_rows(weighted, "source_no", ["source"], after=-1)
 

@@ -69,12 +69,20 @@ def test_capped_targets_are_reshared_and_met_to_the_word(cluster):
 
 def test_the_written_mix_has_the_planned_words_and_only_weighted_sources(spark):
     docs = documents(spark, uneven_rows())
-    weights = spark.createDataFrame([("a", 2.0), (None, 1.0), ("b", 0.0), ("absent", 9.0)], ["source", "weight"])
+    given = {"a": 2.0, None: 1.0, "b": 0.0, "Z": math.nan, "absent": 9.0}
+    weights = spark.createDataFrame(given.items(), ["source", "weight"])
     rows = plan_mix(docs, weights, share=0.1983, **SMALL_SHARDS).rows(docs).collect()
     assert summed(rows, "source", lambda row: len(words_of(row.text))) == {"a": 1322, None: 661}
     assert all(prose(row.doc_id, 20).startswith(row.text) and row.n_chars == len(row.text) for row in rows)
 
 
+def test_more_sources_than_one_tree_holds_all_meet_their_targets(spark):
+    docs = documents(spark, [(at, prose(at, 10), "en", f"site {at % 600}") for at in range(1800)])
+    usage = plan_mix(docs, cyclic_weights(docs), **SMALL_SHARDS).usage().collect()
+    targets = {row.source: row.target for row in usage}
+    assert len(targets) == 600 and summed(usage, "source", lambda row: row.taken) == pytest.approx(targets, abs=0.5)
+
+
 def test_odd_rows_are_mixed_whole(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     mix = plan_mix(docs, cyclic_weights(docs), share=5, whole_documents=True)
