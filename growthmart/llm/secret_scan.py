@@ -1,6 +1,6 @@
 """Finding credentials in texts, in built-in functions alone and with no shuffle.
 
-Three patterns find the well-known shapes. Any other long token is a secret if the Markov models of
+Three patterns find the well-known shapes. A long token of any shape is a secret if the Markov models of
 `growthmart.llm.markov` find it far likelier to be random than to be an ordinary identifier.
 """
 
@@ -28,34 +28,31 @@ KINDS = (*PATTERN_KINDS, MODEL_KIND)
 def with_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 12.0) -> DataFrame:
     """Add or replace ``secrets``: the spans ``(kind, start, end)`` in each whole ``text``, by start and then kind.
 
-    Positions count code points, and ends are exclusive. The span of an assignment is its value. Patterns
-    may overlap one another, and all their spans stay; the model adds the tokens that score ``min_bits`` or
-    more and that no pattern has matched in full. A null text has no spans. Every row is kept as it is.
+    Positions count code points, and ends are exclusive. The span of an assignment is its value. The model
+    adds every token that scores ``min_bits`` or more. Spans may coincide, which tells a real key from a
+    placeholder such as ``password=changeme``. A null text has no spans. Every row is kept as it is.
     """
-    text = F.col("text")
 
     def assigned(match: Column) -> Column:
         size = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
         return F.when(size >= MIN_ASSIGNED_CHARACTERS, size)
 
-    def with_scored(known: Column) -> Column:
-        scored = _spans(text, LONG_TOKEN, lambda token: F.when(model.bits(token) >= min_bits, F.length(token)))
-        return F.array_append(known, F.array_except(scored, F.flatten(known)))
+    def random(token: Column) -> Column:
+        return F.when(model.bits(token) >= min_bits, F.length(token))
 
-    def tagged(spans: Column, kind: Column) -> Column:
-        return F.transform(spans, lambda span: F.array(F.shiftright(span, 32), kind, span.bitwiseAND(2**32 - 1)))
+    def sortable(spans: Column, kind: Column) -> Column:
+        return F.transform(spans, lambda span: F.array(span["start"], kind, span["end"]))
 
     def named(span: Column) -> Column:
-        kind = F.get(F.lit(list(KINDS)), span[1].cast("int"))
-        return F.struct(kind.alias("kind"), span[0].alias("start"), span[2].alias("end"))
+        return F.struct(F.get(F.lit(list(KINDS)), span[1]).alias("kind"), span[0].alias("start"), span[2].alias("end"))
 
-    known = F.array(_spans(text, ASSIGNMENT, assigned), _spans(text, ACCESS_KEY), _spans(text, HEX_RUN))
-    in_order = F.sort_array(F.flatten(F.transform(let(known, with_scored), tagged)))
-    return docs.withColumn("secrets", F.transform(in_order, named))
+    finders = [(ASSIGNMENT, assigned), (ACCESS_KEY, F.length), (HEX_RUN, F.length), (LONG_TOKEN, random)]
+    by_kind = F.array(*[_spans(F.col("text"), *finder) for finder in finders])
+    return docs.withColumn("secrets", F.transform(F.sort_array(F.flatten(F.transform(by_kind, sortable))), named))
 
 
-def _spans(text: Column, pattern: str, secret_size: Callable[[Column], Column] = F.length) -> Column:
-    """Where the secrets that end the matches of a pattern lie, each packed as ``start << 32 | end``.
+def _spans(text: Column, pattern: str, secret_size: Callable[[Column], Column]) -> Column:
+    """The ``start`` and ``end`` of the secrets that end the matches of a pattern.
 
     ``secret_size`` is null for a match that holds none. Spark reports matches without their positions, so
     these are summed from the lengths of the matches and of the gaps between them.
@@ -64,11 +61,13 @@ def _spans(text: Column, pattern: str, secret_size: Callable[[Column], Column] =
     def measured(match: Column) -> Column:
         return F.struct(F.length(match).alias("match"), secret_size(match).alias("secret"))
 
+    def span(end: Column, size: Column) -> Column:
+        return F.struct((end - size["secret"]).alias("start"), end.alias("end"))
+
     def located(sizes: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(sizes))
-        ends = running_totals(F.zip_with(gaps, sizes, lambda gap, size: (F.length(gap) + size["match"]).cast("long")))
-        spans = F.zip_with(ends, sizes, lambda end, size: F.shiftleft(end - size["secret"], 32) + end)
-        any_secret = F.exists(sizes, lambda size: size["secret"].isNotNull())
-        return F.when(any_secret, F.filter(spans, lambda span: span.isNotNull())).otherwise(F.array())
+        ends = running_totals(F.zip_with(gaps, sizes, lambda gap, size: F.length(gap) + size["match"]))
+        spans = F.filter(F.zip_with(ends, sizes, span), lambda found: found["start"].isNotNull())
+        return F.when(F.exists(sizes, lambda size: size["secret"].isNotNull()), spans).otherwise(F.array())
 
     return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), measured), located)
