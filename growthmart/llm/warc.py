@@ -93,7 +93,7 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 32 * 2**20) -
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
     ranges = reader.load(folder).where(F.col("length") > 0).select("path", "length", starts.alias("start"))
-    dealt = ranges.repartition(max(ranges.count(), 1))
+    dealt = ranges.repartitionByRange(max(ranges.count(), 1), "path", "start")
     return dealt.mapInArrow(partial(_read_ranges, split_bytes), from_arrow_schema(_RECORDS))
 
 
