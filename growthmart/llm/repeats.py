@@ -41,7 +41,7 @@ from growthmart.llm.batches import (
 from growthmart.llm.documents import KEY, keyed, row_key
 from growthmart.llm.suffix_arrays import MAX_BYTES, common_prefixes, merge_runs, suffix_array
 from growthmart.operators.joins import lookup
-from growthmart.sources.scratch import stage
+from growthmart.sources.scratch import stage, stage_only
 
 _KEY_FIELDS = [("key_id", pa.int64()), ("key_text", pa.int32())]
 _PLACE_FIELDS = [*_KEY_FIELDS, ("start", pa.int32()), ("windows", pa.int32())]
@@ -68,29 +68,31 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**
     """
     if not 0 < min_bytes <= MAX_WINDOW_BYTES or not 0 < shard_bytes <= MAX_BYTES // 7:
         raise ValueError(f"min_bytes must be 1 to {MAX_WINDOW_BYTES}, and shard_bytes 1 to {MAX_BYTES // 7}")
-    places = _repeated_places(docs.select(*row_key(), F.col("text").cast("binary")), min_bytes, shard_bytes)
-    covered = F.struct("start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("end"))
-    spans = places.groupBy(*KEY).agg(F.sort_array(F.collect_set(covered)).alias("spans"))
+    texts = docs.select(*row_key(), F.col("text").cast("binary"))
+    spans = stage_only(docs.sparkSession, partial(_repeated_spans, texts, min_bytes, shard_bytes))
     marked = keyed(docs.drop("removed", "kept_bytes")).join(spans, KEY, "left")
     outputs = "removed array<struct<start:int,end:int>>, kept_bytes binary"
     cut = with_computed(marked, [F.col("row.text").cast("binary"), F.col("spans")], outputs, _cut_out)
     return cut.select("row.*", "removed", "kept_bytes")
 
 
-def _repeated_places(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """Runs of windows that occur twice or more, by the key of their text."""
-    pieces = _shared_pieces(texts, length, shard_bytes)
+def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """For each text with windows that occur twice or more, the sorted ``spans`` that they cover."""
+    wanted = stage_only(texts.sparkSession, partial(_shared_pieces, texts, length, shard_bytes))
+    pieces = texts.join(wanted, KEY).mapInArrow(partial(_copy_pieces, length), from_arrow_schema(_PIECES))
     dealt = pieces.withColumn("lot", F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), F.col("parts"))))
     in_lots = dealt.repartition("lot").sortWithinPartitions("lot")
     findings = stage(in_lots.mapInArrow(partial(_search_shards, length, shard_bytes), from_arrow_schema(_FINDINGS)))
     runs = findings.where(F.col("run").isNotNull()).select("anchor", "part", "run", "origins")
     together = runs.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
     across = stage(together.mapInArrow(partial(_merge_shards, length), from_arrow_schema(_PLACES)))
-    return findings.where(F.col("start").isNotNull()).select(*_PLACES.names).unionByName(across)
+    places = findings.where(F.col("start").isNotNull()).select(*_PLACES.names).unionByName(across)
+    covered = F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+    return places.groupBy(*KEY).agg(F.sort_array(F.collect_set(covered)).alias("spans"))
 
 
 def _shared_pieces(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """The bytes of each piece whose anchor occurs again, and into how many ``parts`` that anchor is dealt."""
+    """Each text's ``pieces`` whose anchor occurs again, with the number of ``parts`` that the anchor is dealt into."""
     anchored = stage(texts.mapInArrow(partial(_find_anchors, length), from_arrow_schema(_ANCHORED)))
     uses = anchored.groupBy("anchor").agg(
         F.sum(F.col("recurs").cast("int") + 1).alias("uses"),
@@ -98,8 +100,7 @@ def _shared_pieces(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame
     )
     shared = stage(uses.where(F.col("uses") > 1).drop("uses"))
     wanted = lookup(anchored, shared, ["anchor"], spread_by=[*KEY, "start"], unique=True)
-    lists = wanted.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows", "anchor", "parts")).alias("pieces"))
-    return texts.join(stage(lists), KEY).mapInArrow(partial(_copy_pieces, length), from_arrow_schema(_PIECES))
+    return wanted.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows", "anchor", "parts")).alias("pieces"))
 
 
 def _find_anchors(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
