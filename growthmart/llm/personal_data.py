@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import ipaddress
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from growthmart.llm.person_names import FAMILY, FEMALE, MALE, SCRIPTS, masculine
+from growthmart.llm.person_names import FAMILY, FEMALE, GIVEN, MALE, SCRIPTS, masculine
 
 
 class Mention(NamedTuple):
@@ -91,50 +91,59 @@ SHAPES = (
     Shape("phone", _DIGITS, rf"{_OPENS}0\K[1-9](?:\d{{1,3}}[ /-]\d{{3,4}}[ -]?\d{{3,4}}|(?:[ .]\d\d){{4}}){_CLOSES}"),
 )
 
-_GENDERS = {name: kind for script in SCRIPTS.values() for kind in (FEMALE, MALE) for name in script.names[kind].split()}
+GIVEN_NAMES = {name: kind for each in SCRIPTS.values() for kind in (FEMALE, MALE) for name in each.names[kind].split()}
+
 _TITLES = {title: kind for script in SCRIPTS.values() for kind, own in script.titles.items() for title in own.split()}
-_KNOWN, _TITLE = "|".join(map(str.capitalize, _GENDERS)), "|".join(_TITLES)
+_TITLE = "|".join(_TITLES)
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?\b"
-_PERSON_HINT = rf"(?:(?:{_TITLE})\.?|{_KNOWN}) \p{{Lu}}"
-_PERSON = regex.compile(
-    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?P<given>{_NAME}) )?|(?:(?P<given>{_KNOWN}) ){{1,2}})"
+_PERSON_HINT = rf"(?:(?:{_TITLE})\.?|\p{{Lu}}\p{{Ll}}+) \p{{Lu}}"
+_PERSON = (
+    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?!(?:{_TITLE})\b)(?P<given>{_NAME}) )?|(?:(?P<given>\L<known>) ){{1,2}})"
     rf"(?:\p{{Lu}}\. )?(?!(?:{_TITLE})\b)(?P<family>{_NAME})"
 )
 _CAPITALISED = regex.compile(rf"\b(?:{_NAME}|\p{{Lu}}{{2,}}\b)")
 
 
-def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
-    """For each text with personal data: its index, the text, and its mentions in order, none overlapping."""
-    hints = {shape.hint for shape in SHAPES} | {_PERSON_HINT}
-    suspects = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(sorted(hints))))
-    chosen = texts.take(suspects)
-    hinted = {hint: pc.match_substring_regex(chosen, hint).to_pylist() for hint in hints}
-    for at, (index, text) in enumerate(zip(suspects.to_pylist(), chosen.to_pylist())):
-        claims = [mention for shape in SHAPES if hinted[shape.hint][at] for mention in _shaped(text, shape)]
-        taken, mentions = np.zeros(len(text), bool), []
-        for mention in claims + (_names(text) if hinted[_PERSON_HINT][at] else []):
-            if not taken[mention.start : mention.end].any():
-                taken[mention.start : mention.end] = True
-                mentions.append(mention)
-        if mentions:
-            yield index, text, sorted(mentions)
-
-
-def _shaped(text: str, shape: Shape) -> Iterator[Mention]:
-    for match in regex.finditer(shape.pattern, text):
-        if value := shape.read(match[0]):
-            yield Mention(*match.span(), shape.kind, value)
-
-
-def _names(text: str) -> list[Mention]:
-    """A person is known by a title or a common given name. Every use of their names in the text is then theirs."""
-    kinds: dict[str, str] = {}
-    for person in _PERSON.finditer(text):
-        for given in map(str.lower, person.captures("given")):
-            kinds.setdefault(given, _GENDERS.get(given) or _TITLES[person["title"]])
-        kinds.setdefault(person["family"].lower(), FAMILY)
-    return [
-        Mention(*word.span(), kind, masculine(name) if kind == FAMILY else name)
-        for word in _CAPITALISED.finditer(text if kinds else "")
-        if (kind := kinds.get(name := word[0].lower()))
-    ]
+class Detector:
+    """Finds the ``shapes``, and people by a title or by one of the ``given_names``, each `FEMALE` or `MALE`."""
+
+    def __init__(self, shapes: Sequence[Shape] = SHAPES, given_names: Mapping[str, str] = GIVEN_NAMES) -> None:
+        self._shapes = [(shape, regex.compile(shape.pattern)) for shape in shapes]
+        self._hints = sorted({shape.hint for shape in shapes} | {_PERSON_HINT})
+        self._genders = {name.lower(): gender for name, gender in given_names.items()}
+        self._person = regex.compile(_PERSON, known=[name.title() for name in self._genders])
+
+    def find(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
+        """For each text with personal data: its index, the text, and its mentions in order, none overlapping."""
+        suspects = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(self._hints)))
+        chosen = texts.take(suspects)
+        hinted = {hint: pc.match_substring_regex(chosen, hint).to_pylist() for hint in self._hints}
+        for at, (index, text) in enumerate(zip(suspects.to_pylist(), chosen.to_pylist())):
+            taken, mentions = np.zeros(len(text), bool), []
+            for mention in self._claims(text, {hint for hint in hinted if hinted[hint][at]}):
+                if not taken[mention.start : mention.end].any():
+                    taken[mention.start : mention.end] = True
+                    mentions.append(mention)
+            if mentions:
+                yield index, text, sorted(mentions)
+
+    def _claims(self, text: str, hints: set[str]) -> Iterator[Mention]:
+        for shape, pattern in self._shapes:
+            for match in pattern.finditer(text) if shape.hint in hints else ():
+                if value := shape.read(match[0]):
+                    yield Mention(*match.span(), shape.kind, value)
+        if _PERSON_HINT in hints and (kinds := self._people(text)):
+            for word in _CAPITALISED.finditer(text):
+                if kind := kinds.get(name := word[0].lower()):
+                    yield Mention(*word.span(), kind, masculine(name) if kind == FAMILY else name)
+
+    def _people(self, text: str) -> dict[str, str]:
+        """The kind of each name that the text introduces. Every other use of that name in it is the same person's."""
+        kinds: dict[str, str] = {}
+        for person in self._person.finditer(text):
+            for given in map(str.lower, person.captures("given")):
+                kinds.setdefault(given, self._genders.get(given) or _TITLES.get(person["title"], GIVEN))
+            last = person["family"].lower()
+            # Standing alone after a title, as in "Ibu Siti", a given name is still one.
+            kinds.setdefault(last, FAMILY if person["given"] else self._genders.get(last, FAMILY))
+        return kinds

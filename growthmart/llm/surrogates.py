@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from growthmart.llm.batches import python_values, sliced, with_computed
 from growthmart.llm.documents import KEY, keyed, row_key, row_with_text
 from growthmart.llm.lookalikes import propose, written_like
-from growthmart.llm.personal_data import find_mentions
+from growthmart.llm.personal_data import Detector
 from growthmart.operators.joins import lookup
 from growthmart.sources.scratch import stage
 
@@ -36,7 +36,7 @@ _BIDS = pa.schema({"surrogate": pa.string(), "attempt": pa.int32(), "kind": pa.s
 _REWRITTEN = "text string, replaced array<struct<kind:string,start:int,end:int>>"
 
 
-def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: bytes | None = None, detector: Detector | None = None) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add or replace ``replaced``: their kinds and spans in the new text.
 
     E-mail and IP addresses, phone, card, account and ID numbers, credentials and personal names are replaced.
@@ -46,15 +46,17 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     Give a secret ``key``, here or as `KEY_SETTING`, to draw the same first choices in several corpora. Without
     one it is derived from all the values found, so reruns agree and only who knows them all can rebuild it.
 
+    Pass a ``detector`` to look for further shapes, or for the given names of your own population.
+
     Rows without personal data, null and empty texts included, come back unchanged. Every row is returned with
     its other columns, repeated or not, with an id or not.
     """
-    return _rewritten(docs.drop("replaced"), key).select("row.*", "replaced")
+    return _rewritten(docs.drop("replaced"), key, detector or Detector()).select("row.*", "replaced")
 
 
-def without_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
+def without_personal_data(docs: DataFrame, key: bytes | None = None, detector: Detector | None = None) -> DataFrame:
     """The rows of `replace_personal_data`, with just the columns that they came with."""
-    return _rewritten(docs, key).select("row.*")
+    return _rewritten(docs, key, detector or Detector()).select("row.*")
 
 
 def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -77,9 +79,9 @@ def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
             return reduce(DataFrame.unionByName, passes)
 
 
-def _rewritten(docs: DataFrame, key: bytes | None) -> DataFrame:
+def _rewritten(docs: DataFrame, key: bytes | None, detector: Detector) -> DataFrame:
     texts = docs.select(*row_key(), F.make_valid_utf8("text").alias("text"))
-    mentioned = stage(texts.mapInArrow(_list_entities, from_arrow_schema(_MENTIONED)))
+    mentioned = stage(texts.mapInArrow(partial(_list_entities, detector), from_arrow_schema(_MENTIONED)))
     entities = stage(mentioned.select(_ENTITY).distinct())
     key = key or docs.sparkSession.conf.get(KEY_SETTING, "").encode() or _key_from(entities)
 
@@ -89,7 +91,7 @@ def _rewritten(docs: DataFrame, key: bytes | None) -> DataFrame:
 
     informed = keyed(docs).join(notices, KEY, "left")
     inputs = [F.make_valid_utf8("row.text"), F.col("choices")]
-    rewritten = with_computed(informed, inputs, _REWRITTEN, partial(_rewrite, key), _SLICE_BYTES)
+    rewritten = with_computed(informed, inputs, _REWRITTEN, partial(_rewrite, detector, key), _SLICE_BYTES)
     changed = F.when(F.col("text").isNotNull(), row_with_text(docs, F.col("text")))
     return rewritten.select(changed.otherwise(F.col("row")).alias("row"), "replaced")
 
@@ -100,9 +102,9 @@ def _key_from(entities: DataFrame) -> bytes:
     return hashlib.sha256(repr(tuple(entities.agg(*words).first())).encode()).digest()
 
 
-def _list_entities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_entities(detector: Detector, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text", _SLICE_BYTES):
-        found = {(at, kind, value) for at, _, mentions in find_mentions(batch["text"]) for *_, kind, value in mentions}
+        found = {(at, kind, value) for at, _, mentions in detector.find(batch["text"]) for *_, kind, value in mentions}
         if found:
             rows, kinds, values = map(list, zip(*sorted(found)))
             yield pa.record_batch([*batch.select(KEY).take(rows).columns, kinds, values], _MENTIONED)
@@ -118,10 +120,10 @@ def _bid(key: bytes, first: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch(list(zip(*bids)), _BIDS)
 
 
-def _rewrite(key: bytes, texts: pa.Array, choices: pa.Array) -> tuple[list, list]:
+def _rewrite(detector: Detector, key: bytes, texts: pa.Array, choices: pa.Array) -> tuple[list, list]:
     """Each text with its surrogates in place, or ``None`` if it needs none, and where they stand."""
     rewritten, spans = [None] * len(texts), [[] for _ in range(len(texts))]
-    for at, text, mentions in find_mentions(texts):
+    for at, text, mentions in detector.find(texts):
         chosen = {(choice["kind"], choice["value"]): choice["surrogate"] for choice in choices[at].as_py() or []}
         parts, done, shift = [], 0, 0
         for mention in mentions:
