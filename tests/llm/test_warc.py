@@ -5,11 +5,14 @@ import hashlib
 import io
 import random
 from collections import Counter
+from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from growthmart.llm import jobs
+from growthmart.llm import jobs, warc
 from growthmart.llm.warc import archived_pages, read_warc, write_warc
 from growthmart.llm.warc_format import Archive, gzip_member
 from tests.llm.corpus import prose, sample_rows, with_clashing_columns
@@ -80,6 +83,22 @@ def test_pages_come_back_and_copies_are_revisits(cluster, tmp_path):
         write_warc(cluster.createDataFrame(rows, PAGES), folder)
 
 
+def test_a_task_that_dies_midway_or_runs_twice_leaves_each_record_once(spark, out_dir, monkeypatch):
+    def pages(then_die):
+        yield pa.record_batch({"page_id": ["1"], "original": [None], "url": ["u"], "payload": [b"a"]})
+        if then_die:
+            raise OSError("the executor is lost")
+
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 7))
+    attempt = partial(warc._write_archive, f"file:{out_dir}", "2024-01-01T00:00:00Z", 6)
+    with pytest.raises(OSError, match="is lost"):
+        list(attempt(pages(then_die=True)))
+    assert read_warc(spark, out_dir).isEmpty()
+    for _ in range(2):
+        list(attempt(pages(then_die=False)))
+    assert [(row.page_id, row.html) for row in archived_pages(read_warc(spark, out_dir)).collect()] == [(1, "a")]
+
+
 def test_no_pages_give_no_records(spark, out_dir):
     write_warc(spark.createDataFrame([], PAGES), out_dir)
     assert archived_pages(read_warc(spark, out_dir)).collect() == []
