@@ -20,7 +20,8 @@ ALPHABET = string.ascii_lowercase + string.ascii_uppercase + string.digits + "+/
 # State 0 is the start of a token, and any character outside the alphabet.
 _STATES = len(ALPHABET) + 1
 _UNITS_PER_BIT = 100
-_PLAIN_WORD = r"(?<![A-Za-z0-9+/])(?:[A-Z]?[a-z]{3,}|[A-Z]{4,})(?![A-Za-z0-9+/])"
+# A longer run of letters is no example of an ordinary word.
+_PLAIN_WORD = r"(?<![A-Za-z0-9+/])(?:[A-Z]?[a-z]{3,32}|[A-Z]{4,32})(?![A-Za-z0-9+/])"
 
 # Words common in source code, so that a corpus of prose also teaches what identifiers look like.
 CODE_WORDS = """
