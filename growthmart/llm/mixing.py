@@ -38,6 +38,7 @@ class Mix:
 
     entries: DataFrame
     placements: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
         """For every input row, the words ``taken`` and its ``places`` as ``shard:position``, comma-joined."""
@@ -55,13 +56,15 @@ class Mix:
 
     def rows(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus, with the columns of ``docs``: each shard within one partition, in its shuffled order."""
-        key = [*KEY, "source"]
-        texts = keyed(docs).withColumn("source", F.col("row.source")).dropDuplicates(key)
-        placed = join_on(self.placements.select(*key, "shard", "position", "size", "words"), texts, key, null_safe=True)
+        # With keys that are never null, the join reuses the shuffle that sets repeated rows aside.
+        key = [*KEY, "key_source"]
+        texts = keyed(docs).withColumn("key_source", F.xxhash64("row.source")).dropDuplicates(key)
+        placed = self.placements.withColumn("key_source", F.xxhash64("source")).join(texts, key)
         opening = F.array_join(F.slice(F.split("row.text", _WORD_END), 1, F.col("words").cast("int")), "")
         cut = F.when(F.col("words") < F.col("size"), row_with_text(docs, opening))
         chosen = placed.select("shard", "position", cut.otherwise(F.col("row")).alias("row"))
-        return chosen.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+        dealt = chosen.repartitionById(min(self.shards, shuffle_partitions(docs)), F.col("shard").cast("int"))
+        return dealt.sortWithinPartitions("shard", "position").select("row.*")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1)) -> DataFrame:
@@ -109,7 +112,7 @@ def plan_mix(
     use = ["source_no", "epoch", "start"]
     position = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), *use), *use)) - 1
     columns = ["entry", "doc_id", *KEY, "source", "size", "epoch", "words", "shard", position.alias("position")]
-    return Mix(entries, dealt.select(columns))
+    return Mix(entries, dealt.select(columns), shards)
 
 
 def _with_targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:

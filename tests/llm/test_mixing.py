@@ -71,7 +71,9 @@ def test_the_written_mix_has_the_planned_words_and_only_weighted_sources(spark):
     docs = documents(spark, uneven_rows())
     given = {"a": 2.0, None: 1.0, "b": 0.0, "Z": math.nan, "absent": 9.0}
     weights = spark.createDataFrame(given.items(), ["source", "weight"])
-    rows = plan_mix(docs, weights, share=0.1983, **SMALL_SHARDS).rows(docs).collect()
+    mix = plan_mix(docs, weights, share=0.1983, **SMALL_SHARDS)
+    rows = mix.rows(docs).collect()
+    assert [row.doc_id for row in rows] == [row.doc_id for row in mix.placements.orderBy("shard", "position").collect()]
     assert summed(rows, "source", lambda row: len(words_of(row.text))) == {"a": 1322, None: 661}
     assert all(prose(row.doc_id, 20).startswith(row.text) and row.n_chars == len(row.text) for row in rows)
 
