@@ -37,6 +37,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """The distinct keys of ``table``, ready for ``rows`` to be checked against.
+
+    If the rows are few, they filter the table as it is scanned, so that the rest of it isn't shuffled.
+    """
+    keys, wanted = table.select(*on), rows.select(*on)
+    return (join_on(keys, wanted, on, "left_semi", null_safe) if fits_broadcast(wanted) else keys).distinct()
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Which keys hold more than a fair share of a table's rows, and into how many pieces to cut them.
@@ -51,21 +60,25 @@ class HotKeys:
     pieces_by_bucket: dict[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
-        """Count the keys of ``rows``. This runs a Spark job, unless the same rows were counted a short while ago."""
-        return cls.measure_each(rows, [on])[0]
+    def measure(cls, rows: DataFrame, on: Sequence[str], weight: str | None = None) -> HotKeys:
+        """Count the keys of ``rows``, each of which may stand for ``weight`` rows.
+
+        This runs a Spark job, unless the same rows were counted a short while ago.
+        """
+        return cls.measure_each(rows, [on], weight)[0]
 
     @classmethod
-    def measure_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+    def measure_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]], weight: str | None = None) -> list[HotKeys]:
         """Count several keys of the same rows in one pass."""
         shares = min(shuffle_partitions(rows) * SHARES_PER_PARTITION, MAX_SHARES)
         # Equal values of different types hash differently, so both sides of a join use these types.
         typed = [[F.col(name).cast(rows.schema[name].dataType) for name in on] for on in keys]
         buckets = [F.pmod(F.xxhash64(*columns), F.lit(shares * BUCKETS_PER_SHARE)) for columns in typed]
-        dealt = rows.select(F.posexplode(F.array(*buckets)).alias("key", "bucket"))
+        count = (F.col(weight) if weight else F.lit(1)).alias("count")
+        dealt = rows.select(F.posexplode(F.array(*buckets)).alias("key", "bucket"), count)
         found = _pieces_found(dealt.semanticHash(), estimated_bytes(dealt))
         if not found:
-            sizes = dealt.groupBy("key", "bucket").count().collect()
+            sizes = dealt.groupBy("key", "bucket").sum("count").collect()
             share = max(sum(size for *_, size in sizes) / len(keys) / shares, MIN_SHARE_ROWS)
             hot = [(key, bucket, math.ceil(size / share)) for key, bucket, size in sizes if size > share]
             found[:] = [{bucket: pieces for key, bucket, pieces in hot if key == at} for at in range(len(keys))]

@@ -41,10 +41,8 @@ def sorted_by_id(rows: DataFrame, key: str, ids_like: DataFrame) -> DataFrame:
 
     Spark's own sort would compute ``rows`` twice, the first time just to sample them.
     """
-    ids = ids_like.select(key)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = min(shuffle_partitions(rows), max(cores, estimated_bytes(ids) // TASK_BYTES))
-    bounds = ids.approxQuantile(key, [at / parts for at in range(1, parts + 1)], 0.25 / parts)[:-1]
+    parts = min(shuffle_partitions(rows), estimated_bytes(ids_like) // TASK_BYTES + 1)
+    bounds = ids_like.approxQuantile(key, [at / parts for at in range(1, parts)], 0.25 / parts) if parts > 1 else []
     steps = F.lit([1 << power for power in reversed(range(parts.bit_length()))])
 
     def bisect(part: Column, step: Column) -> Column:

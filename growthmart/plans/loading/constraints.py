@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthmart.operators.joins import narrowed
 from growthmart.schemas import LENGTH_LIMITS, PARENT_TABLE, PRIMARY_KEY
 
 
@@ -52,7 +53,8 @@ def check_keys(table: str, added: DataFrame, last_id: int, parents: DataFrame |
     """Raise `ConstraintError` unless the rows have unique ids above ``last_id`` and point to existing ``parents``."""
     findings = _primary_key_finding(table, added, taken_up_to=last_id)
     if parents is not None:
-        findings = findings.unionByName(_foreign_key_finding(table, added, parents))
+        candidates = narrowed(parents, added, [PRIMARY_KEY[PARENT_TABLE[table]]])
+        findings = findings.unionByName(_foreign_key_finding(table, added, candidates))
     broken = [f"{rows} rows break {rule} on {table}.{column}" for _, column, rule, rows in findings.collect() if rows]
     if broken:
         raise ConstraintError("; ".join(broken))

@@ -8,9 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthmart.operators.joins import join_on, lookup
+from growthmart.operators.joins import join_on, lookup, narrowed
 from growthmart.operators.numbering import number_rows
-from growthmart.operators.sizing import fits_broadcast
 from growthmart.plans.loading import constraints
 from growthmart.schemas import (
     CHILD_COLUMNS,
@@ -70,7 +69,8 @@ def new_children(
     enrolments: DataFrame, locations: DataFrame, children: DataFrame, rules: LoadRules = STANDARD
 ) -> DataFrame:
     """One child for each spelling and location under a national ID that ``children`` doesn't have."""
-    unseen = lookup(enrolments, children.select("nik").distinct(), ["nik"], "left_anti", spread_by=enrolments.columns)
+    known = narrowed(children, enrolments, ["nik"])
+    unseen = lookup(enrolments, known, ["nik"], "left_anti", spread_by=enrolments.columns)
     placed = lookup(unseen, locations, LEVELS, spread_by=CHILD_COLUMNS, null_safe=rules.null_safe, keys_like=enrolments)
     return placed.select(*CHILD_COLUMNS, "lokasi_id")
 
@@ -99,11 +99,8 @@ def for_each_child(days: DataFrame, children: DataFrame) -> DataFrame:
 
 def unstored(delivered: DataFrame, measurements: DataFrame, null_safe: bool = False) -> DataFrame:
     """The ``delivered`` rows, one per child and day, for which ``measurements`` has nothing."""
-    days, stored = delivered.select(*CHILD_DAY), measurements.select(*CHILD_DAY)
-    if fits_broadcast(days):
-        # A small delivery filters the store as it is scanned, instead of having all of it shuffled.
-        stored = join_on(stored, days, CHILD_DAY, "left_semi", null_safe)
-    return join_on(delivered, stored.distinct(), CHILD_DAY, "left_anti", null_safe)
+    stored = narrowed(measurements, delivered, CHILD_DAY, null_safe)
+    return join_on(delivered, stored, CHILD_DAY, "left_anti", null_safe)
 
 
 def highest_id(store: Zone, table: str) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from growthmart.plans.maps.matching import with_place_names
 from growthmart.plans.maps.outlines import anchors_by_name, gather_in_parts
 from growthmart.plans.tallies import by_indicator, rates, tally_places, with_messages
 from growthmart.schemas import VILLAGE
+from growthmart.session import together
 from growthmart.sources.scratch import stage
 
 MAP_TABLE, MAP_OUTLINES_TABLE = "stunting_map", "stunting_map_outlines"
@@ -37,13 +39,14 @@ def village_map(
     villages = stage(tallies.where(~F.col("desa_kel").isin(list(excluded_villages))))
     names = villages.select(F.col("desa_kel").alias("name_4"))
     drawn = lookup(boundaries.select("name_4", "gid_4", "geom"), names, ["name_4"], "left_semi", spread_by=["gid_4"])
+    parts, anchors = together(facts.sparkSession, partial(gather_in_parts, drawn), partial(anchors_by_name, drawn))
     figures = (
         with_messages(by_indicator(villages, "desa_kel", indicators=[indicator]))
-        .join(anchors_by_name(drawn), F.col("desa_kel") == F.col("name_4"), "left")
+        .join(anchors, F.col("desa_kel") == F.col("name_4"), "left")
         .fillna(0, ["polygons"])
         .select("desa_kel", "name_4", "rate", "met_message", "missed_message", "polygons", "lon", "lat")
     )
-    return {MAP_TABLE: figures, MAP_OUTLINES_TABLE: gather_in_parts(drawn)}
+    return {MAP_TABLE: figures, MAP_OUTLINES_TABLE: parts}
 
 
 def tally_outlines(facts: DataFrame, locations: DataFrame, boundaries: DataFrame) -> DataFrame:

@@ -115,8 +115,7 @@ def warehouse_replace_load(
     With ``database``, the tables are also entered in Spark's catalog. Returns the loaded child dimension.
     """
     site = Zone(spark, out_dir)
-    ready = site.subzone("ready", "csv")
-    ready.replace_all(warehouse.star_of(Zone(spark, data_dir)))
+    ready = warehouse.publish(Zone(spark, data_dir), site.subzone("ready", "csv"))
     loaded = warehouse.load(ready, site.subzone("warehouse"))
     if database:
         warehouse.expose(loaded, database)
@@ -129,7 +128,7 @@ def register_to_trend(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = site.subzone("store")
     store.create_missing(*STORE_TABLES)
     load_register(Zone(spark, data_dir).read("dataset"), store)
-    published = warehouse.publish(warehouse.star_of(store), site.subzone("warehouse"))
+    published = warehouse.publish(store, site.subzone("warehouse"))
     months = tally(warehouse.published_facts(published, "dim_pengukuran"), MONTH)
     return by_indicator(months, MONTH).select(MONTH, *RATE_COLUMNS)
 

@@ -7,6 +7,7 @@ other weighings' scores. The fact and the measurement dimension, which is just a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,26 +15,33 @@ from pyspark.sql import functions as F
 
 from growthmart.functions.growth import case_count
 from growthmart.functions.periods import month_start
-from growthmart.operators.joins import lookup
+from growthmart.operators.joins import HotKeys, lookup
 from growthmart.operators.numbering import number_rows, sorted_by_id
+from growthmart.operators.sizing import fits_broadcast
 from growthmart.plans.facts import of_known_children
 from growthmart.schemas import INDICES, MONTH, SCHEMAS, STATUS_OF, STATUSES, WEIGHED_ON
 from growthmart.session import together
-
-
-def build_star(locations: DataFrame, children: DataFrame, measurements: DataFrame) -> dict[str, DataFrame]:
-    """The six star tables by name."""
-    (facts, statuses), dates = together(
-        measurements.sparkSession, partial(fact_and_statuses, measurements, children), partial(dim_date, measurements)
+from growthmart.sources.scratch import stage
+
+
+def write_star(
+    write: Callable[[str, DataFrame], None], locations: DataFrame, children: DataFrame, measurements: DataFrame
+) -> None:
+    """Pass the six star tables to ``write``, side by side. Only the statuses wait for the facts to be numbered."""
+    spark = measurements.sparkSession
+
+    def write_facts() -> None:
+        facts, statuses = fact_and_statuses(measurements, children)
+        together(spark, partial(write, "fact_gizi", facts), partial(write, "dim_status", statuses))
+
+    together(
+        spark,
+        write_facts,
+        lambda: write("dim_date", dim_date(measurements)),
+        partial(write, "dim_pengukuran", dim_pengukuran(measurements)),
+        partial(write, "dim_balita", dim_balita(children)),
+        partial(write, "dim_lokasi", locations),
     )
-    return {
-        "fact_gizi": facts,
-        "dim_balita": dim_balita(children),
-        "dim_date": dates,
-        "dim_lokasi": locations,
-        "dim_pengukuran": dim_pengukuran(measurements),
-        "dim_status": statuses,
-    }
 
 
 def labelled_facts(measurements: DataFrame, children: DataFrame) -> DataFrame:
@@ -47,8 +55,11 @@ def fact_and_statuses(measurements: DataFrame, children: DataFrame) -> tuple[Dat
     """``fact_gizi``, numbered in order of measurement id, and the ``dim_status`` that it points to."""
     in_order = sorted_by_id(labelled_facts(measurements, children), "pengukuran_id", ids_like=measurements)
     numbered = number_rows(in_order, "fact_id")
-    statuses = dim_status(numbered)
-    keyed = lookup(numbered.withColumnsRenamed(STATUS_OF), statuses, STATUSES, spread_by=["fact_id"], null_safe=True)
+    uses = stage(numbered.groupBy(*INDICES).count())
+    statuses = dim_status(uses)
+    hot = None if fits_broadcast(statuses) else HotKeys.measure(uses.withColumnsRenamed(STATUS_OF), STATUSES, "count")
+    facts = numbered.withColumnsRenamed(STATUS_OF)
+    keyed = lookup(facts, statuses, STATUSES, spread_by=["fact_id"], null_safe=True, hot=hot)
     return keyed.withColumn(MONTH, month_start("date_id")).select(SCHEMAS["fact_gizi"].names), statuses
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from growthmart.functions.periods import ALL_TIME, Period
 from growthmart.operators.joins import HotKeys, lookup
 from growthmart.operators.sizing import fits_broadcast
-from growthmart.plans.refresh.cleaning import CLEANERS, clean_children, clean_locations, clean_measurements
-from growthmart.plans.refresh.star import build_star, dim_balita
+from growthmart.plans.refresh.cleaning import CLEANERS
+from growthmart.plans.refresh.star import write_star
 from growthmart.schemas import MONTH, STAR_TABLES, STATUS_OF, STORE_TABLES, WEIGHED_ON
 from growthmart.session import together
 from growthmart.sources import folders
@@ -39,7 +39,8 @@ def refresh(source: Zone | Database, site: Zone, file_format: str = "parquet") -
     extract(source, raw)
     with clean.begin() as commit:
         together(site.spark, *[partial(_clean_table, commit, raw, table) for table in STORE_TABLES])
-    publish(build_star(*map(clean.read, STORE_TABLES)), ready)
+    with ready.begin() as commit:
+        write_star(partial(_replace_table, commit), *map(clean.read, STORE_TABLES))
     return load(ready, site.subzone("warehouse"))
 
 
@@ -48,52 +49,40 @@ def extract(source: Zone | Database, raw: Zone, tables: Sequence[str] = STORE_TA
     raw.replace_all({table: source.read(table) for table in tables})
 
 
-def star_of(store: Zone) -> dict[str, DataFrame]:
-    """The six star tables straight from a store, without the zones in between."""
-    locations, children, measurements = map(store.read, STORE_TABLES)
-    # The facts take only ids from the children, so they needn't wait for the medians that clean them.
-    star, cleaned_children = together(
-        store.spark,
-        lambda: build_star(clean_locations(locations), children, clean_measurements(measurements)),
-        lambda: clean_children(children),
-    )
-    return {**star, "dim_balita": dim_balita(cleaned_children)}
-
-
 def load(ready: Zone, warehouse: Zone) -> Zone:
     """Replace the warehouse's six tables by those of the ready zone. Parquet files are adopted where they lie."""
-    if ready.file_format != warehouse.file_format:
-        return publish({table: ready.read(table) for table in STAR_TABLES}, warehouse)
-    with warehouse.begin("star") as commit:
-        for table in STAR_TABLES:
-            commit.link(table, ready)
-    return warehouse
 
+    def take_over(commit: Commit, table: str) -> None:
+        if ready.file_format == warehouse.file_format:
+            commit.link(table, ready)
+        else:
+            _replace_table(commit, table, ready.read(table))
 
-def publish(star: Mapping[str, DataFrame], warehouse: Zone, label: str = "star") -> Zone:
-    """Create or replace the star's tables together, the two large ones with a folder per month."""
-    with warehouse.begin(label) as commit:
-        writes = [
-            partial(commit.replace, table, rows, partition_by=MONTH if MONTH in rows.columns else None)
-            for table, rows in star.items()
-        ]
-        together(warehouse.spark, *writes)
+    with warehouse.begin("star") as commit:
+        together(warehouse.spark, *[partial(take_over, commit, table) for table in STAR_TABLES])
     return warehouse
 
 
 @staging_scope()
+def publish(store: Zone, target: Zone, label: str = "star") -> Zone:
+    """Create or replace the star's tables together, straight from a store without the zones in between."""
+    store = store.snapshot()
+    with target.begin(label) as commit:
+        write_star(partial(_replace_table, commit), *[CLEANERS[table](store.read(table)) for table in STORE_TABLES])
+    return target
+
+
 def published_or_built(store: Zone, site: Zone) -> Zone:
     """The warehouse that a refresh published under ``site``. If there is none yet, it is built from the store."""
     warehouse = site.subzone("warehouse")
-    return warehouse if warehouse.holds("fact_gizi") else publish(star_of(store), warehouse)
+    return warehouse if warehouse.holds("fact_gizi") else publish(store, warehouse)
 
 
-@staging_scope()
 def brought_up_to_date(store: Zone, site: Zone) -> Zone:
     """The warehouse under ``site``, rebuilt unless it was last built from this very state of a working store."""
     warehouse, label = site.subzone("warehouse"), f"star-of-{store.commits()[-1].name}"
     is_current = [commit.label for commit in warehouse.commits()[-1:]] == [label]
-    return warehouse if is_current else publish(star_of(store.snapshot()), warehouse, label)
+    return warehouse if is_current else publish(store, warehouse, label)
 
 
 def expose(warehouse: Zone, database: str) -> None:
@@ -147,6 +136,11 @@ def _clean_table(commit: Commit, raw: Zone, table: str) -> None:
     commit.replace(table, CLEANERS[table](raw.read(table)))
 
 
+def _replace_table(commit: Commit, table: str, rows: DataFrame) -> None:
+    """In Parquet, the star's two large tables get a folder per month."""
+    commit.replace(table, rows, partition_by=MONTH if MONTH in rows.columns else None)
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

@@ -235,11 +235,12 @@ def test_the_children_of_one_national_id_share_out_their_days(wide_cluster):
     assert paired.count() == 3000 * 20 + 4 and largest_task_share(paired) < 0.35
 
 
-def test_sorting_by_id_is_in_order_and_even_however_the_ids_are_bunched(wide_cluster):
+def test_sorting_by_id_is_in_order_and_even_however_the_ids_are_bunched(wide_cluster, monkeypatch):
+    monkeypatch.setattr("growthmart.operators.numbering.TASK_BYTES", 100)
     rows = wide_cluster.range(3000).select((F.col("id") * F.col("id") * F.col("id")).alias("id")).repartition(5)
     ordered = sorted_by_id(rows, "id", rows)
     assert [row["id"] for row in rows_of(ordered)] == [number**3 for number in range(3000)]
-    assert largest_task_share(ordered) < 2 / min(wide_cluster.sparkContext.defaultParallelism, 16)
+    assert largest_task_share(ordered) < 2 / 16
 
 
 def test_medians_of_unrounded_values_survive_finer_histograms(cluster, monkeypatch):
