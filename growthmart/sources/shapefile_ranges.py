@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from growthmart.operators.joins import lookup
 from growthmart.operators.sizing import shuffle_partitions
 from growthmart.schemas import BOUNDARY_ATTRIBUTES, GEOMETRY
-from growthmart.sources import folders, shapefiles
+from growthmart.sources import shapefiles
+from growthmart.sources.folders import in_arrow, pattern_for
 from growthmart.sources.scratch import stage
 from growthmart.sources.shapefiles import FILE_KINDS, HEADER_BYTES, INDEX_ENTRY_BYTES
 
@@ -63,7 +64,7 @@ def decode_layers(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_shapefile(spark: SparkSession, path: str) -> DataFrame:
     """The outlines in one ``.shp`` file and its two companions. A faulty one is an error."""
     stem = path.removesuffix(".shp")
-    files = folders.pattern_for(spark, [f"{stem}.{kind}" for kind in FILE_KINDS])
+    files = pattern_for(spark, [f"{stem}.{kind}" for kind in FILE_KINDS])
     outlines, rejected = decode_layers(read_ranges(spark, files))
     if fault := rejected.first():
         raise ValueError(f"{path} can't be read: {fault.reason}")
@@ -143,7 +144,7 @@ def _agreed_count(shx: pa.NativeFile, dbf: pa.NativeFile, **counts: int) -> int:
 
 @contextmanager
 def _opened(layer: str) -> Iterator[list[pa.NativeFile]]:
-    system, stem = folders.in_arrow(layer)
+    system, stem = in_arrow(layer)
     if missing := [kind for kind in FILE_KINDS if not system.get_file_info(f"{stem}.{kind}").is_file]:
         raise ValueError(f"no {' or '.join(missing)} file")
     with ExitStack() as stack:
