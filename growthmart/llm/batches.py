@@ -13,6 +13,26 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
+
+
+def map_texts(
+    rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that carry whole texts, in little memory outside the executor's heap.
+
+    Spark's default batch of 64 MB is held several times over on both sides, so unless the session names a
+    size, it is given a smaller one. Workers outlive their tasks, and so hand back what they have pooled.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def work_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def with_computed(
@@ -40,7 +60,7 @@ def with_computed(
             computed = [pa.array(values, kind) for values, kind in zip(compute(*batch.columns[:given]), types)]
             yield pa.record_batch(batch.columns[given:] + computed, names=names)
 
-    return fed.toDF(*[f"column_{at}" for at in range(len(fed.columns))]).mapInArrow(extend, result)
+    return map_texts(fed.toDF(*[f"column_{at}" for at in range(len(fed.columns))]), extend, result)
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: int | str, slice_bytes: int) -> Iterator[pa.RecordBatch]:

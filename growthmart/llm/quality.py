@@ -130,7 +130,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang")
     """
     labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi") if fits_broadcast(labels) else docs
     cutoffs = calibrate(measure(labelled, stratum), labels, stratum)
-    counted = with_counts(docs.select(F.struct("*").alias("row"), stratum, "text"))
+    counted = with_counts(docs.select(F.struct("*").alias("row"), stratum), "row.text")
     return _judge(counted, F.col("row"), cutoffs, stratum, RULES).where("kept").select("row.*")
 
 

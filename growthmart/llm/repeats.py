@@ -31,6 +31,7 @@ from growthmart.llm.batches import (
     SLICE_BYTES,
     binary_array,
     flat_bytes,
+    map_texts,
     offsets_of,
     python_values,
     ranges,
@@ -79,7 +80,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**
 def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """For each text with windows that occur twice or more, the sorted ``spans`` that they cover."""
     wanted = stage_only(texts.sparkSession, partial(_shared_pieces, texts, length, shard_bytes))
-    pieces = texts.join(wanted, KEY).mapInArrow(partial(_copy_pieces, length), from_arrow_schema(_PIECES))
+    pieces = map_texts(texts.join(wanted, KEY), partial(_copy_pieces, length), from_arrow_schema(_PIECES))
     dealt = pieces.withColumn("lot", F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), F.col("parts"))))
     in_lots = dealt.repartition("lot").sortWithinPartitions("lot")
     findings = stage(in_lots.mapInArrow(partial(_search_shards, length, shard_bytes), from_arrow_schema(_FINDINGS)))
@@ -93,7 +94,7 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
 
 def _shared_pieces(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Each text's ``pieces`` whose anchor occurs again, with the number of ``parts`` that the anchor is dealt into."""
-    anchored = stage(texts.mapInArrow(partial(_find_anchors, length), from_arrow_schema(_ANCHORED)))
+    anchored = stage(map_texts(texts, partial(_find_anchors, length), from_arrow_schema(_ANCHORED)))
     uses = anchored.groupBy("anchor").agg(
         F.sum(F.col("recurs").cast("int") + 1).alias("uses"),
         F.ceil(F.sum(F.col("windows") + length - 1) / shard_bytes).cast("int").alias("parts"),

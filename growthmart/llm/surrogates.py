@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from growthmart.llm.batches import python_values, sliced, with_computed
+from growthmart.llm.batches import map_texts, python_values, sliced, with_computed
 from growthmart.llm.documents import KEY, keyed, row_key, row_with_text
 from growthmart.llm.lookalikes import propose, written_like
 from growthmart.llm.personal_data import Detector
@@ -29,7 +29,7 @@ KEY_SETTING = "spark.growthmart.surrogates.secret"
 ATTEMPTS_PER_PASS = 4
 
 # Each slice compiles the detector's quick tests anew, so these are larger than usual.
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _ENTITY = ["kind", "value"]
 _MENTIONED = pa.schema({"key_id": pa.int64(), "key_text": pa.int32(), "kind": pa.string(), "value": pa.string()})
 _BIDS = pa.schema({"surrogate": pa.string(), "attempt": pa.int32(), "kind": pa.string(), "value": pa.string()})
@@ -81,7 +81,7 @@ def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
 def _rewritten(docs: DataFrame, key: bytes | None, detector: Detector) -> DataFrame:
     texts = docs.select(*row_key(), F.make_valid_utf8("text").alias("text"))
-    mentioned = stage(texts.mapInArrow(partial(_list_entities, detector), from_arrow_schema(_MENTIONED)))
+    mentioned = stage(map_texts(texts, partial(_list_entities, detector), from_arrow_schema(_MENTIONED)))
     entities = stage(mentioned.select(_ENTITY).distinct())
     key = key or docs.sparkSession.conf.get(KEY_SETTING, "").encode() or _key_from(entities)
 

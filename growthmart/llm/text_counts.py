@@ -15,7 +15,7 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 3
 
 
-def with_counts(docs: DataFrame) -> DataFrame:
+def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the `COUNTS` of each ``text``, replacing columns of those names. A null text counts 0 throughout.
 
     Words are runs of anything but ASCII white space, and ``word_chars`` their code points. ``n_symbols``,
@@ -23,7 +23,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
     and ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words`` counts the words of
     three-word windows that occur twice or more in the text, the first time included.
     """
-    return with_computed(docs, [F.col("text").cast("string")], ", ".join(f"{name} long" for name in COUNTS), _counts)
+    return with_computed(docs, [F.col(text).cast("string")], ", ".join(f"{name} long" for name in COUNTS), _counts)
 
 
 def _counts(texts: pa.Array) -> list[np.ndarray]:

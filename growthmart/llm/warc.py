@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from growthmart.llm.batches import SLICE_BYTES, python_values, sliced
+from growthmart.llm.batches import SLICE_BYTES, map_texts, python_values, sliced
 from growthmart.llm.warc_format import Archive, Record, gzip_member
 from growthmart.operators.joins import lookup
 from growthmart.sources import folders
@@ -79,7 +79,7 @@ def write_warc(
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, folders.qualified(spark, folder), date, compression_level)
-    records.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    map_texts(records, write, "path string").write.format("noop").mode("append").save()
     folders.write_note(spark, f"{folder}/_SUCCESS")
 
 
