@@ -57,6 +57,8 @@ _FINDINGS = pa.schema(
 )
 _ORIGIN = np.dtype([("key_id", "<i8"), ("key_text", "<i4"), ("start", "<i4")])
 _REPORTED = -1
+# Spark reads rows by the thousand whatever their size, so a long run travels as several.
+_WINDOWS_PER_ROW = 64
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**18) -> DataFrame:
@@ -172,10 +174,11 @@ def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch
 def _sorted_runs(
     data: np.ndarray, length: int, starts: np.ndarray, origins: np.ndarray, anchor: np.ndarray, part: np.ndarray
 ) -> pa.RecordBatch:
-    """One row per anchor and part, whose windows stay in suffix order."""
+    """Rows of one anchor and part each, whose windows stay in suffix order."""
     windows = np.lib.stride_tricks.sliding_window_view(data, length)
     dealt = np.lexsort((part, anchor))
-    firsts = np.union1d(run_starts(anchor[dealt]), run_starts(part[dealt]))
+    cuts = [run_starts(anchor[dealt]), run_starts(part[dealt]), np.arange(0, len(dealt), _WINDOWS_PER_ROW)]
+    firsts = np.unique(np.concatenate(cuts))
     runs = np.split(dealt, firsts[1:])
     return _padded(
         _FINDINGS,
