@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthmart.functions.periods import month_start
 from growthmart.operators.joins import lookup
 from growthmart.plans.loading import backlog, constraints, corrections, outcomes
 from growthmart.plans.loading.register import LOSSLESS, load_register
-from growthmart.schemas import CHILD_COLUMNS, LEVELS, STORE_TABLES
+from growthmart.schemas import CHILD_COLUMNS, LEVELS, MONTH, STORE_TABLES
 from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.zone import Zone
 
@@ -99,6 +100,22 @@ def register_corrections_upsert(spark: SparkSession, data_dir: str, out_dir: str
     return commit.added("measurement_changes")
 
 
+def store_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the stored measurements with one folder per month, so that loads and reports skip all other months.
+
+    Run it once on a store that was handed over, and again when many small loads have piled up. No row
+    changes. Returns each month's number of measurements and its lowest and highest id, undated ones under null.
+    """
+    store = Zone(spark, out_dir).start_from(Zone(spark, data_dir))
+    with store.begin("compaction") as commit:
+        commit.replace_by_month("pengukuran", store.read("pengukuran"))
+    return store.read("pengukuran").groupBy(month_start().alias(MONTH)).agg(
+        F.count("*").alias("measurements"),
+        F.min("pengukuran_id").alias("first_id"),
+        F.max("pengukuran_id").alias("last_id"),
+    )
+
+
 def register_load_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Account for every register row: loaded, already stored, too long, or lost for want of a location.
 

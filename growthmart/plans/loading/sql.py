@@ -143,3 +143,8 @@ FROM dataset WHERE {arrived}"""
 MONTHLY_LOAD_PROGRESS = f"""{_STORED}{"".join(load_step(step, arrived) for step, arrived in _ARRIVALS.items())}
 SELECT * FROM ({" UNION ALL ".join(_MONTH_LINES)})
 WHERE if(len({_MONTHS}) > {len(_ARRIVALS)}, error('the backlog is too long for this statement'), rows_read > 0)"""
+
+STORED_MONTHS = """
+SELECT date_trunc('month', tanggal_pengukuran)::date AS month_start, count(*) AS measurements,
+    min(pengukuran_id) AS first_id, max(pengukuran_id) AS last_id
+FROM pengukuran GROUP BY month_start"""

@@ -44,7 +44,7 @@ def merge_duplicates(commit: Commit) -> DataFrame:
         commit.zone.spark,
         partial(commit.replace, "balita", children.join(retired, "balita_id", "left_anti")),
         partial(commit.append, "removed_children", children.join(retired, "balita_id")),
-        partial(commit.replace, "pengukuran", remaining.select(measurements.columns)),
+        partial(commit.replace_by_month, "pengukuran", remaining.select(measurements.columns)),
         partial(commit.append, "removed_measurements", judged.where(is_copy).drop("cluster_id", "copies")),
     )
     return remaining.fillna(1, ["copies"]).select(*measurements.columns, "copies")

@@ -231,6 +231,10 @@ class Commit:
         """Add rows to one of the `WEIGHING_TABLES`, in a folder per month."""
         self._write_by_month(table, "append", rows)
 
+    def replace_by_month(self, table: str, rows: DataFrame) -> None:
+        """Make these rows the whole of one of the `WEIGHING_TABLES`, in a folder per month."""
+        self._write_by_month(table, "replace", rows)
+
     def amend(self, table: str, rows: DataFrame, months: Months) -> None:
         """Make these rows all that one of the `WEIGHING_TABLES` has in the months. Other months' files stay."""
         self._write_by_month(table, "amend", rows)

@@ -34,6 +34,7 @@ STATEMENTS = {
     loading.register_lossless_load: loading_sql.LOSSLESS_LOAD_GAINS,
     loading.register_monthly_catch_up: loading_sql.MONTHLY_LOAD_PROGRESS,
     loading.register_corrections_upsert: loading_sql.MEASUREMENT_CORRECTIONS,
+    loading.store_compaction: loading_sql.STORED_MONTHS,
     loading.constraint_audit: loading_sql.CONSTRAINT_FINDINGS,
     refresh.register_to_trend: refresh_sql.NEW_SITE_TREND,
     refresh.daily_refresh: refresh_sql.JOINED_STAR,

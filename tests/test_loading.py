@@ -136,6 +136,16 @@ def test_a_load_reads_only_the_delivered_months_of_the_store(spark, data_dir, tm
     assert "GreaterThanOrEqual(tanggal_pengukuran,2022-11-01)" in capsys.readouterr().out
 
 
+def test_compaction_keeps_every_row_and_puts_a_month_in_one_place(spark, data_dir, out_dir):
+    jobs.register_incremental_load(spark, data_dir, out_dir)
+    store = Zone(spark, out_dir)
+    before = rows_of(store.read("pengukuran"))
+    months = jobs.store_compaction(spark, data_dir, out_dir).select("month_start", "measurements")
+    assert dict(months.collect()) == {None: 1, date(2022, 10, 1): 3, date(2022, 11, 1): 3}
+    assert_same_rows(rows_of(store.read("pengukuran")), before)
+    assert len(store.read("pengukuran", ["2022-10-01"]).inputFiles()) == 1
+
+
 def test_corrections_keep_ids_and_a_second_run_changes_nothing(spark, tmp_path, out_dir):
     stored = [measurement(30, 20), measurement(35, None, berat=7.0)]
     data_dir = write_tables(tmp_path / "in", dataset=DELIVERY, **{**STORE, "pengukuran": stored})

@@ -125,3 +125,7 @@ def test_the_daily_run_equals_its_steps_one_by_one(spark, sample_dir, tmp_path,
     by_steps = dashboard.dashboard_tables(spark, out_dir, year=None, latest=True, excluded_villages=["Pasarwengi"])
     at_once = dashboard.uploads_to_dashboard(spark, sample_dir)
     assert_same_rows(rows_of(at_once.select(by_steps.columns)), rows_of(by_steps))
+
+
+def test_a_site_without_facts_has_no_figures(spark, empty_dir):
+    assert dashboard.uploads_to_dashboard(spark, empty_dir).isEmpty()
