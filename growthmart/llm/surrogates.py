@@ -22,6 +22,7 @@ from growthmart.llm.documents import KEY, keyed, row_key, row_with_text
 from growthmart.llm.lookalikes import propose, written_like
 from growthmart.llm.personal_data import Detector
 from growthmart.operators.joins import lookup
+from growthmart.operators.sizing import shuffle_partitions
 from growthmart.sources.scratch import stage
 
 # Spark hides settings with "secret" in their names from its logs.
@@ -67,7 +68,9 @@ def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """
     taken, waiting, passes = entities.select(F.col("value").alias("surrogate")), entities, []
     for first in count(0, ATTEMPTS_PER_PASS):
-        bids = waiting.select(_ENTITY).mapInArrow(partial(_bid, key, first), from_arrow_schema(_BIDS))
+        # Entities are few bytes but much work, so their scan alone would make too few tasks.
+        bidders = waiting.select(_ENTITY).repartition(shuffle_partitions(entities), *_ENTITY)
+        bids = bidders.mapInArrow(partial(_bid, key, first), from_arrow_schema(_BIDS))
         claims = bids.unionByName(taken.withColumn("attempt", F.lit(-1)), allowMissingColumns=True)
         sold = claims.groupBy("surrogate").agg(F.min(F.struct("attempt", *_ENTITY)).alias("bid"))
         wins = sold.select("surrogate", "bid.*").where(F.col("attempt") >= 0)
