@@ -12,12 +12,10 @@ KEY = ["key_id", "key_text"]
 def row_key() -> list[Column]:
     """The `KEY` columns, by which findings return to their row without carrying its text along.
 
-    They are never null, and they tell rows apart even where ``doc_id`` is missing or shared by several texts.
+    They are never null, and they tell rows apart even where ``doc_id`` is missing or shared by billions of
+    texts, since all their 96 bits depend on the text. Copies under different integer ids never share a key.
     """
-    return [
-        F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64("doc_id", "text")).alias("key_id"),
-        F.hash("text").alias("key_text"),
-    ]
+    return [F.xxhash64("text", "doc_id").alias("key_id"), F.hash("text").alias("key_text")]
 
 
 def keyed(docs: DataFrame) -> DataFrame:
