@@ -25,6 +25,7 @@ from growthmart.sources.scratch import stage
 
 # A prime above any number of blocks, so that stepping by it visits each block once.
 _STRIDE = 2_850_178_704_830_800_027
+_COPIES_PER_LOT = 4096
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
@@ -59,7 +60,8 @@ class Mix:
         # With keys that are never null, the join reuses the shuffle that sets repeated rows aside.
         key = [*KEY, "key_source"]
         texts = keyed(docs).withColumn("key_source", F.xxhash64("row.source")).dropDuplicates(key)
-        placed = self.placements.withColumn("key_source", F.xxhash64("source")).join(texts, key)
+        uses, entries = (own.withColumn("key_source", F.xxhash64("source")) for own in (self.placements, self.entries))
+        placed = lookup(uses, texts, key, spread_by=["shard", "position"], keys_like=entries)
         opening = F.array_join(F.slice(F.split("row.text", _WORD_END), 1, F.col("words").cast("int")), "")
         cut = F.when(F.col("words") < F.col("size"), row_with_text(docs, opening))
         chosen = placed.select("shard", "position", cut.otherwise(F.col("row")).alias("row"))
@@ -96,10 +98,12 @@ def plan_mix(
     """
     if not 0 <= share < math.inf or min(max_epochs, block_words, blocks_per_shard) < 1:
         raise ValueError("share must be finite and not negative, and epochs and block sizes at least 1")
-    sized = stage(docs.select("doc_id", *row_key(), "source", word_count(F.col("text")).alias("size")))
+    measured = docs.select("doc_id", *row_key(), "source", word_count(F.col("text")).alias("size"))
+    sized = stage(measured.groupBy(measured.columns).agg(F.count("*").alias("copies")))
     sources = _with_targets(sized, weights, share, max_epochs).withColumn("quota", F.round("target").cast("long"))
     sources = stage(sources.withColumn("blocks", quotient(F.col("quota") + block_words - 1, block_words)))
-    entries = _laid_end_to_end(lookup(sized, sources, ["source"], spread_by=KEY, null_safe=True), seed)
+    targeted = lookup(_each_copy(sized), sources, ["source"], spread_by=[*KEY, "copy"], null_safe=True)
+    entries = _laid_end_to_end(targeted, seed)
 
     at = F.col("epoch") * F.col("source_size") + F.col("start")
     size, room = F.col("size"), F.col("quota") - at
@@ -117,7 +121,7 @@ def plan_mix(
 
 def _with_targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Number the sources and fill them, like vessels, to a common level of words per unit of weight."""
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size"))
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
     given = usable.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weighted = join_on(sizes, given, ["source"], "left", null_safe=True).fillna(0.0, ["weight"])
@@ -134,13 +138,25 @@ def _with_targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs
         level = risen
 
 
+def _each_copy(distinct: DataFrame) -> DataFrame:
+    """A row for each of a row's ``copies``, numbered by ``copy`` so that they are drawn apart like any documents.
+
+    The further copies are made in lots, since one row may be repeated too often for a single task.
+    """
+    last, lot = F.col("copies") - 1, F.col("lot")
+    lots = distinct.where(last > 0).withColumn("lot", F.explode(F.sequence(F.lit(1), last, F.lit(_COPIES_PER_LOT))))
+    dealt = lots.repartition(shuffle_partitions(distinct), *KEY, "lot")
+    further = dealt.withColumn("copy", F.explode(F.sequence(lot, F.least(lot + _COPIES_PER_LOT - 1, last))))
+    return distinct.withColumn("copy", F.lit(0)).unionByName(further.drop("lot")).drop("copies")
+
+
 def _laid_end_to_end(rows: DataFrame, seed: int) -> DataFrame:
     """Add a unique ``entry`` and ``start``, the words before the row in its source's seeded order.
 
     The order is cut into stretches that are summed apart, so no task gets a whole source.
     """
     bits = (4 * shuffle_partitions(rows)).bit_length()
-    turn = F.xxhash64(F.lit(seed), *KEY)
+    turn = F.xxhash64(F.lit(seed), *KEY, "copy")
     stretch = ["source_no", "stretch"]
     earlier = (Window.unboundedPreceding, -1)
     within = F.sum("size").over(Window.partitionBy(stretch).orderBy(turn, *KEY, "size").rowsBetween(*earlier))
