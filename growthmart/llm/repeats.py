@@ -14,6 +14,7 @@ Whether two windows are equal is always decided on their bytes.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -79,6 +80,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**
     return cut.select("row.*", "removed", "kept_bytes")
 
 
+def at_most_twice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out a ``repeated`` row from its third time on, so that its copies don't pile up in one shard.
+
+    Two of them prove every window repeated, and what is found returns to all of them by their key.
+    """
+    times = Counter()
+    for batch in batches:
+        places, needed = np.flatnonzero(python_values(batch["repeated"])), np.ones(len(batch), bool)
+        for at, key in zip(places, zip(*[batch[name].take(places).to_pylist() for name in KEY])):
+            times[key] += 1
+            needed[at] = times[key] <= 2
+        yield batch if needed.all() else batch.filter(needed)
+
+
 def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """For each text with windows that occur twice or more, the sorted ``spans`` that they cover."""
     wanted = stage_only(texts.sparkSession, partial(_shared_pieces, texts, length, shard_bytes))
@@ -103,7 +118,8 @@ def _shared_pieces(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame
     )
     shared = stage(uses.where(F.col("uses") > 1).drop("uses"))
     wanted = lookup(anchored, shared, ["anchor"], spread_by=[*KEY, "start"], unique=True)
-    return wanted.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows", "anchor", "parts")).alias("pieces"))
+    pieces = F.collect_set(F.struct("start", "windows", "anchor", "parts"))
+    return wanted.groupBy(*KEY).agg(pieces.alias("pieces"), (F.count("*") > F.size(pieces)).alias("repeated"))
 
 
 def _find_anchors(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +130,7 @@ def _find_anchors(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _copy_pieces(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text", SLICE_BYTES):
+    for batch in sliced(at_most_twice(batches), "text", SLICE_BYTES):
         texts, owners = python_values(batch["text"]), batch["pieces"].value_parent_indices()
         start, windows, anchor, parts = batch["pieces"].flatten().flatten()
         places = zip(*[column.to_numpy().tolist() for column in (owners, start, windows)])

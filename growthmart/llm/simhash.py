@@ -67,7 +67,8 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each of the `near_duplicate_groups`: that of the smallest id."""
     groups = _groups(_staged_fingerprints(docs, shingle_words), max_distance, shard_size)
     leaders = groups.where(F.col("first") == F.col("leader")).select("leader.*").select(*KEY)
-    return keyed(docs).join(leaders, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+    # Repeated rows merge within each task before the one shuffle, which the join then reuses.
+    return keyed(docs).dropDuplicates(KEY).join(leaders, KEY, "left_semi").select("row.*")
 
 
 def close_links(nodes: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
