@@ -91,7 +91,7 @@ def calibrate(
     eligible = measured.where(~fails_base_rules()).select(
         "doc_id", "text_hash", F.col(stratum).cast("string").alias("stratum"), _steps(rules).alias("steps")
     )
-    examples = stage(eligible.join(judged, "doc_id").drop("doc_id").distinct())
+    examples = stage(eligible.join(judged.distinct(), "doc_id").drop("doc_id").distinct())
     fits = F.pmod("text_hash", F.lit(100)) < FIT_PERCENT
 
     by_rule = examples.where(fits).select("stratum", "good", F.posexplode("steps").alias("rule", "step"))
