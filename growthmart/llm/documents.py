@@ -18,6 +18,11 @@ def row_key() -> list[Column]:
     return [F.xxhash64("text", "doc_id").alias("key_id"), F.hash("text").alias("key_text")]
 
 
+def rest_hash(row: Column) -> Column:
+    """Tells apart rows of one `KEY` that differ in any other column. As JSON, even maps can be hashed."""
+    return F.xxhash64(F.to_json(row.dropFields("text")))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """The `KEY` and, folded into ``row`` where no name can clash, all columns of the document."""
     return docs.select(*row_key(), F.struct("*").alias("row"))

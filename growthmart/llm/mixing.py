@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthmart.functions.numeric import quotient
-from growthmart.llm.documents import KEY, keyed, row_key, row_with_text, word_count
+from growthmart.llm.documents import KEY, keyed, rest_hash, row_key, row_with_text, word_count
 from growthmart.llm.splitting_tree import split_quotas
 from growthmart.operators.joins import join_on, lookup
 from growthmart.operators.numbering import number_rows
@@ -26,6 +26,7 @@ from growthmart.sources.scratch import stage
 # A prime above any number of blocks, so that stepping by it visits each block once.
 _STRIDE = 2_850_178_704_830_800_027
 _COPIES_PER_LOT = 4096
+_ROW = [*KEY, "key_rest"]
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
@@ -40,6 +41,7 @@ class Mix:
     entries: DataFrame
     placements: DataFrame
     shards: int
+    dtypes: list[tuple[str, str]]
 
     def usage(self) -> DataFrame:
         """For every input row, the words ``taken`` and its ``places`` as ``shard:position``, comma-joined."""
@@ -56,12 +58,12 @@ class Mix:
         )
 
     def rows(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus, with the columns of ``docs``: each shard within one partition, in its shuffled order."""
+        """The planned ``docs``, mixed, with all their columns: each shard in one partition, in its shuffled order."""
+        if docs.dtypes != self.dtypes:
+            raise ValueError(f"the mix was planned for rows of {self.dtypes}, not {docs.dtypes}")
         # With keys that are never null, the join reuses the shuffle that sets repeated rows aside.
-        key = [*KEY, "key_source"]
-        texts = keyed(docs).withColumn("key_source", F.xxhash64("row.source")).dropDuplicates(key)
-        uses, entries = (own.withColumn("key_source", F.xxhash64("source")) for own in (self.placements, self.entries))
-        placed = lookup(uses, texts, key, spread_by=["shard", "position"], keys_like=entries)
+        texts = keyed(docs).withColumn("key_rest", rest_hash(F.col("row"))).dropDuplicates(_ROW)
+        placed = lookup(self.placements, texts, _ROW, spread_by=["shard", "position"], keys_like=self.entries)
         opening = F.array_join(F.slice(F.split("row.text", _WORD_END), 1, F.col("words").cast("int")), "")
         cut = F.when(F.col("words") < F.col("size"), row_with_text(docs, opening))
         chosen = placed.select("shard", "position", cut.otherwise(F.col("row")).alias("row"))
@@ -98,11 +100,12 @@ def plan_mix(
     """
     if not 0 <= share < math.inf or min(max_epochs, block_words, blocks_per_shard) < 1:
         raise ValueError("share must be finite and not negative, and epochs and block sizes at least 1")
-    measured = docs.select("doc_id", *row_key(), "source", word_count(F.col("text")).alias("size"))
+    identity = [*row_key(), rest_hash(F.struct("*")).alias("key_rest")]
+    measured = docs.select("doc_id", *identity, "source", word_count(F.col("text")).alias("size"))
     sized = stage(measured.groupBy(measured.columns).agg(F.count("*").alias("copies")))
     sources = _with_targets(sized, weights, share, max_epochs).withColumn("quota", F.round("target").cast("long"))
     sources = stage(sources.withColumn("blocks", quotient(F.col("quota") + block_words - 1, block_words)))
-    targeted = lookup(_each_copy(sized), sources, ["source"], spread_by=[*KEY, "copy"], null_safe=True)
+    targeted = lookup(_each_copy(sized), sources, ["source"], spread_by=[*_ROW, "copy"], null_safe=True)
     entries = _laid_end_to_end(targeted, seed)
 
     at = F.col("epoch") * F.col("source_size") + F.col("start")
@@ -115,8 +118,8 @@ def plan_mix(
     dealt = uses.join(_drawn_blocks(sources, shards, seed), ["source_no", "block"])
     use = ["source_no", "epoch", "start"]
     position = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), *use), *use)) - 1
-    columns = ["entry", "doc_id", *KEY, "source", "size", "epoch", "words", "shard", position.alias("position")]
-    return Mix(entries, dealt.select(columns), shards)
+    columns = ["entry", "doc_id", *_ROW, "source", "size", "epoch", "words", "shard", position.alias("position")]
+    return Mix(entries, dealt.select(columns), shards, docs.dtypes)
 
 
 def _with_targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -145,7 +148,7 @@ def _each_copy(distinct: DataFrame) -> DataFrame:
     """
     last, lot = F.col("copies") - 1, F.col("lot")
     lots = distinct.where(last > 0).withColumn("lot", F.explode(F.sequence(F.lit(1), last, F.lit(_COPIES_PER_LOT))))
-    dealt = lots.repartition(shuffle_partitions(distinct), *KEY, "lot")
+    dealt = lots.repartition(shuffle_partitions(distinct), *_ROW, "lot")
     further = dealt.withColumn("copy", F.explode(F.sequence(lot, F.least(lot + _COPIES_PER_LOT - 1, last))))
     return distinct.withColumn("copy", F.lit(0)).unionByName(further.drop("lot")).drop("copies")
 
@@ -156,10 +159,10 @@ def _laid_end_to_end(rows: DataFrame, seed: int) -> DataFrame:
     The order is cut into stretches that are summed apart, so no task gets a whole source.
     """
     bits = (4 * shuffle_partitions(rows)).bit_length()
-    turn = F.xxhash64(F.lit(seed), *KEY, "copy")
+    turn = F.xxhash64(F.lit(seed), *_ROW, "copy")
     stretch = ["source_no", "stretch"]
     earlier = (Window.unboundedPreceding, -1)
-    within = F.sum("size").over(Window.partitionBy(stretch).orderBy(turn, *KEY, "size").rowsBetween(*earlier))
+    within = F.sum("size").over(Window.partitionBy(stretch).orderBy(turn, *_ROW, "copy").rowsBetween(*earlier))
     rows = rows.withColumn("stretch", F.shiftright(turn, 64 - bits))
     before = F.sum(F.sum("size")).over(Window.partitionBy("source_no").orderBy("stretch").rowsBetween(*earlier))
     placed = rows.withColumn("within", within).join(rows.groupBy(stretch).agg(before.alias("before")), stretch)

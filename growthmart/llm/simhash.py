@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from growthmart.llm.batches import SLICE_BYTES, python_values, with_computed
-from growthmart.llm.documents import KEY, hash_sample, keyed, row_key
+from growthmart.llm.documents import KEY, hash_sample, keyed, rest_hash, row_key
 from growthmart.llm.linking import Forest, with_leaders
 from growthmart.llm.vantage_trees import BITS, VantageTree, close_pairs, descend, grow_tree
 from growthmart.operators.joins import lookup
@@ -64,11 +64,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, shard_size: int = 20_000
 ) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each of the `near_duplicate_groups`: that of the smallest id."""
+    """Keep exactly one row, with all its columns, of each of the `near_duplicate_groups`: that of the smallest id.
+
+    Where several rows have that id, hashes of their values decide, so every run keeps the same one.
+    """
     groups = _groups(_staged_fingerprints(docs, shingle_words), max_distance, shard_size)
     leaders = groups.where(F.col("first") == F.col("leader")).select("leader.*").select(*KEY)
     # Repeated rows merge within each task before the one shuffle, which the join then reuses.
-    return keyed(docs).dropDuplicates(KEY).join(leaders, KEY, "left_semi").select("row.*")
+    distinct = keyed(docs).groupBy(KEY).agg(F.min_by("row", rest_hash(F.col("row"))).alias("row"))
+    return distinct.join(leaders, KEY, "left_semi").select("row.*")
 
 
 def close_links(nodes: DataFrame, max_distance: int, shard_size: int) -> DataFrame:

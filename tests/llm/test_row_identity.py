@@ -31,6 +31,21 @@ def test_texts_that_share_an_id_and_a_short_hash_both_stay(spark):
         assert sorted(row.text for row in result.collect()) == COLLIDING
 
 
+def test_rows_that_differ_only_beside_id_and_text_are_each_mixed(spark):
+    rows = [(7, "one text", lang, "web") for lang in ("en", "de", None, "null")]
+    docs = documents(spark, rows).withColumn("tags", F.create_map(F.lit("lang"), "lang"))
+    mix = plan_mix(docs, cyclic_weights(docs), share=3)
+    assert Counter(row[:4] for row in mix.rows(docs).collect()) == Counter(rows * 3)
+    with pytest.raises(ValueError, match="planned"):
+        mix.rows(docs.drop("tags"))
+
+
+def test_which_of_tied_rows_stays_does_not_depend_on_their_order(spark):
+    rows = [(7, "one text", "en", source) for source in ("web", "books", None)]
+    kept = [drop_near_duplicates(documents(spark, own, partitions=1)).collect() for own in (rows, rows[::-1])]
+    assert kept[0] == kept[1] and len(kept[0]) == 1
+
+
 def test_a_mix_draws_from_a_repeated_row_as_from_separate_documents(cluster):
     docs = documents(cluster, [(0, "the same")] * 6000 + [(at, f"text {at}") for at in range(1, 6001)])
     mix = plan_mix(docs, cyclic_weights(docs), share=0.25, block_words=50, blocks_per_shard=20)
@@ -44,7 +59,7 @@ def test_repeated_rows_are_merged_before_near_duplicates_are_shuffled(cluster, c
     kept = drop_near_duplicates(documents(cluster, [(0, prose(0))] * 500 + [(1, prose(0)), (2, prose(2))]))
     kept.explain()
     plan = capsys.readouterr().out
-    assert plan.index("LeftSemi") < plan.index("Exchange") < plan.index("partial_first")
+    assert plan.index("LeftSemi") < plan.index("Exchange") < plan.index("partial_min_by")
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
 
 
