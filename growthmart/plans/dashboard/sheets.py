@@ -83,14 +83,18 @@ def label_counts(facts: DataFrame, label_order: Mapping[str, Sequence[str]] | No
         F.struct(F.lit(index).alias("index_name"), F.col(index).alias("status_label"), F.col(score).alias("scored"))
         for index, score in SCORE_OF.items()
     ]
-    return (
+    labels = (
         facts.groupBy(*SCORE_OF)
         .agg(*[F.count(score).alias(score) for score in SCORE_OF.values()])
         .select(F.inline(F.array(*per_index)))
         .groupBy("index_name", "status_label")
         .agg(F.sum("scored").alias("scored"))
-        .withColumn("sort_position", F.row_number().over(Window.partitionBy("index_name").orderBy(*order)))
     )
+    # Labels are free text, so nothing bounds their number. They are ranked together, then within the three indices.
+    ranked = number_rows(labels, "rank", ["index_name", *order])
+    firsts = F.broadcast(ranked.groupBy("index_name").agg(F.min("rank").alias("first")))
+    position = (F.col("rank") - F.col("first") + 1).cast("int").alias("sort_position")
+    return ranked.join(firsts, "index_name").select(*labels.columns, position)
 
 
 def periods(facts: DataFrame) -> DataFrame:

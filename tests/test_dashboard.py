@@ -20,6 +20,15 @@ def card(spark, indicator, cases, measured):
     return sheets.cards(spark.range(measured).select(score.alias(indicator.score)), [indicator]).first()
 
 
+def test_many_labels_are_ranked_across_tasks_and_each_index_starts_at_one(cluster):
+    labels = {"bb_u": F.format_string("label %04d", "id"), "tb_u": F.lit("Normal"), "bb_tb": F.lit(None).cast("string")}
+    facts = cluster.range(3000).withColumns(labels | {f"zs_{index}": F.lit(0.0) for index in labels})
+    many = {("bb_u", f"label {at:04d}", 1, at + 1) for at in range(3000)}
+    counted = sheets.label_counts(facts)
+    assert set(counted.collect()) == many | {("tb_u", "Normal", 3000, 1), ("bb_tb", None, 3000, 1)}
+    assert max(size for _, size in counted.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
 def test_a_card_under_its_target(spark):
     found = card(spark, OVERWEIGHT, 6, 1073)
     assert (found.below_target, found.above_target, found.missed_message) == (0.55917986952469712, None, None)
