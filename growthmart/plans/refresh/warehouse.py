@@ -16,7 +16,7 @@ from growthmart.schemas import MONTH, STAR_TABLES, STATUS_OF, STORE_TABLES, WEIG
 from growthmart.session import together
 from growthmart.sources import folders
 from growthmart.sources.database import Database
-from growthmart.sources.scratch import staging_scope
+from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.zone import Commit, Zone
 
 # The column on which the fact table meets each dimension.
@@ -27,6 +27,7 @@ DIMENSION_KEYS = {
     "dim_status": "status_gizi_id",
     "dim_date": "date_id",
 }
+_CHILD, _POST = ("balita_id",), ("lokasi_id",)
 
 
 @staging_scope()
@@ -114,15 +115,19 @@ def star_view(warehouse: Zone, *dimensions: str, period: Period = ALL_TIME) -> D
     """The period's facts joined to just the named dimensions, since Spark wouldn't drop an unused join."""
     warehouse = warehouse.snapshot()
     view = warehouse.read("fact_gizi").where(period.holds(MONTH))
-    tables = {DIMENSION_KEYS[name]: warehouse.read(name) for name in dimensions}
+    tables = {(DIMENSION_KEYS[name],): warehouse.read(name) for name in dimensions}
+    if all(key in tables and not fits_broadcast(tables[key]) for key in (_CHILD, _POST)):
+        tables[_CHILD + _POST] = _children_at_posts(view, tables.pop(_CHILD), tables.pop(_POST))
     shuffled = [key for key, table in tables.items() if MONTH not in table.columns and not fits_broadcast(table)]
-    hot = dict(zip(shuffled, HotKeys.measure_each(view, [[key] for key in shuffled]))) if shuffled else {}
-    for key, dimension in tables.items():
-        if MONTH in dimension.columns:
+    hot = dict(zip(shuffled, HotKeys.measure_each(view, shuffled))) if shuffled else {}
+    # Broadcast dimensions come last, so that their columns aren't carried through the shuffles.
+    for key in sorted(tables, key=lambda key: (MONTH not in tables[key].columns, key not in hot)):
+        if MONTH in tables[key].columns:
             # One row per fact, so there is no skew, and only the period's folders are read.
-            view = view.join(dimension.where(period.holds(MONTH)).drop(MONTH), key, "left")
+            view = view.join(tables[key].where(period.holds(MONTH)).drop(MONTH), list(key), "left")
         else:
-            view = lookup(view, dimension, [key], "left", spread_by=["pengukuran_id"], unique=True, hot=hot.get(key))
+            matching = {"null_safe": key == _CHILD + _POST, "unique": True, "hot": hot.get(key)}
+            view = lookup(view, tables[key], key, "left", spread_by=["pengukuran_id"], **matching)
     return view
 
 
@@ -132,6 +137,13 @@ def published_facts(warehouse: Zone, *dimensions: str, period: Period = ALL_TIME
     return star_view(warehouse, *dimensions, period=period).withColumnsRenamed(store_names)
 
 
+def _children_at_posts(facts: DataFrame, children: DataFrame, locations: DataFrame) -> DataFrame:
+    """Both dimensions' columns for each child and post among the facts, which then need one shuffle for the two."""
+    pairs = stage(facts.select(*_CHILD, *_POST).distinct())
+    placed = lookup(pairs, locations, _POST, "left", spread_by=_CHILD, unique=True)
+    return placed.join(children, list(_CHILD), "left")
+
+
 def _clean_table(commit: Commit, raw: Zone, table: str) -> None:
     commit.replace(table, CLEANERS[table](raw.read(table)))
 

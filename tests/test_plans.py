@@ -17,7 +17,7 @@ from growthmart.plans.quality import jobs as quality
 from growthmart.plans.refresh import warehouse
 from growthmart.plans.uploads import jobs as uploads
 from growthmart.sources.zone import Zone
-from tests.support.tables import child, measurement, write_tables
+from tests.support.tables import child, location, measurement, write_tables
 
 LAZY_REPORTS = [
     dashboard.monthly_trend,
@@ -63,6 +63,16 @@ def test_a_month_of_the_star_reads_only_that_months_folders(spark, tmp_path, pla
     assert [row.pengukuran_id for row in view.collect()] == [10]
 
 
+def test_large_child_and_post_dimensions_share_one_shuffle_of_the_facts(cluster, tmp_path, plan_of):
+    children = [child(1), child(2, lokasi_id=None), child(3, lokasi_id=9)]
+    weighings = [measurement(number, balita_id=number % 3 + 1) for number in range(6)]
+    store = Zone(cluster, write_tables(tmp_path, lokasi=[location(1)], balita=children, pengukuran=weighings))
+    view = warehouse.star_view(warehouse.published_or_built(store, Zone(cluster)), "dim_balita", "dim_lokasi")
+    assert len(re.findall(r"Exchange\nInput .*fact_id", plan_of(view))) == 1
+    found = [(row.nik, row.lokasi_id, row.desa_kel) for row in view.orderBy("pengukuran_id").collect()]
+    assert found == [("0001", 1, "Desa Satu"), ("0002", None, None), ("0003", 9, None)] * 2
+
+
 def test_the_top_villages_are_picked_before_the_shuffle(cluster, awkward_dir, plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(prevalence.worst_villages_by_regency(cluster, awkward_dir)))
 
