@@ -28,6 +28,7 @@ DIMENSION_KEYS = {
     "dim_date": "date_id",
 }
 _CHILD, _POST = ("balita_id",), ("lokasi_id",)
+_PAIR = _CHILD + _POST
 
 
 @staging_scope()
@@ -116,17 +117,19 @@ def star_view(warehouse: Zone, *dimensions: str, period: Period = ALL_TIME) -> D
     warehouse = warehouse.snapshot()
     view = warehouse.read("fact_gizi").where(period.holds(MONTH))
     tables = {(DIMENSION_KEYS[name],): warehouse.read(name) for name in dimensions}
-    if all(key in tables and not fits_broadcast(tables[key]) for key in (_CHILD, _POST)):
-        tables[_CHILD + _POST] = _children_at_posts(view, tables.pop(_CHILD), tables.pop(_POST))
     shuffled = [key for key, table in tables.items() if MONTH not in table.columns and not fits_broadcast(table)]
-    hot = dict(zip(shuffled, HotKeys.measure_each(view, shuffled))) if shuffled else {}
+    hot = {}
+    if _CHILD in shuffled and _POST in shuffled:
+        tables[_PAIR], hot[_PAIR] = _children_at_posts(view, tables.pop(_CHILD), tables.pop(_POST))
+    if uncounted := [key for key in shuffled if key in tables]:
+        hot.update(zip(uncounted, HotKeys.measure_each(view, uncounted)))
     # Broadcast dimensions come last, so that their columns aren't carried through the shuffles.
     for key in sorted(tables, key=lambda key: (MONTH not in tables[key].columns, key not in hot)):
         if MONTH in tables[key].columns:
             # One row per fact, so there is no skew, and only the period's folders are read.
             view = view.join(tables[key].where(period.holds(MONTH)).drop(MONTH), list(key), "left")
         else:
-            matching = {"null_safe": key == _CHILD + _POST, "unique": True, "hot": hot.get(key)}
+            matching = {"null_safe": key == _PAIR, "unique": True, "hot": hot.get(key)}
             view = lookup(view, tables[key], key, "left", spread_by=["pengukuran_id"], **matching)
     return view
 
@@ -137,11 +140,14 @@ def published_facts(warehouse: Zone, *dimensions: str, period: Period = ALL_TIME
     return star_view(warehouse, *dimensions, period=period).withColumnsRenamed(store_names)
 
 
-def _children_at_posts(facts: DataFrame, children: DataFrame, locations: DataFrame) -> DataFrame:
-    """Both dimensions' columns for each child and post among the facts, which then need one shuffle for the two."""
-    pairs = stage(facts.select(*_CHILD, *_POST).distinct())
-    placed = lookup(pairs, locations, _POST, "left", spread_by=_CHILD, unique=True)
-    return placed.join(children, list(_CHILD), "left")
+def _children_at_posts(facts: DataFrame, children: DataFrame, locations: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Both dimensions' columns for each pair of child and post among the facts, and which pairs are hot.
+
+    A child has one post, so there are far fewer pairs than facts, and those are shuffled once instead of twice.
+    """
+    pairs = stage(facts.groupBy(*_PAIR).count())
+    placed = lookup(pairs.drop("count"), locations, _POST, "left", spread_by=_CHILD, unique=True)
+    return placed.join(children, list(_CHILD), "left"), HotKeys.measure(pairs, _PAIR, "count")
 
 
 def _clean_table(commit: Commit, raw: Zone, table: str) -> None:
