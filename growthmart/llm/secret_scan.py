@@ -28,14 +28,15 @@ KINDS = (*PATTERN_KINDS, MODEL_KIND)
 def with_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 12.0) -> DataFrame:
     """Add or replace ``secrets``: the spans ``(kind, start, end)`` in each whole ``text``, by start and then kind.
 
-    Positions count code points, and ends are exclusive. The span of an assignment is its value. The model
-    adds every token that scores ``min_bits`` or more. Spans may coincide, which tells a real key from a
-    placeholder such as ``password=changeme``. A null text has no spans. Every row is kept as it is.
+    Positions count code points, and ends are exclusive. A span is a whole match, so that of an assignment runs
+    from its keyword to the end of its value. The model adds every token that scores ``min_bits`` or more.
+    Spans may overlap, which tells a real key from a placeholder such as ``password=changeme``.
+    A null text has no spans. Every row is kept as it is.
     """
 
     def assigned(match: Column) -> Column:
-        size = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
-        return F.when(size >= MIN_ASSIGNED_CHARACTERS, size)
+        value = F.regexp_extract(match, ASSIGNMENT, 2)
+        return F.when(F.length(value) >= MIN_ASSIGNED_CHARACTERS, F.length(match))
 
     def random(token: Column) -> Column:
         return F.when(model.bits(token) >= min_bits, F.length(token))

@@ -24,7 +24,7 @@ RULES = [
 
 def plain_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,8 +54,15 @@ def test_the_model_adds_random_tokens_of_any_shape(spark, model):
     text = f"é getDefaultConnectionTimeout {key} token={digest} password=please_change_me_later"
     spans = with_secrets(documents(spark, [(1, text)]), model).first().secrets
     found = [(kind, text[start:end]) for kind, start, end in spans]
-    confirmed = [(kind, digest) for kind in ("assign", "hex", "random")]
-    assert found == [("random", key), *confirmed, ("assign", "please_change_me_later")]
+    confirmed = [("assign", f"token={digest}"), ("hex", digest), ("random", digest)]
+    assert found == [("random", key), *confirmed, ("assign", "password=please_change_me_later")]
+
+
+def test_an_assignment_starts_at_its_keyword_but_is_judged_by_its_value(spark):
+    text = f"""😀 "Api_Key" : '{"a" * 24}' password=short token=AKIA{"B" * 16}"""
+    untrained = RandomnessModel.fit(labelled_samples(documents(spark, [])))
+    spans = with_secrets(documents(spark, [(1, text)]), untrained).first().secrets
+    assert spans == [("assign", 3, 39), ("hex", 15, 39), ("assign", 56, 82), ("access", 62, 82)]
 
 
 def test_held_out_accuracy(spark, model):
