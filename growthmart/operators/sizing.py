@@ -35,6 +35,11 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= TASK_BYTES * rows.sparkSession.sparkContext.defaultParallelism
 
 
+def sort_tasks(stored: DataFrame) -> int:
+    """Over how many tasks to shuffle a stored table so that each can sort its share in memory."""
+    return max(shuffle_partitions(stored), estimated_bytes(stored) // TASK_BYTES + 1)
+
+
 def packed(stored: DataFrame) -> DataFrame:
     """Read a stored table in tasks of about `TASK_BYTES`, however many small files it lies in."""
     return stored.coalesce(estimated_bytes(stored) // TASK_BYTES + 1)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthmart.functions.growth import DAYS_PER_MONTH
+from growthmart.operators.copies import with_copies
 from growthmart.operators.joins import lookup
+from growthmart.operators.sizing import sort_tasks
 from growthmart.plans.quality.duplicates import identity_clusters
 from growthmart.schemas import READING_COLUMNS, WEIGHED_ON
 from growthmart.session import together
@@ -30,14 +32,14 @@ def merge_duplicates(commit: Commit) -> DataFrame:
     """
     children, measurements = commit.zone.read("balita"), commit.zone.read("pengukuran")
     clusters = stage(identity_clusters(children).select("balita_id", "cluster_id"))
-    clustered = lookup(measurements, clusters, ["balita_id"], "left", spread_by=["pengukuran_id"], unique=True)
-
-    same = ["cluster_id", *READING_COLUMNS]
-    first, copies = F.min("pengukuran_id").alias("replaced_by"), F.count("cluster_id").alias("copies")
-    repeated = stage(clustered.groupBy(same).agg(first, copies).where(F.col("copies") > 1))
-    judged = stage(lookup(clustered, repeated, same, "left", spread_by=["pengukuran_id"], null_safe=True, unique=True))
-    is_copy = (F.col("replaced_by") < F.col("pengukuran_id")).eqNullSafe(True)
-    remaining = judged.where(~is_copy).withColumn("balita_id", F.coalesce("cluster_id", "balita_id"))
+    repointed, day = _repointed(measurements, clusters), (WEIGHED_ON, "balita_id")
+    compared = with_copies(repointed, "pengukuran_id", day, READING_COLUMNS, sort_tasks(measurements))
+    is_copy = F.col("has_child") & (F.col("first_id") < F.col("pengukuran_id"))
+    judged = stage(compared.withColumn("replaced_by", F.when(is_copy, F.col("first_id"))).drop("first_id"))
+    remaining = judged.where(F.isnull("replaced_by"))
+    removed = judged.where(F.isnotnull("replaced_by")).select(
+        F.coalesce("moved_from", "balita_id").alias("balita_id"), "pengukuran_id", *READING_COLUMNS, "replaced_by"
+    )
 
     retired = clusters.where(F.col("balita_id") != F.col("cluster_id")).withColumnRenamed("cluster_id", "replaced_by")
     together(
@@ -45,9 +47,10 @@ def merge_duplicates(commit: Commit) -> DataFrame:
         partial(commit.replace, "balita", children.join(retired, "balita_id", "left_anti")),
         partial(commit.append, "removed_children", children.join(retired, "balita_id")),
         partial(commit.replace_by_month, "pengukuran", remaining.select(measurements.columns)),
-        partial(commit.append, "removed_measurements", judged.where(is_copy).drop("cluster_id", "copies")),
+        partial(commit.append, "removed_measurements", removed),
     )
-    return remaining.fillna(1, ["copies"]).select(*measurements.columns, "copies")
+    copies = F.when(F.col("has_child"), F.col("copies"))
+    return remaining.select(*measurements.columns, F.coalesce(copies, F.lit(1)).alias("copies"))
 
 
 def date_findings(children: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -87,6 +90,24 @@ def fill_dates(commit: Commit, findings: DataFrame) -> None:
         commit.amend("pengukuran", rows, months)
 
 
+def _repointed(measurements: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Point measurements at their cluster. Adds ``has_child``, and ``moved_from`` where the child changes.
+
+    Only the ids of merged or missing children are looked up. They are far fewer than the children, and usually
+    few enough to spare the measurements a shuffle.
+    """
+    owner, cluster = F.col("balita_id"), F.col("cluster_id")
+    owners = measurements.select(owner).dropna().distinct().join(clusters, "balita_id", "left")
+    unusual = stage(owners.where(~cluster.eqNullSafe(owner)).withColumn("is_missing", cluster.isNull()))
+    return lookup(measurements, unusual, ["balita_id"], "left", spread_by=["pengukuran_id"], unique=True).select(
+        "pengukuran_id",
+        F.coalesce(cluster, owner).alias("balita_id"),
+        *READING_COLUMNS,
+        F.when(cluster.isNotNull(), owner).alias("moved_from"),
+        (~F.coalesce("is_missing", owner.isNull())).alias("has_child"),
+    )
+
+
 def _written_age() -> Column:
     """The written age in days, rounded up; null if it is written any other way."""
     years, months, days = (F.regexp_extract("usia_saat_ukur", WRITTEN_AGE, at).try_cast("int") for at in (1, 2, 3))

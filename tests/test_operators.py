@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from growthmart.operators import medians
 from growthmart.operators.components import connected_groups
+from growthmart.operators.copies import with_copies
 from growthmart.operators.joins import HotKeys, join_on, lookup
 from growthmart.operators.medians import binned_medians, describe
 from growthmart.operators.neighbours import relax
@@ -235,6 +236,16 @@ def test_the_children_of_one_national_id_share_out_their_days(wide_cluster):
     assert paired.count() == 3000 * 20 + 4 and largest_task_share(paired) < 0.35
 
 
+def test_a_very_large_group_of_copies_is_counted_across_tasks(wide_cluster):
+    rows = skewed(wide_cluster).withColumn("value", F.when(F.col("id") % 7 == 1, -0.0).otherwise(0.0))
+    found, given, ids = with_copies(rows, "id", ["key"], ["value"], 16), rows_of(rows), defaultdict(list)
+    for row in given:
+        ids[row["key"]].append(row["id"])
+    expected = [row | {"first_id": ids[row["key"]][0], "copies": len(ids[row["key"]])} for row in given]
+    assert_same_rows(rows_of(found), expected)
+    assert largest_task_share(found) < 0.15
+
+
 def test_sorting_by_id_is_in_order_and_even_however_the_ids_are_bunched(wide_cluster, monkeypatch):
     monkeypatch.setattr("growthmart.operators.numbering.TASK_BYTES", 100)
     rows = wide_cluster.range(3000).select((F.col("id") * F.col("id") * F.col("id")).alias("id")).repartition(5)

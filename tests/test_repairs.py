@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from growthmart.plans.quality import jobs
+from growthmart.plans.quality import jobs, sql
 from growthmart.sources.zone import Zone
+from tests.support.compare import assert_same_table, run_sql
+from tests.support.shuffles import shuffles_of_writes
 from tests.support.stops import stop_at_commit
 from tests.support.tables import child, measurement, write_tables
 
@@ -35,6 +37,31 @@ def test_one_child_keeps_one_copy_of_each_reading(spark, tmp_path, out_dir):
         assert pairs(store, "removed_measurements", "pengukuran_id", "replaced_by") == {11: 10}
 
 
+def test_too_many_children_to_broadcast_cost_the_readings_no_further_shuffle(spark, tmp_path):
+    """One shuffle brings the copies together, and one lays the rest out by month."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    children = [*map(child, range(1, 5000)), child(5000, nik="0001")]
+    weighings = [measurement(number, owner) for number, owner in enumerate([1, 2, 5000, 7000, 7000])]
+    with shuffles_of_writes() as shuffles:
+        repaired = jobs.store_duplicate_repair(session, write_tables(tmp_path, balita=children, pengukuran=weighings))
+    assert sum("berat" in columns for columns in shuffles) == 2
+    found = sorted(repaired.select("pengukuran_id", "balita_id", "copies").collect())
+    assert found == [(0, 1, 2), (1, 2, 1), (3, 7000, 1), (4, 7000, 1)]
+
+
+def test_copies_on_a_crowded_day_are_removed_and_logged_under_their_old_child(cluster, tmp_path, out_dir):
+    scores = [None, float("nan"), 1.5]
+    weighings = [measurement(number, 1 + number % 2, zs_tb_u=scores[number % 3]) for number in range(900)]
+    weighings += [measurement(number, 99) for number in range(900, 1300)] + [measurement(1300, 3), measurement(1301, 3)]
+    children = [child(1), child(2, nik="0001"), child(3)]
+    data_dir = write_tables(tmp_path / "in", files=3, balita=children, pengukuran=weighings)
+    repaired = jobs.store_duplicate_repair(cluster, data_dir, out_dir)
+    assert_same_table(repaired.toArrow(), run_sql(data_dir, sql.REPAIRED_MEASUREMENTS))
+    removed = Zone(cluster, out_dir).read("removed_measurements").select("pengukuran_id", "balita_id", "replaced_by")
+    assert sorted(removed.collect()) == [*[(n, 1 + n % 2, n % 3) for n in range(3, 900)], (1301, 3, 1300)]
+
+
 def test_written_ages_fill_missing_dates_and_dispute_wrong_ones(spark, tmp_path, out_dir):
     """A year is 366 days when rounded up, and a month 31. The third child's two ages disagree."""
     year, month, new_year = "1 Tahun - 0 Bulan - 0 Hari", "0 Tahun - 1 Bulan - 0 Hari", date(2022, 1, 2)
