@@ -7,7 +7,7 @@ other weighings' scores. The fact and the measurement dimension, which is just a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from growthmart.functions.growth import case_count
 from growthmart.functions.periods import month_start
-from growthmart.operators.joins import HotKeys, lookup
+from growthmart.operators.joins import HotKeys, join_on, lookup
 from growthmart.operators.numbering import number_rows, sorted_by_id
 from growthmart.operators.sizing import fits_broadcast
 from growthmart.plans.facts import of_known_children
@@ -44,22 +44,31 @@ def write_star(
     )
 
 
-def labelled_facts(measurements: DataFrame, children: DataFrame) -> DataFrame:
-    """Each fact's keys, status labels and case count. Its location is its child's."""
-    ids, findings = ("pengukuran_id", "balita_id"), ("date_id", *INDICES, "jumlahkasus")
+def labelled_facts(measurements: DataFrame, children: DataFrame, labels: Sequence[str] = INDICES) -> DataFrame:
+    """Each fact's keys, status ``labels`` and case count. Its location is its child's."""
+    ids, findings = ("pengukuran_id", "balita_id"), ("date_id", *labels, "jumlahkasus")
     counted = measurements.withColumns({"date_id": F.col(WEIGHED_ON), "jumlahkasus": case_count()})
     return of_known_children(counted, children, "lokasi_id").select(*ids, "lokasi_id", *findings)
 
 
 def fact_and_statuses(measurements: DataFrame, children: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``fact_gizi``, numbered in order of measurement id, and the ``dim_status`` that it points to."""
-    in_order = sorted_by_id(labelled_facts(measurements, children), "pengukuran_id", ids_like=measurements)
+    """``fact_gizi``, numbered in order of measurement id, and the ``dim_status`` that it points to.
+
+    Unless their combinations are too many to broadcast, one code stands for the three labels while the rows are
+    shuffled. It isn't the status id yet, since a combination that only unknown children have gets none.
+    """
+    codes = number_rows(measurements.groupBy(*INDICES).count(), "code")
+    rows, labels = measurements, INDICES
+    if fits_broadcast(codes):
+        rows, labels = join_on(measurements, codes, INDICES, "left", null_safe=True), ("code",)
+    in_order = sorted_by_id(labelled_facts(rows, children, labels), "pengukuran_id", ids_like=measurements)
     numbered = number_rows(in_order, "fact_id")
-    uses = stage(numbered.groupBy(*INDICES).count())
+    uses = stage(join_on(codes, numbered.select(*labels).distinct(), labels, "left_semi", null_safe=True))
     statuses = dim_status(uses)
-    hot = None if fits_broadcast(statuses) else HotKeys.measure(uses.withColumnsRenamed(STATUS_OF), STATUSES, "count")
-    facts = numbered.withColumnsRenamed(STATUS_OF)
-    keyed = lookup(facts, statuses, STATUSES, spread_by=["fact_id"], null_safe=True, hot=hot)
+    named = statuses.withColumnsRenamed(dict(zip(STATUSES, INDICES)))
+    ids = stage(join_on(uses, named, INDICES, null_safe=True).select(*labels, "status_gizi_id"))
+    hot = None if fits_broadcast(ids) else HotKeys.measure(uses, labels, "count")
+    keyed = lookup(numbered, ids, labels, spread_by=["fact_id"], null_safe=True, hot=hot)
     return keyed.withColumn(MONTH, month_start("date_id")).select(SCHEMAS["fact_gizi"].names), statuses
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from growthmart.functions.periods import ALL_TIME, Period
 from growthmart.operators.joins import HotKeys, lookup
-from growthmart.operators.sizing import fits_broadcast
+from growthmart.operators.sizing import fits_broadcast, leaves_cores_idle
 from growthmart.plans.refresh.cleaning import CLEANERS
 from growthmart.plans.refresh.star import write_star
 from growthmart.schemas import MONTH, STAR_TABLES, STATUS_OF, STORE_TABLES, WEIGHED_ON
@@ -42,7 +42,7 @@ def refresh(source: Zone | Database, site: Zone, file_format: str = "parquet") -
     with clean.begin() as commit:
         together(site.spark, *[partial(_clean_table, commit, raw, table) for table in STORE_TABLES])
     with ready.begin() as commit:
-        write_star(partial(_replace_table, commit), *map(clean.read, STORE_TABLES))
+        _replace_star(commit, *map(clean.read, STORE_TABLES))
     return load(ready, site.subzone("warehouse"))
 
 
@@ -58,7 +58,8 @@ def load(ready: Zone, warehouse: Zone) -> Zone:
         if ready.file_format == warehouse.file_format:
             commit.link(table, ready)
         else:
-            _replace_table(commit, table, ready.read(table))
+            rows = ready.read(table)
+            _replace_table(commit, table, rows, source=rows)
 
     with warehouse.begin("star") as commit:
         together(warehouse.spark, *[partial(take_over, commit, table) for table in STAR_TABLES])
@@ -70,7 +71,7 @@ def publish(store: Zone, target: Zone, label: str = "star") -> Zone:
     """Create or replace the star's tables together, straight from a store without the zones in between."""
     store = store.snapshot()
     with target.begin(label) as commit:
-        write_star(partial(_replace_table, commit), *[CLEANERS[table](store.read(table)) for table in STORE_TABLES])
+        _replace_star(commit, *[CLEANERS[table](store.read(table)) for table in STORE_TABLES])
     return target
 
 
@@ -154,9 +155,17 @@ def _clean_table(commit: Commit, raw: Zone, table: str) -> None:
     commit.replace(table, CLEANERS[table](raw.read(table)))
 
 
-def _replace_table(commit: Commit, table: str, rows: DataFrame) -> None:
-    """In Parquet, the star's two large tables get a folder per month."""
-    commit.replace(table, rows, partition_by=MONTH if MONTH in rows.columns else None)
+def _replace_star(commit: Commit, locations: DataFrame, children: DataFrame, measurements: DataFrame) -> None:
+    write_star(partial(_replace_table, commit, source=measurements), locations, children, measurements)
+
+
+def _replace_table(commit: Commit, table: str, rows: DataFrame, source: DataFrame) -> None:
+    """In Parquet, the star's two large tables get a folder per month.
+
+    Rows from a small ``source`` are gathered by month, lest the files be tiny. From a large one every task holds
+    enough to write its own files, which spares a shuffle of the whole table.
+    """
+    commit.replace(table, rows, MONTH if MONTH in rows.columns else None, gather=leaves_cores_idle(source))
 
 
 def _quoted(identifier: str) -> str:

@@ -223,9 +223,12 @@ class Commit:
         """Add rows to a table."""
         self._write(table, "append", rows, partition_by)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make these rows the whole table."""
-        self._write(table, "replace", rows, partition_by)
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, gather: bool = True) -> None:
+        """Make these rows the whole table.
+
+        Without ``gather`` the rows aren't shuffled by ``partition_by``, and each task writes its own file per folder.
+        """
+        self._write(table, "replace", rows, partition_by, gather)
 
     def append_by_month(self, table: str, rows: DataFrame) -> None:
         """Add rows to one of the `WEIGHING_TABLES`, in a folder per month."""
@@ -256,20 +259,20 @@ class Commit:
     def _write_by_month(self, table: str, mode: str, rows: DataFrame) -> None:
         _write_partitioned(rows.withColumn(MONTH, month_start()), self.folder(table, mode), MONTH)
 
-    def _write(self, table: str, mode: str, rows: DataFrame, partition_by: str | None) -> None:
+    def _write(self, table: str, mode: str, rows: DataFrame, partition_by: str | None, gather: bool = True) -> None:
         path = self.folder(table, mode)
         self.zone.schemas[table] = rows.schema
         if self.zone.file_format == "csv":
             write_csv(rows, path)
         elif partition_by:
-            _write_partitioned(rows, path, partition_by)
+            _write_partitioned(rows, path, partition_by, gather)
         else:
             rows.write.parquet(path)
 
 
-def _write_partitioned(rows: DataFrame, path: str, column: str) -> None:
+def _write_partitioned(rows: DataFrame, path: str, column: str, gather: bool = True) -> None:
     # Rebalancing splits a large partition over many tasks and keeps a small one to a single file.
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    (rows.hint("rebalance", column) if gather else rows).write.partitionBy(column).parquet(path)
 
 
 def _number(folder: str) -> int:

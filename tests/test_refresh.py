@@ -9,10 +9,11 @@ import pytest
 
 from growthmart.plans.loading.jobs import register_corrections_upsert
 from growthmart.plans.refresh import jobs, sql
-from growthmart.schemas import STAR_TABLES, STORE_TABLES
+from growthmart.schemas import INDICES, MONTH, STAR_TABLES, STORE_TABLES
 from growthmart.sources.updatable import MonthlyTable
 from growthmart.sources.zone import Zone
 from tests.support.compare import assert_same_table, column_of, run_sql
+from tests.support.shuffles import shuffles_of_writes
 from tests.support.stops import stop_at_commit
 from tests.support.tables import child, land, location, measurement, register_row, write_tables
 
@@ -49,6 +50,28 @@ def test_a_refresh_through_csv_zones_gives_the_same_star(spark, awkward_dir):
     assert_same_table(joined.toArrow(), run_sql(awkward_dir, sql.JOINED_STAR))
 
 
+@pytest.mark.parametrize(("name", "carry_labels"), [("spark", [False]), ("cluster", [True] * 3)])
+def test_a_large_refresh_shuffles_nothing_by_month(request, name, carry_labels, tmp_path, out_dir, monkeypatch):
+    """Facts are shuffled to be numbered, without their labels. With no broadcasts, also for children and statuses."""
+    session = request.getfixturevalue(name)
+    monkeypatch.setattr("growthmart.operators.sizing.TASK_BYTES", 1)
+    # The label that sorts first stands only on a weighing of an unknown child.
+    weighings = [measurement(1, 99, bb_u="A"), measurement(2, bb_u="C"), measurement(3, tanggal_pengukuran=SEPTEMBER)]
+    data_dir = write_tables(tmp_path / "in", lokasi=[location(1)], balita=[child(1)], pengukuran=weighings)
+    with shuffles_of_writes() as shuffles:
+        joined = jobs.daily_refresh(session, data_dir, out_dir)
+    of_weighings = [columns for columns in shuffles if "pengukuran_id" in columns]
+    assert [not columns.isdisjoint(INDICES) for columns in of_weighings] == carry_labels
+    assert not any(columns & {MONTH, "berat"} for columns in of_weighings)
+    assert_same_table(joined.toArrow(), run_sql(data_dir, sql.JOINED_STAR))
+
+    star = Zone(session, f"{out_dir}/warehouse")
+    assert column_of(star.read("dim_status"), "status_gizi_id") == [1, 2]
+    for table in ("fact_gizi", "dim_pengukuran"):
+        months = {path.split("/")[-2] for path in star.read(table).inputFiles()}
+        assert months == {f"{MONTH}=2022-09-01", f"{MONTH}=2022-10-01"}
+
+
 def test_loading_the_warehouse_twice_replaces_its_rows(spark, data_dir, out_dir):
     for _ in range(2):
         assert column_of(jobs.warehouse_replace_load(spark, data_dir, out_dir), "nik") == ["0001"]
