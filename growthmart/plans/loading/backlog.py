register_monthly_catch_up: search the store once per backlog

Symptom: Every month of a backlog scanned and shuffled all stored children and measurements again, so the cost grew with months times the size of the store.
Evidence: Four months on 2.7 million measurements read 31,987,923 rows, 11.8 million of them in the four searches for stored days; each month also reread its rows to find the overlong ones, and its output for counts and highest ids.
Fix: Match the backlog's keys against the store once, and give each month its share plus what earlier months added. Counts come from the key constraint's pass, ids carry on from them, and overlong rows are staged apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1336 -> 1217 s, shuffle 3.26 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.80 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5370 -> 4134 s, shuffle 26.90 -> 24.76 GB, spill 5.75 -> 5.45 GB, read 20.69 -> 16.70 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 1141 -> 1107 MB.

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from growthmart.functions.periods import date_literal, month_start
+from growthmart.operators.sizing import fits_broadcast
 from growthmart.plans.loading.constraints import fits_store
-from growthmart.plans.loading.register import append_register, fingerprint, row_digest, unseen_rows
-from growthmart.schemas import STORE_TABLES
+from growthmart.plans.loading.register import (
+    append_register,
+    fingerprint,
+    for_each_child,
+    highest_ids,
+    row_digest,
+    unseen_rows,
+)
+from growthmart.schemas import CHILD_DAY, NIK_DAY, STORE_TABLES
 from growthmart.session import together
+from growthmart.sources.months import months_of
 from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.zone import Zone
 
@@ -27,43 +37,97 @@ def catch_up(register: DataFrame, store: Zone) -> DataFrame:
     month that has no line. Which rows were loaded is recorded too: if a finished month gains rows, only
     those are loaded, and its figures are the sums of its loads. Only the list of months is collected.
     """
-    # Laid out by month once, so that a long backlog isn't scanned whole for each of its months.
-    arrivals = stage(register.withColumn("load_month", month_start("received_on")), partition_by="load_month")
+    # Laid out once, so that neither a month nor the few rows that it sets aside take a scan of all the others.
+    layout = {"load_month": month_start("received_on"), "fits": fits_store()}
+    arrivals = stage(register.withColumns(layout), partition_by=list(layout))
     months = arrivals.groupBy("load_month").agg(
         F.count("*").alias("rows_read"),
-        F.count_if(~fits_store()).alias("rows_set_aside"),
+        F.count_if(~F.col("fits")).alias("rows_set_aside"),
         fingerprint().alias("delivery"),
     )
     months = months.withColumn("delivery", F.concat_ws("-", F.col("load_month").cast("string"), "delivery"))
     backlog = sorted(months.collect())
     if not backlog:
         return months.drop("delivery").withColumns(dict.fromkeys(_ADDED, F.lit(0).cast("bigint")))
-    for month in backlog:
-        if store.find(month.delivery) is None:
-            _load_month(arrivals, store, month)
+    if waiting := [month for month in backlog if store.find(month.delivery) is None]:
+        _load_months(arrivals, store, waiting)
     month_totals = {name: F.sum(name).over(Window.partitionBy("load_month")) for name in _ADDED}
     progress = store.read(PROGRESS_TABLE).withColumns(month_totals)
     return progress.where(F.col("delivery").isin([month.delivery for month in backlog])).drop("delivery")
 
 
 @staging_scope()
-def _load_month(arrivals: DataFrame, store: Zone, month: Row) -> None:
-    first_day = date_literal(month.load_month)
-    rows = arrivals.where(F.col("load_month") == first_day).drop("load_month")
+def _load_months(arrivals: DataFrame, store: Zone, waiting: Sequence[Row]) -> None:
+    """Load the months in turn. The children and measurements stored before the first are searched once for all."""
+    start = store.snapshot()
+    last_ids, commits = highest_ids(start), len(start.commits())
+    if len(waiting) == 1:
+        _load_month(arrivals, store, waiting[0], last_ids, {})
+        return
+    weighed_in = [months_of(arrivals.where(_arrived_in(month))) for month in waiting]
+    stored = start.read("balita"), start.read("pengukuran", set().union(*weighed_in))
+    children, days = _stage_keys_met(arrivals.where(_arrived_in(*waiting)), *stored, last_ids["balita"])
+    for month, months in zip(waiting, weighed_in):
+        keys = {
+            "balita": _keys_for(month, children, store.appended("balita", commits)),
+            "pengukuran": _keys_for(month, days, store.appended("pengukuran", commits, months)),
+        }
+        added = _load_month(arrivals, store, month, last_ids, keys)
+        last_ids = {table: last_ids[table] + added[table] for table in STORE_TABLES}
+
+
+def _stage_keys_met(
+    arrivals: DataFrame, children: DataFrame, measurements: DataFrame, last_child: int
+) -> list[DataFrame]:
+    """The stored children, and the stored days of these, that each ``load_month`` delivers again.
+
+    Days stored under an id above ``last_child`` are kept under a null month, since any new child may take that id.
+    """
+    delivered = stage(for_each_child(arrivals.select("load_month", *NIK_DAY).distinct(), children))
+    stored = measurements.select(*CHILD_DAY).dropna()
+    if not fits_broadcast(delivered.drop("nik")):
+        # Repeats are merged on the map side, so that a crowded day doesn't land in one task.
+        stored = stored.distinct()
+    days = (
+        stored.join(delivered.drop("nik"), list(CHILD_DAY), "left")
+        .where(F.isnotnull("load_month") | (F.col("balita_id") > last_child))
+        .hint("rebalance", "load_month")
+    )
+    known = delivered.select("load_month", "nik", "balita_id").distinct()
+    return together(arrivals.sparkSession, *[partial(stage, keys, "load_month") for keys in (known, days)])
+
+
+def _keys_for(month: Row, met: DataFrame, appended: DataFrame) -> DataFrame:
+    """The month's share of the keys that the backlog ``met`` at its start, and those of the rows appended since."""
+    share = met.where(_arrived_in(month) | F.isnull("load_month")).drop("load_month")
+    return share.unionByName(appended.select(share.columns))
+
+
+def _arrived_in(*months: Row) -> Column:
+    return F.col("load_month").isin([date_literal(month.load_month) for month in months])
+
+
+@staging_scope()
+def _load_month(
+    arrivals: DataFrame, store: Zone, month: Row, last_ids: Mapping[str, int], stored_keys: Mapping[str, DataFrame]
+) -> dict[str, int]:
+    rows = arrivals.where(_arrived_in(month)).drop("load_month")
     if earlier := [commit for commit in store.commits() if commit.label.startswith(f"{month.load_month}-")]:
         loaded = store.read_folders(LOADED_TABLE, [commit.folder(LOADED_TABLE, "append") for commit in earlier])
         rows = stage(unseen_rows(rows, loaded))
+    rows, overlong = rows.drop("fits"), rows.where(~F.col("fits")).drop("fits")
     with store.begin(month.delivery) as commit:
-        together(
+        added, _ = together(
             store.spark,
-            partial(append_register, commit, rows),
+            partial(append_register, commit, rows, last_ids=last_ids, stored_keys=stored_keys, overlong=overlong),
             partial(commit.append, LOADED_TABLE, rows.select(row_digest().alias("digest"))),
         )
-        added = together(store.spark, *[commit.added(table).count for table in STORE_TABLES])
-        figures = {"rows_read": month.rows_read, "rows_set_aside": month.rows_set_aside, **dict(zip(_ADDED, added))}
+        figures = {"rows_read": month.rows_read, "rows_set_aside": month.rows_set_aside}
+        figures |= {name: added[table] for name, table in zip(_ADDED, STORE_TABLES)}
         line = store.spark.range(0, 1, 1, 1).select(
             F.lit(month.delivery).alias("delivery"),
-            first_day.alias("load_month"),
+            date_literal(month.load_month).alias("load_month"),
             *[F.lit(figure).cast("bigint").alias(name) for name, figure in figures.items()],
         )
         commit.append(PROGRESS_TABLE, line)
+    return added

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -115,6 +116,11 @@ def highest_id(store: Zone, table: str) -> int:
     return store.read(table).agg(highest).first()[0] or 0
 
 
+def highest_ids(store: Zone, tables: Collection[str] = STORE_TABLES) -> dict[str, int]:
+    """The `highest_id` of each of the tables."""
+    return dict(zip(tables, together(store.spark, *[partial(highest_id, store, table) for table in tables])))
+
+
 def row_digest() -> Column:
     """What identifies a register row when it is delivered again."""
     return F.unhex(F.md5(F.to_json(F.struct(*REGISTER_COLUMNS))))
@@ -149,38 +155,56 @@ def load_register(register: DataFrame, store: Zone, rules: LoadRules = STANDARD,
 
 @staging_scope()
 def append_register(
-    commit: Commit, register: DataFrame, rules: LoadRules = STANDARD, through: str = "pengukuran"
-) -> None:
+    commit: Commit,
+    register: DataFrame,
+    rules: LoadRules = STANDARD,
+    through: str = "pengukuran",
+    *,
+    last_ids: Mapping[str, int] | None = None,
+    stored_keys: Mapping[str, DataFrame] | None = None,
+    overlong: DataFrame | None = None,
+) -> dict[str, int]:
     """Append a register's new locations, then children, then measurements, stopping after table ``through``.
 
     Rows that are too long go to the ``quarantine`` table, unless they are there already. New ids continue
     each table's maximum, and only the delivered months of the stored measurements are read. If the
     new rows break a key, the error leaves the commit unfinished and the store as it was.
+    Returns the number of rows added to each table.
+
+    What a caller has already isn't read again: the store's `highest_ids` as ``last_ids``, the register's
+    ``overlong`` rows, and by table the ``stored_keys`` of all rows that the register can meet there.
     """
     spark, store = register.sparkSession, commit.zone.snapshot()
-    tables = {table: store.read(table) for table in STORE_TABLES[: STORE_TABLES.index(through) + 1]}
-    enrolments, months, _, *last_ids = together(
+    names, keys = STORE_TABLES[: STORE_TABLES.index(through) + 1], stored_keys or {}
+    tables = {table: keys[table] if table in keys else store.read(table) for table in names}
+    reads_days = "pengukuran" in names and "pengukuran" not in keys
+    enrolments, stored, highest, _ = together(
         spark,
         partial(stage_enrolments, register),
-        partial(months_of, register),
-        partial(_quarantine, commit, register),
-        *[partial(highest_id, store, table) for table in tables],
+        lambda: store.read("pengukuran", months_of(register)) if reads_days else keys.get("pengukuran"),
+        lambda: last_ids or highest_ids(store, tables),
+        partial(_quarantine, commit, register if overlong is None else overlong),
     )
     find_new = {
         "lokasi": lambda: new_locations(enrolments, tables["lokasi"], rules),
         "balita": lambda: new_children(enrolments, tables["lokasi"], tables["balita"], rules),
-        "pengukuran": lambda: new_measurements(register, tables["balita"], store.read("pengukuran", months), rules),
+        "pengukuran": lambda: new_measurements(register, tables["balita"], stored, rules),
     }
+    sizes = {}
+
+    def check(table: str, added: DataFrame) -> None:
+        sizes[table] = constraints.check_keys(table, added, highest[table], tables.get(PARENT_TABLE.get(table)))
+
     # Numbered rows are staged, so one table is written and checked while the next one's rows are found.
     finishing = []
-    for table, last_id in zip(STORE_TABLES, last_ids):
-        numbering = partial(number_rows, find_new[table](), PRIMARY_KEY[table], after=last_id)
+    for table in tables:
+        numbering = partial(number_rows, find_new[table](), PRIMARY_KEY[table], after=highest[table])
         added, *_ = together(spark, numbering, *finishing)
-        tables[table] = tables[table].unionByName(added)
-        checking = partial(constraints.check_keys, table, added, last_id, tables.get(PARENT_TABLE.get(table)))
+        tables[table] = tables[table].unionByName(added.select(tables[table].columns))
         append = commit.append_by_month if table in WEIGHING_TABLES else commit.append
-        finishing = [partial(append, table, added), checking]
+        finishing = [partial(append, table, added), partial(check, table, added)]
     together(spark, *finishing)
+    return sizes
 
 
 def _quarantine(commit: Commit, register: DataFrame) -> None:

@@ -33,7 +33,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | list[str] | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch space and return them from there, with their lineage cut.
 
     Unlike a checkpoint, Parquet keeps column pruning and gives the planner a true size for later joins.

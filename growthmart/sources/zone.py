@@ -149,6 +149,12 @@ class Zone:
             first = Zone(self.spark, note["root"]).snapshot(note["commits"]).arrivals(table) if note else []
         return list(dict.fromkeys((first or committed[:1]) + [path for path in committed if path.endswith(".append")]))
 
+    def appended(self, table: str, after_commit: int, months: Months | None = None) -> DataFrame:
+        """The rows that commits after the so-manyth have appended, or just some ``months`` of weighing."""
+        later = [path for path in self._committed(table) if path.endswith(".append") and _number(path) > after_commit]
+        (rows,), _ = self._written(table, later, months)
+        return rows if months is None else rows.where(in_months(months))
+
     def amended_months(self, table: str, after_commit: int) -> set[str | None]:
         """The months that commits after the so-manyth have amended."""
         later = [path for path in self._committed(table) if path.endswith(".amend") and _number(path) > after_commit]

@@ -12,6 +12,7 @@ from growthmart.plans.loading.constraints import ConstraintError
 from growthmart.schemas import PRIMARY_KEY
 from growthmart.sources.zone import Zone
 from tests.support.compare import assert_same_rows, assert_same_table, column_of, rows_of, run_sql
+from tests.support.scans import scans_of
 from tests.support.stops import stop_at_commit
 from tests.support.tables import child, land, location, measurement, read_rows, register_row, write_tables
 
@@ -101,6 +102,26 @@ def test_a_backlog_resumes_at_the_first_unfinished_month(spark, awkward_dir, out
     assert len(Zone(spark, out_dir).commits()) == 2
 
 
+@pytest.mark.parametrize("name", ["spark", "cluster"])
+def test_a_backlog_searches_the_store_once(request, name, tmp_path, out_dir):
+    # October is stored twice, and once under the id that the next child will get.
+    stored = [measurement(30, 20), measurement(31, 20), measurement(32, 21), measurement(33, None)]
+    stored += [measurement(34, 20, tanggal_pengukuran=None)]
+    known = [register_row("0020", tanggal_pengukuran=day) for day in (date(2022, 10, 5), NOVEMBER, NOVEMBER, None)]
+    newcomer = [register_row("new"), register_row("new", tanggal_pengukuran=NOVEMBER), register_row("1" * 17)]
+    arrivals = {10: known, 11: known + newcomer, 12: [*newcomer, register_row(None)]}
+    dataset = [row | {"received_on": date(2023, month, 1)} for month, rows in arrivals.items() for row in rows]
+    data_dir = write_tables(tmp_path / "in", dataset=dataset, **{**STORE, "pengukuran": stored})
+    session = request.getfixturevalue(name)
+    with scans_of("pengukuran.parquet") as scans, scans_of("balita.parquet") as child_scans:
+        progress = sorted(jobs.register_monthly_catch_up(session, data_dir, out_dir).collect())
+    assert [month[1:] for month in progress] == [(4, 0, 0, 0, 2), (7, 1, 0, 1, 2), (4, 1, 0, 1, 0)]
+    assert stored_ids(session, out_dir) == [[10], [20, 21, 22], list(range(30, 39))]
+    assert column_of(Zone(session, out_dir).read("quarantine"), "received_on") == [date(2023, 11, 1)]
+    # One scan finds the highest id, and one the delivered keys. Unless broadcast, the children are also counted.
+    assert (len(scans), len(child_scans)) == (2, 2 if name == "spark" else 3)
+
+
 def test_a_new_row_in_a_finished_month_doubles_nothing(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "in", dataset=DELIVERY, **STORE)
     jobs.register_monthly_catch_up(spark, data_dir, out_dir)
