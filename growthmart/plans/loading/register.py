@@ -138,18 +138,25 @@ def fingerprint() -> Column:
     return F.md5(F.concat_ws(" ", F.count("*").cast("string"), F.sum(row_hash.cast("decimal(28,0)")).cast("string")))
 
 
-def load_register(register: DataFrame, store: Zone, rules: LoadRules = STANDARD, through: str = "pengukuran") -> Commit:
+def load_register(
+    register: DataFrame,
+    store: Zone,
+    rules: LoadRules = STANDARD,
+    through: str = "pengukuran",
+    *,
+    last_ids: Mapping[str, int] | None = None,
+) -> Commit:
     """Load a delivery into the store exactly once, and return the commit that holds what it added.
 
     A load that stopped has left nothing visible and is simply done again. One that finished is
     recognised by its rows and not repeated, which under the standard rules would double undated rows.
-    The same rows received on another day are another delivery.
+    The same rows received on another day are another delivery. For ``last_ids``, see `append_register`.
     """
     label = f"{rules.name}-{through}-{register.agg(fingerprint()).first()[0]}"
     if done := store.find(label):
         return done
     with store.begin(label) as commit:
-        append_register(commit, register, rules, through)
+        append_register(commit, register, rules, through, last_ids=last_ids)
     return commit
 
 
@@ -171,18 +178,19 @@ def append_register(
     new rows break a key, the error leaves the commit unfinished and the store as it was.
     Returns the number of rows added to each table.
 
-    What a caller has already isn't read again: the store's `highest_ids` as ``last_ids``, the register's
+    What a caller has already isn't read again: any of the `highest_ids` as ``last_ids``, the register's
     ``overlong`` rows, and by table the ``stored_keys`` of all rows that the register can meet there.
     """
     spark, store = register.sparkSession, commit.zone.snapshot()
     names, keys = STORE_TABLES[: STORE_TABLES.index(through) + 1], stored_keys or {}
     tables = {table: keys[table] if table in keys else store.read(table) for table in names}
     reads_days = "pengukuran" in names and "pengukuran" not in keys
+    known_ids = dict(last_ids or {})
     enrolments, stored, highest, _ = together(
         spark,
         partial(stage_enrolments, register),
         lambda: store.read("pengukuran", months_of(register)) if reads_days else keys.get("pengukuran"),
-        lambda: last_ids or highest_ids(store, tables),
+        lambda: known_ids | highest_ids(store, tables.keys() - known_ids),
         partial(_quarantine, commit, register if overlong is None else overlong),
     )
     find_new = {

@@ -5,13 +5,13 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmart.functions.numeric import percent
 from growthmart.functions.periods import date_literal, month_start
 from growthmart.plans.facts import of_known_children, read_measurements
-from growthmart.plans.loading.register import highest_id
+from growthmart.plans.loading.register import highest_id, highest_ids
 from growthmart.plans.refresh.cleaning import clean_measurements
 from growthmart.plans.tallies import by_indicator, tally
 from growthmart.schemas import MONTH, SCORES, WEIGHED_ON
@@ -28,42 +28,61 @@ class _Mark(NamedTuple):
 
     Loads only append, and their ids continue each table's maximum. So until a table is replaced, the
     highest ids tell exactly which facts are new since, and the later commits which months were corrected.
+    ``first_orphan`` is the lowest id, if one is known, that a measurement named before any child had reached it.
     """
 
     commits: int
     last_replaced: int
     last_child: int
     last_measurement: int
+    first_orphan: int | None = None
 
     @classmethod
-    def of_store(cls, store: Zone) -> _Mark:
+    def of_store(cls, store: Zone, earlier: _Mark | None) -> _Mark:
+        """Loads and corrections add no orphans, so these are looked for only at first and after a replacement."""
         tables = ("balita", "pengukuran")
-        highest = together(store.spark, *[partial(highest_id, store, table) for table in tables])
-        return cls(len(store.commits()), max(map(store.last_replaced, tables)), *highest)
+        commits, last_replaced = len(store.commits()), max(map(store.last_replaced, tables))
+        if earlier and earlier.last_replaced == last_replaced:
+            return cls(commits, last_replaced, *highest_ids(store, tables).values(), earlier.first_orphan)
+        last_child = highest_id(store, "balita")
+        orphan = F.when(F.col("balita_id") > last_child, F.col("balita_id"))
+        last_measurement, first_orphan = store.read("pengukuran").agg(F.max("pengukuran_id"), F.min(orphan)).first()
+        return cls(commits, last_replaced, last_child, last_measurement or 0, first_orphan)
 
     @classmethod
     def of_commit(cls, commit: Commit) -> _Mark:
         return cls(*map(int, commit.label.split("_")[1:]))
 
     def label(self, step: str) -> str:
-        return "_".join([step, *map(str, self)])
+        return "_".join([step, *[str(figure) for figure in self if figure is not None]])
 
-    def precedes(self) -> Column:
-        """Whether a fact came later. An old measurement without a child becomes one if a new child takes that id."""
-        return (F.col("pengukuran_id") > self.last_measurement) | (F.col("balita_id") > self.last_child)
+    def precedes(self, now: _Mark) -> Column:
+        """Whether a fact came later. An old measurement without a child becomes one if a new child takes that id.
 
+        While no child has, the measurement's id alone decides, which lets a scan skip all the old rows.
+        """
+        is_new = F.col("pengukuran_id") > self.last_measurement
+        if self.first_orphan is not None and now.last_child < self.first_orphan:
+            return is_new
+        return is_new | (F.col("balita_id") > self.last_child)
 
-def publish_if_needed(store: Zone, mart: Zone) -> None:
-    """Publish all facts by month if ``mart`` has none or a table was replaced, and else the corrected months."""
+
+def publish_if_needed(store: Zone, mart: Zone) -> dict[str, int]:
+    """Publish all facts by month if ``mart`` has none or a table was replaced, and else the corrected months.
+
+    Returns the highest ids of the store's children and measurements, by table.
+    """
     store, earlier = store.snapshot(), mart.commits()
-    now, then = _Mark.of_store(store), _Mark.of_commit(earlier[-1]) if earlier else None
+    then = _Mark.of_commit(earlier[-1]) if earlier else None
+    now = _Mark.of_store(store, then)
     if then is None or then.last_replaced != now.last_replaced:
         with mart.begin(now.label("published")) as commit:
             commit.replace(FACTS_TABLE, _facts(read_measurements(store), store), partition_by=MONTH)
     elif months := store.amended_months("pengukuran", then.commits) - {None}:
-        corrected = clean_measurements(store.read("pengukuran", months)).where(~then.precedes())
+        corrected = clean_measurements(store.read("pengukuran", months)).where(~then.precedes(now))
         with mart.begin(then._replace(commits=now.commits).label("corrected")) as commit:
             MonthlyTable(mart, FACTS_TABLE).replace_months(commit, _facts(corrected, store), months)
+    return {"balita": now.last_child, "pengukuran": now.last_measurement}
 
 
 @staging_scope()
@@ -73,10 +92,12 @@ def refresh(store: Zone, mart: Zone) -> DataFrame:
     If the store hasn't changed since the last refresh, nothing is written and that one's are returned.
     """
     store, last = store.snapshot(), mart.commits()[-1]
-    label, then = _Mark.of_store(store).label("refreshed"), _Mark.of_commit(last)
+    then = _Mark.of_commit(last)
+    now = _Mark.of_store(store, then)
+    label = now.label("refreshed")
     if last.label == label:
         return last.added("restatements")
-    gained = stage(_facts(read_measurements(store).where(then.precedes()), store))
+    gained = stage(_facts(read_measurements(store).where(then.precedes(now)), store))
 
     # One value per calendar month is collected, which as a literal filter skips all other months' files.
     months = [date_literal(row[MONTH]) for row in gained.select(MONTH).distinct().collect()]

@@ -137,6 +137,6 @@ def refresh_changed_months(spark: SparkSession, data_dir: str, out_dir: str | No
     """Load the register, rewrite only the months that gained facts, and show how late rows restate their rates."""
     given, site = Zone(spark, data_dir), Zone(spark, out_dir)
     store, mart = site.subzone("store").start_from(given), site.subzone("monthly")
-    changed_months.publish_if_needed(store, mart)
-    load_register(given.read("dataset"), store)
+    last_ids = changed_months.publish_if_needed(store, mart)
+    load_register(given.read("dataset"), store, last_ids=last_ids)
     return changed_months.refresh(store, mart)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from itertools import groupby
 
@@ -13,6 +14,7 @@ from growthmart.schemas import INDICES, MONTH, STAR_TABLES, STORE_TABLES
 from growthmart.sources.updatable import MonthlyTable
 from growthmart.sources.zone import Zone
 from tests.support.compare import assert_same_table, column_of, run_sql
+from tests.support.scans import scans_of
 from tests.support.shuffles import shuffles_of_writes
 from tests.support.stops import stop_at_commit
 from tests.support.tables import child, land, location, measurement, register_row, write_tables
@@ -89,6 +91,27 @@ def test_only_changed_months_are_rewritten_and_a_rerun_doubles_no_facts(spark, d
     assert column_of(mart.commits()[-1].added("monthly_facts"), "pengukuran_id") == [2, 4]
 
 
+def test_old_measurements_are_skipped_until_a_new_child_takes_an_orphans_id(spark, tmp_path, out_dir, capsys):
+    repeated, orphan = measurement(1, zs_tb_u=-3.0), measurement(3, balita_id=3, tanggal_pengukuran=SEPTEMBER)
+    stored = [repeated, repeated, measurement(2, balita_id=None), orphan]
+
+    def deliver(nik):
+        tables = dict(lokasi=[location(1)], balita=[child(1)], pengukuran=stored, dataset=[register_row(nik)] * 2)
+        restated = jobs.refresh_changed_months(spark, write_tables(tmp_path / nik, **tables), out_dir)
+        stunting = restated.where("indicator = 'stunting'").collect()
+        return {row.month_start.month: (row.facts_added, row.rate_after) for row in stunting}
+
+    with scans_of("pengukuran.parquet") as scans:
+        assert deliver("0002") == {10: (1, pytest.approx(200 / 3))}
+    # The bounds of the ids, the first publication, the load's stored days, and the gained facts.
+    assert len(scans) == 4
+    scans[-1].explain("formatted")
+    filters = re.findall(r"PushedFilters: .*pengukuran_id.*", capsys.readouterr().out)
+    assert filters and all("GreaterThan(pengukuran_id,3)" in pushed and "Or(" not in pushed for pushed in filters)
+    assert deliver("0003") == {9: (1, 0.0), 10: (1, 50.0)}
+    assert deliver("0004") == {10: (1, 40.0)}
+
+
 def test_corrected_rows_reach_the_monthly_facts(spark, data_dir, tmp_path, out_dir):
     jobs.refresh_changed_months(spark, data_dir, out_dir)
     correction = register_row("0001", tanggal_pengukuran=SEPTEMBER, zs_tb_u=-2.5)
