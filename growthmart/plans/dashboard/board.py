@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmart.functions.indicators import INDICATORS
+from growthmart.functions.numeric import constant
 from growthmart.functions.periods import Period
 from growthmart.plans.dashboard import sheets
 from growthmart.plans.facts import latest_month
 from growthmart.plans.maps.layers import MAP_TABLE, village_map
 from growthmart.plans.refresh.warehouse import published_facts
+from growthmart.plans.tallies import tally_places
 from growthmart.schemas import INDICES, MONTH, SCORES
 from growthmart.session import together
+from growthmart.sources.months import months_in
 from growthmart.sources.scratch import stage, staging_scope
 from growthmart.sources.zone import Zone
 
@@ -39,24 +42,34 @@ def write_sheets(
     joined = published_facts(warehouse, "dim_pengukuran", "dim_status", period=period)
     facts = stage(joined.select("balita_id", "lokasi_id", *INDICES, *SCORES))
     locations = warehouse.read("dim_lokasi")
+    villages = stage(tally_places(facts, locations, ["desa_kel"]))
     builders = {
         "indicator_cards": lambda: sheets.cards(facts),
         "monthly_trend": lambda: sheets.trend(published_facts(warehouse, "dim_pengukuran")),
-        "measurements_by_village": lambda: sheets.village_ranking(facts, locations),
-        "prevalence_by_village": lambda: sheets.village_prevalence(facts, locations),
+        "measurements_by_village": lambda: sheets.village_ranking(facts, locations, villages),
+        "prevalence_by_village": lambda: sheets.village_prevalence(facts, locations, villages),
         "children_by_sex": lambda: sheets.sex_split(facts, warehouse.read("dim_balita")),
         "status_label_counts": lambda: sheets.label_counts(facts, label_order),
     }
     due = [name for name in builders if name != "monthly_trend" or not results.find(state)]
-    draw_map = partial(village_map, facts, locations, boundaries, excluded_villages)
+    draw_map = partial(village_map, facts, locations, boundaries, excluded_villages, tallies=villages)
     map_tables, *built = together(warehouse.spark, draw_map, *[builders[name] for name in due])
     results.replace_all(dict(zip(due, built)) | map_tables, state)
     return {name: results.read(name) for name in [*builders, MAP_TABLE]}
 
 
 def opening_month(warehouse: Zone, year: int | None) -> Period | None:
-    """The last month with a published fact, in ``year`` or else in any."""
-    return latest_month(warehouse.read("fact_gizi").where(Period(year).holds(MONTH)), MONTH)
+    """The last month with a published fact, in ``year`` or else in any.
+
+    Just the months with facts have a folder, so the facts themselves are read only if they aren't laid out by month.
+    """
+    spark, current = warehouse.spark, warehouse.current_folders("fact_gizi")
+    if len(current) == 1 and (names := months_in(spark, current[0])):
+        first_days = constant(list(names), "array<string>").cast("array<date>")
+        months = spark.range(0, 1, 1, 1).select(F.explode(first_days).alias(MONTH))
+    else:
+        months = warehouse.read("fact_gizi")
+    return latest_month(months.where(Period(year).holds(MONTH)), MONTH)
 
 
 def figures(tables: Mapping[str, DataFrame]) -> DataFrame:

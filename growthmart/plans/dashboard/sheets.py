@@ -1,7 +1,8 @@
 """One function per sheet. ``facts`` may come from the store or the published star, already cut to a period.
 
 Rates count weighings, not children, and go by z-scores, not labels. Villages are grouped by their
-cleaned name alone, so spellings that differ in case merge, and so do namesakes.
+cleaned name alone, so spellings that differ in case merge, and so do namesakes. Sheets of villages
+take the facts' ``tallies`` by that name, if they have been made already.
 """
 
 from __future__ import annotations
@@ -51,16 +52,18 @@ def trend(facts: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> Dat
     return months.select(MONTH, *rates(indicators), *texts)
 
 
-def village_ranking(facts: DataFrame, locations: DataFrame) -> DataFrame:
+def village_ranking(facts: DataFrame, locations: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Villages by their number of weighings, the busiest first and ties by name."""
-    villages = tally_places(facts, locations, ["desa_kel"]).select("desa_kel", F.col("facts").alias("measurements"))
+    tallies = tally_places(facts, locations, ["desa_kel"]) if tallies is None else tallies
+    villages = tallies.select("desa_kel", F.col("facts").alias("measurements"))
     ranked = number_rows(villages, "sort_position", [F.desc("measurements"), F.asc_nulls_last("desa_kel")])
     return ranked.select("desa_kel", "measurements", "sort_position")
 
 
-def village_prevalence(facts: DataFrame, locations: DataFrame) -> DataFrame:
+def village_prevalence(facts: DataFrame, locations: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """One row per village and indicator."""
-    return by_indicator(tally_places(facts, locations, ["desa_kel"]), "desa_kel").select("desa_kel", *RATE_COLUMNS)
+    tallies = tally_places(facts, locations, ["desa_kel"]) if tallies is None else tallies
+    return by_indicator(tallies, "desa_kel").select("desa_kel", *RATE_COLUMNS)
 
 
 def sex_split(facts: DataFrame, children: DataFrame) -> DataFrame:

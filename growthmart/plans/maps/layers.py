@@ -30,13 +30,15 @@ def village_map(
     boundaries: DataFrame,
     excluded_villages: Sequence[str] = (),
     indicator: Indicator = STUNTING,
+    tallies: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The map's two tables: figures by village name, and that name's outlines, namesakes too, by name and ``part``.
 
     Unnamed and excluded villages are left out, and only the outlines of the others are measured and gathered.
+    ``tallies`` are those of the facts by village name, if they have been made already.
     """
-    tallies = tally_places(facts, locations, ["desa_kel"], [indicator]).dropna(subset="desa_kel")
-    villages = stage(tallies.where(~F.col("desa_kel").isin(list(excluded_villages))))
+    tallies = tally_places(facts, locations, ["desa_kel"], [indicator]) if tallies is None else tallies
+    villages = stage(tallies.dropna(subset="desa_kel").where(~F.col("desa_kel").isin(list(excluded_villages))))
     names = villages.select(F.col("desa_kel").alias("name_4"))
     drawn = lookup(boundaries.select("name_4", "gid_4", "geom"), names, ["name_4"], "left_semi", spread_by=["gid_4"])
     parts, anchors = together(facts.sparkSession, partial(gather_in_parts, drawn), partial(anchors_by_name, drawn))

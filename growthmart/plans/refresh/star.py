@@ -27,41 +27,57 @@ from growthmart.sources.scratch import stage
 def write_star(
     write: Callable[[str, DataFrame], None], locations: DataFrame, children: DataFrame, measurements: DataFrame
 ) -> None:
-    """Pass the six star tables to ``write``, side by side. Only the statuses wait for the facts to be numbered."""
+    """Pass the six star tables to ``write``, side by side. Dates, facts and statuses wait for one shared count."""
     spark = measurements.sparkSession
 
-    def write_facts() -> None:
-        facts, statuses = fact_and_statuses(measurements, children)
+    def write_facts(combinations: DataFrame) -> None:
+        facts, statuses = fact_and_statuses(measurements, children, combinations)
         together(spark, partial(write, "fact_gizi", facts), partial(write, "dim_status", statuses))
 
+    def write_dates_and_facts() -> None:
+        days, combinations = days_and_combinations(measurements)
+        together(spark, lambda: write("dim_date", dim_date(days)), partial(write_facts, combinations))
+
     together(
         spark,
-        write_facts,
-        lambda: write("dim_date", dim_date(measurements)),
+        write_dates_and_facts,
         partial(write, "dim_pengukuran", dim_pengukuran(measurements)),
         partial(write, "dim_balita", dim_balita(children)),
         partial(write, "dim_lokasi", locations),
     )
 
 
-def labelled_facts(measurements: DataFrame, children: DataFrame, labels: Sequence[str] = INDICES) -> DataFrame:
-    """Each fact's keys, status ``labels`` and case count. Its location is its child's."""
+def days_and_combinations(measurements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan, the days of weighing and the ``count`` of each combination of the three labels."""
+    groups = measurements.groupingSets([[WEIGHED_ON], INDICES], WEIGHED_ON, *INDICES)
+    counted = stage(groups.agg(F.count("*").alias("count"), (F.grouping(WEIGHED_ON) == 0).alias("is_day")))
+    return counted.where("is_day").select(WEIGHED_ON), counted.where(~F.col("is_day")).select(*INDICES, "count")
+
+
+def labelled_facts(
+    measurements: DataFrame, children: DataFrame, labels: Sequence[str] = INDICES, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Each fact's keys, status ``labels`` and case count. Its location is its child's. See `lookup`."""
     ids, findings = ("pengukuran_id", "balita_id"), ("date_id", *labels, "jumlahkasus")
     counted = measurements.withColumns({"date_id": F.col(WEIGHED_ON), "jumlahkasus": case_count()})
-    return of_known_children(counted, children, "lokasi_id").select(*ids, "lokasi_id", *findings)
+    return of_known_children(counted, children, "lokasi_id", keys_like=keys_like).select(*ids, "lokasi_id", *findings)
 
 
-def fact_and_statuses(measurements: DataFrame, children: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fact_and_statuses(
+    measurements: DataFrame, children: DataFrame, combinations: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """``fact_gizi``, numbered in order of measurement id, and the ``dim_status`` that it points to.
 
     Unless their combinations are too many to broadcast, one code stands for the three labels while the rows are
     shuffled. It isn't the status id yet, since a combination that only unknown children have gets none.
+    ``combinations`` are those of `days_and_combinations`, if they have been counted already.
     """
-    codes = number_rows(measurements.groupBy(*INDICES).count(), "code")
+    codes = number_rows(measurements.groupBy(*INDICES).count() if combinations is None else combinations, "code")
     rows, labels = measurements, INDICES
     if fits_broadcast(codes):
         rows, labels = join_on(measurements, codes, INDICES, "left", null_safe=True), ("code",)
-    in_order = sorted_by_id(labelled_facts(rows, children, labels), "pengukuran_id", ids_like=measurements)
+    facts = labelled_facts(rows, children, labels, keys_like=measurements)
+    in_order = sorted_by_id(facts, "pengukuran_id", ids_like=measurements)
     numbered = number_rows(in_order, "fact_id")
     uses = stage(join_on(codes, numbered.select(*labels).distinct(), labels, "left_semi", null_safe=True))
     statuses = dim_status(uses)

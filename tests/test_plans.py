@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from growthmart.functions.periods import Period
+from growthmart.plans.dashboard import board
 from growthmart.plans.dashboard import jobs as dashboard
 from growthmart.plans.follow_up import jobs as follow_up
 from growthmart.plans.loading.register import new_measurements
@@ -17,6 +18,7 @@ from growthmart.plans.quality import jobs as quality
 from growthmart.plans.refresh import warehouse
 from growthmart.plans.uploads import jobs as uploads
 from growthmart.sources.zone import Zone
+from tests.support.scans import scans_of
 from tests.support.tables import child, location, measurement, write_tables
 
 LAZY_REPORTS = [
@@ -73,6 +75,58 @@ def test_large_child_and_post_dimensions_share_one_shuffle_of_the_facts(cluster,
     assert found == [("0001", 1, "Desa Satu"), ("0002", None, None), ("0003", 9, None)] * 2
 
 
+@pytest.fixture(scope="module")
+def site_dir(tmp_path_factory):
+    """Weighings made up for the tests: repeated, unlabelled, in a mistyped year, undated and of no known child."""
+    unscored = dict(zs_bb_u=None, zs_tb_u=None, zs_bb_tb=None)
+    weighings = [
+        *[measurement(1)] * 2,
+        measurement(2, 2, **unscored),
+        measurement(3, tanggal_pengukuran=date(222, 3, 5)),
+        measurement(4, tanggal_pengukuran=None),
+        measurement(5, None, tanggal_pengukuran=date(2023, 1, 5), bb_u="A"),
+    ]
+    tables = dict(lokasi=[location(1)], balita=[child(1), child(2, lokasi_id=None)], pengukuran=weighings)
+    return write_tables(tmp_path_factory.mktemp("site"), **tables)
+
+
+def test_the_stars_dates_and_statuses_share_one_scan(spark, site_dir):
+    with scans_of("pengukuran.parquet") as scans:
+        star = warehouse.publish(Zone(spark, site_dir), Zone(spark))
+    assert [star.read(table).count() for table in ("fact_gizi", "dim_date", "dim_status")] == [4, 3, 2]
+    # The other two write the facts and the measurement dimension.
+    assert len(scans) == 3
+
+
+def test_hot_children_are_counted_without_working_out_the_labels(spark, site_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("growthmart.operators.joins.fits_broadcast", lambda table: False)
+    with scans_of("pengukuran.parquet") as scans:
+        star = warehouse.publish(Zone(spark, site_dir), Zone(spark))
+    (count,) = [scan for scan in scans if "bucket" in scan.columns]
+    assert "Join" not in plan_of(count)
+    assert star.read("fact_gizi").count() == 4
+
+
+def test_the_opening_month_is_found_without_reading_facts(spark, site_dir):
+    star = warehouse.publish(Zone(spark, site_dir), Zone(spark))
+    with scans_of("/fact_gizi/") as scans:
+        months = [board.opening_month(star, year) for year in (None, 2022, 2023)]
+    assert months == [Period(2022, 10), Period(2022, 10), None]
+    assert not scans
+
+
+def test_the_village_sheets_and_the_map_share_one_tally(spark, site_dir):
+    with scans_of("/dim_lokasi/") as scans:
+        figures = dashboard.uploads_to_dashboard(spark, site_dir)
+    rates = figures.where("sheet != 'indicator_cards' AND metric IN ('stunting', 'rate')")
+    assert set(rates.select("sheet", "member", "figure").collect()) == {
+        ("prevalence_by_village", "Desa Satu", 0.0),
+        ("prevalence_by_village", None, None),
+        ("stunting_map", "Desa Satu", 0.0),
+    }
+    assert len(scans) == 1
+
+
 def test_the_top_villages_are_picked_before_the_shuffle(cluster, awkward_dir, plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(prevalence.worst_villages_by_regency(cluster, awkward_dir)))
 
